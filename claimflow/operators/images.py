@@ -1,9 +1,9 @@
-"""Preparing decoded photos for a classifier.
+"""Preparing photos for a classifier.
 
-These operators take a column of Spark's image structs, as ``Folder.pictures`` gives them, or of
-pictures that ``resize_images`` stored. Either way they work on the same resized pixels, so training
-and claim photos are treated alike. A null picture gives a null result. Pixels stay in the task that
-read them and are never shuffled.
+These operators take a column that ``decode_images`` has just decoded, or one that ``resize_images``
+stored. Either way they work on the same resized pixels, so training and claim photos are treated
+alike. A null picture gives a null result. Pixels stay in the task that read them and are never
+shuffled.
 """
 
 import json
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from claimflow.functions.photos import decode_photo
 from claimflow.runtime import ship_with_tasks
 
 SIZE = 224
@@ -58,6 +59,11 @@ def map_values(
     return frame.select(column, *others.columns).mapInArrow(apply, others.schema.toNullable().add(field))
 
 
+def decode_images(files: DataFrame, content: str) -> DataFrame:
+    """Replace a column of file contents by the ``image`` in them, which is null if unreadable."""
+    return files.withColumn("image", decode_photo(files.sparkSession, content)).drop(content)
+
+
 def resize_images(photos: DataFrame) -> DataFrame:
     """Turn ``image`` into the original's ``width`` and ``height`` and the resized ``content``."""
     sized = photos.withColumns({side: F.col(f"image.{side}") for side in ("width", "height")})
@@ -79,14 +85,6 @@ def pixel_bytes(content: Column | str) -> Column:
     return F.substring(content, len(_HEADER) + 1, SIZE * SIZE * len(CHANNELS))
 
 
-def image_format(content: str) -> Column:
-    """``jpeg`` or ``png`` by a file's signature, whatever its name says; otherwise null."""
-    return F.expr(
-        f"CASE WHEN startswith({content}, X'FFD8FF') THEN 'jpeg' "
-        f"WHEN startswith({content}, X'89504E470D0A1A0A') THEN 'png' END"
-    )
-
-
 def channel_means(photos: DataFrame, column: str) -> DataFrame:
     """Replace the picture by ``mean_red``, ``mean_green`` and ``mean_blue``, from 0 to 255."""
     measured = map_values(
@@ -135,8 +133,7 @@ def _pixels(picture: bytes | dict[str, Any]) -> np.ndarray:
     original = np.frombuffer(picture["data"], np.uint8).reshape(height, width, -1)
     side = min(height, width)
     steps = (2 * np.arange(SIZE) + 1) * side // (2 * SIZE)
-    # Spark decodes to grey, BGR or BGRA.
-    rgb = [0, 0, 0] if original.shape[2] == 1 else [2, 1, 0]
+    rgb = [0, 1, 2] if original.shape[2] >= len(CHANNELS) else [0, 0, 0]
     columns = original.take((width - side) // 2 + steps, axis=1).take(rgb, axis=2)
     return columns.take((height - side) // 2 + steps, axis=0)
 

@@ -35,36 +35,20 @@ def is_usable(width: int) -> Column:
 
 def with_probabilities(rows: DataFrame, model: DamageModel, into: str) -> DataFrame:
     """Add each label's probability, in the model's order; null if the vector is not usable."""
-    classes = range(len(model.labels))
-    odds = ", ".join(f"exp(_logits[{index}] - array_max(_logits))" for index in classes)
-    total = " + ".join(f"_odds[{index}]" for index in classes)
-    shares = ", ".join(f"_odds[{index}] / ({total})" for index in classes)
-    return (
-        rows.withColumn("_logits", F.when(is_usable(model.width), _logits(model)))
-        .withColumn("_odds", F.expr(f"array({odds})"))
-        .withColumn(into, F.expr(f"IF(_logits IS NULL, NULL, array({shares}))"))
-        .drop("_logits", "_odds")
-    )
-
-
-def top_prediction(probabilities: str, labels: Sequence[str]) -> Column:
-    """The most probable ``label`` and its ``score``. Of equally probable ones, the first wins."""
-    score = F.array_max(probabilities)
-    label = F.get(_array_of(labels), (F.array_position(probabilities, score) - 1).cast("int"))
-    return F.struct(*named(label=label, score=score))
+    return _with_softmax(rows, model, into, "transform(_logits, x -> exp(x - _top) / _total)")
 
 
 def with_prediction(
     rows: DataFrame, model: DamageModel | None, into: str = PREDICTION
 ) -> DataFrame:
-    """Add the model's prediction, with null fields without a model or a usable vector."""
+    """Add the most probable ``label`` and its ``score``; of equal ones, the model's first wins.
+
+    Both are null without a model or a usable vector.
+    """
     if model is None:
         return rows.withColumn(into, F.lit(None).cast(PREDICTION_TYPE))
-    return (
-        with_probabilities(rows, model, "_probabilities")
-        .withColumn(into, top_prediction("_probabilities", model.labels))
-        .drop("_probabilities")
-    )
+    label = f"get({_array_of(model.labels)}, int(array_position(_logits, _top)) - 1)"
+    return _with_softmax(rows, model, into, f"struct({label} AS label, 1 / _total AS score)")
 
 
 def predict_batches(
@@ -93,18 +77,20 @@ def evaluate_models(examples: DataFrame, models: Sequence[DamageModel]) -> DataF
     """
     figures = []
     for index, model in enumerate(models):
-        shares = f"_probabilities_{index}"
-        examples = with_probabilities(examples, model, shares)
-        position = F.array_position(_array_of(model.labels), F.col("label"))
-        truth = F.get(shares, (position - 1).cast("int"))
-        is_hit = F.array_position(shares, F.array_max(shares)) == position
-        loss = -F.log(F.greatest(truth, F.lit(LEAST_PROBABILITY)))
+        truth = f"int(array_position({_array_of(model.labels)}, label))"
+        share = f"exp(get(_logits, {truth} - 1) - _top) / _total"
+        outcome = (
+            f"IF({truth} > 0 AND _top IS NOT NULL, struct("
+            f"double(array_position(_logits, _top) = {truth}) AS hit, "
+            f"-ln(greatest({share}, {LEAST_PROBABILITY}D)) AS loss), NULL)"
+        )
+        examples = _with_softmax(examples, model, f"_outcome_{index}", outcome)
         figures.append(
             named(
                 model_version=F.lit(model.version).cast("bigint"),
-                photos=F.count(truth),
-                accuracy=F.avg(F.when(truth.isNotNull(), is_hit.cast("double"))),
-                log_loss=F.avg(F.when(truth.isNotNull(), loss)),
+                photos=F.count(f"_outcome_{index}"),
+                accuracy=F.avg(f"_outcome_{index}.hit"),
+                log_loss=F.avg(f"_outcome_{index}.loss"),
             )
         )
     return aggregate_to_rows(examples, figures)
@@ -131,6 +117,21 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
+def _with_softmax(rows: DataFrame, model: DamageModel, into: str, result: str) -> DataFrame:
+    """Add ``result``: SQL over the ``_logits``, the ``_top`` one, and their odds' ``_total``.
+
+    Odds are taken relative to the top logit, so that they cannot overflow.
+    """
+    total = "aggregate(_logits, 0D, (total, x) -> total + exp(x - _top))"
+    return (
+        rows.withColumn("_logits", F.when(is_usable(model.width), _logits(model)))
+        .withColumn("_top", F.array_max("_logits"))
+        .withColumn("_total", F.expr(total))
+        .withColumn(into, F.expr(result))
+        .drop("_logits", "_top", "_total")
+    )
+
+
 def _logits(model: DamageModel) -> Column:
     def logit(bias: float, weights: Sequence[float]) -> str:
         numbers = [f"{float(weight)!r}D" for weight in weights]
@@ -144,5 +145,5 @@ def _logits(model: DamageModel) -> Column:
     return F.expr(f"array({', '.join(map(logit, model.biases, model.weights))})")
 
 
-def _array_of(labels: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(map(quote_text, labels))})")
+def _array_of(labels: Sequence[str]) -> str:
+    return f"array({', '.join(map(quote_text, labels))})"

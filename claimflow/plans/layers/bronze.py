@@ -10,7 +10,7 @@ from claimflow.operators.frames import named, stack
 from claimflow.operators.quality import profile_columns
 from claimflow.runtime import for_each, together
 from claimflow.schemas import INPUT_COLUMNS
-from claimflow.sources.folders import Folder
+from claimflow.sources.folders import Folder, many_small_files
 from claimflow.sources.inputs import Inputs, Location, input_path
 from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import BRONZE
@@ -63,7 +63,9 @@ def ingest_claim_images(
     spark: SparkSession, claim_folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load every file of the claim photo folder, readable or not, and list what is stored."""
-    stored = store_claim_photos(Warehouse(spark, output_dir), Folder(spark, claim_folder).files())
+    with many_small_files(spark):
+        files = Folder(spark, claim_folder).files()
+        stored = store_claim_photos(Warehouse(spark, output_dir), files)
     return stored.select(
         "image_path",
         floor_time("image_modification_time", 1).alias("image_modification_time"),
@@ -77,8 +79,10 @@ def ingest_training_images(
     spark: SparkSession, training_folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the training photo folder's new files, however old, and list what is stored."""
-    files = Folder(spark, training_folder).files(stream=True)
-    return store_training_photos(Warehouse(spark, output_dir), files).select(
+    with many_small_files(spark):
+        files = Folder(spark, training_folder).files(stream=True)
+        stored = store_training_photos(Warehouse(spark, output_dir), files)
+    return stored.select(
         "path",
         floor_time("modification_time", 1).alias("modification_time"),
         "length",
@@ -90,8 +94,10 @@ def ingest_image_metadata(
     spark: SparkSession, metadata_folder: str, output_dir: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Append the lines of new photo metadata files as text, and list what is stored."""
-    lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
-    return store_photo_metadata(Warehouse(spark, output_dir), lines).select(
+    with many_small_files(spark):
+        lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
+        stored = store_photo_metadata(Warehouse(spark, output_dir), lines)
+    return stored.select(
         *_METADATA_COLUMNS, file_name("_source_file").alias("source_file"), _has_ingestion_time()
     )
 
@@ -106,13 +112,15 @@ def objects_to_bronze(
 ) -> DataFrame:
     """Ingest all three landing folders, and report each bronze table's rows, files and bytes."""
     warehouse = Warehouse(spark, output_dir)
-    lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
-    claim_photos, training_photos, metadata = together(
-        spark,
-        lambda: store_claim_photos(warehouse, Folder(spark, claim_folder).files()),
-        lambda: store_training_photos(warehouse, Folder(spark, training_folder).files(stream=True)),
-        lambda: store_photo_metadata(warehouse, lines),
-    )
+    with many_small_files(spark):
+        new_files = Folder(spark, training_folder).files(stream=True)
+        new_lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
+        claim_photos, training_photos, metadata = together(
+            spark,
+            lambda: store_claim_photos(warehouse, Folder(spark, claim_folder).files()),
+            lambda: store_training_photos(warehouse, new_files),
+            lambda: store_photo_metadata(warehouse, new_lines),
+        )
     sizes = {
         "claim_images": _size(claim_photos, "image_path", "image_content"),
         "training_images": _size(training_photos, "path", "content"),

@@ -8,53 +8,52 @@ from claimflow.operators import images, training
 from claimflow.operators.cleaning import clean_training_images
 from claimflow.plans.book import Book
 from claimflow.runtime import local_frame
-from claimflow.sources.folders import Folder
-from claimflow.sources.inputs import Location
+from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.expectations import publish_expectation_log, record_expectations
 
 
-def store_resized(warehouse: Warehouse, pictures: DataFrame) -> DataFrame:
-    """Append a stream of decoded training photos, labelled and resized, and count the unreadable.
+def store_resized(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Append a stream of training photo files, labelled and resized, and count the unreadable.
 
     Returns the whole table once the backlog is in it.
     """
     table = tables.RESIZED_TRAINING_IMAGES
-    stored = warehouse.append_stream(table, images.resize_images(clean_training_images(pictures)))
+    labelled = clean_training_images(files.select("path", "content"))
+    resized = images.resize_images(images.decode_images(labelled, "content"))
+    stored = warehouse.append_stream(table, resized)
     record_expectations(warehouse, table, warehouse.stream(table), {"decodes": "width IS NOT NULL"})
     publish_expectation_log(warehouse)
     return stored
 
 
 def resize_training_images(
-    spark: SparkSession, training_folder: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
-    """Crop and resize the folder's new photos, and list all with a digest of their pixels."""
-    pictures = Folder(spark, training_folder).pictures(stream=True)
+    """Crop and resize new training photos, and list all of them with a digest of their pixels."""
+    files = Inputs(spark, inputs, ["training_images"]).spread("training_images", stream=True)
     digest = F.sha2(images.pixel_bytes("content"), 256).alias("pixels_sha256")
-    stored = store_resized(Warehouse(spark, output_dir), pictures)
+    stored = store_resized(Warehouse(spark, output_dir), files)
     return stored.select("path", "label", "width", "height", digest)
 
 
-def resize_claim_images(spark: SparkSession, claim_folder: str) -> DataFrame:
-    """Show each claim photo's format, size and mean colour after resizing.
+def resize_claim_images(spark: SparkSession, inputs: Location) -> DataFrame:
+    """Show each claim photo's format, original size and mean colour after resizing.
 
     A file that is no readable JPEG or PNG has only its path.
     """
-    folder = Folder(spark, claim_folder)
-    formats = folder.files().select("path", images.image_format("content").alias("image_format"))
-    sized = folder.pictures().select("path", "image", "image.width", "image.height")
-    measured = images.channel_means(sized, "image").join(formats, "path")
-    readable = "image_format IS NOT NULL AND width IS NOT NULL"
-    facts = ("image_format", "width", "height", *(f"mean_{name}" for name in images.CHANNELS))
-    return measured.selectExpr(
-        "path AS image_path", *(f"IF({readable}, {fact}, NULL) AS {fact}" for fact in facts)
+    files = Inputs(spark, inputs, ["claim_images"]).spread("claim_images")
+    photos = images.decode_images(files, "content").selectExpr(
+        "path AS image_path", "image.format AS image_format", "image.width", "image.height", "image"
     )
+    return images.channel_means(photos, "image")
 
 
-def normalize_pixels(spark: SparkSession, training_folder: str) -> DataFrame:
+def normalize_pixels(spark: SparkSession, inputs: Location) -> DataFrame:
     """The mean standardized value of each channel and grid cell of every readable photo."""
-    return images.normalized_cells(Folder(spark, training_folder).pictures(), "image")
+    files = Inputs(spark, inputs, ["training_images"]).spread("training_images")
+    photos = images.decode_images(files.select("path", "content"), "content")
+    return images.normalized_cells(photos, "image")
 
 
 def split_train_validation(

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from claimflow import tables
 from claimflow.operators import epochs, images, models, scoring, training
-from claimflow.operators.cleaning import clean_claim_images
+from claimflow.operators.cleaning import clean_claim_images, clean_training_images
 from claimflow.operators.enrichment import join_image_metadata
 from claimflow.operators.frames import named
 from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel
-from claimflow.plans.book import Book
+from claimflow.plans.book import PHOTO_INPUTS, Book
 from claimflow.plans.photos.preparation import store_resized
 from claimflow.runtime import local_frame, materialize, together
-from claimflow.sources.folders import Folder
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
 DAMAGE_LABELS = ("ok", "minor", "major")
 CANDIDATE = "candidate"
 
+_USABLE = "label != '' AND features IS NOT NULL"
 _EPOCH_REPORT = (
     "epoch int, examples bigint, train_loss double, validation_loss double, "
     "validation_accuracy double, is_best boolean"
@@ -37,25 +37,28 @@ def register_model(
     return models.newest(models.load_models(warehouse.replace(registry, versions)), alias)
 
 
-def fit_pixel_model(warehouse: Warehouse, pictures: DataFrame) -> tuple[DamageModel, DataFrame]:
-    """Resize a stream of decoded training photos, then train on all that are stored.
+def fit_pixel_model(
+    warehouse: Warehouse, photos: DataFrame, picture: str
+) -> tuple[DamageModel, DataFrame]:
+    """Train on the ``picture`` column of those photos that are readable and have a label.
 
-    Returns the saved prod model, and every training photo with its subset and prediction.
+    Returns the saved prod model, and every photo with its subset, features and prediction.
     """
-    resized = store_resized(warehouse, pictures).select("path", "label", "content")
-    photos = materialize(training.with_subset(images.pixel_features(resized, "content")), "pixels")
-    fitted = training.fit_best_candidate(photos.where("label != '' AND features IS NOT NULL"))
+    features = images.pixel_features(photos.select("path", "label", picture), picture)
+    examples = _pack(training.with_subset(features))
+    fitted = training.fit_best_candidate(examples.where(_USABLE))
     model = register_model(warehouse, tables.PIXEL_MODELS, fitted, PROD)
-    return model, scoring.with_prediction(photos, model).drop("features")
+    return model, scoring.with_prediction(examples, model)
 
 
 def train_damage_classifier(
-    spark: SparkSession, training_folder: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Learn damage from pixels, and show the prediction for each readable, labelled photo."""
-    pictures = Folder(spark, training_folder).pictures(stream=True)
-    _, scored = fit_pixel_model(Warehouse(spark, output_dir), pictures)
-    return _usable(scored).selectExpr(
+    files = Inputs(spark, inputs, ["training_images"]).spread("training_images")
+    photos = images.decode_images(clean_training_images(files), "content")
+    _, scored = fit_pixel_model(Warehouse(spark, output_dir), photos, "image")
+    return scored.where(_USABLE).selectExpr(
         "path",
         "label",
         "subset",
@@ -65,33 +68,30 @@ def train_damage_classifier(
 
 
 def train_and_score_photos(
-    spark: SparkSession,
-    inputs: Location,
-    training_folder: str,
-    claim_folder: str,
-    output_dir: str | None = None,
+    spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the labelled photos, then score every claim photo and tie it to its claims.
 
     Also stores the training photos' predictions and the held-out photos' confusion matrix.
     """
-    metadata = Inputs(spark, inputs, ["claim_images_metadata"])["claim_images_metadata"]
-    warehouse = Warehouse(spark, output_dir)
+    source = Inputs(spark, inputs, ("training_images", *PHOTO_INPUTS))
+    warehouse, metadata = Warehouse(spark, output_dir), source["claim_images_metadata"]
+
+    def train() -> tuple[DamageModel, DataFrame]:
+        resized = store_resized(warehouse, source.spread("training_images", stream=True))
+        return fit_pixel_model(warehouse, resized, "content")
 
     def prepare_claim_photos() -> DataFrame:
-        features = images.pixel_features(Folder(spark, claim_folder).pictures(), "image")
-        return materialize(clean_claim_images(features), "pixels")
+        files = clean_claim_images(source.spread("claim_images").select("path", "content"))
+        photos = images.decode_images(files, "image_content")
+        return materialize(images.pixel_features(photos, "image"), "pixels")
 
-    (model, scored), claim_photos = together(
-        spark,
-        lambda: fit_pixel_model(warehouse, Folder(spark, training_folder).pictures(stream=True)),
-        prepare_claim_photos,
-    )
-    held_out = _usable(scored).where(F.col("subset") == training.VALIDATION)
+    (model, scored), claim_photos = together(spark, train, prepare_claim_photos)
+    held_out = scored.where(_USABLE).where(F.col("subset") == training.VALIDATION)
     linked = join_image_metadata(scoring.with_prediction(claim_photos, model), metadata)
     _, confusion, predicted = together(
         spark,
-        lambda: warehouse.replace(tables.DAMAGE_PREDICTIONS, scored),
+        lambda: warehouse.replace(tables.DAMAGE_PREDICTIONS, scored.drop("features")),
         lambda: warehouse.replace(tables.CONFUSION_MATRIX, scoring.confusion_counts(held_out)),
         lambda: warehouse.replace(tables.PREDICTED_PHOTOS, linked.drop("features")),
     )
@@ -117,7 +117,7 @@ def train_best_epoch(
     """
     warehouse = Warehouse(spark, output_dir)
     labelled = _examples(spark, inputs).where("label != ''")
-    examples = materialize(training.with_subset(labelled).drop("path"), "examples")
+    examples = _pack(training.with_subset(labelled).drop("path"))
     saved, training_id = tables.epochs_table(tables.DAMAGE_MODELS), f"t{uuid.uuid4().hex}"
     warehouse.reserve(saved)
 
@@ -147,8 +147,7 @@ def refit_damage_model(
 
     A label that no photo has is left out of the model and gets probability 0.
     """
-    labelled = _examples(spark, inputs).where(F.col("label").isin(*labels))
-    examples = materialize(labelled, "examples")
+    examples = _pack(_examples(spark, inputs).where(F.col("label").isin(*labels)))
     present = training.class_labels(examples)
     fitted = training.fit_softmax(
         examples, present, penalty, standardize=False, tolerance=1e-9, max_iterations=1_000
@@ -166,5 +165,6 @@ def _examples(spark: SparkSession, inputs: Location) -> DataFrame:
     return book["training_images"].join(vectors, "path").select("path", "label", "features")
 
 
-def _usable(scored: DataFrame) -> DataFrame:
-    return scored.where("label != '' AND damage_prediction.label IS NOT NULL")
+def _pack(examples: DataFrame) -> DataFrame:
+    """Store examples in few, even files: they are far smaller than the photos, and read often."""
+    return materialize(examples.hint("rebalance"), "examples")

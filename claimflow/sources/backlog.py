@@ -1,34 +1,17 @@
 """Running a stream until it has caught up."""
 
-import threading
+from pyspark.sql.streaming import DataStreamWriter
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_starting = threading.Lock()
+def run_available(writer: DataStreamWriter, table_folder: str, purpose: str = "rows") -> None:
+    """Process all input that earlier runs have not, and return once it is committed.
 
-
-def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all input that the checkpoint has not seen yet, and return when it is committed."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = _start(spark, writer)
+    The checkpoint lies inside the folder of the table that the stream feeds, so a table that is
+    dropped or replaced takes its progress with it.
+    """
+    checkpoint = f"{table_folder}/_checkpoints/{purpose}"
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query that looks up a batch's files with one task per core instead of per file.
-
-    A query copies the session's settings as it starts, so the session is left as it was.
-    """
-    with _starting:
-        if spark.conf.get(_LISTING_TASKS, None):
-            return writer.start()
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_LISTING_TASKS)

@@ -1,6 +1,7 @@
 """The few file system calls that DataFrames do not offer, on any storage that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,8 @@ class Storage:
         matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return sorted(match.getPath().toString() for match in matches or ())
 
-    def mark(self, location: str) -> None:
-        """Create an empty file and its folders, failing if another writer got there first."""
-        self._system.create(self._path(location), False).close()
+    def create(self, location: str, content: bytes = b"") -> None:
+        """Create a small file and its folders, failing if another writer got there first."""
+        with closing(self._system.create(self._path(location), False)) as file:
+            if content:
+                file.write(content)

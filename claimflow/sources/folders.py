@@ -1,9 +1,9 @@
 """Landing folders of photos and CSV files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.image import ImageSchema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,29 @@ _BATCH_OPTIONS = {"recursiveFileLookup": "true"}
 _STREAM_OPTIONS = {**_BATCH_OPTIONS, **TAKE_LATE_FILES, "maxFilesPerTrigger": "200000"}
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, plan for folders of small files, unless the session says otherwise.
+
+    By default Spark looks up each file of a micro-batch in a task of its own, and reads at most 32
+    files per task, which would also scatter the table over as many tiny Parquet files.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    unset = wanted.keys() - spark.conf.getAll.keys()
+    for setting in unset:
+        spark.conf.set(setting, wanted[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder with its subfolders. Empty files and names that start with . or _ are passed over.
@@ -37,16 +60,6 @@ class Folder:
             "content",
         )
 
-    def pictures(self, stream: bool = False) -> DataFrame:
-        """One row per file: ``path`` and the ``image`` that the executors decode from it.
-
-        ``image`` is Spark's image struct, or null for a file that is no readable picture.
-        """
-        return self._load("image", ImageSchema.imageSchema.toDDL(), stream).select(
-            self._within(unescape_uri("image.origin")).alias("path"),
-            F.when(F.col("image.width") > 0, F.col("image")).alias("image"),
-        )
-
     def csv_lines(self, columns: Iterable[str], multi_line: bool = True) -> DataFrame:
         """Stream the data lines of UTF-8 CSV files as text, each with its ``_source_file``.
 

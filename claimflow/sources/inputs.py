@@ -55,5 +55,15 @@ class Inputs:
         """The input as a stream of the rows that get appended to it."""
         return stream_parquet(self.spark, self._paths[name], self._frames[name].schema)
 
+    def spread(self, name: str, stream: bool = False) -> DataFrame:
+        """The input for work that is costly per row, such as decoding photos.
+
+        One with fewer file splits than the cluster has cores is shared out among them. That is
+        cheap at such a size, and a larger input is never shuffled.
+        """
+        rows = self.stream(name) if stream else self[name]
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if self[name].rdd.getNumPartitions() < cores else rows
+
     def _open(self, name: str) -> DataFrame:
         return require_columns(self.spark.read.parquet(self._paths[name]), name)

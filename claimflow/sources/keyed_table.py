@@ -18,7 +18,7 @@ from claimflow.functions.sql_text import quote_name, quote_text
 from claimflow.runtime import local_frame
 from claimflow.sources.backlog import run_available
 from claimflow.sources.filesystem import escape_glob
-from claimflow.sources.warehouse import Warehouse, checkpoint_in
+from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import Table
 
 _DONE = "_MERGED"
@@ -98,7 +98,7 @@ class KeyedTable:
     ) -> DataFrame:
         """Hand each new micro-batch and its number to ``merge_batch``, then publish the table."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(merge_batch)
-        run_available(self._warehouse.spark, writer, checkpoint_in(self._folder))
+        run_available(writer, self._folder)
         return self.publish()
 
     def publish(self) -> DataFrame:
@@ -145,7 +145,7 @@ class KeyedTable:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
         stored = rows.selectExpr(*typed, f"{_number(part)}L AS _merge", f"{deleted} AS _deleted")
         stored.write.mode("overwrite").parquet(f"{self._folder}/{part}")
-        self._warehouse.storage.mark(f"{self._folder}/{part}/{_DONE}")
+        self._warehouse.storage.create(f"{self._folder}/{part}/{_DONE}")
 
 
 def _part(number: int, kind: str) -> str:

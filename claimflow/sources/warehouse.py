@@ -94,7 +94,7 @@ class Warehouse:
         """Create a table, or replace its rows and schema, and return it as stored."""
         folder = self._next_folder(table)
         _writer(table, rows).parquet(folder)
-        self.storage.mark(f"{folder}/{_LIVE}")
+        self.storage.create(f"{folder}/{_LIVE}")
         return self.spark.table(self._register(table, folder, rows.schema))
 
     def replace_from_query(
@@ -113,7 +113,7 @@ class Warehouse:
             folder = self.location(table)
             if folder is None:
                 folder = self._next_folder(table)
-                self.storage.mark(f"{folder}/{_LIVE}")
+                self.storage.create(f"{folder}/{_LIVE}")
         return folder
 
     def ensure(self, table: Table, schema: StructType) -> str:
@@ -127,7 +127,7 @@ class Warehouse:
         """Append the stream's backlog exactly once, and return the whole table as stored."""
         folder = self.ensure(table, rows.schema)
         writer = rows.writeStream.format("parquet").options(path=folder, **table.write_options)
-        run_available(self.spark, writer, checkpoint_in(folder))
+        run_available(writer, folder)
         return self.refresh(table)
 
     def write_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -147,7 +147,7 @@ class Warehouse:
     def drop(self, table: Table) -> None:
         """Drop a table if it exists. A job that feeds it starts from scratch on its next run."""
         if self.exists(table):
-            self.storage.mark(f"{self._next_folder(table)}/{_DROPPED}")
+            self.storage.create(f"{self._next_folder(table)}/{_DROPPED}")
         identifier = self.identifier(table)
         if self.spark.catalog.tableExists(identifier):
             is_view = self.spark.catalog.getTable(identifier).tableType == "VIEW"
@@ -229,11 +229,6 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(identifier)
 
 
-def checkpoint_in(folder: str, purpose: str = "rows") -> str:
-    """Where a stream that feeds ``folder`` keeps its progress, so that both age together."""
-    return f"{folder}/_checkpoints/{purpose}"
-
-
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**table.write_options).partitionBy(*table.partition_by)
 

@@ -18,7 +18,7 @@ from claimflow.schemas import INPUT_COLUMNS
 from claimflow.sources.backlog import run_available
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.keyed_table import KeyedTable
-from claimflow.sources.warehouse import Warehouse, checkpoint_in
+from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.running_totals import accumulate, days_in, on_days
 
 RECORD_KEY = ["shard", "message_offset"]
@@ -63,7 +63,7 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame,
             for_each(warehouse.spark, add_missing, _LANDING)
 
     writer = messages.select(*INPUT_COLUMNS["telemetry_messages"]).writeStream
-    run_available(warehouse.spark, writer.foreachBatch(land_batch), checkpoint_in(folders[0]))
+    run_available(writer.foreachBatch(land_batch), folders[0])
     readings, malformed = map(warehouse.refresh, _LANDING)
     return readings, malformed
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from claimflow.operators.frames import named
 from claimflow.operators.quality import Expectations, check_expectations, count_verdicts
 from claimflow.sources.backlog import run_available
-from claimflow.sources.warehouse import Warehouse, checkpoint_in
+from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import EXPECTATION_COUNTS, Table
 
 _LOG_SCHEMA = (
@@ -40,7 +40,7 @@ def record_expectations(
         warehouse.write_partitions(EXPECTATION_COUNTS, count_verdicts(verdicts).select("*", *about))
 
     writer = check_expectations(rows, expectations).writeStream.foreachBatch(record)
-    run_available(warehouse.spark, writer, checkpoint_in(folder, "expectations"))
+    run_available(writer, folder, "expectations")
 
 
 def publish_expectation_log(warehouse: Warehouse) -> DataFrame:
