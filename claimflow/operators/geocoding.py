@@ -13,6 +13,8 @@ Coordinates = tuple[float | None, float | None]
 # Gives an address's latitude and longitude. For one it does not know, it returns None or raises.
 Resolver = Callable[[str], Coordinates | None]
 
+MAX_BROADCAST_ADDRESSES = 100_000
+
 _UNKNOWN: Coordinates = (None, None)
 _COORDINATE_COLUMNS = "latitude float, longitude float"
 
@@ -44,10 +46,10 @@ def resolve(
     return addresses.repartition(clients, "address").mapInArrow(look_up, schema)
 
 
-def gazetteer_resolver(gazetteer: DataFrame, most: int = 100_000) -> Callable[[], Resolver] | None:
-    """An offline resolver over a gazetteer of at most ``most`` addresses; None for a larger one."""
-    places = gazetteer.select("address", "latitude", "longitude").take(most + 1)
-    if len(places) > most:
+def gazetteer_resolver(gazetteer: DataFrame) -> Callable[[], Resolver] | None:
+    """An offline resolver over a gazetteer, or None if that is too large to broadcast."""
+    places = gazetteer.select("address", "latitude", "longitude").take(MAX_BROADCAST_ADDRESSES + 1)
+    if len(places) > MAX_BROADCAST_ADDRESSES:
         return None
     known = {address: (latitude, longitude) for address, latitude, longitude in places}
     shared = gazetteer.sparkSession.sparkContext.broadcast(known)

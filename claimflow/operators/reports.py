@@ -128,15 +128,19 @@ def loss_rollup(rows: DataFrame) -> DataFrame:
     levels = ("claim_year", "type", "severity")
     amounts = {f"{kind}_amount": _total(rows, kind) for kind in ("injury", "property", "vehicle")}
     measures = {"claim_count": _count(rows), **amounts}
+    # An empty group gives the grand total a row even when there are no claims.
+    no_claims = rows.sparkSession.sql("SELECT 0 AS claim_count")
     return (
         rows.withColumn("claim_year", F.year("claim_date"))
         .groupBy(*levels)
         .agg(*named(**measures))
+        .unionByName(no_claims, allowMissingColumns=True)
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             *(F.sum(measure).alias(measure) for measure in measures),
         )
+        .where("claim_count > 0 OR depth = 0")
         .select("depth", *levels, *measures)
     )
 

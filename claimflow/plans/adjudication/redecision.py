@@ -11,7 +11,6 @@ from claimflow.operators.skew import join_summary
 from claimflow.plans.book import DECISION_INPUTS, Book
 from claimflow.runtime import together
 from claimflow.sources.inputs import Location
-from claimflow.sources.keyed_table import KeyedTable
 from claimflow.sources.warehouse import Warehouse
 
 _PHOTO_SCHEMA = f"image_path string, image_name string, damage_prediction {scoring.PREDICTION_TYPE}"
@@ -33,8 +32,8 @@ def upsert_claim_decisions(
     Returns every decision, with what it was before this run and what the run did to it.
     """
     book, warehouse = Book.open(spark, inputs, DECISION_INPUTS), Warehouse(spark, output_dir)
-    photos = KeyedTable(warehouse, tables.DECIDED_PHOTOS, _PHOTO_SCHEMA, key=["image_path"])
-    decisions = KeyedTable(warehouse, tables.CLAIM_DECISIONS, _DECISION_SCHEMA, key=["claim_no"])
+    photos = warehouse.keyed(tables.DECIDED_PHOTOS, _PHOTO_SCHEMA)
+    decisions = warehouse.keyed(tables.CLAIM_DECISIONS, _DECISION_SCHEMA)
 
     _, means = together(
         spark,

@@ -14,7 +14,7 @@ from claimflow.operators.frames import named
 from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel
 from claimflow.plans.book import PHOTO_INPUTS, Book
 from claimflow.plans.photos.preparation import store_resized
-from claimflow.runtime import local_frame, materialize, together
+from claimflow.runtime import for_each, local_frame, materialize, together
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
@@ -118,17 +118,20 @@ def train_best_epoch(
     warehouse = Warehouse(spark, output_dir)
     labelled = _examples(spark, inputs).where("label != ''")
     examples = _pack(training.with_subset(labelled).drop("path"))
-    saved, training_id = tables.epochs_table(tables.DAMAGE_MODELS), f"t{uuid.uuid4().hex}"
-    warehouse.reserve(saved)
+    training_id = f"t{uuid.uuid4().hex}"
+    warehouse.reserve(tables.MODEL_EPOCHS)
 
-    history = []
-    labels = training.class_labels(examples)
-    for epoch in epochs.train_epochs(examples, labels, NETWORK_FEATURES, epoch_count):
+    def save(epoch: epochs.Epoch) -> epochs.Epoch:
         about = named(training_id=F.lit(training_id), epoch=F.lit(epoch.epoch))
         row = models.registry_table(spark, [epoch.model]).select("classes", *about)
-        warehouse.write_partitions(saved, row)
-        history.append(epoch)
-    warehouse.refresh(saved)
+        warehouse.write_partitions(tables.MODEL_EPOCHS, row)
+        return epoch
+
+    # Each model is saved while the next epoch is already running.
+    labels = training.class_labels(examples)
+    trained = epochs.train_epochs(examples, labels, NETWORK_FEATURES, epoch_count)
+    history = for_each(spark, save, trained)
+    warehouse.refresh(tables.MODEL_EPOCHS)
 
     best = epochs.best_epoch(history)
     register_model(warehouse, tables.DAMAGE_MODELS, best.model, CANDIDATE)

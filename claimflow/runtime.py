@@ -80,7 +80,8 @@ def for_each(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one's tail leaves no executor idle.
 
-    Results come in the order of ``items``. A failure is raised once all actions have ended.
+    Each action starts as soon as ``items`` yields its item, and results come in that order. A
+    failure is raised once all actions have ended.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

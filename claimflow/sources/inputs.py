@@ -67,3 +67,8 @@ class Inputs:
 
     def _open(self, name: str) -> DataFrame:
         return require_columns(self.spark.read.parquet(self._paths[name]), name)
+
+
+def stream_input(spark: SparkSession, location: Location, name: str) -> DataFrame:
+    """A single input as a stream."""
+    return Inputs(spark, location, [name]).stream(name)

@@ -4,54 +4,48 @@ Parquet files cannot be edited, and rewriting a large table for a small batch wo
 than the batch. So each numbered merge writes only its own rows, to its own folder, and the table
 is the newest row of each key. The catalog shows it as a view. A merge counts once its folder is
 marked, so one that failed is invisible and one that is replayed is skipped. Every so many merges
-the newest rows are written out as one base, which bounds the work of a read.
+the newest rows are written out whole, which bounds the work of a read.
 """
 
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimflow.functions.sql_text import quote_name, quote_text
 from claimflow.runtime import local_frame
 from claimflow.sources.backlog import run_available
-from claimflow.sources.filesystem import escape_glob
-from claimflow.sources.warehouse import Warehouse
+from claimflow.sources.filesystem import Storage, escape_glob
 from claimflow.tables import Table
 
+MAX_PARTS = 30
+
 _DONE = "_MERGED"
 
 
 class KeyedTable:
-    """``table`` with the columns of ``schema`` and one row per ``key``; null is a key value.
-
-    Of two rows for a key, the one merged later wins, unless a ``sequence`` column orders them.
-    """
+    """One row per value of ``table.key``, where null is a value. ``Warehouse.keyed`` opens one."""
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        table: Table,
-        schema: str,
-        key: Sequence[str],
-        sequence: str = "_merge",
-        merges_per_base: int = 30,
+        self, spark: SparkSession, table: Table, identifier: str, folder: str, schema: str | None
     ):
-        self.key = list(key)
-        self._warehouse = warehouse
+        self.key = list(table.key)
+        self._spark = spark
         self._table = table
-        self._merges_per_base = merges_per_base
-        self._folder = warehouse.reserve(table)
+        self._identifier = identifier
+        self._folder = folder
+        self._storage = Storage(spark, folder)
+        schema = schema or self._stored_columns()
         self._stored_schema = f"{schema}, _merge bigint, _deleted boolean"
         self._types = {
             quote_name(field.name): field.dataType.simpleString()
             for field in StructType.fromDDL(schema)
         }
         self._rank = (
-            f"row_number() OVER (PARTITION BY {', '.join(map(quote_name, key))} "
-            f"ORDER BY {quote_name(sequence)} DESC) AS _rank"
+            f"row_number() OVER (PARTITION BY {', '.join(map(quote_name, table.key))} "
+            f"ORDER BY {quote_name(table.sequence or '_merge')} DESC) AS _rank"
         )
 
     def read(self) -> DataFrame:
@@ -80,13 +74,15 @@ class KeyedTable:
     def merge(self, number: int, rows: DataFrame, deleted: str = "false") -> bool:
         """Upsert ``rows``, one per key, but remove the keys of those for which ``deleted`` holds.
 
-        Numbers must ascend. One that the table has already reached changes nothing and gives False.
+        Numbers must ascend. A replay of the latest one changes nothing and gives False.
         """
         parts = self._parts()
-        if parts and number <= _number(parts[-1]):
+        if parts and number < _number(parts[-1]):
+            raise ValueError(f"{self._table.name} is already past merge {number}")
+        if parts and number == _number(parts[-1]):
             return False
         self._write(_part(number, "merge"), rows, deleted)
-        if len(parts) >= self._merges_per_base:
+        if len(parts) >= MAX_PARTS:
             self._write(_part(number, "whole"), self._newest(self._parts()), "_deleted")
         return True
 
@@ -103,34 +99,33 @@ class KeyedTable:
 
     def publish(self) -> DataFrame:
         """Point the catalog's view at the current rows, and return them."""
-        files = quote_name(f"{escape_glob(self._folder)}/{{{','.join(self._parts())}}}")
-        nothing = f"inline(CAST(NULL AS array<struct<{self._stored_schema}>>))"
-        self._warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._warehouse.identifier(self._table)} "
+        if parts := self._parts():
+            stored = "parquet." + quote_name(f"{escape_glob(self._folder)}/{{{','.join(parts)}}}")
+        else:
+            stored = f"inline(CAST(NULL AS array<struct<{self._stored_schema}>>))"
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {self._identifier} "
             f"COMMENT {quote_text(self._table.comment or '')} "
             f"TBLPROPERTIES ('quality' = {quote_text(self._table.layer)}) "
-            f"AS SELECT {', '.join(self._types)} "
-            f"FROM (SELECT *, {self._rank} FROM {f'parquet.{files}' if self._parts() else nothing}) "
+            f"AS SELECT {', '.join(self._types)} FROM (SELECT *, {self._rank} FROM {stored}) "
             "WHERE _rank = 1 AND NOT _deleted"
         )
-        return self.read()
+        return self._live(self._newest(parts))
 
     def _parts(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table: the newest base and the merges after it."""
-        markers = self._warehouse.storage.find(self._folder, f"[0-9]*/{_DONE}")
-        parts = [marker.rsplit("/", 2)[1] for marker in markers]
-        parts = [part for part in parts if before is None or _number(part) < before]
-        bases = [index for index, part in enumerate(parts) if part.endswith("whole")]
-        return parts[max(bases, default=0) :]
+        return _needed(_marked_parts(self._storage, self._folder), before)
+
+    def _stored_columns(self) -> str:
+        stored = self._spark.read.parquet(*(f"{self._folder}/{part}" for part in self._parts()))
+        return stored.drop("_merge", "_deleted").schema.toDDL()
 
     def _newest(
         self, parts: Sequence[str], matching: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
-        spark = self._warehouse.spark
         if not parts:
-            return local_frame(spark, [], self._stored_schema)
+            return local_frame(self._spark, [], self._stored_schema)
         folders = [f"{self._folder}/{part}" for part in parts]
-        rows = spark.read.schema(self._stored_schema).parquet(*folders)
+        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
@@ -145,7 +140,25 @@ class KeyedTable:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
         stored = rows.selectExpr(*typed, f"{_number(part)}L AS _merge", f"{deleted} AS _deleted")
         stored.write.mode("overwrite").parquet(f"{self._folder}/{part}")
-        self._warehouse.storage.create(f"{self._folder}/{part}/{_DONE}")
+        self._storage.create(f"{self._folder}/{part}/{_DONE}")
+
+
+def superseded_parts(storage: Storage, folder: str) -> list[str]:
+    """The folders of a keyed table that neither a read nor a replay of its last merge needs."""
+    parts = _marked_parts(storage, folder)
+    needed = _needed(parts, before=_number(parts[-1])) if parts else []
+    return [f"{folder}/{part}" for part in parts if needed and part < needed[0]]
+
+
+def _marked_parts(storage: Storage, folder: str) -> list[str]:
+    return [marker.rsplit("/", 2)[1] for marker in storage.find(folder, f"[0-9]*/{_DONE}")]
+
+
+def _needed(parts: Sequence[str], before: int | None) -> list[str]:
+    """The parts that make up the table: the newest whole one and the merges after it."""
+    parts = [part for part in parts if before is None or _number(part) < before]
+    wholes = [index for index, part in enumerate(parts) if part.endswith("whole")]
+    return parts[max(wholes, default=0) :]
 
 
 def _part(number: int, kind: str) -> str:

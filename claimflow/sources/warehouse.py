@@ -22,6 +22,7 @@ from claimflow.runtime import local_frame, scratch_folder
 from claimflow.sources.backlog import run_available
 from claimflow.sources.filesystem import Storage
 from claimflow.sources.inputs import TABLE_STREAM_OPTIONS
+from claimflow.sources.keyed_table import KeyedTable, superseded_parts
 from claimflow.tables import Table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
@@ -66,8 +67,7 @@ class Warehouse:
 
     def location(self, table: Table) -> str | None:
         """The folder with the table's current files, or None if there is no such table."""
-        markers = self.storage.find(self._home(table), f"v*/{{{_LIVE},{_DROPPED}}}")
-        folder, _, marker = max(markers, default="").rpartition("/")
+        folder, marker = self._newest_marker(self._home(table))
         return folder if marker == _LIVE else None
 
     def exists(self, table: Table) -> bool:
@@ -130,6 +130,10 @@ class Warehouse:
         run_available(writer, folder)
         return self.refresh(table)
 
+    def keyed(self, table: Table, schema: str | None = None) -> KeyedTable:
+        """Open a table that has a key for upserts. A new one needs its ``schema``."""
+        return KeyedTable(self.spark, table, self.identifier(table), self.reserve(table), schema)
+
     def write_partitions(self, table: Table, rows: DataFrame) -> None:
         """Add or overwrite the partitions that ``rows`` fall in. ``refresh`` makes them visible."""
         writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -164,11 +168,13 @@ class Warehouse:
         return description
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and dropped tables, which no job will read again."""
-        markers = self.storage.find(self.root, f"*/*/v*/{{{_LIVE},{_DROPPED}}}")
-        newest = {home: version for home, version, _ in (path.rsplit("/", 2) for path in markers)}
-        folders = (path.rsplit("/", 1) for path in self.storage.find(self.root, "*/*/v*"))
-        return [f"{home}/{version}" for home, version in folders if version < newest.get(home, "")]
+        """The folders of replaced, dropped and merged rows, which no job will read again."""
+        folders = []
+        for home in self.storage.find(self.root, "*/*"):
+            newest, _ = self._newest_marker(home)
+            folders += [folder for folder in self.storage.find(home, "v*") if folder < newest]
+            folders += superseded_parts(self.storage, newest) if newest else []
+        return folders
 
     def _describe(self, table: Table) -> DataFrame:
         rows = self.read(table)
@@ -186,6 +192,11 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _newest_marker(self, home: str) -> tuple[str, str]:
+        markers = self.storage.find(home, f"v*/{{{_LIVE},{_DROPPED}}}")
+        folder, _, marker = max(markers, default="").rpartition("/")
+        return folder, marker
+
     def _next_folder(self, table: Table) -> str:
         used = self.storage.find(self._home(table), "v*")
         number = int(used[-1].rpartition("/v")[2]) + 1 if used else 1
@@ -198,7 +209,10 @@ class Warehouse:
             folder = self.location(table)
             if folder is None:
                 raise LookupError(f"there is no table {table.layer}.{table.name} in {self.root}")
-            self._register(table, folder, self.spark.read.parquet(folder).schema)
+            if table.key:
+                self.keyed(table).publish()
+            else:
+                self._register(table, folder, self.spark.read.parquet(folder).schema)
         return identifier
 
     def _register(self, table: Table, folder: str, schema: StructType) -> str:

@@ -16,8 +16,7 @@ from claimflow.operators.frames import named
 from claimflow.runtime import cached, for_each
 from claimflow.schemas import INPUT_COLUMNS
 from claimflow.sources.backlog import run_available
-from claimflow.sources.inputs import Inputs, Location
-from claimflow.sources.keyed_table import KeyedTable
+from claimflow.sources.inputs import Location, stream_input
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.running_totals import accumulate, days_in, on_days
 
@@ -72,7 +71,8 @@ def land_telemetry(
     spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Turn broker records into landing telemetry, and list every record, readable or not."""
-    readings, malformed = land_messages(Warehouse(spark, output_dir), messages_of(spark, inputs))
+    messages = stream_input(spark, inputs, "telemetry_messages")
+    readings, malformed = land_messages(Warehouse(spark, output_dir), messages)
     decoded = readings.selectExpr(*RECORD_KEY, "false AS malformed", *INPUT_COLUMNS["telemetry"])
     unreadable = malformed.selectExpr(*RECORD_KEY, "true AS malformed")
     return decoded.unionByName(unreadable, allowMissingColumns=True)
@@ -84,19 +84,15 @@ def watch_feed(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     The offsets seen are stored as bitmaps, three bits per record, in blocks that are combined
     before the shuffle. Setting a bit twice changes nothing, so no rows need to be compared.
     """
-    blocks = KeyedTable(
-        warehouse,
+    blocks = warehouse.keyed(
         tables.FEED_OFFSETS,
         f"{_HOUR}, block bigint, day date, deliveries bigint, "
         "records binary, malformed binary, late binary, max_delay_seconds bigint",
-        key=["shard", "hour_start", "block"],
     )
-    health = KeyedTable(
-        warehouse,
+    health = warehouse.keyed(
         tables.FEED_HEALTH,
         f"{_HOUR}, deliveries bigint, "
         "records bigint, malformed bigint, late bigint, max_delay_seconds bigint",
-        key=["shard", "hour_start"],
     )
     totals = {"deliveries": F.sum, "max_delay_seconds": F.max}
 
@@ -118,12 +114,8 @@ def stream_feed_health(
     spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the feed hour by hour for redelivered, unreadable and late messages."""
-    return watch_feed(Warehouse(spark, output_dir), messages_of(spark, inputs))
-
-
-def messages_of(spark: SparkSession, inputs: Location) -> DataFrame:
-    """The stream of broker records that are delivered as the input ``telemetry_messages``."""
-    return Inputs(spark, inputs, ["telemetry_messages"]).stream("telemetry_messages")
+    messages = stream_input(spark, inputs, "telemetry_messages")
+    return watch_feed(Warehouse(spark, output_dir), messages)
 
 
 def _decoded(records: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from claimflow.operators.scoring import with_prediction
 from claimflow.operators.telematics import aggregate_telematics
 from claimflow.runtime import cached, materialize
 from claimflow.sources.inputs import Inputs, Location
-from claimflow.sources.keyed_table import KeyedTable
 from claimflow.sources.warehouse import Warehouse
 
 _STATUS = """
@@ -64,16 +63,11 @@ def match_claims_and_photos(
     A join of the streams would have to hold both in state for ever. Instead, their union adds to
     stored counts, and a table of known links keeps a repeated line from counting as a new photo.
     """
-    link = ["claim_no", "image_name"]
-    links = KeyedTable(
-        warehouse, tables.CLAIM_PHOTO_LINKS, "claim_no string, image_name string", key=link
-    )
-    readiness = KeyedTable(
-        warehouse,
-        tables.CLAIM_READINESS,
-        "claim_no string, claim_rows bigint, photos bigint, status string",
-        key=["claim_no"],
+    links = warehouse.keyed(tables.CLAIM_PHOTO_LINKS, "claim_no string, image_name string")
+    readiness = warehouse.keyed(
+        tables.CLAIM_READINESS, "claim_no string, claim_rows bigint, photos bigint, status string"
     )
+    link = links.key
 
     def merge_batch(events: DataFrame, number: int) -> None:
         with cached(events.groupBy(*link).agg(F.sum("claim_rows").alias("claim_rows"))) as arrived:

@@ -1,11 +1,10 @@
 """Mirroring the relational source from its change log, instead of copying it whole.
 
-A change is the row as it now stands, with the source's primary key, an ``operation`` (``insert``,
-``update`` or ``delete``) and a ``change_no`` that rises in the order of the source's commits.
+A change is the row as it now stands, with an ``operation`` (``insert``, ``update`` or ``delete``)
+and a ``change_no`` that rises in the order of the source's commits. Business keys repeat and can be
+null, so rows are identified by ``source_row``, the source's own primary key.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from claimflow.operators.frames import stack
 from claimflow.operators.quality import profile_columns
 from claimflow.runtime import for_each
 from claimflow.sources.inputs import Inputs, Location
-from claimflow.sources.keyed_table import KeyedTable
 from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import LANDING_MIRRORS, Table
 
@@ -23,17 +21,14 @@ _IS_DELETE = """
 """
 
 
-def mirror_changes(
-    warehouse: Warehouse, table: Table, changes: DataFrame, key: Sequence[str]
-) -> DataFrame:
+def mirror_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
     """Apply a stream of changes to ``table``, and return its current rows.
 
     The highest ``change_no`` of a key wins, so changes may come twice or out of order, and a late
     update cannot bring back a deleted row.
     """
-    schema = changes.drop("operation").schema.toNullable().toDDL()
-    mirror = KeyedTable(warehouse, table, schema, key, sequence="change_no")
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("change_no"))
+    mirror = warehouse.keyed(table, changes.drop("operation").schema.toNullable().toDDL())
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc(table.sequence))
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         ranked = batch.withColumn("_recency", F.row_number().over(newest_first))
@@ -43,7 +38,7 @@ def mirror_changes(
 
 
 def land_source_changes(
-    spark: SparkSession, inputs: Location, key: Sequence[str], output_dir: str | None = None
+    spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new changes of customers, policies and claims into landing, and profile the result.
 
@@ -52,7 +47,7 @@ def land_source_changes(
     logs, warehouse = Inputs(spark, inputs, LANDING_MIRRORS), Warehouse(spark, output_dir)
 
     def mirror(name: str) -> DataFrame:
-        current = mirror_changes(warehouse, LANDING_MIRRORS[name], logs.stream(name), key)
+        current = mirror_changes(warehouse, LANDING_MIRRORS[name], logs.stream(name))
         return profile_columns(current.drop("change_no"))
 
     return stack("table_name", dict(zip(LANDING_MIRRORS, for_each(spark, mirror, LANDING_MIRRORS))))

@@ -10,10 +10,9 @@ from claimflow.operators.cleaning import clean_telemetry
 from claimflow.operators.frames import named
 from claimflow.operators.rule_sets import speed_verdict
 from claimflow.runtime import cached
-from claimflow.sources.inputs import Inputs, Location
-from claimflow.sources.keyed_table import KeyedTable
+from claimflow.sources.inputs import Location, stream_input
 from claimflow.sources.warehouse import Warehouse
-from claimflow.streaming.broker_feed import land_messages, messages_of
+from claimflow.streaming.broker_feed import land_messages
 from claimflow.streaming.running_totals import accumulate, days_in, on_days
 
 _SPEED_COLUMNS = ("chassis_no", "event_timestamp", "speed")
@@ -24,12 +23,10 @@ def track_means(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
     The sums live in Spark's state store, which needs one small entry per vehicle.
     """
-    means = KeyedTable(
-        warehouse,
+    means = warehouse.keyed(
         tables.LIVE_TELEMATICS,
         "chassis_no string, readings bigint, telematics_speed double, "
         "telematics_latitude double, telematics_longitude double, last_seen timestamp",
-        key=["chassis_no"],
     )
 
     def merge_batch(changed: DataFrame, number: int) -> None:
@@ -43,12 +40,10 @@ def track_means(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def track_hours(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Keep speed figures per vehicle and clock hour, correcting an hour when late readings come."""
-    hours = KeyedTable(
-        warehouse,
+    hours = warehouse.keyed(
         tables.VEHICLE_HOURS,
         "chassis_no string, hour_start timestamp, day date, readings bigint, "
         "high_readings bigint, speed_sum double, max_speed double",
-        key=["chassis_no", "hour_start"],
     )
     combine = {"readings": F.sum, "high_readings": F.sum, "speed_sum": F.sum, "max_speed": F.max}
 
@@ -61,12 +56,10 @@ def track_hours(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def track_trips(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Keep each vehicle's trips. Any trip stays open: a late reading may extend or join trips."""
-    trips = KeyedTable(
-        warehouse,
+    trips = warehouse.keyed(
         tables.VEHICLE_TRIPS,
         "chassis_no string, trip_start timestamp, trip_end timestamp, day date, "
         "readings bigint, speed_readings bigint, speed_sum double",
-        key=["chassis_no", "trip_start"],
     )
 
     def merge_batch(batch: DataFrame, number: int) -> None:
@@ -111,7 +104,7 @@ def stream_vehicle_trips(
 ) -> DataFrame:
     """Land the broker's new records, and cut them into trips with the speed rule's verdict."""
     warehouse = Warehouse(spark, output_dir)
-    land_messages(warehouse, messages_of(spark, inputs))
+    land_messages(warehouse, stream_input(spark, inputs, "telemetry_messages"))
     trips = track_trips(warehouse, clean_telemetry(warehouse.stream(tables.LANDING_TELEMETRY)))
     return trips.withColumn("mean_speed", F.try_divide("speed_sum", "speed_readings")).selectExpr(
         "chassis_no",
@@ -124,7 +117,7 @@ def stream_vehicle_trips(
 
 
 def _readings(spark: SparkSession, inputs: Location) -> DataFrame:
-    return clean_telemetry(Inputs(spark, inputs, ["telemetry"]).stream("telemetry"))
+    return clean_telemetry(stream_input(spark, inputs, "telemetry"))
 
 
 def _trip_changes(earlier: DataFrame, fragments: DataFrame) -> DataFrame:

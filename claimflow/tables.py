@@ -6,12 +6,18 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its layer is both its namespace and its quality tier."""
+    """A stored table. Its layer is both its namespace and its quality tier.
+
+    One with a ``key`` takes upserts. Of two rows for a key, the one with the higher ``sequence``
+    column wins, or else the one that was merged later.
+    """
 
     layer: str
     name: str
     comment: str | None = None
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    sequence: str | None = None
     write_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
@@ -20,7 +26,13 @@ LANDING_SNAPSHOTS = {
     for name in ("customers", "policies", "claims")
 }
 LANDING_MIRRORS = {
-    name: Table("landing", f"{name}_current", f"The source's {name}, kept current from its changes")
+    name: Table(
+        "landing",
+        f"{name}_current",
+        f"The source's {name}, kept current from its changes",
+        key=("source_row",),
+        sequence="change_no",
+    )
     for name in ("customers", "policies", "claims")
 }
 LANDING_TELEMETRY = Table(
@@ -84,18 +96,39 @@ DAMAGE_PREDICTIONS = Table("gold", "damage_predictions", "Training photos with p
 CONFUSION_MATRIX = Table("gold", "confusion_matrix", "Held-out photos by true and predicted label")
 DAMAGE_MODELS = Table("gold", "damage_models", "Classifiers over the image network's features")
 PIXEL_MODELS = Table("gold", "pixel_models", "Classifiers over the photos' own pixels")
+MODEL_EPOCHS = Table(
+    "gold", "model_epochs", "Classifiers as they stood after each epoch", ("training_id", "epoch")
+)
 
 SCORED_PHOTOS = Table("gold", "claim_images_scored", "Claim photos, scored as they arrived")
 CLAIM_PRECHECKS = Table("gold", "claim_prechecks", "Checks that need no photo, made at filing")
-LIVE_TELEMATICS = Table("gold", "live_telematics", "Running mean speed and position per vehicle")
-VEHICLE_HOURS = Table("gold", "vehicle_hours", "Speeds per vehicle and clock hour")
-VEHICLE_TRIPS = Table("gold", "vehicle_trips", "Unbroken runs of readings per vehicle")
-FEED_OFFSETS = Table("gold", "feed_offsets", "Bitmaps of the broker offsets seen so far")
-FEED_HEALTH = Table("gold", "feed_health", "Redelivered, unreadable and late messages per hour")
-CLAIM_PHOTO_LINKS = Table("gold", "claim_photo_links", "The different photos listed for a claim")
-CLAIM_READINESS = Table("gold", "claim_readiness", "Whether a claim and its photos have arrived")
-DECIDED_PHOTOS = Table("gold", "decided_photos", "Photos that the stored decisions account for")
-CLAIM_DECISIONS = Table("gold", "claim_decisions", "One payable decision per claim")
+LIVE_TELEMATICS = Table(
+    "gold", "live_telematics", "Running mean speed and position per vehicle", key=("chassis_no",)
+)
+VEHICLE_HOURS = Table(
+    "gold", "vehicle_hours", "Speeds per vehicle and clock hour", key=("chassis_no", "hour_start")
+)
+VEHICLE_TRIPS = Table(
+    "gold", "vehicle_trips", "Unbroken runs of readings", key=("chassis_no", "trip_start")
+)
+FEED_OFFSETS = Table(
+    "gold", "feed_offsets", "Bitmaps of the offsets seen", key=("shard", "hour_start", "block")
+)
+FEED_HEALTH = Table(
+    "gold", "feed_health", "Repeated, unreadable and late messages", key=("shard", "hour_start")
+)
+CLAIM_PHOTO_LINKS = Table(
+    "gold", "claim_photo_links", "The photos listed for a claim", key=("claim_no", "image_name")
+)
+CLAIM_READINESS = Table(
+    "gold", "claim_readiness", "Whether a claim and its photos have arrived", key=("claim_no",)
+)
+DECIDED_PHOTOS = Table(
+    "gold", "decided_photos", "Photos that the stored decisions account for", key=("image_path",)
+)
+CLAIM_DECISIONS = Table(
+    "gold", "claim_decisions", "One payable decision per claim", key=("claim_no",)
+)
 
 
 def violations_table(input_name: str) -> Table:
@@ -106,10 +139,3 @@ def violations_table(input_name: str) -> Table:
 def report_table(report: str) -> Table:
     """The table behind one dashboard report."""
     return Table("gold", f"report_{report}", f"Dashboard dataset: {report.replace('_', ' ')}")
-
-
-def epochs_table(models: Table) -> Table:
-    """The table that keeps a model as it stood after each epoch of its training."""
-    return Table(
-        models.layer, f"{models.name}_epochs", "Models after each epoch", ("training_id", "epoch")
-    )
