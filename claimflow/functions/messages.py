@@ -1,4 +1,9 @@
-"""Strict reading of JSON message payloads."""
+"""Strict reading of JSON message payloads.
+
+Spark's parser stops at the end of the first value and would overlook anything after it. So a
+payload is parsed as the first element of an array whose second element must be a closing mark. The
+mark is the payload's own hash, which the payload cannot contain.
+"""
 
 from collections.abc import Iterable
 
@@ -7,34 +12,36 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_LIKE_ANOTHER_KIND = r"^(?:[\[{]|(?:true|false|-?\d++(?:[.eE].*)?)\z)"
 
 
-def parse_object(payload: Column, members: Iterable[str]) -> Column:
-    """A struct of the named members as variants; null unless the bytes are one UTF-8 JSON object.
+def parse_with_mark(payload: Column, members: Iterable[str]) -> Column:
+    """The array of the payload's named members, all as text, and the closing mark."""
+    mark = F.concat(F.lit(',{"_mark":"'), _mark(payload), F.lit('"}]'))
+    fields = "".join(f"{member} string, " for member in members)
+    wrapped = F.concat(F.lit("["), F.try_validate_utf8(payload.cast("string")), mark)
+    return F.from_json(wrapped, f"array<struct<{fields}_mark string>>", _STANDARD_JSON)
 
-    Spark's parser stops at the end of the first value and would overlook anything after it. So
-    the payload is parsed as the first element of an array whose second element must be a closing
-    mark. The mark is the payload's own hash, which the payload cannot contain.
-    """
-    text, mark = payload.cast("string"), F.xxhash64(payload)
-    fields = "".join(f"{member} variant, " for member in members)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
-    parsed = F.from_json(wrapped, f"array<struct<{fields}_mark variant>>", _STANDARD_JSON)
 
-    def first_if_closed(values: Column) -> Column:
-        closed = (F.size(values) == 2) & (F.get(values, 1)["_mark"].try_cast("bigint") == mark)
-        return F.when(closed, F.get(values, 0))
+def whole_object(parsed: Column, payload: Column) -> Column:
+    """The members out of ``parse_with_mark``; null unless the payload is one UTF-8 JSON object."""
+    closed = (F.size(parsed) == 2) & (F.get(parsed, 1)["_mark"] == _mark(payload))
+    return F.when(closed, F.get(parsed, 0))
 
-    # Binding the parsed array to a lambda variable has it parsed once, however often it is read.
-    return F.when(F.is_valid_utf8(text), F.get(F.transform(F.array(parsed), first_if_closed), 0))
 
+def text_member(members: Column, name: str, payload: Column) -> Column:
+    """A member's value if it is a JSON string.
 
-def text_member(member: Column) -> Column:
-    """A member's value if it is a JSON string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    As text, ``7`` and ``"7"`` look alike. Only such rare values are parsed again for their kind.
+    """
+    kind = F.schema_of_variant(F.from_json(payload.cast("string"), f"{name} variant")[name])
+    return F.when(~members[name].rlike(_LIKE_ANOTHER_KIND) | (kind == "STRING"), members[name])
 
 
-def number_member(member: Column) -> Column:
+def number_member(members: Column, name: str) -> Column:
     """A member's value if it is a JSON number, or a string that holds a decimal number."""
-    text = member.try_cast("string")
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(members[name].rlike(_DECIMAL_NUMBER), members[name].try_cast("double"))
+
+
+def _mark(payload: Column) -> Column:
+    return F.hex(F.xxhash64(payload))

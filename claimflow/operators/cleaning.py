@@ -1,6 +1,6 @@
 """From raw rows to typed, tidy ones. Every cleaner keeps each row and takes batches or streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import dates, messages, paths, people
@@ -86,13 +86,18 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     A member of the wrong kind is null on its own; a malformed record has five nulls.
     """
-    members = INPUT_COLUMNS["telemetry"]
-    read = {"string": messages.text_member, "double": messages.number_member}
-    reading = {name: read[kind](F.col(f"_payload.{name}")) for name, kind in members.items()}
+    columns, payload, members = INPUT_COLUMNS["telemetry"], F.col("value"), F.col("_members")
+
+    def read(name: str) -> Column:
+        if columns[name] == "string":
+            return messages.text_member(members, name, payload)
+        return messages.number_member(members, name)
+
     return (
-        records.withColumn("_payload", messages.parse_object(F.col("value"), members))
-        .withColumns({"malformed": F.isnull("_payload"), **reading})
-        .drop("_payload")
+        records.withColumn("_parsed", messages.parse_with_mark(payload, columns))
+        .withColumn("_members", messages.whole_object(F.col("_parsed"), payload))
+        .withColumns({"malformed": members.isNull(), **{name: read(name) for name in columns}})
+        .drop("_parsed", "_members")
     )
 
 

@@ -10,7 +10,8 @@ from claimflow.operators.enrichment import join_telematics
 from claimflow.operators.frames import aggregate_to_rows, named
 from claimflow.operators.rule_sets import CHECKS, RELEASE, SPEED
 from claimflow.operators.rules import Rule, apply_rules
-from claimflow.operators.skew import regroup
+from claimflow.operators.skew import join_summary, left_join_split, regroup
+from claimflow.runtime import materialize
 from claimflow.schemas import MONEY_TOTAL
 
 
@@ -108,6 +109,35 @@ def releases_by_speed_limit(insights: DataFrame, limits: Iterable[int]) -> DataF
     return aggregate_to_rows(claims, map(figures, limits))
 
 
+def find_overdrawn_policies(insights: DataFrame) -> DataFrame:
+    """The policies whose released claims together exceed their greatest insured sum."""
+    # Written once, because it is read twice and stands for all the joins behind the rule results.
+    charges = materialize(
+        regroup(insights, "claim_no", "policy_no").agg(
+            *named(
+                released=F.bool_and(F.expr(RELEASE.passes)),
+                amount=F.max("total"),
+                sum_insured=F.max("sum_insured"),
+            )
+        ),
+        "charges",
+    )
+    held = charges.where("NOT released").select("claim_no").distinct()
+    return (
+        join_summary(charges.where("released"), held, "claim_no", "left_anti")
+        .groupBy("policy_no")
+        .agg(
+            *named(
+                sum_insured=F.max("sum_insured"),
+                released_claims=F.count("*"),
+                released_amount=F.sum("amount").cast(MONEY_TOTAL),
+            )
+        )
+        .withColumn("excess", F.col("released_amount") - F.col("sum_insured"))
+        .where("excess > 0")
+    )
+
+
 def compare_severities(claims_with_predictions: DataFrame) -> DataFrame:
     """For each reported severity, how its photos are spread over the predicted labels."""
     pairs = claims_with_predictions.groupBy(
@@ -138,7 +168,7 @@ def policy_terms(policies: DataFrame, means: DataFrame) -> DataFrame:
 def precheck_claims(claims: DataFrame, terms: DataFrame) -> DataFrame:
     """Make the three checks that need no photo. A claim without a policy fails them all."""
     rules = (rule_sets.FILED_IN_TERM, rule_sets.WITHIN_INSURED_SUM, rule_sets.USUAL_SPEED)
-    return apply_rules(claims.join(terms, "policy_no", "left"), rules).selectExpr(
+    return apply_rules(left_join_split(claims, terms, "policy_no"), rules).selectExpr(
         "claim_no",
         "policy_no",
         "policy_found IS NOT NULL AS policy_found",

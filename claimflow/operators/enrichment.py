@@ -8,7 +8,7 @@ measures under the threshold, and otherwise shuffles and splits the partitions o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.skew import join_summary
+from claimflow.operators.skew import join_summary, left_join_split
 from claimflow.schemas import INPUT_COLUMNS
 
 # How many rows a row stands for, in frames that count repeats instead of holding them.
@@ -46,7 +46,7 @@ def join_telematics(claims: DataFrame, means: DataFrame) -> DataFrame:
 def join_image_metadata(photos: DataFrame, metadata: DataFrame) -> DataFrame:
     """Photos once per metadata line with their name; a photo without a line is kept."""
     lines = metadata.selectExpr(*INPUT_COLUMNS["claim_images_metadata"])
-    return photos.join(lines, "image_name", "left")
+    return left_join_split(photos, lines, "image_name")
 
 
 def join_predictions(claims: DataFrame, photos: DataFrame) -> DataFrame:

@@ -1,108 +1,141 @@
-"""Training a softmax classifier epoch by epoch, with a validation after each.
+"""Training epoch by epoch, with a validation after each.
 
-An epoch is one distributed pass in which every task sums the gradient and the losses of its own
-examples. The step uses the fixed curvature bound of Böhning, "Multinomial logistic regression
-algorithm" (1992). It lowers the training loss in every epoch, needs no learning rate, and gives
-the same model however the examples are partitioned.
+An epoch is one distributed pass. Every task works through its own examples and returns a vector as
+long as the model, and Spark adds those up. The pass that measures one epoch's model also does the
+work of the next, so validation costs no pass of its own.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimflow.operators.models import DamageModel
 from claimflow.operators.training import TRAIN, NoExamplesError, with_label_id
 from claimflow.runtime import ship_with_tasks
 
-# Maps a block's inputs, label ids and is-training flags to numbers that add up over blocks.
-Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Model = TypeVar("Model")
+# Some examples: a matrix of their features, their label ids, and which of them are for training.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# The length of what ``measure`` returns.
+FIGURES = 5
 
 
 @dataclass(frozen=True)
-class Epoch:
+class Epoch(Generic[Model]):
     """The model after an epoch, and how it does. Validation figures need held-out examples."""
 
     epoch: int
-    model: DamageModel
+    model: Model
     examples: int
     train_loss: float
     validation_loss: float | None
     validation_accuracy: float | None
 
+    @classmethod
+    def measured(cls, epoch: int, model: Model, figures: np.ndarray) -> "Epoch[Model]":
+        """From the total of ``measure`` over all examples."""
+        trained, train_loss, held_out, *validation = figures.tolist()
+        means = (total / held_out if held_out else None for total in validation)
+        return cls(epoch, model, int(trained + held_out), train_loss / trained, *means)
+
 
-def train_epochs(
+def best_epoch(history: Sequence[Epoch[Model]]) -> Epoch[Model]:
+    """The earliest epoch with the least validation loss. Without validation, all epochs tie."""
+    return min(history, key=lambda epoch: epoch.validation_loss or 0.0)
+
+
+def train_softmax(
     examples: DataFrame, labels: Sequence[str], width: int, epochs: int
-) -> Iterator[Epoch]:
-    """Train on rows with a ``label``, a ``subset`` and ``width`` features, yielding each epoch."""
-    blocks = with_label_id(examples, labels).selectExpr(
-        "features", "label_id", f"subset = '{TRAIN}' AS trains"
-    )
-    moments = _sum_over(blocks, _second_moments, (width + 1) ** 2).reshape(width + 1, -1)
-    if not moments[0, 0]:
-        raise NoExamplesError("there are no usable labelled photos to train on")
+) -> Iterator[Epoch[DamageModel]]:
+    """Train on rows with a ``label``, a ``subset`` and ``width`` features, yielding each epoch.
+
+    The step uses the fixed curvature bound of Böhning, "Multinomial logistic regression algorithm"
+    (1992). It lowers the training loss in every epoch, needs no learning rate, and gives the same
+    model however the examples are partitioned.
+    """
+    total = summation(examples, labels)
+    moments = total(partial(_second_moments, width + 1)).reshape(width + 1, -1)
+    if not moments.any():
+        raise NoExamplesError
     step = 2 * np.linalg.pinv(moments, hermitian=True)
 
     coefficients = np.zeros((len(labels), width + 1))
-    # The pass that measures one epoch's model also gathers the gradient for the next.
     for epoch in range(epochs + 1):
-        sums = _sum_over(blocks, partial(_measure, coefficients), 5 + coefficients.size)
-        trained, train_loss, held_out, validation_loss, hits = sums[:5].tolist()
+        figures, gradient = np.split(total(partial(_gradient, coefficients)), [FIGURES])
         if epoch:
-            yield Epoch(
-                epoch,
-                DamageModel(labels, coefficients[:, 0].tolist(), coefficients[:, 1:].tolist()),
-                int(trained + held_out),
-                train_loss / trained,
-                validation_loss / held_out if held_out else None,
-                hits / held_out if held_out else None,
-            )
-        coefficients = coefficients - sums[5:].reshape(coefficients.shape) @ step
-
-
-def best_epoch(history: Sequence[Epoch]) -> Epoch:
-    """The earliest epoch with the least validation loss. Without validation, all epochs tie."""
-    return min(history, key=lambda epoch: epoch.validation_loss or 0.0)
+            model = DamageModel(labels, coefficients[:, 0].tolist(), coefficients[:, 1:].tolist())
+            yield Epoch.measured(epoch, model, figures)
+        coefficients = coefficients - gradient.reshape(coefficients.shape) @ step
+
+
+def summation(
+    examples: DataFrame, labels: Sequence[str]
+) -> Callable[[Callable[[Iterator[Block]], np.ndarray]], np.ndarray]:
+    """A function that has every task reduce its blocks to a vector, and returns their sum."""
+    rows = with_label_id(examples, labels).selectExpr(
+        "features", "label_id", f"subset = '{TRAIN}' AS trains"
+    )
 
+    def total(reduce_blocks: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vector = reduce_blocks(map(_block, filter(len, batches))).astype(float)
+            yield pa.record_batch({"slot": np.arange(len(vector)), "value": vector})
+
+        ship_with_tasks()
+        sums = rows.mapInArrow(run_task, "slot bigint, value double").groupBy("slot").sum("value")
+        return sums.toArrow().sort_by("slot").column(1).to_numpy()
 
-def _second_moments(inputs: np.ndarray, _: np.ndarray, trains: np.ndarray) -> np.ndarray:
-    return (inputs[trains].T @ inputs[trains]).ravel()
-
-
-def _measure(
-    coefficients: np.ndarray, inputs: np.ndarray, truth: np.ndarray, trains: np.ndarray
-) -> np.ndarray:
-    """Size and loss of both subsets, the held-out hits, and then the training gradient."""
-    logits = inputs @ coefficients.T
-    log_shares = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    rows, held_out = np.arange(len(truth)), ~trains
-    losses, hits = -log_shares[rows, truth], logits.argmax(axis=1) == truth
-    errors = np.exp(log_shares)
-    errors[rows, truth] -= 1
-    figures = [trains, losses[trains], held_out, losses[held_out], hits[held_out]]
-    gradient = errors[trains].T @ inputs[trains]
-    return np.concatenate([[figure.sum() for figure in figures], gradient.ravel()])
-
-
-def _sum_over(blocks: DataFrame, statistic: Statistic, size: int) -> np.ndarray:
-    """Add up a statistic of ``size`` numbers within each task, and then across tasks."""
-
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in filter(len, batches):
-            vectors = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-            inputs = np.column_stack([np.ones(len(batch)), vectors])
-            trains = batch["trains"].to_numpy(zero_copy_only=False)
-            total += statistic(inputs, batch["label_id"].to_numpy(), trains)
-        yield pa.record_batch({"slot": np.arange(size), "value": total})
-
-    ship_with_tasks()
-    partial_sums = blocks.mapInArrow(sum_task, "slot bigint, value double")
-    total = np.zeros(size)
-    for slot, value in partial_sums.groupBy("slot").agg(F.sum("value")).collect():
-        total[slot] = value
     return total
+
+
+def measure(logits: np.ndarray, truth: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """Size and cross-entropy of the training and of the held-out part, and the held-out hits."""
+    losses = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(truth)), truth]
+    held_out, hits = ~trains, logits.argmax(axis=1) == truth
+    parts = (trains, losses[trains], held_out, losses[held_out], hits[held_out])
+    return np.array([part.sum() for part in parts], float)
+
+
+def loss_slopes(logits: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """The derivative of each example's cross-entropy by its logits."""
+    slopes = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+    slopes[np.arange(len(truth)), truth] -= 1
+    return slopes
+
+
+def _with_intercept(matrix: np.ndarray) -> np.ndarray:
+    return np.insert(matrix, 0, 1, axis=1)
+
+
+def _block(batch: pa.RecordBatch) -> Block:
+    """Features come as arrays of numbers or, for pixels, as bytes."""
+    if pa.types.is_nested(batch["features"].type):
+        values = batch["features"].flatten().to_numpy()
+    else:
+        values = np.frombuffer(b"".join(batch["features"].to_pylist()), np.uint8)
+    trains = batch["trains"].to_numpy(zero_copy_only=False)
+    return values.reshape(len(batch), -1), batch["label_id"].to_numpy(), trains
+
+
+def _second_moments(size: int, blocks: Iterator[Block]) -> np.ndarray:
+    moments = np.zeros((size, size))
+    for features, _, trains in blocks:
+        inputs = _with_intercept(features[trains].astype(float))
+        moments += inputs.T @ inputs
+    return moments.ravel()
+
+
+def _gradient(coefficients: np.ndarray, blocks: Iterator[Block]) -> np.ndarray:
+    figures, gradient = np.zeros(FIGURES), np.zeros_like(coefficients)
+    for features, truth, trains in blocks:
+        inputs = _with_intercept(features)
+        logits = inputs @ coefficients.T
+        figures += measure(logits, truth, trains)
+        gradient += loss_slopes(logits, truth)[trains].T @ inputs[trains]
+    return np.concatenate([figures, gradient.ravel()])

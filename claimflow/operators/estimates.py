@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import utc_date
-from claimflow.operators.frames import named
+from claimflow.operators.frames import with_subtotals
 from claimflow.operators.telematics import timed_readings
 
 # A quantile's rank is off by at most one part in this many of its group.
@@ -44,8 +44,6 @@ def active_vehicles(readings: DataFrame) -> DataFrame:
         )
     )
     vehicles = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
-    return (
-        months.rollup("month")
-        .agg(*named(readings=F.sum("readings"), vehicles=vehicles))
-        .selectExpr("nvl(date_format(month, 'yyyy-MM'), 'all') AS period", "readings", "vehicles")
+    return with_subtotals(months, ["month"], "readings", vehicles.alias("vehicles")).selectExpr(
+        "nvl(date_format(month, 'yyyy-MM'), 'all') AS period", "readings", "vehicles"
     )

@@ -1,6 +1,6 @@
 """Reshaping that several reports share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,3 +25,18 @@ def aggregate_to_rows(frame: DataFrame, rows: Iterable[list[Column]]) -> DataFra
     """
     table = F.array(*(F.struct(*row) for row in rows))
     return frame.agg(table.alias("_rows")).select(F.inline("_rows"))
+
+
+def with_subtotals(groups: DataFrame, levels: Sequence[str], size: str, *more: Column) -> DataFrame:
+    """Roll up already aggregated groups, adding their ``size`` and computing ``more`` aggregates.
+
+    ``depth`` is the number of levels that a row is grouped by. The grand total, at depth 0, is
+    there even if no group is.
+    """
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    return (
+        groups.unionByName(groups.sparkSession.sql(f"SELECT 0 AS {size}"), allowMissingColumns=True)
+        .rollup(*levels)
+        .agg(depth.alias("depth"), F.sum(size).alias(size), *more)
+        .where(f"{size} > 0 OR depth = 0")
+    )

@@ -56,7 +56,8 @@ def map_values(
 
     ship_with_tasks()
     others = frame.drop(column)
-    return frame.select(column, *others.columns).mapInArrow(apply, others.schema.toNullable().add(field))
+    schema = others.schema.toNullable().add(field)
+    return frame.select(column, *others.columns).mapInArrow(apply, schema)
 
 
 def decode_images(files: DataFrame, content: str) -> DataFrame:
@@ -100,7 +101,7 @@ def channel_means(photos: DataFrame, column: str) -> DataFrame:
 def normalized_cells(photos: DataFrame, column: str) -> DataFrame:
     """One row per picture, channel and grid cell, with the cell's mean standardized value."""
     measured = map_values(
-        photos, column, lambda picture: _standardized(_pixels(picture)), "_cells array<double>"
+        photos, column, lambda picture: _standard_cells(_pixels(picture)), "_cells array<double>"
     )
     channels = ", ".join(f"'{channel}'" for channel in CHANNELS)
     return measured.selectExpr("*", "posexplode(_cells) AS (_index, feature)").selectExpr(
@@ -120,11 +121,29 @@ def pixel_features(photos: DataFrame, column: str) -> DataFrame:
 
     def features(picture: Any) -> np.ndarray:
         pixels = _pixels(picture)
-        return np.concatenate([_standardized(pixels), _dark_shares(pixels)])
+        return np.concatenate([_standard_cells(pixels), _dark_shares(pixels)])
 
     return map_values(photos, column, features, "features array<double>")
 
 
+def thumbnails(photos: DataFrame, column: str, side: int) -> DataFrame:
+    """Replace the picture by ``features``: its RGB bytes, averaged down to a smaller square."""
+    if SIZE % side:
+        raise ValueError(f"a picture of {SIZE} pixels a side cannot be averaged down to {side}")
+
+    def shrink(picture: Any) -> bytes:
+        return np.rint(_cell_means(_pixels(picture), side)).astype(np.uint8).tobytes()
+
+    return map_values(photos, column, shrink, "features binary")
+
+
+def standardize(values: np.ndarray) -> np.ndarray:
+    """Scale floats from 0 to 255 for a network. Their last axis holds RGB triples."""
+    statistics = np.array([CHANNEL_MEANS, CHANNEL_DEVIATIONS], values.dtype)
+    means, deviations = np.tile(statistics, values.shape[-1] // len(CHANNELS))
+    return (values / 255 - means) / deviations
+
+
 def _pixels(picture: bytes | dict[str, Any]) -> np.ndarray:
     """The RGB pixels of a picture's central square, resampled by nearest neighbour."""
     if isinstance(picture, bytes):
@@ -144,9 +163,9 @@ def _cell_means(pixels: np.ndarray, grid: int) -> np.ndarray:
     return bands.reshape(grid, grid, cell, -1).sum(axis=2) / cell**2
 
 
-def _standardized(pixels: np.ndarray) -> np.ndarray:
+def _standard_cells(pixels: np.ndarray) -> np.ndarray:
     """Standardizing is linear, so the cells' means are standardized in place of every pixel."""
-    return ((_cell_means(pixels, GRID) / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS).ravel()
+    return standardize(_cell_means(pixels, GRID)).ravel()
 
 
 def _dark_shares(pixels: np.ndarray) -> np.ndarray:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.frames import named
-from claimflow.operators.skew import forget_partitioning, join_summary, regroup
+from claimflow.operators.skew import join_summary, left_join_split, regroup
+from claimflow.runtime import materialize
 
 # The steps at which the joins can lose a claim, in the order in which they happen.
 _DROP_REASONS = {
@@ -83,6 +84,21 @@ def audit_photo_links(
     ).where("finding IS NOT NULL")
 
 
+def find_reused_photos(photos: DataFrame, metadata: DataFrame) -> DataFrame:
+    """One row per file content and claim, for the contents that several claims rest on.
+
+    Contents are compared by digest, so no bytes are shuffled, and claims are counted, not paired.
+    """
+    digests = photos.groupBy("image_name", F.sha2("image_content", 256).alias("content_sha256"))
+    files = digests.agg(F.min("image_path").alias("image_path"))
+    links = metadata.select("image_name", "claim_no").dropna().distinct()
+    uses = files.join(links, "image_name").groupBy("content_sha256", "claim_no")
+    # Written once, because counting and listing would otherwise each read all the photos.
+    uses = materialize(uses.agg(F.min("image_path").alias("image_path")), "photo-uses")
+    sharing = uses.groupBy("content_sha256").agg(F.count("*").alias("claims_sharing"))
+    return join_summary(uses, sharing.where("claims_sharing > 1"), "content_sha256")
+
+
 def _file_counts(photos: DataFrame) -> DataFrame:
     return photos.groupBy("image_name").agg(F.count("*").alias("files"))
 
@@ -95,9 +111,8 @@ def _judge_links(metadata: DataFrame, claims: DataFrame, policies: DataFrame) ->
     insured = policies.select("policy_no", "chassis_no").dropna().distinct()
     any_vehicle = insured.groupBy("policy_no").agg(F.lit(True).alias("any_vehicle"))
     # The line's own vehicle is looked up, so a fleet policy's vehicles are never listed per claim.
-    with_policy = join_summary(lines.join(filed, "claim_no", "left"), any_vehicle, "policy_no", "left")
     compared = join_summary(
-        forget_partitioning(with_policy, "policy_no"),
+        join_summary(left_join_split(lines, filed, "claim_no"), any_vehicle, "policy_no", "left"),
         insured.withColumn("same_vehicle", F.lit(True)),
         ["policy_no", "chassis_no"],
         "left",

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from claimflow.runtime import collect_bounded, local_frame
 from claimflow.schemas import INPUT_COLUMNS, ddl
 
-PROD = "prod"
+# The aliases of the version in use, and of a new one that awaits comparison with it.
+PROD, CANDIDATE = "prod", "candidate"
 MAX_VERSIONS = 1_000
 # The length of the vectors that the pretrained image network gives.
 NETWORK_FEATURES = 16
@@ -45,12 +46,20 @@ def newest(models: Sequence[DamageModel], alias: str | None = None) -> DamageMod
 
 def add_version(models: Sequence[DamageModel], model: DamageModel, alias: str) -> list[DamageModel]:
     """The registry with ``model`` as its next version, which takes ``alias`` from any other."""
-    earlier = [
-        replace(other, aliases=[name for name in other.aliases if name != alias])
-        for other in models
-    ]
     version = max((other.version for other in models), default=0) + 1
-    return [*earlier, replace(model, version=version, aliases=[alias])]
+    return move_alias([*models, replace(model, version=version)], alias, version)
+
+
+def move_alias(models: Sequence[DamageModel], alias: str, version: int) -> list[DamageModel]:
+    """The registry with ``alias`` on ``version`` alone."""
+    if version not in (model.version for model in models):
+        raise LookupError(f"there is no model version {version}")
+
+    def aliases(model: DamageModel) -> list[str]:
+        others = [name for name in model.aliases if name != alias]
+        return [*others, alias] if model.version == version else others
+
+    return [replace(model, aliases=aliases(model)) for model in models]
 
 
 def registry_table(spark: SparkSession, models: Iterable[DamageModel]) -> DataFrame:

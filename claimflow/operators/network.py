@@ -1,0 +1,157 @@
+"""Fine-tuning a convolutional image network on all executors at once.
+
+Every layer is a convolution whose stride equals its kernel, with a ReLU between layers. The kernels
+shrink a picture to one pixel, and the last layer turns that pixel into a logit per label.
+
+In each epoch, every task starts from the same weights and descends through its own photos in small
+batches. The tasks' weights are then averaged, as in Zinkevich et al., "Parallelized Stochastic
+Gradient Descent" (2010).
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from claimflow.operators.epochs import FIGURES, Block, Epoch, loss_slopes, measure, summation
+from claimflow.operators.images import CHANNELS, map_values, standardize
+from claimflow.operators.scoring import PREDICTION, PREDICTION_TYPE
+from claimflow.operators.training import NoExamplesError
+from claimflow.runtime import collect_bounded, local_frame
+from claimflow.schemas import ddl
+
+MAX_LAYERS = 100
+
+_BATCH_SIZE = 32
+
+
+@dataclass(frozen=True)
+class ImageNetwork:
+    """A layer has a column per output channel: its bias, then its weights for a flattened patch."""
+
+    layers: Sequence[np.ndarray]
+    labels: Sequence[str]
+
+    @property
+    def side(self) -> int:
+        """The width and height of the pictures that the network reads."""
+        channels = [len(CHANNELS), *(layer.shape[1] for layer in self.layers)]
+        return math.prod(map(_kernel, self.layers, channels))
+
+    def for_labels(self, labels: Sequence[str]) -> "ImageNetwork":
+        """This network with a blank last layer, unless it already tells these labels apart."""
+        if list(labels) == list(self.labels):
+            return self
+        head = np.zeros((len(self.layers[-1]), len(labels)), np.float32)
+        return ImageNetwork([*self.layers[:-1], head], labels)
+
+
+def load_network(table: DataFrame) -> ImageNetwork:
+    """The network in a table with one row per layer. The last layer's row has the labels."""
+    rows = sorted(collect_bounded(table, MAX_LAYERS, "layers"), key=lambda row: row.layer)
+    return ImageNetwork([np.array(row.weights, np.float32) for row in rows], rows[-1].labels)
+
+
+def network_table(spark: SparkSession, network: ImageNetwork) -> DataFrame:
+    """A network as the rows that ``load_network`` reads."""
+    rows = [{"layer": at, "weights": layer.tolist()} for at, layer in enumerate(network.layers)]
+    rows[-1]["labels"] = list(network.labels)
+    return local_frame(spark, rows, ddl("image_network")).coalesce(1)
+
+
+def finetune(
+    examples: DataFrame, network: ImageNetwork, epochs: int, learning_rate: float
+) -> Iterator[Epoch[ImageNetwork]]:
+    """Train all layers on rows with a ``label``, a ``subset`` and a thumbnail as ``features``.
+
+    The rows should lie in random order. The learning rate falls linearly over the epochs.
+    """
+    total = summation(examples, network.labels)
+    ends = np.cumsum([FIGURES, *(layer.size for layer in network.layers[:-1])])
+    for epoch in range(epochs + 1):
+        rate = learning_rate * (1 - epoch / epochs)
+        figures, *sums = np.split(total(partial(_descend, network, rate, epoch)), ends)
+        if not figures[:1].any():
+            raise NoExamplesError
+        if epoch:
+            yield Epoch.measured(epoch, network, figures)
+        means = (np.float32(weights / figures[0]) for weights in sums)
+        layers = [mean.reshape(layer.shape) for mean, layer in zip(means, network.layers)]
+        network = ImageNetwork(layers, network.labels)
+
+
+def with_network_prediction(thumbnails: DataFrame, network: ImageNetwork) -> DataFrame:
+    """Replace a thumbnail's ``features`` by the network's most probable label and its score."""
+
+    def predict(thumbnail: bytes) -> dict:
+        inputs = standardize(np.float32([np.frombuffer(thumbnail, np.uint8)]))
+        (logits,), _ = _forward(network.layers, inputs)
+        score = np.exp(logits.max() - np.logaddexp.reduce(logits))
+        return {"label": network.labels[logits.argmax()], "score": float(score)}
+
+    return map_values(thumbnails, "features", predict, f"{PREDICTION} {PREDICTION_TYPE}")
+
+
+class _Adam:
+    """Steps whose size does not depend on how a network's weights are scaled (Kingma and Ba)."""
+
+    def __init__(self) -> None:
+        self._steps, self._mean, self._square = 0, 0.0, 0.0
+
+    def direction(self, slope: np.ndarray) -> np.ndarray:
+        self._steps += 1
+        self._mean = 0.9 * self._mean + 0.1 * slope
+        self._square = 0.999 * self._square + 0.001 * slope**2
+        scale = np.sqrt(self._square / (1 - 0.999**self._steps)) + 1e-8
+        return self._mean / (1 - 0.9**self._steps) / scale
+
+
+def _descend(
+    network: ImageNetwork, rate: float, seed: int, blocks: Iterator[Block]
+) -> np.ndarray:
+    """A task's figures for the network as given, and its new weights times its training photos."""
+    figures, shuffler = np.zeros(FIGURES), np.random.default_rng(seed)
+    layers = [layer.copy() for layer in network.layers]
+    optimizers = [_Adam() for _ in layers]
+    for pixels, truth, trains in blocks:
+        order = shuffler.permutation(len(truth))
+        for rows in np.array_split(order, math.ceil(len(order) / _BATCH_SIZE)):
+            inputs, taught = standardize(np.float32(pixels[rows])), trains[rows]
+            figures += measure(_forward(network.layers, inputs)[0], truth[rows], taught)
+            if taught.any():
+                slopes = _gradients(layers, inputs[taught], truth[rows][taught])
+                for layer, optimizer, slope in zip(layers, optimizers, slopes):
+                    layer -= rate * optimizer.direction(slope)
+    return np.concatenate([figures, *(figures[0] * layer.ravel() for layer in layers)])
+
+
+def _forward(layers: Sequence[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, list]:
+    """The logits of flat, standardized thumbnails, and the patches that each layer read."""
+    side = math.isqrt(inputs.shape[1] // len(CHANNELS))
+    pixels, read = inputs.reshape(-1, len(CHANNELS)), []
+    for layer in layers:
+        kernel = _kernel(layer, pixels.shape[1])
+        side //= kernel
+        read.append(pixels.reshape(len(inputs), side, kernel, side, -1).swapaxes(2, 3).copy())
+        outputs = read[-1].reshape(-1, len(layer) - 1) @ layer[1:] + layer[0]
+        pixels = np.maximum(outputs, 0)
+    return outputs, read
+
+
+def _gradients(layers: Sequence[np.ndarray], inputs: np.ndarray, truth: np.ndarray) -> list:
+    """The derivative of the batch's mean cross-entropy by each layer."""
+    logits, read = _forward(layers, inputs)
+    slopes, gradients = loss_slopes(logits, truth) / len(truth), []
+    for layer, patches in zip(reversed(layers), reversed(read)):
+        slopes = slopes.reshape(-1, layer.shape[1])
+        by_weight = patches.reshape(len(slopes), -1).T @ slopes
+        gradients.insert(0, np.vstack([slopes.sum(axis=0), by_weight]))
+        slopes = ((slopes @ layer[1:].T).reshape(patches.shape) * (patches > 0)).swapaxes(2, 3)
+    return gradients
+
+
+def _kernel(layer: np.ndarray, channels: int) -> int:
+    return math.isqrt((len(layer) - 1) // channels)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.enrichment import COPIES
-from claimflow.operators.frames import named
+from claimflow.operators.frames import named, with_subtotals
 from claimflow.operators.ranking import with_position
 from claimflow.operators.skew import join_summary
 from claimflow.schemas import MONEY_TOTAL
@@ -127,22 +127,14 @@ def loss_rollup(rows: DataFrame) -> DataFrame:
     """
     levels = ("claim_year", "type", "severity")
     amounts = {f"{kind}_amount": _total(rows, kind) for kind in ("injury", "property", "vehicle")}
-    measures = {"claim_count": _count(rows), **amounts}
-    # An empty group gives the grand total a row even when there are no claims.
-    no_claims = rows.sparkSession.sql("SELECT 0 AS claim_count")
-    return (
+    groups = (
         rows.withColumn("claim_year", F.year("claim_date"))
         .groupBy(*levels)
-        .agg(*named(**measures))
-        .unionByName(no_claims, allowMissingColumns=True)
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            *(F.sum(measure).alias(measure) for measure in measures),
-        )
-        .where("claim_count > 0 OR depth = 0")
-        .select("depth", *levels, *measures)
+        .agg(*named(claim_count=_count(rows), **amounts))
     )
+    sums = (F.sum(amount).alias(amount) for amount in amounts)
+    totals = with_subtotals(groups, levels, "claim_count", *sums)
+    return totals.select("depth", *levels, "claim_count", *amounts)
 
 
 def loss_ratios(claims: DataFrame, policies: DataFrame, start: date, end: date) -> DataFrame:
@@ -176,7 +168,8 @@ def loss_ratio_by_segment(claims: DataFrame, policies: DataFrame) -> DataFrame:
     per_policy = claims.groupBy("policy_no").agg(
         *named(claim_rows=F.count("*"), losses=F.sum("total"))
     )
-    losses = join_summary(policies.select("policy_no", *segment).distinct(), per_policy, "policy_no")
+    covers = policies.select("policy_no", *segment).distinct()
+    losses = join_summary(covers, per_policy, "policy_no")
     entries = policies.selectExpr(*segment, "1 AS is_policy", "premium").unionByName(
         losses.drop("policy_no"), allowMissingColumns=True
     )

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from claimflow.functions.sql_text import quote_text
 from claimflow.operators.frames import aggregate_to_rows, named
 from claimflow.operators.models import DamageModel
+from claimflow.runtime import local_frame
 
 PREDICTION = "damage_prediction"
 PREDICTION_TYPE = "struct<label string, score double>"
@@ -24,6 +25,7 @@ LEAST_PROBABILITY = 1e-15
 # Takes a matrix with one feature vector per row, and returns the arrays "label" and "score".
 Predictor = Callable[[np.ndarray], Mapping[str, np.ndarray]]
 
+_EVALUATION = "model_version bigint, photos bigint, accuracy double, log_loss double"
 # Beyond this many products, generated code outgrows what the JVM compiles, and a loop is faster.
 _MOST_UNROLLED_TERMS = 128
 
@@ -75,6 +77,8 @@ def evaluate_models(examples: DataFrame, models: Sequence[DamageModel]) -> DataF
 
     An example counts for a model if its vector is usable and the model knows its ``label``.
     """
+    if not models:
+        return local_frame(examples.sparkSession, [], _EVALUATION)
     figures = []
     for index, model in enumerate(models):
         truth = f"int(array_position({_array_of(model.labels)}, label))"

@@ -20,6 +20,16 @@ def join_summary(
     return rows.join(forget_partitioning(summary, *keys), keys, how)
 
 
+def left_join_split(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A left join that also copes with a hot key on the right.
+
+    Only an inner join can be split on both sides, so the unmatched rows are found apart. ``rows``
+    is read twice and should be cheap.
+    """
+    unmatched = join_summary(rows, others.select(key).distinct(), key, "left_anti")
+    return rows.join(others, key).unionByName(unmatched, allowMissingColumns=True)
+
+
 def regroup(joined: DataFrame, *keys: str) -> GroupedData:
     """Group the result of a join by keys that include the join's own."""
     return forget_partitioning(joined, *keys).groupBy(*keys)

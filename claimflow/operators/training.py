@@ -24,6 +24,9 @@ MAX_CLASSES = 10_000
 class NoExamplesError(ValueError):
     """There is nothing to learn from."""
 
+    def __init__(self) -> None:
+        super().__init__("there are no usable labelled photos to train on")
+
 
 def with_subset(
     rows: DataFrame, key: str = "path", share: float = VALIDATION_SHARE, seed: int = SPLIT_SEED
@@ -69,7 +72,7 @@ def fit_softmax(
     feature had unit variance; the model applies to unscaled features either way.
     """
     if not labels:
-        raise NoExamplesError("there are no usable labelled photos to train on")
+        raise NoExamplesError
     if len(labels) == 1:
         return DamageModel(labels, [0.0], [[0.0] * len(examples.first().features)])
     estimator = LogisticRegression(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import tables
+from claimflow.functions.sql_text import quote_name
 from claimflow.operators import rule_sets, rules
 from claimflow.operators.rules import Rule
 from claimflow.plans.adjudication.rule_store import RuleStore
@@ -11,12 +12,19 @@ from claimflow.runtime import together
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
 
+STORED = "stored"
+
 
 def install_rule_set(warehouse: Warehouse, name: str) -> list[Rule]:
-    """Make a standard rule set the warehouse's rule table, and return its rules as stored."""
-    standard, store = rule_sets.rule_set(name), RuleStore(warehouse)
-    store.create()
-    store.add(*standard)
+    """Make a standard rule set the warehouse's rule table, and return the active rules as stored.
+
+    The name ``stored`` leaves the table as it is, with any edits.
+    """
+    store = RuleStore(warehouse)
+    if name != STORED:
+        standard = rule_sets.rule_set(name)
+        store.create()
+        store.add(*standard)
     return rules.active_rules(store.read())
 
 
@@ -46,14 +54,14 @@ def claims_with_predictions(
 def adjudicate(
     spark: SparkSession, inputs: Location, rule_set: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a standard rule set, apply it to every claim and photo, and list the results."""
+    """Apply a standard rule set, or the ``stored`` rules, to every claim and photo."""
     book, warehouse = Book.open(spark, inputs, ADJUDICATION_INPUTS), Warehouse(spark, output_dir)
     active, rows = together(
         spark,
         lambda: install_rule_set(warehouse, rule_set),
         lambda: warehouse.replace(tables.CLAIMS_WITH_PREDICTIONS, book.claims_with_predictions()),
     )
-    results = (rule.check_name for rule in active)
+    results = dict.fromkeys(quote_name(rule.check_name.lower()) for rule in active)
     stored = store_insights(warehouse, rows, active)
     return stored.selectExpr("claim_no", "policy_no", "customer_id", "image_path", *results)
 

@@ -6,6 +6,7 @@ SELECT checked."label" AS prod_label, newest."label" AS new_label,
     count(*) AS insight_rows, count(DISTINCT claim_no) AS claim_count
 FROM checked_rows AS checked
 LEFT JOIN (
-    SELECT * FROM top_predictions WHERE model_version = (SELECT max(model_version) FROM damage_models)
+    SELECT * FROM top_predictions
+    WHERE model_version = (SELECT max(model_version) FROM damage_models)
 ) AS newest ON newest."path" = image_path
 GROUP BY 1, 2, 3, 4

@@ -32,6 +32,13 @@ def investigation_queue(
     return decisions.largest_held_claims(_insights(spark, inputs, rule_set), per_borough)
 
 
+def overdrawn_policies(
+    spark: SparkSession, inputs: Location, rule_set: str = DOCUMENTED
+) -> DataFrame:
+    """Policies whose released claims exceed the insured sum together, though none does alone."""
+    return decisions.find_overdrawn_policies(_insights(spark, inputs, rule_set))
+
+
 def speed_limit_what_if(
     spark: SparkSession, inputs: Location, limits: Sequence[int] = (25, 35, 45, 55, 65)
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from claimflow.operators.models import PROD, newest
 from claimflow.operators.rules import apply_rules
 from claimflow.operators.skew import join_summary
 from claimflow.plans.book import DECISION_INPUTS, Book
-from claimflow.runtime import together
+from claimflow.runtime import materialize, together
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
 
@@ -21,7 +21,11 @@ _DECISION_SCHEMA = (
 
 
 def upsert_claim_decisions(
-    spark: SparkSession, inputs: Location, output_dir: str, run: int, rule_set: str = "as_documented"
+    spark: SparkSession,
+    inputs: Location,
+    output_dir: str,
+    run: int,
+    rule_set: str = "as_documented",
 ) -> DataFrame:
     """Decide again the claims that gained a photo, and merge them into the stored decisions.
 
@@ -41,17 +45,19 @@ def upsert_claim_decisions(
         lambda: _stored_means(warehouse, book),
     )
     metadata = book["claim_images_metadata"]
-    new_lines = metadata.join(photos.merged_in(run), "image_name", "left_semi")
-    touched = new_lines.select("claim_no").distinct()
+    new_names = photos.merged_in(run).select("image_name").distinct()
+    touched = join_summary(metadata, new_names, "image_name").select("claim_no").distinct()
+    touched = materialize(touched, "touched-claims")
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return join_summary(rows, touched, "claim_no", "left_semi")
+        return rows.join(touched, "claim_no", "left_semi")
 
     claims = book.with_tables(claims=of_touched(book["claims"])).located_claims()
     their_photos = enrichment.join_image_metadata(photos.read(), of_touched(metadata))
     rows = enrichment.join_predictions(enrichment.join_telematics(claims, means), their_photos)
     decided = decide_claims(apply_rules(rows, rule_sets.rule_set(rule_set)))
-    earlier = decisions.before(run, touched).selectExpr("claim_no", "fund_release AS previous_release")
+    stored = decisions.before(run, touched)
+    earlier = stored.selectExpr("claim_no", "fund_release AS previous_release")
     decisions.merge(run, decided.join(earlier, "claim_no", "left").selectExpr("*", f"{run} AS run"))
 
     return decisions.publish().selectExpr(

@@ -6,7 +6,8 @@ FROM (SELECT unnest([25, 35, 45, 55, 65]) AS speed_limit)
 LEFT JOIN (
     SELECT speed_limit, max(total) AS amount,
         bool_and(in_term AND amount_ok AND severity_ok
-            AND coalesce(telematics_speed > 0 AND telematics_speed <= speed_limit, false)) AS released
+            AND coalesce(telematics_speed > 0 AND telematics_speed <= speed_limit, false)
+        ) AS released
     FROM (SELECT *, unnest([25, 35, 45, 55, 65]) AS speed_limit FROM checked_rows)
     GROUP BY speed_limit, claim_no
 ) USING (speed_limit)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.geo import great_circle_km
-from claimflow.operators import components, telematics
+from claimflow.operators import components, linkage, telematics
 from claimflow.operators.enrichment import join_claim_policy
-from claimflow.plans.book import CLAIM_INPUTS, Book
+from claimflow.plans.book import CLAIM_INPUTS, PHOTO_INPUTS, Book
 from claimflow.sources.inputs import Location
 
 
@@ -27,7 +27,7 @@ def incident_speed_check(spark: SparkSession, inputs: Location) -> DataFrame:
 
 
 def incident_location(spark: SparkSession, inputs: Location) -> DataFrame:
-    """Each claimed vehicle's last position by the end of the incident hour, and how far from home."""
+    """Where a claimed vehicle last was by the end of the incident hour, and how far from home."""
     book = Book.open(spark, inputs, (*CLAIM_INPUTS, "telemetry", "gazetteer"))
     return telematics.with_last_position(book.located_claims(), book["telemetry"]).select(
         "claim_no",
@@ -44,3 +44,9 @@ def linked_customers(spark: SparkSession, inputs: Location) -> DataFrame:
     """Group the policyholders that chains of shared vehicles connect, with each group's claims."""
     book = Book.open(spark, inputs, ["policies", "claims"])
     return components.group_customers(book["policies"], book["claims"])
+
+
+def reused_photos(spark: SparkSession, inputs: Location) -> DataFrame:
+    """The claims that rest on the very same photo as another claim, under whatever file name."""
+    book = Book.open(spark, inputs, PHOTO_INPUTS)
+    return linkage.find_reused_photos(book["claim_images"], book["claim_images_metadata"])

@@ -1,6 +1,7 @@
 -- Each claim's last valid position before the end of its incident hour, and the distance from home.
 WITH incidents AS (
-    SELECT *, CASE WHEN "hour" BETWEEN 0 AND 23 THEN "date" + to_hours("hour" + 1) END AS incident_end,
+    SELECT *,
+        CASE WHEN "hour" BETWEEN 0 AND 23 THEN "date" + to_hours("hour" + 1) END AS incident_end,
         CAST(latitude AS DOUBLE) AS home_latitude, CAST(longitude AS DOUBLE) AS home_longitude
     FROM enriched_claims
 )

@@ -59,18 +59,17 @@ class Book:
             claims = enrichment.geocode_addresses(claims, self["gazetteer"])
         return claims
 
-    def scored_photos(self, **models: DamageModel | None) -> DataFrame:
-        """Claim photos with a prediction column for each named model, by default the prod one."""
+    def predicted_photos(self, **models: DamageModel | None) -> DataFrame:
+        """Claim photos with their claims, and a prediction column for each named model.
+
+        By default that is ``damage_prediction``, from the prod model.
+        """
         vectors = self["image_features"].select("path", "features")
         for column, model in (models or {scoring.PREDICTION: newest(self.models, PROD)}).items():
             vectors = scoring.with_prediction(vectors, model, column)
         photos = self["claim_images"].select("image_name", "image_path")
-        return scoring.join_scores(photos, vectors, "image_path")
-
-    def predicted_photos(self, **models: DamageModel | None) -> DataFrame:
-        """``scored_photos`` with the claims that the metadata ties them to."""
-        scored = self.scored_photos(**models)
-        return enrichment.join_image_metadata(scored, self["claim_images_metadata"])
+        linked = enrichment.join_image_metadata(photos, self["claim_images_metadata"])
+        return scoring.join_scores(linked, vectors, "image_path")
 
     def claims_with_predictions(self, **models: DamageModel | None) -> DataFrame:
         """What the rules see: located claims once per photo, with telemetry if the book has it."""

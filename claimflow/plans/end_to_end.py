@@ -10,13 +10,14 @@ from claimflow.operators import rule_sets
 from claimflow.operators.decisions import summarize_releases
 from claimflow.operators.enrichment import join_predictions
 from claimflow.operators.frames import stack
-from claimflow.plans.adjudication.insights import install_rule_set, store_insights
+from claimflow.plans.adjudication.insights import STORED, install_rule_set, store_insights
 from claimflow.plans.book import ADJUDICATION_INPUTS, MODEL_INPUTS, Book
-from claimflow.plans.layers.bronze import LANDING_TABLES, store_claim_photos, store_photo_metadata
+from claimflow.plans.layers.bronze import store_claim_photos, store_photo_metadata
 from claimflow.plans.layers.gold import rebuild_gold
 from claimflow.plans.layers.silver import refresh_silver
 from claimflow.plans.reporting.dashboard import store_reports
 from claimflow.runtime import scratch_folder, together
+from claimflow.schemas import LANDING_TABLES
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
@@ -26,10 +27,13 @@ def process_claims(
 ) -> DataFrame:
     """Bring every layer up to date, decide all claims, and total what is released and held.
 
+    ``rule_set`` is ``as_documented``, ``as_coded``, or ``stored`` for the warehouse's own rules.
     Bronze and silver take only new rows, and everything after them is rebuilt. So a run that
     stopped at any point can simply be started again.
     """
-    rule_sets.rule_set(rule_set)
+    if rule_set != STORED:
+        # A misspelt name must not come to light only after hours of ingestion.
+        rule_sets.rule_set(rule_set)
     landing, warehouse = Inputs(spark, inputs, ADJUDICATION_INPUTS), Warehouse(spark, output_dir)
 
     book = _ingest_and_clean(landing, warehouse)

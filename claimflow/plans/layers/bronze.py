@@ -9,14 +9,12 @@ from claimflow.operators.cleaning import as_claim_photos, with_ingest_time
 from claimflow.operators.frames import named, stack
 from claimflow.operators.quality import profile_columns
 from claimflow.runtime import for_each, together
-from claimflow.schemas import INPUT_COLUMNS
+from claimflow.schemas import INPUT_COLUMNS, LANDING_TABLES
 from claimflow.sources.folders import Folder, many_small_files
 from claimflow.sources.inputs import Inputs, Location, input_path
 from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import BRONZE
 
-LANDING_TABLES = ("telemetry", "customers", "policies", "claims")
-
 _METADATA_COLUMNS = INPUT_COLUMNS["claim_images_metadata"]
 
 
@@ -91,9 +89,15 @@ def ingest_training_images(
 
 
 def ingest_image_metadata(
-    spark: SparkSession, metadata_folder: str, output_dir: str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    metadata_folder: str,
+    output_dir: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Append the lines of new photo metadata files as text, and list what is stored."""
+    """Append the lines of new photo metadata files as text, and list what is stored.
+
+    Set ``multi_line`` if quoted values may hold line breaks.
+    """
     with many_small_files(spark):
         lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
         stored = store_photo_metadata(Warehouse(spark, output_dir), lines)
@@ -108,7 +112,7 @@ def objects_to_bronze(
     training_folder: str,
     metadata_folder: str,
     output_dir: str | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Ingest all three landing folders, and report each bronze table's rows, files and bytes."""
     warehouse = Warehouse(spark, output_dir)

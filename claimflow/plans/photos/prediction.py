@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import tables
-from claimflow.operators import scoring
+from claimflow.operators import models, scoring
 from claimflow.operators.models import NETWORK_FEATURES, PROD, newest
 from claimflow.plans.book import MODEL_INPUTS, PHOTO_INPUTS, Book
 from claimflow.sources.inputs import Location
@@ -38,7 +38,8 @@ def damage_predictions(
 
     ``make_predictor`` loads a model of the caller's own, to use in place of the saved one.
     """
-    scored = _score_training_photos(Book.open(spark, inputs, _TRAINING_INPUTS), alias, make_predictor)
+    book = Book.open(spark, inputs, _TRAINING_INPUTS)
+    scored = _score_training_photos(book, alias, make_predictor)
     stored = Warehouse(spark, output_dir).replace(tables.DAMAGE_PREDICTIONS, scored)
     return stored.selectExpr(
         "path",
@@ -59,6 +60,7 @@ def compare_model_versions(spark: SparkSession, inputs: Location) -> DataFrame:
     book = Book.open(spark, inputs, _TRAINING_INPUTS)
     examples = book["training_images"].join(book["image_features"], "path")
     in_use = [model.version for model in book.models if PROD in model.aliases]
+    # The window ranks one row per version, and load_models bounds their number.
     ranking = Window.orderBy(F.asc_nulls_last("log_loss"), F.desc("model_version"))
     return scoring.evaluate_models(examples.select("label", "features"), book.models).withColumns(
         {
@@ -68,6 +70,16 @@ def compare_model_versions(spark: SparkSession, inputs: Location) -> DataFrame:
     )
 
 
+def promote_model(
+    spark: SparkSession, warehouse_dir: str, version: int, alias: str = PROD
+) -> DataFrame:
+    """Give a version in ``gold.damage_models`` an alias, or give it back, and list the versions."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    saved = models.load_models(warehouse.read(tables.DAMAGE_MODELS))
+    registry = models.registry_table(spark, models.move_alias(saved, alias, version))
+    return warehouse.replace(tables.DAMAGE_MODELS, registry).select("model_version", "aliases")
+
+
 def _score_training_photos(
     book: Book, alias: str, make_predictor: Callable[[], scoring.Predictor] | None = None
 ) -> DataFrame:

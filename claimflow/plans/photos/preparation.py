@@ -63,7 +63,8 @@ def split_train_validation(
     seed: int = training.SPLIT_SEED,
 ) -> DataFrame:
     """Assign each training photo, at random but repeatably, to training or validation."""
-    return training.with_subset(_labelled(spark, inputs).select("path", "label"), "path", share, seed)
+    photos = _labelled(spark, inputs).select("path", "label")
+    return training.with_subset(photos, "path", share, seed)
 
 
 def encode_labels(
@@ -73,9 +74,8 @@ def encode_labels(
     photos = _labelled(spark, inputs).select("path", "label")
     labels = training.class_labels(photos)
     numbering = [{"label_id": index, "label": label} for index, label in enumerate(labels)]
-    Warehouse(spark, output_dir).replace(
-        tables.DAMAGE_LABELS, local_frame(spark, numbering, "label_id int, label string").coalesce(1)
-    )
+    mapping = local_frame(spark, numbering, "label_id int, label string").coalesce(1)
+    Warehouse(spark, output_dir).replace(tables.DAMAGE_LABELS, mapping)
     return training.with_one_hot_target(training.with_label_id(photos, labels), len(labels))
 
 

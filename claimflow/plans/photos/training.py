@@ -1,31 +1,37 @@
 """Training damage classifiers, on the photos' pixels or on an image network's features."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import tables
-from claimflow.operators import epochs, images, models, scoring, training
+from claimflow.operators import images, models, scoring, training
 from claimflow.operators.cleaning import clean_claim_images, clean_training_images
 from claimflow.operators.enrichment import join_image_metadata
-from claimflow.operators.frames import named
-from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel
+from claimflow.operators.models import CANDIDATE, NETWORK_FEATURES, PROD, DamageModel
 from claimflow.plans.book import PHOTO_INPUTS, Book
 from claimflow.plans.photos.preparation import store_resized
-from claimflow.runtime import for_each, local_frame, materialize, together
+from claimflow.runtime import materialize, together
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
 DAMAGE_LABELS = ("ok", "minor", "major")
-CANDIDATE = "candidate"
+# A training photo that has a label and could be decoded.
+USABLE = "label != '' AND features IS NOT NULL"
 
-_USABLE = "label != '' AND features IS NOT NULL"
-_EPOCH_REPORT = (
-    "epoch int, examples bigint, train_loss double, validation_loss double, "
-    "validation_accuracy double, is_best boolean"
-)
+
+def labelled_vectors(spark: SparkSession, inputs: Location) -> DataFrame:
+    """The training photos for which the image network gave a usable vector."""
+    book = Book.open(spark, inputs, ["training_images", "image_features"])
+    vectors = book["image_features"].where(scoring.is_usable(NETWORK_FEATURES))
+    return book["training_images"].join(vectors, "path").select("path", "label", "features")
+
+
+def pack_examples(examples: DataFrame) -> DataFrame:
+    """Store examples well mixed and in even files, since training reads them many times."""
+    mixed = examples.hint("rebalance", "path").sortWithinPartitions(F.xxhash64("path"))
+    return materialize(mixed, "examples")
 
 
 def register_model(
@@ -45,8 +51,8 @@ def fit_pixel_model(
     Returns the saved prod model, and every photo with its subset, features and prediction.
     """
     features = images.pixel_features(photos.select("path", "label", picture), picture)
-    examples = _pack(training.with_subset(features))
-    fitted = training.fit_best_candidate(examples.where(_USABLE))
+    examples = pack_examples(training.with_subset(features))
+    fitted = training.fit_best_candidate(examples.where(USABLE))
     model = register_model(warehouse, tables.PIXEL_MODELS, fitted, PROD)
     return model, scoring.with_prediction(examples, model)
 
@@ -58,7 +64,7 @@ def train_damage_classifier(
     files = Inputs(spark, inputs, ["training_images"]).spread("training_images")
     photos = images.decode_images(clean_training_images(files), "content")
     _, scored = fit_pixel_model(Warehouse(spark, output_dir), photos, "image")
-    return scored.where(_USABLE).selectExpr(
+    return scored.where(USABLE).selectExpr(
         "path",
         "label",
         "subset",
@@ -87,7 +93,7 @@ def train_and_score_photos(
         return materialize(images.pixel_features(photos, "image"), "pixels")
 
     (model, scored), claim_photos = together(spark, train, prepare_claim_photos)
-    held_out = scored.where(_USABLE).where(F.col("subset") == training.VALIDATION)
+    held_out = scored.where(USABLE).where(F.col("subset") == training.VALIDATION)
     linked = join_image_metadata(scoring.with_prediction(claim_photos, model), metadata)
     _, confusion, predicted = together(
         spark,
@@ -107,38 +113,6 @@ def train_and_score_photos(
     )
 
 
-def train_best_epoch(
-    spark: SparkSession, inputs: Location, output_dir: str | None = None, epoch_count: int = 20
-) -> DataFrame:
-    """Train on the image network's features, and report the losses after each epoch.
-
-    Every epoch's model is saved. The one with the least validation loss, which need not be the
-    last, is registered as the candidate.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    labelled = _examples(spark, inputs).where("label != ''")
-    examples = _pack(training.with_subset(labelled).drop("path"))
-    training_id = f"t{uuid.uuid4().hex}"
-    warehouse.reserve(tables.MODEL_EPOCHS)
-
-    def save(epoch: epochs.Epoch) -> epochs.Epoch:
-        about = named(training_id=F.lit(training_id), epoch=F.lit(epoch.epoch))
-        row = models.registry_table(spark, [epoch.model]).select("classes", *about)
-        warehouse.write_partitions(tables.MODEL_EPOCHS, row)
-        return epoch
-
-    # Each model is saved while the next epoch is already running.
-    labels = training.class_labels(examples)
-    trained = epochs.train_epochs(examples, labels, NETWORK_FEATURES, epoch_count)
-    history = for_each(spark, save, trained)
-    warehouse.refresh(tables.MODEL_EPOCHS)
-
-    best = epochs.best_epoch(history)
-    register_model(warehouse, tables.DAMAGE_MODELS, best.model, CANDIDATE)
-    report = [{**vars(epoch), "is_best": epoch is best} for epoch in history]
-    return local_frame(spark, report, _EPOCH_REPORT)
-
-
 def refit_damage_model(
     spark: SparkSession,
     inputs: Location,
@@ -150,7 +124,7 @@ def refit_damage_model(
 
     A label that no photo has is left out of the model and gets probability 0.
     """
-    examples = _pack(_examples(spark, inputs).where(F.col("label").isin(*labels)))
+    examples = pack_examples(labelled_vectors(spark, inputs).where(F.col("label").isin(*labels)))
     present = training.class_labels(examples)
     fitted = training.fit_softmax(
         examples, present, penalty, standardize=False, tolerance=1e-9, max_iterations=1_000
@@ -160,14 +134,3 @@ def refit_damage_model(
     return scoring.with_probabilities(examples, model, "shares").select(
         "path", "label", *(shares.get(label, F.lit(0.0)).alias(f"p_{label}") for label in labels)
     )
-
-
-def _examples(spark: SparkSession, inputs: Location) -> DataFrame:
-    book = Book.open(spark, inputs, ["training_images", "image_features"])
-    vectors = book["image_features"].where(scoring.is_usable(NETWORK_FEATURES))
-    return book["training_images"].join(vectors, "path").select("path", "label", "features")
-
-
-def _pack(examples: DataFrame) -> DataFrame:
-    """Store examples in few, even files: they are far smaller than the photos, and read often."""
-    return materialize(examples.hint("rebalance"), "examples")

@@ -17,7 +17,9 @@ def approx_claim_quantiles(spark: SparkSession, inputs: Location) -> DataFrame:
     """The median and the tail of claim totals for each incident type and severity."""
     claims = Book.open(spark, inputs, ["claims"])["claims"]
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return estimates.approx_quantiles(claims, ["type", "severity"], "total", "claim_rows", quantiles)
+    return estimates.approx_quantiles(
+        claims, ["type", "severity"], "total", "claim_rows", quantiles
+    )
 
 
 def approx_vehicle_speeds(spark: SparkSession, inputs: Location) -> DataFrame:

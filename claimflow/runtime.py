@@ -108,5 +108,8 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 
 def ship_with_tasks() -> None:
-    """Send this package's task functions by value, so executors need not have it installed."""
+    """Send this package's task functions by value, so executors need not have it installed.
+
+    Such functions should import what they use by name; a module would be sent along whole.
+    """
     cloudpickle.register_pickle_by_value(claimflow)

@@ -8,6 +8,9 @@ MONEY_TOTAL = "decimal(38,2)"
 # Text of whatever a loader could not place in a column. Bronze keeps it; cleaning drops it.
 RESCUED_DATA = "_rescued_data"
 
+# The inputs that loaders append rows to.
+LANDING_TABLES = ("telemetry", "customers", "policies", "claims")
+
 _FILE_LISTING = {
     "path": "string",
     "modification_time": "timestamp",
@@ -71,6 +74,7 @@ INPUT_COLUMNS = {
         "chassis_no": "string",
     },
     "image_features": {"path": "string", "features": "array<float>"},
+    "image_network": {"layer": "int", "weights": "array<array<float>>", "labels": "array<string>"},
     "damage_models": {
         "model_version": "bigint",
         "aliases": "array<string>",

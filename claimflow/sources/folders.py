@@ -60,12 +60,12 @@ class Folder:
             "content",
         )
 
-    def csv_lines(self, columns: Iterable[str], multi_line: bool = True) -> DataFrame:
+    def csv_lines(self, columns: Iterable[str], multi_line: bool = False) -> DataFrame:
         """Stream the data lines of UTF-8 CSV files as text, each with its ``_source_file``.
 
         A line with too few or too many fields is kept, with its raw text in ``_rescued_data``.
-        Line breaks in quoted values oblige one task to read a whole file. If the sender writes
-        none, turn ``multi_line`` off to have large files split.
+        A large file is split among tasks. That is impossible with ``multi_line``, which a sender
+        needs only if it puts line breaks inside quoted values.
         """
         schema = ", ".join(f"{column} string" for column in (*columns, RESCUED_DATA))
         lines = self._load(

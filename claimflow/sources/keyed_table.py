@@ -8,6 +8,7 @@ the newest rows are written out whole, which bounds the work of a read.
 """
 
 import operator
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -65,7 +66,8 @@ class KeyedTable:
 
     def merged_in(self, number: int) -> DataFrame:
         """The rows that merge ``number`` inserted or updated."""
-        return self._live(self._newest([_part(number, "merge")]))
+        parts = [part for part in _marked_parts(self._storage, self._folder) if "merge" in part]
+        return self._live(self._newest([part for part in parts if _number(part) == number]))
 
     def is_empty_before(self, number: int) -> bool:
         """Whether merge ``number`` is the table's first."""
@@ -139,7 +141,7 @@ class KeyedTable:
     def _write(self, part: str, rows: DataFrame, deleted: str) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
         stored = rows.selectExpr(*typed, f"{_number(part)}L AS _merge", f"{deleted} AS _deleted")
-        stored.write.mode("overwrite").parquet(f"{self._folder}/{part}")
+        stored.write.parquet(f"{self._folder}/{part}")
         self._storage.create(f"{self._folder}/{part}/{_DONE}")
 
 
@@ -147,7 +149,8 @@ def superseded_parts(storage: Storage, folder: str) -> list[str]:
     """The folders of a keyed table that neither a read nor a replay of its last merge needs."""
     parts = _marked_parts(storage, folder)
     needed = _needed(parts, before=_number(parts[-1])) if parts else []
-    return [f"{folder}/{part}" for part in parts if needed and part < needed[0]]
+    attempts = storage.find(folder, "[0-9]*") if needed else []
+    return [attempt for attempt in attempts if attempt < f"{folder}/{needed[0]}"]
 
 
 def _marked_parts(storage: Storage, folder: str) -> list[str]:
@@ -157,12 +160,13 @@ def _marked_parts(storage: Storage, folder: str) -> list[str]:
 def _needed(parts: Sequence[str], before: int | None) -> list[str]:
     """The parts that make up the table: the newest whole one and the merges after it."""
     parts = [part for part in parts if before is None or _number(part) < before]
-    wholes = [index for index, part in enumerate(parts) if part.endswith("whole")]
+    wholes = [index for index, part in enumerate(parts) if "whole" in part]
     return parts[max(wholes, default=0) :]
 
 
 def _part(number: int, kind: str) -> str:
-    return f"{number:018d}-{kind}"
+    """A new name for each attempt, so that a retry never meets the files of a failed one."""
+    return f"{number:018d}-{kind}-{uuid.uuid4().hex[:12]}"
 
 
 def _number(part: str) -> int:

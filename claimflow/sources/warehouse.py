@@ -11,21 +11,23 @@ import re
 import threading
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.functions.sql_text import quote_name, quote_text
-from claimflow.runtime import local_frame, scratch_folder
+from claimflow.runtime import for_each, local_frame, scratch_folder
 from claimflow.sources.backlog import run_available
 from claimflow.sources.filesystem import Storage
 from claimflow.sources.inputs import TABLE_STREAM_OPTIONS
 from claimflow.sources.keyed_table import KeyedTable, superseded_parts
-from claimflow.tables import Table
+from claimflow.tables import Table, find_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
+NAME_SETTING = "spark.claimflow.warehouse.name"
 
 _LIVE, _DROPPED = "_LIVE", "_DROPPED"
 _DESCRIPTION = (
@@ -37,11 +39,13 @@ _DESCRIPTION = (
 class Warehouse:
     """The tables under ``root``, in the namespaces ``<name>_bronze``, ``<name>_silver`` and so on.
 
-    Without a root, the warehouse is a new one in the cluster's shared folder. The default name is
-    derived from the root, so that several warehouses can share a catalog.
+    The name defaults to the setting ``spark.claimflow.warehouse.name``, or else is derived from the
+    root, so that several warehouses can share a catalog. Without a root, the warehouse is a new one
+    in the cluster's shared folder, which never takes the configured name.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
+        name = name or (spark.conf.get(NAME_SETTING, None) if root else None)
         root = str(root or scratch_folder(spark, "warehouse"))
         self.spark = spark
         self.storage = Storage(spark, root)
@@ -73,13 +77,26 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return self.location(table) is not None
 
+    def attach(self, table: Table) -> str:
+        """The table's identifier, after registering it if this session's catalog is a new one."""
+        identifier = self.identifier(table)
+        if not self.spark.catalog.tableExists(identifier):
+            folder = self.location(table)
+            if folder is None:
+                raise LookupError(f"there is no table {table.layer}.{table.name} in {self.root}")
+            if table.key:
+                self.keyed(table).publish()
+            else:
+                self._register(table, folder, self.spark.read.parquet(folder).schema)
+        return identifier
+
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
-        return self.spark.table(self._attached(table))
+        return self.spark.table(self.attach(table))
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table, as they are added."""
-        return self.spark.readStream.options(**TABLE_STREAM_OPTIONS).table(self._attached(table))
+        return self.spark.readStream.options(**TABLE_STREAM_OPTIONS).table(self.attach(table))
 
     def read_partitions(self, table: Table, values: Iterable[Any]) -> DataFrame:
         """The rows with these values of the first partition column; no other folder is listed."""
@@ -92,8 +109,10 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create a table, or replace its rows and schema, and return it as stored."""
+        if table.partition_by or table.key:
+            raise ValueError(f"{table.name} is written in parts; drop it to start afresh")
         folder = self._next_folder(table)
-        _writer(table, rows).parquet(folder)
+        rows.write.options(**table.write_options).parquet(folder)
         self.storage.create(f"{folder}/{_LIVE}")
         return self.spark.table(self._register(table, folder, rows.schema))
 
@@ -136,12 +155,14 @@ class Warehouse:
 
     def write_partitions(self, table: Table, rows: DataFrame) -> None:
         """Add or overwrite the partitions that ``rows`` fall in. ``refresh`` makes them visible."""
-        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(table))
+        if not table.partition_by:
+            raise ValueError(f"{table.name} has no partitions")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **table.write_options)
+        writer.partitionBy(*table.partition_by).mode("overwrite").parquet(self.reserve(table))
 
     def refresh(self, table: Table) -> DataFrame:
         """Tell the catalog of files that were added to a table, and return its rows."""
-        identifier = self._attached(table)
+        identifier = self.attach(table)
         if table.partition_by:
             self.spark.catalog.recoverPartitions(identifier)
         else:
@@ -157,15 +178,15 @@ class Warehouse:
             is_view = self.spark.catalog.getTable(identifier).tableType == "VIEW"
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {identifier}")
 
+    def tables(self) -> list[Table]:
+        """Every table that exists."""
+        homes = self.storage.find(self.root, f"{{{','.join(LAYERS)}}}/*")
+        return list(filter(self.exists, (find_table(*home.split("/")[-2:]) for home in homes)))
+
     def describe(self) -> DataFrame:
-        """One row per column of each table in the catalog, with its comment, tier and size."""
-        description = local_frame(self.spark, [], _DESCRIPTION)
-        for layer in LAYERS:
-            for entry in self.spark.catalog.listTables(self.namespace(layer)):
-                if not entry.isTemporary:
-                    table = Table(layer, entry.name, entry.description)
-                    description = description.unionByName(self._describe(table))
-        return description
+        """One row per column of each table as the catalog has it, with comment, tier and size."""
+        described = for_each(self.spark, self._describe, self.tables())
+        return reduce(DataFrame.unionByName, described, local_frame(self.spark, [], _DESCRIPTION))
 
     def superseded(self) -> list[str]:
         """The folders of replaced, dropped and merged rows, which no job will read again."""
@@ -177,12 +198,12 @@ class Warehouse:
         return folders
 
     def _describe(self, table: Table) -> DataFrame:
-        rows = self.read(table)
-        tier = self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(table)} ('quality')").first()
+        rows, identifier = self.read(table), self.identifier(table)
+        tier = self.spark.sql(f"SHOW TBLPROPERTIES {identifier} ('quality')").first()
         about = {
             "layer": table.layer,
             "table_name": table.name,
-            "table_comment": table.comment,
+            "table_comment": self.spark.catalog.getTable(identifier).description,
             "quality": tier.value,
         }
         columns = [{**about, "column_name": name, "data_type": kind} for name, kind in rows.dtypes]
@@ -202,26 +223,15 @@ class Warehouse:
         number = int(used[-1].rpartition("/v")[2]) + 1 if used else 1
         return f"{self._home(table)}/v{number:09d}"
 
-    def _attached(self, table: Table) -> str:
-        """The table's identifier, after registering it if this session's catalog is a new one."""
-        identifier = self.identifier(table)
-        if not self.spark.catalog.tableExists(identifier):
-            folder = self.location(table)
-            if folder is None:
-                raise LookupError(f"there is no table {table.layer}.{table.name} in {self.root}")
-            if table.key:
-                self.keyed(table).publish()
-            else:
-                self._register(table, folder, self.spark.read.parquet(folder).schema)
-        return identifier
-
     def _register(self, table: Table, folder: str, schema: StructType) -> str:
         catalog, identifier, comment = self.spark.catalog, self.identifier(table), table.comment
         if catalog.tableExists(identifier):
-            if self.spark.table(identifier).schema.simpleString() == schema.simpleString():
+            earlier_comment = catalog.getTable(identifier).description
+            comment = comment or earlier_comment
+            earlier_columns = self.spark.table(identifier).schema.simpleString()
+            if (earlier_comment, earlier_columns) == (comment, schema.simpleString()):
                 self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {quote_text(folder)}")
                 return identifier
-            comment = comment or catalog.getTable(identifier).description
             self.spark.sql(f"DROP TABLE {identifier}")
         self._create(table, folder, schema.toNullable(), comment or "")
         return identifier
@@ -243,10 +253,6 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(identifier)
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**table.write_options).partitionBy(*table.partition_by)
-
-
 def _name_for(root: str) -> str:
     readable = re.sub(r"[^a-z0-9]+", "_", root.rpartition("/")[2].lower())[:16]
     return f"{readable}_{hashlib.sha256(root.encode()).hexdigest()[:10]}"

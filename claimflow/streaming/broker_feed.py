@@ -48,7 +48,7 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame,
     folders = [warehouse.ensure(table, _rows_for(table, schema_only).schema) for table in _LANDING]
 
     def land_batch(batch: DataFrame, _: int) -> None:
-        with cached(_decoded(batch.dropDuplicates(RECORD_KEY))) as records:
+        with cached(_decoded(batch)) as records:
             days, first, last = records.agg(
                 F.collect_set("broker_date"), F.min("message_offset"), F.max("message_offset")
             ).first()
@@ -56,8 +56,8 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame,
             def add_missing(table: tables.Table) -> None:
                 landed = warehouse.read_partitions(table, days)
                 nearby = landed.where(F.col("message_offset").between(first, last))
-                new = _rows_for(table, records).join(nearby, RECORD_KEY, "left_anti")
-                warehouse.write_partitions(table, new)
+                new = _rows_for(table, records).dropDuplicates(RECORD_KEY)
+                warehouse.write_partitions(table, new.join(nearby, RECORD_KEY, "left_anti"))
 
             for_each(warehouse.spark, add_missing, _LANDING)
 

@@ -28,7 +28,6 @@ def record_expectations(
     the predicates name. Each batch has its own partition of the log, and a replay overwrites it.
     """
     folder = warehouse.reserve(table)
-    warehouse.reserve(EXPECTATION_COUNTS)
 
     def record(verdicts: DataFrame, batch_id: int) -> None:
         about = named(

@@ -73,7 +73,7 @@ def match_claims_and_photos(
         with cached(events.groupBy(*link).agg(F.sum("claim_rows").alias("claim_rows"))) as arrived:
             listed = arrived.where("image_name IS NOT NULL").select(*link)
             links.merge(number, listed.join(links.before(number, listed), link, "left_anti"))
-            earlier = readiness.before(number, arrived.select("claim_no"))
+            earlier = readiness.before(number, arrived.select("claim_no").distinct())
             counts = (
                 arrived.selectExpr("claim_no", "claim_rows", "0L AS photos")
                 .union(links.merged_in(number).selectExpr("claim_no", "0L", "1L"))

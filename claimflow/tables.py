@@ -21,6 +21,9 @@ class Table:
     write_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
+# Photos are large values, so Parquet must check the size of its buffers far more often than usual.
+_PHOTOS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "50"}
+
 LANDING_SNAPSHOTS = {
     name: Table("landing", name, f"Latest full copy of the source's {name}")
     for name in ("customers", "policies", "claims")
@@ -48,8 +51,12 @@ BRONZE = {
     "customers": Table("bronze", "customer", "Policyholders as landed"),
     "policies": Table("bronze", "policies", "Policies as landed"),
     "claims": Table("bronze", "claims", "Claims as landed"),
-    "claim_images": Table("bronze", "claim_images", "Files sent in with claims"),
-    "training_images": Table("bronze", "training_images", "Labelled accident photo files"),
+    "claim_images": Table(
+        "bronze", "claim_images", "Files sent in with claims", write_options=_PHOTOS
+    ),
+    "training_images": Table(
+        "bronze", "training_images", "Labelled accident photo files", write_options=_PHOTOS
+    ),
     "claim_images_metadata": Table(
         "bronze", "claim_images_metadata", "CSV lines that tie photos to claims"
     ),
@@ -60,8 +67,12 @@ SILVER = {
     "customers": Table("silver", "customer", "Policyholders with split names and an address"),
     "policies": Table("silver", "policy", "Policies with positive premiums"),
     "claims": Table("silver", "claims", "Claims with parsed dates"),
-    "claim_images": Table("silver", "claim_images", "Claim photos with their image names"),
-    "training_images": Table("silver", "training_images", "Training photos with their labels"),
+    "claim_images": Table(
+        "silver", "claim_images", "Claim photos with their image names", write_options=_PHOTOS
+    ),
+    "training_images": Table(
+        "silver", "training_images", "Training photos with their labels", write_options=_PHOTOS
+    ),
 }
 EXPECTATION_COUNTS = Table(
     "silver",
@@ -74,7 +85,7 @@ RESIZED_TRAINING_IMAGES = Table(
     "silver",
     "training_images_resized",
     "Training photos cropped and resized for the classifier",
-    write_options={"parquet.block.row.count.limit": "128", "compression": "zstd"},
+    write_options={**_PHOTOS, "parquet.block.row.count.limit": "128", "compression": "zstd"},
 )
 DAMAGE_LABELS = Table("silver", "damage_labels", "Damage labels and their numbers")
 RULES = Table("silver", "claims_rules", "Adjudication rules, applied in the order of their ids")
@@ -99,6 +110,10 @@ PIXEL_MODELS = Table("gold", "pixel_models", "Classifiers over the photos' own p
 MODEL_EPOCHS = Table(
     "gold", "model_epochs", "Classifiers as they stood after each epoch", ("training_id", "epoch")
 )
+IMAGE_NETWORK = Table("gold", "image_network", "The fine-tuned image network, layer by layer")
+NETWORK_EPOCHS = Table(
+    "gold", "network_epochs", "Networks as they stood after each epoch", ("training_id", "epoch")
+)
 
 SCORED_PHOTOS = Table("gold", "claim_images_scored", "Claim photos, scored as they arrived")
 CLAIM_PRECHECKS = Table("gold", "claim_prechecks", "Checks that need no photo, made at filing")
@@ -139,3 +154,13 @@ def violations_table(input_name: str) -> Table:
 def report_table(report: str) -> Table:
     """The table behind one dashboard report."""
     return Table("gold", f"report_{report}", f"Dashboard dataset: {report.replace('_', ' ')}")
+
+
+def find_table(layer: str, name: str) -> Table:
+    """The table that this module declares under a name, or else a plain one without a comment."""
+    groups = (LANDING_SNAPSHOTS, LANDING_MIRRORS, BRONZE, SILVER, globals())
+    declared = [table for group in groups for table in group.values() if isinstance(table, Table)]
+    declared.append(violations_table(name.removesuffix("_violations")))
+    declared.append(report_table(name.removeprefix("report_")))
+    matching = (table for table in declared if (table.layer, table.name) == (layer, name))
+    return next(matching, Table(layer, name))

@@ -60,6 +60,8 @@ def forget_last_commits(output_dir: str) -> None:
     logs = list(Path(output_dir).rglob("commits"))
     assert logs
     for log in logs:
-        last = max((file for file in log.iterdir() if file.name.isdigit()), key=lambda f: int(f.name))
+        last = max(
+            (file for file in log.iterdir() if file.name.isdigit()), key=lambda f: int(f.name)
+        )
         last.unlink()
         (log / f".{last.name}.crc").unlink(missing_ok=True)

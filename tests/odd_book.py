@@ -37,10 +37,14 @@ def write_odd_book(landing: Landing, seed: int = 7) -> str:
         return pick([f"{prefix}{number}"] * 17 + [f"{prefix.lower()}{number}", "", None])
 
     def money(most: int) -> Decimal | None:
-        return pick([Decimal(draw.randrange(-100, most * 100)) / 100] * 6 + [Decimal(1000), 0, None])
+        return pick(
+            [Decimal(draw.randrange(-100, most * 100)) / 100] * 6 + [Decimal(1000), 0, None]
+        )
 
     def reading() -> dict:
-        time = datetime(2020, 5, 31, 21) + timedelta(seconds=300 * draw.randrange(90) + pick([0, 1]))
+        time = datetime(2020, 5, 31, 21) + timedelta(
+            seconds=300 * draw.randrange(90) + pick([0, 1])
+        )
         return {
             "chassis_no": key("V", 25, hot=True),
             "event_timestamp": pick([str(time)] * 30 + ["1970-01-01 00:00:00", *BAD_TIMES]),
@@ -115,7 +119,11 @@ def write_odd_book(landing: Landing, seed: int = 7) -> str:
     deliver("telemetry_messages", records, repeats=60)
 
     def listing(paths: list[str]) -> list[dict]:
-        times = [datetime(2020, 12, 31, 23, 59, 59, 999_000), datetime(2021, 1, 1), datetime(2001, 1, 1)]
+        times = [
+            datetime(2020, 12, 31, 23, 59, 59, 999_000),
+            datetime(2021, 1, 1),
+            datetime(2001, 1, 1),
+        ]
         return [
             {"path": path, "modification_time": pick(times), "length": 4, "content": b"text"}
             for path in paths
@@ -131,7 +139,9 @@ def write_odd_book(landing: Landing, seed: int = 7) -> str:
 
     lines = [
         {
-            "image_name": pick([f"i{draw.randrange(520)}.jpg"] * 60 + ["i0.jpg", "x.jpg", "", None]),
+            "image_name": pick(
+                [f"i{draw.randrange(520)}.jpg"] * 60 + ["i0.jpg", "x.jpg", "", None]
+            ),
             "image_id": pick(["007", ' a,"b" ', "côté\\", "two\nlines", "", None]),
             "claim_no": key("C", 420),
             "chassis_no": key("V", 40),

@@ -12,7 +12,8 @@ def png(pixels: np.ndarray, palette: np.ndarray | None = None) -> bytes:
     """Encode an array of rows, columns and one to four channels."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        checksum = struct.pack(">I", zlib.crc32(kind + data))
+        return struct.pack(">I", len(data)) + kind + data + checksum
 
     height, width, channels = pixels.shape
     color_type = _COLOR_TYPES[channels] if palette is None else 3

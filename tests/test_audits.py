@@ -63,7 +63,9 @@ def test_components_of_long_chains_hubs_and_tangles(spark, monkeypatch):
         *((draw.randrange(-300, 0), draw.randrange(-300, 0)) for _ in range(200)),
     ]
     passes, is_settled = [], components._is_settled
-    monkeypatch.setattr(components, "_is_settled", lambda links: passes.append(1) or is_settled(links))
+    monkeypatch.setattr(
+        components, "_is_settled", lambda links: passes.append(1) or is_settled(links)
+    )
     frame = local_frame(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint")
     assert_rows(components.connected_components(frame), roots_by_search(edges))
     assert len(passes) <= 12

@@ -30,7 +30,13 @@ def test_a_stopped_run_is_finished_by_the_next_with_its_new_claims(
     landing.deliver("claims", claims[1::2])
     end_to_end.process_claims(spark, inputs, output_dir, "as_documented")
 
-    checks = ("valid_date", "valid_amount", "reported_severity_check", "speed_check", "fund_release")
+    checks = (
+        "valid_date",
+        "valid_amount",
+        "reported_severity_check",
+        "speed_check",
+        "fund_release",
+    )
     insights = warehouse.read(tables.CLAIM_INSIGHTS)
     listed = insights.select("claim_no", "policy_no", "customer_id", "image_path", *checks)
     assert_matches_sql(listed, Specifications().sql("claim_insights_documented"), odd_book)

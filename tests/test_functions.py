@@ -36,13 +36,23 @@ def test_filing_dates_are_read_leniently(spark):
 
 
 def test_other_dates_must_be_exact(spark):
-    wrong = dict.fromkeys(["2020-3-7", "2020-03-07\n", " 2020-03-07", "7-3-2020", "31-02-2001", None])
+    wrong = dict.fromkeys(
+        ["2020-3-7", "2020-03-07\n", " 2020-03-07", "7-3-2020", "31-02-2001", None]
+    )
     assert_maps(spark, dates.parse_iso_date, {**wrong, "2020-02-29": date(2020, 2, 29)})
     assert_maps(spark, dates.parse_day_first_date, {**wrong, "03-04-2001": date(2001, 4, 3)})
 
 
 def test_event_times_are_exact_and_utc(spark):
-    ends = ["T10:00:00", " 10:00:00Z", " 10:00:00.0", " 24:00:00", " 23:59:60", " 10:00:0 ", " 10:00"]
+    ends = [
+        "T10:00:00",
+        " 10:00:00Z",
+        " 10:00:00.0",
+        " 24:00:00",
+        " 23:59:60",
+        " 10:00:0 ",
+        " 10:00",
+    ]
     cases = {"2020-03-07 23:59:59": datetime(2020, 3, 7, 23, 59, 59)}
     assert_maps(spark, dates.parse_event_time, cases | {f"2020-03-07{end}": None for end in ends})
 
@@ -50,7 +60,9 @@ def test_event_times_are_exact_and_utc(spark):
 def test_times_before_1970_fall_in_their_own_hour_and_day(spark):
     def floors(text):
         time = dates.parse_event_time(text)
-        return F.array(F.unix_seconds(dates.floor_time(time, 3600)), F.unix_date(dates.utc_date(time)))
+        return F.array(
+            F.unix_seconds(dates.floor_time(time, 3600)), F.unix_date(dates.utc_date(time))
+        )
 
     assert_maps(spark, floors, {"1969-12-31 23:59:59": [-3600, -1]})
 
@@ -97,8 +109,12 @@ def test_distances_on_the_sphere(spark):
         return F.expr(f"struct(double({latitude}) AS latitude, double({longitude}) AS longitude)")
 
     others = [(10, 20), (-10, -160), (11, 20), ("NULL", 20)]
-    distances = spark.range(1).select(*(geo.great_circle_km(point(10, 20), point(*p)) for p in others))
-    assert tuple(distances.first()) == pytest.approx((0, math.pi * 6371, math.pi * 6371 / 180, None))
+    distances = spark.range(1).select(
+        *(geo.great_circle_km(point(10, 20), point(*p)) for p in others)
+    )
+    assert tuple(distances.first()) == pytest.approx(
+        (0, math.pi * 6371, math.pi * 6371 / 180, None)
+    )
 
 
 def test_cleaning_types_text_columns_and_passes_others_through(spark):
@@ -156,4 +172,7 @@ def test_decoding_inverts_encoding_and_notices_every_cut(spark, readings):
 
     whole = [json.dumps(reading, ensure_ascii=False).encode() for reading in readings]
     cut = [whole[0][:length] for length in range(len(whole[0]))]
-    assert decode(spark, whole + cut) == [*map(expected, readings), *[(True, None, None)] * len(cut)]
+    assert decode(spark, whole + cut) == [
+        *map(expected, readings),
+        *[(True, None, None)] * len(cut),
+    ]

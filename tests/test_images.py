@@ -49,7 +49,9 @@ def test_new_photos_are_resized_once_and_unreadable_ones_counted(
     assert earlier_files < set(stored.inputFiles())
     annotation = json.loads(stored.schema["content"].metadata["spark.contentAnnotation"])
     assert annotation == {"mimeType": "image/x-portable-pixmap"}
-    assert_rows(warehouse.read(tables.EXPECTATION_COUNTS).select("passed", "failed"), [(4, 0), (0, 2)])
+    assert_rows(
+        warehouse.read(tables.EXPECTATION_COUNTS).select("passed", "failed"), [(4, 0), (0, 2)]
+    )
 
 
 def test_cells_are_the_means_of_the_standardized_pixels(spark, landing):
@@ -77,7 +79,9 @@ def test_content_decides_the_format_of_a_claim_photo(spark, landing):
         "/text.jpg": b"x",
     }
     landing.deliver("claim_images", files(readable | unreadable))
-    found = {row[0]: row[1:] for row in rows_of(preparation.resize_claim_images(spark, landing.folder))}
+    found = {
+        row[0]: row[1:] for row in rows_of(preparation.resize_claim_images(spark, landing.folder))
+    }
 
     means = resized_by_hand(pixels).mean(axis=(0, 1))
     assert found.pop("/png.jpg") == pytest.approx(("png", 64, 48, *means))

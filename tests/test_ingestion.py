@@ -10,7 +10,7 @@ import pytest
 
 from claimflow.plans.layers import bronze, silver
 from claimflow.plans.layers.landing import land_source_tables
-from claimflow.schemas import MissingColumnError
+from claimflow.schemas import LANDING_TABLES, MissingColumnError
 from claimflow.sources.database import Database
 from claimflow.sources.inputs import Inputs
 from claimflow.streaming.source_changes import land_source_changes, mirror_changes
@@ -66,7 +66,12 @@ def test_changes_apply_in_commit_order_however_they_arrive(spark, landing, outpu
     log((1, 3, "update", "b"), (1, 1, "insert", "a"), (2, 9, "delete", None), (3, 4, "insert", "c"))
     land_source_changes(spark, landing.folder, output_dir)
     forget_last_commits(output_dir)
-    log((2, 2, "insert", "late"), (1, 1, "insert", "a"), (3, 10, "delete", None), (4, 11, "insert", "d"))
+    log(
+        (2, 2, "insert", "late"),
+        (1, 1, "insert", "a"),
+        (3, 10, "delete", None),
+        (4, 11, "insert", "d"),
+    )
     profile = land_source_changes(spark, landing.folder, output_dir)
     mirror = warehouse.read(LANDING_MIRRORS["claims"])
     assert_rows(mirror.select("source_row", "claim_no"), [(1, "b"), (4, "d")])
@@ -82,13 +87,13 @@ def test_bronze_holds_every_landed_row_once_across_restarts(
     spark, odd_book, landing, output_dir, warehouse
 ):
     for part in (0, 1):
-        for name in bronze.LANDING_TABLES:
+        for name in LANDING_TABLES:
             landing.deliver(name, read_input(odd_book, name)[part::2])
         bronze.landing_to_bronze(spark, landing.folder, output_dir)
         forget_last_commits(output_dir)
     profile = bronze.landing_to_bronze(spark, landing.folder, output_dir)
-    given = Inputs(spark, odd_book, bronze.LANDING_TABLES)
-    for name in bronze.LANDING_TABLES:
+    given = Inputs(spark, odd_book, LANDING_TABLES)
+    for name in LANDING_TABLES:
         assert_rows(warehouse.read(BRONZE[name]), rows_of(given[name]))
     names = [row["name"] for row in read_input(odd_book, "customers")]
     filled = [name.encode() for name in names if name is not None]
@@ -96,7 +101,7 @@ def test_bronze_holds_every_landed_row_once_across_restarts(
 
 
 def test_a_landing_file_that_is_rewritten_in_place_is_noticed(spark, landing, output_dir):
-    for name in bronze.LANDING_TABLES:
+    for name in LANDING_TABLES:
         landing.deliver(name, [{}])
     bronze.landing_to_bronze(spark, landing.folder, output_dir)
     (Path(landing.folder) / "claims.parquet" / "delivery-0.parquet").unlink()
@@ -139,7 +144,7 @@ def test_a_late_training_photo_with_an_old_time_is_taken_once(spark, tmp_path, o
 def test_metadata_stays_text_and_malformed_lines_are_kept(spark, tmp_path, output_dir, warehouse):
     folder = tmp_path / "meta data"
     put(folder / "a+b 5%.csv", f'{HEADER}"côté ""x"", y", 007 ,"two\nlines",""\n,,,\n'.encode())
-    bronze.ingest_image_metadata(spark, str(folder), output_dir)
+    bronze.ingest_image_metadata(spark, str(folder), output_dir, multi_line=True)
     # Lines with too few and too many fields, made up for the test.
     put(folder / "b.csv", f"{HEADER}short,1\nlong,1,2,3,4\n".encode(), year=2001)
     assert_rows(
@@ -155,6 +160,17 @@ def test_metadata_stays_text_and_malformed_lines_are_kept(spark, tmp_path, outpu
     assert_rows(rescued, [("short,1",), ("long,1,2,3,4",)])
 
 
+def test_a_large_metadata_file_is_split_and_a_stray_quote_spoils_one_line_only(
+    spark, tmp_path, output_dir, warehouse
+):
+    lines = [f"photo-{number}.jpg,{number:030},C,V\n" for number in range(9_000)]
+    # An unclosed quote, made up for the test.
+    put(tmp_path / "in" / "big.csv", "".join([HEADER, '"stray,1,C,V\n', *lines]).encode())
+    stored = bronze.ingest_image_metadata(spark, str(tmp_path / "in"), output_dir)
+    assert_rows(stored.groupBy("claim_no").count(), [("C", 9_000), (None, 1)])
+    assert len(warehouse.read(BRONZE["claim_images_metadata"]).inputFiles()) > 1
+
+
 def test_all_three_folders_are_ingested_together_and_no_file_twice(spark, tmp_path, output_dir):
     folders = [tmp_path / name for name in ("claims", "training", "metadata")]
     for name in ("first", "second"):
@@ -163,7 +179,11 @@ def test_all_three_folders_are_ingested_together_and_no_file_twice(spark, tmp_pa
         sizes = bronze.objects_to_bronze(spark, *map(str, folders), output_dir)
     assert_rows(
         sizes,
-        [("claim_images", 2, 2, 6), ("training_images", 2, 2, 10), ("claim_images_metadata", 4, 2, None)],
+        [
+            ("claim_images", 2, 2, 6),
+            ("training_images", 2, 2, 10),
+            ("claim_images_metadata", 4, 2, None),
+        ],
     )
 
 

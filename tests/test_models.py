@@ -10,7 +10,7 @@ from claimflow import tables
 from claimflow.operators import epochs, models, scoring
 from claimflow.operators.models import DamageModel
 from claimflow.operators.training import NoExamplesError, fit_best_candidate, with_subset
-from claimflow.plans.photos import prediction, preparation, training
+from claimflow.plans.photos import by_epoch, prediction, preparation, training
 from claimflow.runtime import local_frame
 from claimflow.sources.inputs import input_path, relocate
 from claimflow.specifications import Specifications
@@ -38,7 +38,9 @@ def usable_vectors(folder: str) -> dict[str, list[float]]:
 
 
 def examples(spark, *rows: tuple):
-    return local_frame(spark, [dict(zip(("label", "subset", "features"), row)) for row in rows], EXAMPLES)
+    return local_frame(
+        spark, [dict(zip(("label", "subset", "features"), row)) for row in rows], EXAMPLES
+    )
 
 
 def test_the_split_holds_out_a_fifth_whatever_the_order(spark, sample):
@@ -59,10 +61,16 @@ def test_the_label_numbering_is_stored(spark, odd_book, output_dir, warehouse):
 @pytest.mark.parametrize("width", [2, 600])
 def test_scores_equal_the_softmax_for_narrow_and_wide_models(spark, width):
     generator = np.random.default_rng(width)
-    model = DamageModel(["a", "b", "c"], [0.1, -2e-7, 0.3], generator.normal(size=(3, width)).tolist())
+    model = DamageModel(
+        ["a", "b", "c"], [0.1, -2e-7, 0.3], generator.normal(size=(3, width)).tolist()
+    )
     vectors = generator.normal(size=(5, width)).tolist()
-    rows = local_frame(spark, [{"features": vector} for vector in vectors], "features array<double>")
-    scored = scoring.with_prediction(scoring.with_probabilities(rows, model, "shares"), model).collect()
+    rows = local_frame(
+        spark, [{"features": vector} for vector in vectors], "features array<double>"
+    )
+    scored = scoring.with_prediction(
+        scoring.with_probabilities(rows, model, "shares"), model
+    ).collect()
     for row, shares in zip(scored, probabilities(model, vectors)):
         assert row.shares == pytest.approx(shares)
         assert tuple(row.damage_prediction) == pytest.approx(("abc"[shares.argmax()], shares.max()))
@@ -88,12 +96,17 @@ def test_a_caller_s_predictor_sees_only_usable_vectors(spark, odd_book):
         assert row.predicted_label == (vector and ("up" if vector[0] > 0 else "down"))
 
 
-def test_a_new_version_takes_over_the_alias(warehouse):
+def test_a_new_version_takes_over_the_alias_until_it_is_given_back(spark, output_dir, warehouse):
     for bias in (1.0, 2.0):
         model = DamageModel(["a", "b"], [bias, 0.0], [[0.1], [0.2]])
         training.register_model(warehouse, tables.DAMAGE_MODELS, model, "prod")
     saved = models.load_models(warehouse.read(tables.DAMAGE_MODELS))
-    assert [(m.version, m.aliases, m.biases[0]) for m in saved] == [(1, [], 1.0), (2, ["prod"], 2.0)]
+    assert [
+        (m.version, m.aliases, m.biases[0]) for m in saved
+    ] == [(1, [], 1.0), (2, ["prod"], 2.0)]
+    assert_rows(prediction.promote_model(spark, output_dir, 1), [(1, ["prod"]), (2, [])])
+    with pytest.raises(LookupError, match="version 3"):
+        prediction.promote_model(spark, output_dir, 3)
 
 
 def test_pixels_predict_the_damage_of_held_out_photos(spark, sample):
@@ -101,7 +114,9 @@ def test_pixels_predict_the_damage_of_held_out_photos(spark, sample):
     held_out = [row.label == row.predicted_label for row in rows if row.subset == "validation"]
     assert len(rows) > 150 and np.mean(held_out) >= 0.8
     assert all(1 / len({row.label for row in rows}) <= row.score <= 1 for row in rows)
-    assert {row[:3] for row in rows} < set(rows_of(preparation.split_train_validation(spark, sample)))
+    assert {row[:3] for row in rows} < set(
+        rows_of(preparation.split_train_validation(spark, sample))
+    )
 
 
 def test_a_trained_model_scores_every_readable_claim_photo(spark, sample, output_dir, warehouse):
@@ -131,9 +146,11 @@ def test_classes_that_only_validation_has_and_single_classes_are_no_error(spark)
 
 
 def test_each_epoch_s_figures_belong_to_its_saved_model(spark, sample, output_dir, warehouse):
-    history = training.train_best_epoch(spark, sample, output_dir).collect()
+    history = by_epoch.train_best_epoch(spark, sample, output_dir).collect()
     assert [row.epoch for row in history] == list(range(1, 21))
-    assert all(later.train_loss < earlier.train_loss for earlier, later in zip(history, history[1:]))
+    assert all(
+        later.train_loss < earlier.train_loss for earlier, later in zip(history, history[1:])
+    )
     (best,) = [row for row in history if row.is_best]
     assert best.validation_loss == min(row.validation_loss for row in history)
     assert best.validation_accuracy >= 0.7
@@ -153,10 +170,14 @@ def test_each_epoch_s_figures_belong_to_its_saved_model(spark, sample, output_di
 
 
 def test_the_best_epoch_is_not_the_last_when_training_overfits(spark):
-    rows = [("a", "train", [-1.0, 7.0]), ("b", "train", [1.0, 7.0]), ("a", "validation", [1.0, 7.0])]
-    history = list(epochs.train_epochs(examples(spark, *rows), ["a", "b"], width=2, epochs=3))
+    rows = [
+        ("a", "train", [-1.0, 7.0]),
+        ("b", "train", [1.0, 7.0]),
+        ("a", "validation", [1.0, 7.0]),
+    ]
+    history = list(epochs.train_softmax(examples(spark, *rows), ["a", "b"], width=2, epochs=3))
     assert epochs.best_epoch(history).epoch == 1
-    (unvalidated,) = epochs.train_epochs(examples(spark, *rows[:2]), ["a", "b"], width=2, epochs=1)
+    (unvalidated,) = epochs.train_softmax(examples(spark, *rows[:2]), ["a", "b"], width=2, epochs=1)
     assert (unvalidated.validation_loss, unvalidated.validation_accuracy) == (None, None)
 
 
@@ -167,8 +188,12 @@ def minimum_by_newton(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
     for _ in range(25):
         shares = softmax(inputs @ flat.reshape(targets.shape[1], -1).T)
         gradient = ((shares - targets).T @ inputs).ravel() / len(inputs) + penalty * flat
-        terms = (np.kron(np.diag(p) - np.outer(p, p), np.outer(x, x)) for p, x in zip(shares, inputs))
-        flat -= np.linalg.lstsq(sum(terms) / len(inputs) + np.diag(penalty), gradient, rcond=1e-10)[0]
+        terms = (
+            np.kron(np.diag(p) - np.outer(p, p), np.outer(x, x)) for p, x in zip(shares, inputs)
+        )
+        flat -= np.linalg.lstsq(
+            sum(terms) / len(inputs) + np.diag(penalty), gradient, rcond=1e-10
+        )[0]
     return shares
 
 

@@ -1,0 +1,86 @@
+import numpy as np
+import pytest
+
+from claimflow import tables
+from claimflow.operators import epochs, network
+from claimflow.plans.photos.by_epoch import finetune_image_network
+from claimflow.runtime import local_frame
+from claimflow.sources.inputs import input_path
+from tests.pictures import png
+
+
+def small_network(kind=np.float32) -> network.ImageNetwork:
+    """Reads 8 by 8 pictures through kernels of 2 and 4."""
+    generator = np.random.default_rng(1)
+    shapes = [(1 + 2 * 2 * 3, 4), (1 + 4 * 4 * 4, 8), (1 + 8, 2)]
+    return network.ImageNetwork(
+        [kind(generator.normal(0, 0.2, shape)) for shape in shapes], ["x", "y"]
+    )
+
+
+def test_gradients_match_finite_differences():
+    generator, layers = np.random.default_rng(2), small_network(np.float64).layers
+    pixels, truth = generator.normal(size=(3, 8 * 8 * 3)), np.array([0, 1, 1])
+
+    def loss() -> float:
+        logits, _ = network._forward(layers, pixels)
+        return epochs.measure(logits, truth, np.ones(3, bool))[1] / 3
+
+    for layer, gradient in zip(layers, network._gradients(layers, pixels, truth)):
+        for index in np.ndindex(layer.shape):
+            before = loss()
+            layer[index] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-5)
+            layer[index] -= 1e-7
+
+
+def test_the_tasks_weights_are_averaged_by_their_numbers_of_photos(spark):
+    def tuned(*partitions: list[dict]) -> np.ndarray:
+        schema = "label string, subset string, features binary"
+        first, *others = (local_frame(spark, rows, schema).coalesce(1) for rows in partitions)
+        for other in others:
+            first = spark.createDataFrame(first.rdd.union(other.rdd), schema)
+        (epoch,) = network.finetune(first, small_network(), 1, 0.1)
+        return epoch.model.layers[0]
+
+    dark = [{"label": "x", "subset": "train", "features": bytes([10] * 192)}]
+    light = [{"label": "y", "subset": "train", "features": bytes([240] * 192)}] * 3
+    np.testing.assert_allclose(tuned(dark, light), (tuned(dark) + 3 * tuned(light)) / 4, atol=1e-6)
+
+
+def test_fine_tuning_learns_held_out_photos_and_keeps_the_best_epoch(
+    spark, landing, output_dir, warehouse
+):
+    generator = np.random.default_rng(3)
+
+    def photo(number: int) -> dict:
+        label, patch = [("ok", 0), ("minor", 10), ("major", 20)][number % 3]
+        pixels, (top, left) = generator.integers(150, 220, (28, 28, 3)), generator.integers(2, 7, 2)
+        pixels[top : top + patch, left : left + patch] = 20
+        return {"path": f"/t/{number}-{label}.png", "content": png(pixels)}
+
+    # An unreadable and an unlabelled file, made up for the test.
+    odd = [{"path": "/t/900-ok.png", "content": b"text"}, {**photo(0), "path": "/t/unnamed.png"}]
+    landing.deliver("training_images", [*map(photo, range(180)), *odd])
+    pretrained = small_network()
+    network.network_table(spark, pretrained).write.parquet(
+        input_path(landing.folder, "image_network")
+    )
+
+    history = finetune_image_network(spark, landing.folder, output_dir, epochs=12).collect()
+    (best,) = [row for row in history if row.is_best]
+    assert best.validation_loss == min(row.validation_loss for row in history)
+    assert best.examples == 180 and best.validation_accuracy >= 0.9
+
+    tuned = network.load_network(warehouse.read(tables.IMAGE_NETWORK))
+    saved = network.load_network(
+        warehouse.read(tables.NETWORK_EPOCHS).where(f"epoch = {best.epoch}")
+    )
+    assert tuned.labels == ["major", "minor", "ok"]
+    assert np.array_equal(tuned.layers[0], saved.layers[0])
+    assert not np.allclose(tuned.layers[0], pretrained.layers[0])
+
+    scored = warehouse.read(tables.DAMAGE_PREDICTIONS).collect()
+    pairs = [(row.label, row.damage_prediction) for row in scored if row.subset == "validation"]
+    hits = [truth == guess.label for truth, guess in pairs if truth and guess]
+    assert len(scored) == 182 and np.mean(hits) == pytest.approx(best.validation_accuracy)

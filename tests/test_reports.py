@@ -24,7 +24,9 @@ CLAIMS = (
 
 def test_counts_leave_out_the_ends_of_the_period_and_amounts_include_them(spark):
     claim = {"type": "theft", "severity": "any", "injury": Decimal(1)}
-    rows = local_frame(spark, [{**claim, "claim_date": date(2020, 1, d)} for d in range(1, 5)], CLAIMS)
+    rows = local_frame(
+        spark, [{**claim, "claim_date": date(2020, 1, d)} for d in range(1, 5)], CLAIMS
+    )
     assert_rows(reports.claims_by_type(rows, START, END), [("theft", 1)])
     assert_rows(
         reports.damage_by_type(rows, START, END),
@@ -58,7 +60,9 @@ def test_positions_run_through_all_partitions(spark, configure):
     assert_rows(ranked, [(number, 1000 - number) for number in range(1000)])
 
 
-def test_without_dates_each_stored_report_has_its_own_period(spark, odd_book, output_dir, warehouse):
+def test_without_dates_each_stored_report_has_its_own_period(
+    spark, odd_book, output_dir, warehouse
+):
     dashboard.dashboard_refresh(spark, odd_book, output_dir, START, END)
     dashboard.dashboard_refresh(spark, odd_book, output_dir, start=None, end=None)
     for name in dashboard.CHARTS:
@@ -72,7 +76,8 @@ def assert_quantiles(rows: list[tuple], groups: dict[tuple, list], quantiles: li
         values = sorted(groups[tuple(key)])
         assert size == len(values)
         for quantile, estimate in zip(quantiles, row[-len(quantiles) :]):
-            lowest, highest = math.floor((quantile - 0.01) * size), math.ceil((quantile + 0.01) * size)
+            lowest = math.floor((quantile - 0.01) * size)
+            highest = math.ceil((quantile + 0.01) * size)
             assert estimate in values[max(lowest, 1) - 1 : highest]
 
 
@@ -84,10 +89,15 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, request,
         if claim["total"] is not None:
             totals[claim["type"], claim["severity"]].append(claim["total"])
     for reading in read_input(folder, "telemetry"):
-        if None not in (reading["chassis_no"], reading["speed"]) and not math.isnan(reading["speed"]):
-            speeds[reading["chassis_no"],].append(reading["speed"])
-    assert_quantiles(rows_of(distributions.approx_claim_quantiles(spark, folder)), totals, [0.5, 0.9, 0.99])
-    assert_quantiles(rows_of(distributions.approx_vehicle_speeds(spark, folder)), speeds, [0.5, 0.95])
+        chassis, speed = reading["chassis_no"], reading["speed"]
+        if None not in (chassis, speed) and not math.isnan(speed):
+            speeds[(chassis,)].append(speed)
+    assert_quantiles(
+        rows_of(distributions.approx_claim_quantiles(spark, folder)), totals, [0.5, 0.9, 0.99]
+    )
+    assert_quantiles(
+        rows_of(distributions.approx_vehicle_speeds(spark, folder)), speeds, [0.5, 0.95]
+    )
 
 
 def test_few_active_vehicles_are_counted_exactly(spark, odd_book):
@@ -100,7 +110,9 @@ def test_few_active_vehicles_are_counted_exactly(spark, odd_book):
         )
         GROUP BY ROLLUP (month)
     """
-    assert_rows(distributions.approx_active_vehicles(spark, odd_book), rows_of(run_sql(exact, odd_book)))
+    assert_rows(
+        distributions.approx_active_vehicles(spark, odd_book), rows_of(run_sql(exact, odd_book))
+    )
 
 
 def test_many_active_vehicles_are_estimated_closely_and_repeats_change_nothing(spark):

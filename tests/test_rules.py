@@ -70,7 +70,12 @@ def test_later_rules_see_and_replace_earlier_results_in_any_letter_case(spark):
     )
     assert_rows(
         rules.results_by_check(rules.apply_rules(spark.range(2), active), active, "id"),
-        [(0, "big", "true"), (0, "it's a.b", None), (1, "big", "false"), (1, "it's a.b", "it's big")],
+        [
+            (0, "big", "true"),
+            (0, "it's a.b", None),
+            (1, "big", "false"),
+            (1, "it's a.b", "it's big"),
+        ],
     )
     assert_rows(rules.results_by_check(spark.range(2), [], "id"), [])
 
@@ -81,7 +86,9 @@ def test_later_rules_see_and_replace_earlier_results_in_any_letter_case(spark):
 def test_a_rule_that_cannot_be_evaluated_is_named_and_nothing_is_replaced(spark, warehouse, code):
     insights.store_insights(warehouse, spark.range(1), numbered(("old", "1", True)))
     with pytest.raises(RuleError, match="'rule 2'"):
-        insights.store_insights(warehouse, spark.range(3), numbered(("a", "1", True), ("b", code, True)))
+        insights.store_insights(
+            warehouse, spark.range(3), numbered(("a", "1", True), ("b", code, True))
+        )
     assert_rows(warehouse.read(CLAIM_INSIGHTS), [(0, 1)])
 
 
@@ -138,9 +145,11 @@ def test_edits_are_stored_and_a_failed_one_changes_nothing(warehouse):
 def test_stored_rules_give_the_results_of_their_specification(spark, odd_book, warehouse):
     names = ", ".join(rule.check_name for rule in insights.install_rule_set(warehouse, "as_coded"))
     RuleStore(warehouse).add(Rule("unfinished", "draft", "CASE WHEN (", is_active=False))
+    assert len(insights.install_rule_set(warehouse, "stored")) == 5
     inputs = relocate(odd_book, claims_rules=warehouse.location(RULES))
+    wide = Specifications().sql("claim_insights")
     results = (
-        f"SELECT claim_no, image_path, check_name, result FROM ({Specifications().sql('claim_insights')}) "
+        f"SELECT claim_no, image_path, check_name, result FROM ({wide}) "
         f"UNPIVOT (result FOR check_name IN ({names}))"
     )
     assert_matches_sql(insights.apply_stored_rules(spark, inputs), results, odd_book)

@@ -44,7 +44,9 @@ def test_no_python_no_products_no_forced_broadcast_and_no_photo_bytes(
 
 def test_telemetry_is_scanned_once_and_its_times_are_parsed_once(spark, odd_book, capsys):
     plan = plan_of(JOBS["incident_speed_check"](spark, odd_book), capsys)
-    assert len(re.findall(r"FileScan parquet \[chassis_no#\d+,event_timestamp#\d+,speed#\d+]", plan)) == 1
+    assert len(
+        re.findall(r"FileScan parquet \[chassis_no#\d+,event_timestamp#\d+,speed#\d+]", plan)
+    ) == 1
     assert plan.count("RLIKE(event_timestamp") == 1
 
 
@@ -63,7 +65,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS v")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS v"
+    )
     summary = rows.groupBy("k").count()
 
     def is_split(result: DataFrame) -> bool:

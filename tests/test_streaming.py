@@ -83,7 +83,9 @@ def test_late_readings_extend_and_join_trips_across_midnight(spark, landing, out
 
     def trips_after(*seconds: int) -> list[tuple]:
         times = {second: str(midnight + timedelta(seconds=second)) for second in seconds}
-        records = [message(n, {"chassis_no": "V", "event_timestamp": at}) for n, at in times.items()]
+        records = [
+            message(n, {"chassis_no": "V", "event_timestamp": at}) for n, at in times.items()
+        ]
         landing.deliver("telemetry_messages", records)
         trips = rows_of(vehicles.stream_vehicle_trips(spark, landing.folder, output_dir))
         return sorted(
@@ -102,7 +104,9 @@ def test_new_photos_redecide_only_their_claims_even_after_a_stop(
     photos = read_input(odd_book, "claim_images")
     inputs = relocate(odd_book, claim_images=input_path(landing.folder, "claim_images"))
     landing.deliver("claim_images", photos[::2])
-    first = {row.claim_no: row for row in upsert_claim_decisions(spark, inputs, output_dir, 1).collect()}
+    first = {
+        row.claim_no: row for row in upsert_claim_decisions(spark, inputs, output_dir, 1).collect()
+    }
     assert {row.merge_action for row in first.values()} == {"inserted"}
 
     landing.deliver("claim_images", photos[1::2])

@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from claimflow.plans.layers import upkeep
 from claimflow.runtime import local_frame
 from claimflow.sources import keyed_table
-from claimflow.sources.warehouse import Warehouse
-from claimflow.tables import Table
+from claimflow.sources.warehouse import NAME_SETTING, Warehouse
+from claimflow.tables import TELEMATICS, Table
 from tests.comparison import assert_rows
 
 NOTES = Table("silver", "notes", "the adjuster's notes")
@@ -21,7 +22,9 @@ def failing_rows(spark):
 def test_replacing_changes_rows_and_schema_but_keeps_comment_and_tier(spark, warehouse):
     warehouse.replace(NOTES, spark.range(5))
     query = f"SELECT :day AS `a day` FROM {warehouse.identifier(NOTES)} WHERE id < :most"
-    warehouse.replace_from_query(Table("silver", "notes"), query, {"day": date(2020, 1, 1), "most": 2})
+    warehouse.replace_from_query(
+        Table("silver", "notes"), query, {"day": date(2020, 1, 1), "most": 2}
+    )
     assert_rows(
         warehouse.describe(), [("silver", "notes", "a day", "date", NOTES.comment, "silver", 2)]
     )
@@ -61,6 +64,19 @@ def test_another_catalog_finds_the_tables_in_their_folders(spark, tmp_path):
     assert Warehouse(spark, root, name="elsewhere").read(NOTES).count() == 3
 
 
+def test_a_named_warehouse_can_be_queried_described_and_tidied(spark, output_dir, configure):
+    Warehouse(spark, output_dir).replace(TELEMATICS, spark.range(5))
+    configure({NAME_SETTING: "motor"})
+    sql = "SELECT count(*) FROM {gold}.aggregated_telematics WHERE id >= :least"
+    assert_rows(upkeep.run_query(spark, output_dir, sql, {"least": 3}), [(2,)])
+    assert spark.table("motor_gold.aggregated_telematics").count() == 5
+    assert Warehouse(spark).name != "motor"
+    described = ("gold", TELEMATICS.name, "id", "bigint", TELEMATICS.comment, "gold", 5)
+    assert_rows(upkeep.describe_tables(spark, output_dir), [described])
+    assert_rows(upkeep.drop_table(spark, output_dir, "gold", TELEMATICS.name), [])
+    assert upkeep.superseded_folders(spark, output_dir).count() == 1
+
+
 @pytest.fixture
 def counters(warehouse, monkeypatch) -> keyed_table.KeyedTable:
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
