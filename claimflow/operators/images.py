@@ -114,14 +114,17 @@ def normalized_cells(photos: DataFrame, column: str) -> DataFrame:
 
 
 def pixel_features(photos: DataFrame, column: str) -> DataFrame:
-    """Replace the picture by ``features``: its standardized cells and its shares of dark pixels.
+    """Replace the picture by ``features``: where it is dark, and how much of it is.
 
-    Cells tell where a picture is dark. The shares tell how much of it is, wherever the damage lies.
+    These are the standardized brightness of each cell, and the shares of dark pixels in the whole
+    picture and in its middle. Colour is left out, since the paint says nothing about the damage.
     """
 
     def features(picture: Any) -> np.ndarray:
         pixels = _pixels(picture)
-        return np.concatenate([_standard_cells(pixels), _dark_shares(pixels)])
+        cells = _standard_cells(pixels).reshape(-1, len(CHANNELS)).mean(axis=1)
+        middle = slice(SIZE // 4, -SIZE // 4)
+        return np.concatenate([cells, _dark_shares(pixels), _dark_shares(pixels[middle, middle])])
 
     return map_values(photos, column, features, "features array<double>")
 

@@ -1,17 +1,34 @@
 """Running a stream until it has caught up."""
 
+import uuid
+
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimflow.sources.filesystem import Storage
+
 
-def run_available(writer: DataStreamWriter, table_folder: str, purpose: str = "rows") -> None:
+def run_available(
+    writer: DataStreamWriter, storage: Storage, table_folder: str, purpose: str = "rows"
+) -> None:
     """Process all input that earlier runs have not, and return once it is committed.
 
     The checkpoint lies inside the folder of the table that the stream feeds, so a table that is
     dropped or replaced takes its progress with it.
     """
-    checkpoint = f"{table_folder}/_checkpoints/{purpose}"
+    checkpoint = _checkpoint(storage, f"{table_folder}/_checkpoints", purpose)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _checkpoint(storage: Storage, folder: str, purpose: str) -> str:
+    """The checkpoint that has planned a batch, or else a new one.
+
+    Spark refuses to resume from a checkpoint whose first offsets were only half written. Nothing
+    can have been processed at that point, so it is safe to start over beside it.
+    """
+    if planned := storage.find(folder, f"{purpose}-*/offsets/[0-9]*"):
+        return planned[0].rsplit("/", 2)[0]
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"

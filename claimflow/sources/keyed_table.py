@@ -96,7 +96,7 @@ class KeyedTable:
     ) -> DataFrame:
         """Hand each new micro-batch and its number to ``merge_batch``, then publish the table."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(merge_batch)
-        run_available(writer, self._folder)
+        run_available(writer, self._storage, self._folder)
         return self.publish()
 
     def publish(self) -> DataFrame:

@@ -146,7 +146,7 @@ class Warehouse:
         """Append the stream's backlog exactly once, and return the whole table as stored."""
         folder = self.ensure(table, rows.schema)
         writer = rows.writeStream.format("parquet").options(path=folder, **table.write_options)
-        run_available(writer, folder)
+        run_available(writer, self.storage, folder)
         return self.refresh(table)
 
     def keyed(self, table: Table, schema: str | None = None) -> KeyedTable:

@@ -62,7 +62,7 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame,
             for_each(warehouse.spark, add_missing, _LANDING)
 
     writer = messages.select(*INPUT_COLUMNS["telemetry_messages"]).writeStream
-    run_available(writer.foreachBatch(land_batch), folders[0])
+    run_available(writer.foreachBatch(land_batch), warehouse.storage, folders[0])
     readings, malformed = map(warehouse.refresh, _LANDING)
     return readings, malformed
 

@@ -39,7 +39,7 @@ def record_expectations(
         warehouse.write_partitions(EXPECTATION_COUNTS, count_verdicts(verdicts).select("*", *about))
 
     writer = check_expectations(rows, expectations).writeStream.foreachBatch(record)
-    run_available(writer, folder, "expectations")
+    run_available(writer, warehouse.storage, folder, "expectations")
 
 
 def publish_expectation_log(warehouse: Warehouse) -> DataFrame:

@@ -29,7 +29,10 @@ _STATUS = """
 def stream_score_claim_images(
     spark: SparkSession, inputs: Location, output_dir: str | None = None, alias: str = PROD
 ) -> DataFrame:
-    """Score new claim photos, each once, and record which model version scored them."""
+    """Score new claim photos, each once, and record which model version scored them.
+
+    A photo whose vector is missing when it arrives stays unscored, so deliver the vectors first.
+    """
     source = Inputs(spark, inputs, ["claim_images", "image_features", "damage_models"])
     model = newest(load_models(source["damage_models"]), alias)
     vectors = source["image_features"].selectExpr("path AS image_path", "features")
@@ -46,7 +49,10 @@ def stream_score_claim_images(
 def stream_claim_prechecks(
     spark: SparkSession, inputs: Location, output_dir: str | None = None
 ) -> DataFrame:
-    """Check each new claim's date, amount and vehicle speed before any photo has arrived."""
+    """Check each new claim's date, amount and vehicle speed before any photo has arrived.
+
+    A claim is checked once, against the policies and readings that are known at the time.
+    """
     source = Inputs(spark, inputs, ["claims", "policies", "telemetry"])
     means = aggregate_telematics(clean_telemetry(source["telemetry"]))
     # Left lazy, the static side would aggregate all telemetry again for every micro-batch.

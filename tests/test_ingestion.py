@@ -110,6 +110,18 @@ def test_a_landing_file_that_is_rewritten_in_place_is_noticed(spark, landing, ou
         bronze.landing_to_bronze(spark, landing.folder, output_dir)
 
 
+def test_a_stream_that_died_while_planning_its_first_batch_starts_over(
+    spark, landing, output_dir, warehouse
+):
+    landing.deliver("claims", [{}, {}])
+    claims = Inputs(spark, landing.folder, ["claims"]).stream("claims")
+    with pytest.raises(Exception, match="died"):
+        warehouse.append_stream(BRONZE["claims"], claims.where("raise_error('died') IS NULL"))
+    (offsets,) = Path(output_dir).rglob("offsets/0")
+    offsets.rename(offsets.with_name(".0.half-written.tmp"))
+    assert warehouse.append_stream(BRONZE["claims"], claims).count() == 2
+
+
 def test_an_input_without_a_required_column_is_refused_by_name(spark, odd_book, tmp_path):
     path = str(tmp_path / "claims")
     Inputs(spark, odd_book, ["claims"])["claims"].drop("total").write.parquet(path)
