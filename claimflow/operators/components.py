@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.skew import join_summary, regroup
+from claimflow.operators.skew import join_summary
 from claimflow.runtime import materialize
 
 
@@ -30,14 +30,15 @@ def group_customers(policies: DataFrame, claims: DataFrame) -> DataFrame:
     hubs = owners.groupBy("chassis_no").agg(F.min("cust_id").alias("hub"))
     roots = connected_components(join_summary(owners, hubs, "chassis_no").select("cust_id", "hub"))
 
-    grouped = held.join(roots.withColumnRenamed("node", "cust_id"), "cust_id", "left").selectExpr(
-        "cust_id", "policy_no", "coalesce(root, cust_id) AS group_id"
-    )
-    members = regroup(grouped, "cust_id").agg(F.min("group_id").alias("group_id"))
-    covers = regroup(grouped, "group_id", "policy_no").count().drop("count")
-    filed = claims.select("policy_no", "claim_no").join(covers, "policy_no")
+    def with_group(rows: DataFrame) -> DataFrame:
+        rooted = rows.join(roots, F.expr("cust_id = node"), "left")
+        return rooted.withColumn("group_id", F.coalesce("root", "cust_id")).drop("node", "root")
+
+    members = with_group(held.select("cust_id").distinct())
+    covers = with_group(held.select("cust_id", "policy_no")).drop("cust_id").distinct()
+    filed = claims.select("policy_no", "claim_no").join(covers, "policy_no").drop("policy_no")
     groups = (
-        members.unionByName(filed.select("group_id", "claim_no").distinct(), True)
+        members.unionByName(filed.distinct(), allowMissingColumns=True)
         .groupBy("group_id")
         .agg(F.count("cust_id").alias("group_size"), F.count("claim_no").alias("group_claims"))
     )

@@ -54,7 +54,8 @@ class Book:
 
     def located_claims(self, insured: DataFrame | None = None) -> DataFrame:
         """The insured claims that have a borough, geocoded if the book has a gazetteer."""
-        claims = enrichment.with_known_borough(insured or self.insured_claims())
+        insured = self.insured_claims() if insured is None else insured
+        claims = enrichment.with_known_borough(insured)
         if "gazetteer" in self._tables:
             claims = enrichment.geocode_addresses(claims, self["gazetteer"])
         return claims

@@ -1,4 +1,4 @@
-"""Photo files with known pixels, and the resizing rule written out pixel by pixel."""
+"""Photo files with known pixels, and decoding and resizing them without the library."""
 
 import struct
 import zlib
@@ -45,10 +45,25 @@ def noise(height: int, width: int, channels: int) -> np.ndarray:
 def resized_by_hand(pixels: np.ndarray) -> np.ndarray:
     height, width, channels = pixels.shape
     side = min(height, width)
-    result = np.empty((224, 224, 3), np.uint8)
-    for y in range(224):
-        for x in range(224):
-            row = (height - side) // 2 + (2 * y + 1) * side // 448
-            column = (width - side) // 2 + (2 * x + 1) * side // 448
-            result[y, x] = pixels[row, column, :3] if channels > 2 else pixels[row, column, 0]
-    return result
+    rows = [(height - side) // 2 + (2 * y + 1) * side // 448 for y in range(224)]
+    columns = [(width - side) // 2 + (2 * x + 1) * side // 448 for x in range(224)]
+    return pixels[np.ix_(rows, columns, [0, 1, 2] if channels > 2 else [0, 0, 0])]
+
+
+def read_png(content: bytes) -> np.ndarray | None:
+    """Decode an 8-bit PNG with a single data chunk, byte by byte; None if that is impossible."""
+    try:
+        width, height, _, color_type = struct.unpack(">IIBB", content[16:26])
+        lines = np.frombuffer(zlib.decompress(content.partition(b"IDAT")[2]), np.uint8)
+    except (struct.error, zlib.error):
+        return None
+    step = {kind: channels for channels, kind in _COLOR_TYPES.items()}[color_type]
+    rows = [[0] * (step + width * step)]
+    for kind, *line in lines.reshape(height, -1).tolist():
+        above, row = rows[-1], [0] * step
+        for at, byte in enumerate(line):
+            left, up, corner = row[at], above[at + step], above[at]
+            nearest = min((left, up, corner), key=lambda near: abs(left + up - corner - near))
+            row.append((byte + (0, left, up, (left + up) // 2, nearest)[kind]) % 256)
+        rows.append(row)
+    return np.array(rows, np.uint8)[1:, step:].reshape(height, width, step)

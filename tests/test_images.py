@@ -8,8 +8,8 @@ from claimflow import tables
 from claimflow.operators import images
 from claimflow.plans.photos import preparation
 from tests.comparison import assert_rows, rows_of
-from tests.landing import forget_last_commits
-from tests.pictures import convert, noise, png, resized_by_hand
+from tests.landing import forget_last_commits, read_input
+from tests.pictures import convert, noise, png, read_png, resized_by_hand
 
 # Grey, grey with alpha, RGB and RGBA; wide, tall, tiny, and larger than the result.
 PICTURES = {
@@ -54,6 +54,18 @@ def test_new_photos_are_resized_once_and_unreadable_ones_counted(
     )
 
 
+def test_the_sample_photos_match_an_independent_decoder(spark, sample):
+    def digest(content: bytes) -> str | None:
+        pixels = read_png(content)
+        return None if pixels is None else hashlib.sha256(resized_by_hand(pixels)).hexdigest()
+
+    photos = read_input(sample, "training_images")
+    assert_rows(
+        preparation.resize_training_images(spark, sample).select("path", "pixels_sha256"),
+        [(photo["path"], digest(photo["content"])) for photo in photos],
+    )
+
+
 def test_cells_are_the_means_of_the_standardized_pixels(spark, landing):
     landing.deliver("training_images", files({path: png(p) for path, p in PICTURES.items()}))
     landing.deliver("training_images", files(UNREADABLE))

@@ -13,6 +13,7 @@ from claimflow.sources.inputs import relocate
 from claimflow.specifications import Specifications
 from claimflow.tables import CLAIM_INSIGHTS, RULES
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.landing import read_input
 
 GOOD_CLAIM = {
     "claim_date": date(2020, 6, 15),
@@ -157,3 +158,17 @@ def test_stored_rules_give_the_results_of_their_specification(spark, odd_book, w
     tried = insights.rule_dry_run(spark, inputs)
     assert_matches_sql(tried.where("valid").drop("rule_id", "valid"), counts, odd_book)
     assert_rows(tried.where("NOT valid"), [(6, None, "draft", False, 0)])
+
+
+def test_the_sample_rules_give_the_same_results_in_another_sql_engine(spark, sample):
+    stored = sorted(read_input(sample, "claims_rules"), key=lambda rule: rule["rule_id"])
+    inputs, names = Specifications().sql("rule_inputs"), []
+    sql = f"SELECT *, struct_pack(label, score) AS damage_prediction FROM ({inputs})"
+    for rule in filter(lambda rule: rule["is_active"], stored):
+        column = f"({rule['check_code']}) AS {rule['check_name']}"
+        columns = f"* REPLACE ({column})" if rule["check_name"] in names else f"*, {column}"
+        sql, names = f"SELECT {columns} FROM ({sql})", sorted({*names, rule["check_name"]})
+    values = ", ".join(f"CAST({name} AS VARCHAR)" for name in names)
+    results = f"unnest({names}) AS check_name, unnest([{values}]) AS result"
+    sql = f"SELECT claim_no, image_path, {results} FROM ({sql})"
+    assert_matches_sql(insights.apply_stored_rules(spark, sample), sql, sample)
