@@ -18,13 +18,20 @@ from pyspark.sql import SparkSession
 from claimflow.jobs import JOBS
 from claimflow.runtime import build_session
 from claimflow.sources.database import Database
+from claimflow.sources.inputs import relocate
+from claimflow.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and show the start of its result or save all of it."""
     options = vars(_parser().parse_args(arguments))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
-    result = job(spark or build_session(), **options)
+    spark = spark or build_session()
+    if warehouse_dir := options.pop("from_bronze", None):
+        options["inputs"] = Warehouse(spark, warehouse_dir).bronze_inputs(options["inputs"])
+    if paths := options.pop("input", None):
+        options["inputs"] = relocate(options["inputs"], **dict(paths))
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     elif show:
@@ -37,21 +44,34 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        for parameter in inspect.signature(job).parameters.values():
-            if reading := _how_to_read(parameter.annotation):
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    required=required,
-                    default=argparse.SUPPRESS,
-                    help=None if required else f"default: {parameter.default}",
-                    **reading,
-                )
-        command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+        _add_options(command, inspect.signature(job).parameters)
     return parser
 
 
+def _add_options(
+    command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]
+) -> None:
+    for name, parameter in parameters.items():
+        if reading := _how_to_read(parameter.annotation):
+            required = parameter.default is parameter.empty
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                required=required,
+                default=argparse.SUPPRESS,
+                help=None if required else f"default: {parameter.default}",
+                **reading,
+            )
+    if "inputs" in parameters:
+        command.add_argument(
+            "--from-bronze", metavar="WAREHOUSE", help="prefer its bronze tables to the inputs"
+        )
+        command.add_argument(
+            "--input", nargs=2, action="append", metavar=("NAME", "PATH"), help="move one input"
+        )
+    command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
+    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+
+
 def _how_to_read(annotation: Any) -> dict[str, Any] | None:
     """The argparse settings for a parameter of this type, or None if text cannot express one."""
     origin, parts = get_origin(annotation), get_args(annotation)

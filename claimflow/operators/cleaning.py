@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import dates, messages, paths, people
-from claimflow.schemas import INPUT_COLUMNS, RESCUED_DATA
+from claimflow.schemas import CLAIM_PHOTO_COLUMNS, INPUT_COLUMNS, RESCUED_DATA
 
 # The text columns that hold dates or times, and how each is written.
 DATE_PARSERS = {
@@ -17,13 +17,6 @@ DATE_PARSERS = {
     "customers": {"date_of_birth": dates.parse_day_first_date},
 }
 
-_CLAIM_PHOTO_COLUMNS = {
-    "path": "image_path",
-    "modification_time": "image_modification_time",
-    "length": "image_size",
-    "content": "image_content",
-}
-
 
 def clean_telemetry(readings: DataFrame) -> DataFrame:
     """Parse the event time."""
@@ -73,7 +66,7 @@ CLEANERS = {
 
 def as_claim_photos(files: DataFrame) -> DataFrame:
     """Give a file listing the column names that claim photos have from bronze on."""
-    return files.withColumnsRenamed(_CLAIM_PHOTO_COLUMNS)
+    return files.withColumnsRenamed(CLAIM_PHOTO_COLUMNS)
 
 
 def with_ingest_time(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The whole flow in one call: landing, bronze, silver, gold, photo scores, rules and reports."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,36 +10,59 @@ from claimflow.operators.decisions import summarize_releases
 from claimflow.operators.enrichment import join_predictions
 from claimflow.operators.frames import stack
 from claimflow.plans.adjudication.insights import STORED, install_rule_set, store_insights
-from claimflow.plans.book import ADJUDICATION_INPUTS, MODEL_INPUTS, Book
-from claimflow.plans.layers.bronze import store_claim_photos, store_photo_metadata
+from claimflow.plans.book import MODEL_INPUTS, PHOTO_INPUTS, Book
+from claimflow.plans.layers.bronze import ingest_delivered, ingest_landed, refuse_own_bronze
 from claimflow.plans.layers.gold import rebuild_gold
 from claimflow.plans.layers.silver import refresh_silver
+from claimflow.plans.photos.prediction import predict_from_pixels
 from claimflow.plans.reporting.dashboard import store_reports
-from claimflow.runtime import scratch_folder, together
+from claimflow.runtime import for_each, scratch_folder, together
 from claimflow.schemas import LANDING_TABLES
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
+_INGESTED = (*LANDING_TABLES, *PHOTO_INPUTS)
+
 
 def process_claims(
-    spark: SparkSession, inputs: Location, output_dir: str, rule_set: str
+    spark: SparkSession,
+    inputs: Location,
+    output_dir: str,
+    rule_set: str,
+    landed: Collection[str] = (),
+    score_pixels: bool = False,
 ) -> DataFrame:
     """Bring every layer up to date, decide all claims, and total what is released and held.
 
     ``rule_set`` is ``as_documented``, ``as_coded``, or ``stored`` for the warehouse's own rules.
+    ``landed`` names the inputs that the landing and folder jobs put into the warehouse, and that
+    ``inputs`` therefore lacks. ``score_pixels`` scores photos with the warehouse's trained model,
+    so that no image features or saved models are needed.
+
     Bronze and silver take only new rows, and everything after them is rebuilt. So a run that
     stopped at any point can simply be started again.
     """
-    if rule_set != STORED:
-        # A misspelt name must not come to light only after hours of ingestion.
-        rule_sets.rule_set(rule_set)
-    landing, warehouse = Inputs(spark, inputs, ADJUDICATION_INPUTS), Warehouse(spark, output_dir)
+    _check_arguments(rule_set, landed)
+    lookups = ("gazetteer",) if score_pixels else ("gazetteer", *MODEL_INPUTS)
+    delivered = Inputs(spark, inputs, [*(n for n in _INGESTED if n not in landed), *lookups])
+    warehouse = Warehouse(spark, output_dir)
+    refuse_own_bronze(warehouse, delivered)
 
-    book = _ingest_and_clean(landing, warehouse)
+    def ingest(name: str) -> DataFrame:
+        if name in landed:
+            return ingest_landed(warehouse, name)
+        return ingest_delivered(warehouse, delivered, name)
+
+    bronze = dict(zip(_INGESTED, for_each(spark, ingest, _INGESTED)))
+    as_they_are = {name: delivered[name] for name in lookups}
+    as_they_are["claim_images_metadata"] = bronze.pop("claim_images_metadata")
+    book = Book(refresh_silver(warehouse, bronze) | as_they_are)
+
+    predicted = predict_from_pixels(warehouse, book) if score_pixels else book.predicted_photos()
     enriched, photos, rules = together(
         spark,
         lambda: rebuild_gold(warehouse, book),
-        lambda: warehouse.replace(tables.PREDICTED_PHOTOS, book.predicted_photos()),
+        lambda: warehouse.replace(tables.PREDICTED_PHOTOS, predicted),
         lambda: install_rule_set(warehouse, rule_set),
     )
     paired = warehouse.replace(tables.CLAIMS_WITH_PREDICTIONS, join_predictions(enriched, photos))
@@ -64,17 +86,9 @@ def claims_end_to_end(
     return stack("rule_set", totals)
 
 
-def _ingest_and_clean(landing: Inputs, warehouse: Warehouse) -> Book:
-    def append(name: str) -> DataFrame:
-        warehouse.append_stream(tables.BRONZE[name], landing.stream(name))
-        return warehouse.stream(tables.BRONZE[name])
-
-    photos, metadata, *streams = together(
-        warehouse.spark,
-        lambda: store_claim_photos(warehouse, landing["claim_images"]),
-        lambda: store_photo_metadata(warehouse, landing.stream("claim_images_metadata")),
-        *(partial(append, name) for name in LANDING_TABLES),
-    )
-    silver = refresh_silver(warehouse, dict(zip(LANDING_TABLES, streams), claim_images=photos))
-    lookups = {name: landing[name] for name in (*MODEL_INPUTS, "gazetteer")}
-    return Book({**silver, **lookups, "claim_images_metadata": metadata})
+def _check_arguments(rule_set: str, landed: Collection[str]) -> None:
+    """A misspelt name must not come to light only after hours of ingestion."""
+    if rule_set != STORED:
+        rule_sets.rule_set(rule_set)
+    if not set(landed) <= set(_INGESTED):
+        raise ValueError(f"only these inputs can be landed: {', '.join(_INGESTED)}")

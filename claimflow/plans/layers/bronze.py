@@ -10,10 +10,11 @@ from claimflow.operators.frames import named, stack
 from claimflow.operators.quality import profile_columns
 from claimflow.runtime import for_each, together
 from claimflow.schemas import INPUT_COLUMNS, LANDING_TABLES
+from claimflow.sources.filesystem import Storage
 from claimflow.sources.folders import Folder, many_small_files
-from claimflow.sources.inputs import Inputs, Location, input_path
+from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
-from claimflow.tables import BRONZE
+from claimflow.tables import BRONZE, LANDING_MIRRORS, LANDING_SNAPSHOTS, LANDING_TELEMETRY
 
 _METADATA_COLUMNS = INPUT_COLUMNS["claim_images_metadata"]
 
@@ -31,17 +32,25 @@ def landing_to_bronze(
     files are expired, since bronze rightly outgrows landing there.
     """
     landing, warehouse = Inputs(spark, inputs, LANDING_TABLES), Warehouse(spark, output_dir)
+    refuse_own_bronze(warehouse, landing)
 
     def ingest(name: str) -> DataFrame:
         bronze = warehouse.append_stream(BRONZE[name], landing.stream(name))
         if reconcile:
-            _reconcile(name, landing[name], bronze, input_path(inputs, name))
+            _reconcile(name, landing[name], bronze, landing.paths[name])
         return profile_columns(bronze)
 
     names = (BRONZE[name].name for name in LANDING_TABLES)
     return stack("table_name", dict(zip(names, for_each(spark, ingest, LANDING_TABLES))))
 
 
+def refuse_own_bronze(warehouse: Warehouse, delivered: Inputs) -> None:
+    """Stop a job that would append bronze tables to themselves."""
+    for name, path in delivered.paths.items():
+        if Storage(warehouse.spark, path).qualified(path).startswith(f"{warehouse.root}/bronze/"):
+            raise ValueError(f"input {name} is this warehouse's own bronze table")
+
+
 def store_claim_photos(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace bronze ``claim_images`` with a whole listing of the claim photo folder."""
     return warehouse.replace(BRONZE["claim_images"], with_ingest_time(as_claim_photos(files)))
@@ -57,6 +66,32 @@ def store_photo_metadata(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.append_stream(BRONZE["claim_images_metadata"], with_ingest_time(lines))
 
 
+def ingest_delivered(warehouse: Warehouse, delivered: Inputs, name: str) -> DataFrame:
+    """Take an input into bronze, and return what silver reads: new rows, or the whole table."""
+    if name == "claim_images":
+        return store_claim_photos(warehouse, delivered[name])
+    if name == "claim_images_metadata":
+        return store_photo_metadata(warehouse, delivered.stream(name))
+    warehouse.append_stream(BRONZE[name], delivered.stream(name))
+    return warehouse.stream(BRONZE[name])
+
+
+def ingest_landed(warehouse: Warehouse, name: str) -> DataFrame:
+    """``ingest_delivered`` for an input that another job has put into the warehouse.
+
+    Landed readings are appended. A copy of a source table changes anywhere, so it replaces its
+    bronze table; the mirror is preferred to the snapshot. The folder jobs write bronze themselves.
+    """
+    if name == "telemetry":
+        readings = warehouse.stream(LANDING_TELEMETRY).select(*INPUT_COLUMNS[name])
+        warehouse.append_stream(BRONZE[name], readings)
+        return warehouse.stream(BRONZE[name])
+    if mirror := LANDING_MIRRORS.get(name):
+        copy = warehouse.read(mirror if warehouse.exists(mirror) else LANDING_SNAPSHOTS[name])
+        return warehouse.replace(BRONZE[name], copy.drop(*mirror.key, mirror.sequence))
+    return warehouse.read(BRONZE[name])
+
+
 def ingest_claim_images(
     spark: SparkSession, claim_folder: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimflow.operators.cleaning import CLEANERS
 from claimflow.operators.frames import stack
 from claimflow.operators.quality import EXPECTATIONS, Expectations
-from claimflow.runtime import together
+from claimflow.runtime import for_each, together
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.expectations import (
@@ -27,20 +27,29 @@ def refresh_silver(
 ) -> dict[str, DataFrame]:
     """Clean bronze frames, given by input name, into silver, and return the silver tables.
 
-    A stream's new rows are appended and counted against its expectations. A batch frame replaces
-    its table.
+    A stream's new rows are appended, and a batch frame replaces its table. Either way, the rows
+    are counted against their expectations.
     """
-    writes, counts = [], []
-    for name, rows in bronze.items():
-        table, cleaned = SILVER[name], CLEANERS[name](rows)
-        store = warehouse.append_stream if rows.isStreaming else warehouse.replace
-        writes.append(partial(store, table, cleaned))
-        if rows.isStreaming and (expected := expectations.get(name)):
-            counts.append(partial(record_expectations, warehouse, table, cleaned, expected))
-    stored = together(warehouse.spark, *writes, *counts)[: len(writes)]
-    if counts:
+
+    def refresh(name: str) -> DataFrame:
+        table, cleaned = SILVER[name], CLEANERS[name](bronze[name])
+
+        def count(rows: DataFrame) -> None:
+            if expectations.get(name):
+                record_expectations(warehouse, table, rows, expectations[name])
+
+        if cleaned.isStreaming:
+            append = partial(warehouse.append_stream, table, cleaned)
+            stored, _ = together(warehouse.spark, append, partial(count, cleaned))
+        else:
+            stored = warehouse.replace(table, cleaned)
+            count(stored)
+        return stored
+
+    silver = dict(zip(bronze, for_each(warehouse.spark, refresh, bronze)))
+    if any(map(expectations.get, bronze)):
         publish_expectation_log(warehouse)
-    return dict(zip(bronze, stored))
+    return silver
 
 
 def bronze_to_silver(

@@ -6,15 +6,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import tables
-from claimflow.operators import models, scoring
+from claimflow.operators import images, models, scoring
+from claimflow.operators.enrichment import join_image_metadata
 from claimflow.operators.models import NETWORK_FEATURES, PROD, newest
 from claimflow.plans.book import MODEL_INPUTS, PHOTO_INPUTS, Book
+from claimflow.runtime import materialize
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
 
 _TRAINING_INPUTS = ("training_images", *MODEL_INPUTS)
 
 
+def claim_photo_features(photos: DataFrame) -> DataFrame:
+    """The pixel features of cleaned claim photos, written once so that none is decoded twice."""
+    files = photos.select("image_name", "image_path", "image_content")
+    decoded = images.decode_images(files, "image_content")
+    return materialize(images.pixel_features(decoded, "image"), "pixels")
+
+
+def predict_from_pixels(
+    warehouse: Warehouse, book: Book, features: DataFrame | None = None
+) -> DataFrame:
+    """``Book.predicted_photos`` by the warehouse's prod pixel model, from ``features`` if given."""
+    model = newest(models.load_models(warehouse.read(tables.PIXEL_MODELS)), PROD)
+    if features is None:
+        features = claim_photo_features(book["claim_images"])
+    scored = scoring.with_prediction(features, model).drop("features")
+    return join_image_metadata(scored, book["claim_images_metadata"])
+
+
 def claim_images_predicted(
     spark: SparkSession, inputs: Location, output_dir: str | None = None, alias: str = PROD
 ) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from claimflow import tables
 from claimflow.operators import images, models, scoring, training
 from claimflow.operators.cleaning import clean_claim_images, clean_training_images
-from claimflow.operators.enrichment import join_image_metadata
 from claimflow.operators.models import CANDIDATE, NETWORK_FEATURES, PROD, DamageModel
 from claimflow.plans.book import PHOTO_INPUTS, Book
+from claimflow.plans.photos.prediction import claim_photo_features, predict_from_pixels
 from claimflow.plans.photos.preparation import store_resized
 from claimflow.runtime import materialize, together
 from claimflow.sources.inputs import Inputs, Location
@@ -43,18 +43,16 @@ def register_model(
     return models.newest(models.load_models(warehouse.replace(registry, versions)), alias)
 
 
-def fit_pixel_model(
-    warehouse: Warehouse, photos: DataFrame, picture: str
-) -> tuple[DamageModel, DataFrame]:
+def fit_pixel_model(warehouse: Warehouse, photos: DataFrame, picture: str) -> DataFrame:
     """Train on the ``picture`` column of those photos that are readable and have a label.
 
-    Returns the saved prod model, and every photo with its subset, features and prediction.
+    Saves the model as prod, and returns every photo with its subset, features and prediction.
     """
     features = images.pixel_features(photos.select("path", "label", picture), picture)
     examples = pack_examples(training.with_subset(features))
     fitted = training.fit_best_candidate(examples.where(USABLE))
     model = register_model(warehouse, tables.PIXEL_MODELS, fitted, PROD)
-    return model, scoring.with_prediction(examples, model)
+    return scoring.with_prediction(examples, model)
 
 
 def train_damage_classifier(
@@ -63,7 +61,7 @@ def train_damage_classifier(
     """Learn damage from pixels, and show the prediction for each readable, labelled photo."""
     files = Inputs(spark, inputs, ["training_images"]).spread("training_images")
     photos = images.decode_images(clean_training_images(files), "content")
-    _, scored = fit_pixel_model(Warehouse(spark, output_dir), photos, "image")
+    scored = fit_pixel_model(Warehouse(spark, output_dir), photos, "image")
     return scored.where(USABLE).selectExpr(
         "path",
         "label",
@@ -81,25 +79,22 @@ def train_and_score_photos(
     Also stores the training photos' predictions and the held-out photos' confusion matrix.
     """
     source = Inputs(spark, inputs, ("training_images", *PHOTO_INPUTS))
-    warehouse, metadata = Warehouse(spark, output_dir), source["claim_images_metadata"]
+    warehouse = Warehouse(spark, output_dir)
+    photos = clean_claim_images(source.spread("claim_images"))
+    book = Book({"claim_images": photos, "claim_images_metadata": source["claim_images_metadata"]})
 
-    def train() -> tuple[DamageModel, DataFrame]:
+    def train() -> DataFrame:
         resized = store_resized(warehouse, source.spread("training_images", stream=True))
         return fit_pixel_model(warehouse, resized, "content")
 
-    def prepare_claim_photos() -> DataFrame:
-        files = clean_claim_images(source.spread("claim_images").select("path", "content"))
-        photos = images.decode_images(files, "image_content")
-        return materialize(images.pixel_features(photos, "image"), "pixels")
-
-    (model, scored), claim_photos = together(spark, train, prepare_claim_photos)
+    scored, features = together(spark, train, lambda: claim_photo_features(photos))
     held_out = scored.where(USABLE).where(F.col("subset") == training.VALIDATION)
-    linked = join_image_metadata(scoring.with_prediction(claim_photos, model), metadata)
+    linked = predict_from_pixels(warehouse, book, features)
     _, confusion, predicted = together(
         spark,
         lambda: warehouse.replace(tables.DAMAGE_PREDICTIONS, scored.drop("features")),
         lambda: warehouse.replace(tables.CONFUSION_MATRIX, scoring.confusion_counts(held_out)),
-        lambda: warehouse.replace(tables.PREDICTED_PHOTOS, linked.drop("features")),
+        lambda: warehouse.replace(tables.PREDICTED_PHOTOS, linked),
     )
     accuracy = confusion.selectExpr("sum(IF(label = predicted_label, photos, 0)) / sum(photos)")
     return predicted.select(

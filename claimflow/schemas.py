@@ -17,6 +17,13 @@ _FILE_LISTING = {
     "length": "bigint",
     "content": "binary",
 }
+# What a file listing's columns are called for claim photos, from bronze on.
+CLAIM_PHOTO_COLUMNS = {
+    "path": "image_path",
+    "modification_time": "image_modification_time",
+    "length": "image_size",
+    "content": "image_content",
+}
 
 INPUT_COLUMNS = {
     "customers": {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimflow.runtime import for_each
-from claimflow.schemas import INPUT_COLUMNS, require_columns
+from claimflow.schemas import CLAIM_PHOTO_COLUMNS, INPUT_COLUMNS, require_columns
 from claimflow.sources.filesystem import Storage, escape_glob
 
 # A folder that holds each input as <name>.parquet, or the path of each input by name.
@@ -25,9 +25,10 @@ def input_path(location: Location, name: str) -> str:
     return f"{str(location).rstrip('/')}/{name}.parquet"
 
 
-def relocate(folder: str, **paths: str) -> Location:
-    """The inputs of ``folder``, except for the named ones, which lie at the given paths."""
-    return {name: input_path(folder, name) for name in INPUT_COLUMNS} | paths
+def relocate(location: Location, **paths: str) -> Location:
+    """The inputs at ``location``, except for the named ones, which lie at the given paths."""
+    names = location if isinstance(location, Mapping) else INPUT_COLUMNS
+    return {name: input_path(location, name) for name in names} | paths
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -44,16 +45,17 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, location: Location, names: Iterable[str]):
         self.spark = spark
-        self._paths = {name: input_path(location, name) for name in names}
-        self._frames = dict(zip(self._paths, for_each(spark, self._open, self._paths)))
+        self.paths = {name: input_path(location, name) for name in names}
+        self._frames = dict(zip(self.paths, for_each(spark, self._open, self.paths)))
 
     def __getitem__(self, name: str) -> DataFrame:
         """The whole input."""
-        return self._frames[name]
+        return _as_input(self._frames[name], name)
 
     def stream(self, name: str) -> DataFrame:
         """The input as a stream of the rows that get appended to it."""
-        return stream_parquet(self.spark, self._paths[name], self._frames[name].schema)
+        rows = stream_parquet(self.spark, self.paths[name], self._frames[name].schema)
+        return _as_input(rows, name)
 
     def spread(self, name: str, stream: bool = False) -> DataFrame:
         """The input for work that is costly per row, such as decoding photos.
@@ -66,9 +68,18 @@ class Inputs:
         return rows.repartition(cores) if self[name].rdd.getNumPartitions() < cores else rows
 
     def _open(self, name: str) -> DataFrame:
-        return require_columns(self.spark.read.parquet(self._paths[name]), name)
+        stored = self.spark.read.parquet(self.paths[name])
+        require_columns(_as_input(stored, name), name)
+        return stored
 
 
 def stream_input(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """A single input as a stream."""
     return Inputs(spark, location, [name]).stream(name)
+
+
+def _as_input(rows: DataFrame, name: str) -> DataFrame:
+    """Let bronze's claim photos stand in for the listing that they were made from."""
+    if name != "claim_images":
+        return rows
+    return rows.withColumnsRenamed({bronze: raw for raw, bronze in CLAIM_PHOTO_COLUMNS.items()})

@@ -22,9 +22,9 @@ from claimflow.functions.sql_text import quote_name, quote_text
 from claimflow.runtime import for_each, local_frame, scratch_folder
 from claimflow.sources.backlog import run_available
 from claimflow.sources.filesystem import Storage
-from claimflow.sources.inputs import TABLE_STREAM_OPTIONS
+from claimflow.sources.inputs import TABLE_STREAM_OPTIONS, Location, relocate
 from claimflow.sources.keyed_table import KeyedTable, superseded_parts
-from claimflow.tables import Table, find_table
+from claimflow.tables import BRONZE, Table, find_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
 NAME_SETTING = "spark.claimflow.warehouse.name"
@@ -98,6 +98,11 @@ class Warehouse:
         """The rows of an append-only table, as they are added."""
         return self.spark.readStream.options(**TABLE_STREAM_OPTIONS).table(self.attach(table))
 
+    def bronze_inputs(self, others: Location) -> Location:
+        """Inputs for any job: the bronze tables that exist, and the rest from ``others``."""
+        folders = {name: self.location(table) for name, table in BRONZE.items()}
+        return relocate(others, **{name: folder for name, folder in folders.items() if folder})
+
     def read_partitions(self, table: Table, values: Iterable[Any]) -> DataFrame:
         """The rows with these values of the first partition column; no other folder is listed."""
         location, whole = self.location(table), self.read(table)
@@ -170,7 +175,10 @@ class Warehouse:
         return self.spark.table(identifier)
 
     def drop(self, table: Table) -> None:
-        """Drop a table if it exists. A job that feeds it starts from scratch on its next run."""
+        """Drop a table if it exists. A job that feeds it starts from scratch on its next run.
+
+        Tables that stream from it would then get its rows a second time, so drop those too.
+        """
         if self.exists(table):
             self.storage.create(f"{self._next_folder(table)}/{_DROPPED}")
         identifier = self.identifier(table)
@@ -180,8 +188,8 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """Every table that exists."""
-        homes = self.storage.find(self.root, f"{{{','.join(LAYERS)}}}/*")
-        return list(filter(self.exists, (find_table(*home.split("/")[-2:]) for home in homes)))
+        ever_made = (find_table(*home.split("/")[-2:]) for home in self._homes())
+        return list(filter(self.exists, ever_made))
 
     def describe(self) -> DataFrame:
         """One row per column of each table as the catalog has it, with comment, tier and size."""
@@ -191,7 +199,7 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """The folders of replaced, dropped and merged rows, which no job will read again."""
         folders = []
-        for home in self.storage.find(self.root, "*/*"):
+        for home in self._homes():
             newest, _ = self._newest_marker(home)
             folders += [folder for folder in self.storage.find(home, "v*") if folder < newest]
             folders += superseded_parts(self.storage, newest) if newest else []
@@ -213,6 +221,9 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _homes(self) -> list[str]:
+        return self.storage.find(self.root, f"{{{','.join(LAYERS)}}}/*")
+
     def _newest_marker(self, home: str) -> tuple[str, str]:
         markers = self.storage.find(home, f"v*/{{{_LIVE},{_DROPPED}}}")
         folder, _, marker = max(markers, default="").rpartition("/")

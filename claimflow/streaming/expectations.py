@@ -21,7 +21,7 @@ _LOG_SCHEMA = (
 def record_expectations(
     warehouse: Warehouse, table: Table, rows: DataFrame, expectations: Expectations
 ) -> None:
-    """Count the backlog of ``rows``, the stream of ``table``, into ``silver.expectation_counts``.
+    """Count ``rows``, all of ``table`` or the stream of it, into ``silver.expectation_counts``.
 
     Metrics observed on the appending query would be lost if the job stopped between committing a
     batch and logging them. So counting is a query of its own, which reads only the columns that
@@ -38,8 +38,12 @@ def record_expectations(
         )
         warehouse.write_partitions(EXPECTATION_COUNTS, count_verdicts(verdicts).select("*", *about))
 
-    writer = check_expectations(rows, expectations).writeStream.foreachBatch(record)
-    run_available(writer, warehouse.storage, folder, "expectations")
+    checked = check_expectations(rows, expectations)
+    if rows.isStreaming:
+        writer = checked.writeStream.foreachBatch(record)
+        run_available(writer, warehouse.storage, folder, "expectations")
+    else:
+        record(checked, batch_id=0)
 
 
 def publish_expectation_log(warehouse: Warehouse) -> DataFrame:

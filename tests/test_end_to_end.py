@@ -1,16 +1,20 @@
+from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from claimflow import cli, tables
 from claimflow.jobs import JOBS
 from claimflow.plans import end_to_end
+from claimflow.plans.book import CLAIM_INPUTS, PHOTO_INPUTS
 from claimflow.plans.reporting.dashboard import CHARTS
-from claimflow.schemas import MissingColumnError
-from claimflow.sources.inputs import input_path, relocate
+from claimflow.schemas import LANDING_TABLES, MissingColumnError
+from claimflow.sources.inputs import Inputs, input_path, relocate
 from claimflow.specifications import Specifications
-from tests.comparison import assert_matches_sql
-from tests.landing import forget_last_commits, read_input
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.landing import Landing, forget_last_commits, message, read_input
+from tests.pictures import png
 
 
 def test_a_stopped_run_is_finished_by_the_next_with_its_new_claims(
@@ -46,6 +50,56 @@ def test_a_stopped_run_is_finished_by_the_next_with_its_new_claims(
     described = warehouse.describe().collect()
     assert {row.layer for row in described} == {"bronze", "silver", "gold"}
     assert all(row.table_comment and row.quality == row.layer for row in described)
+    with pytest.raises(ValueError, match="own bronze table"):
+        end_to_end.process_claims(spark, warehouse.bronze_inputs(inputs), output_dir, "stored")
+
+
+def test_a_claim_goes_from_database_broker_and_folders_to_its_payment(
+    spark, database, landing, tmp_path, output_dir, warehouse, capsys
+):
+    source = Landing(tmp_path / "source")
+    term = {"pol_eff_date": date(2020, 1, 1), "pol_expiry_date": date(2020, 12, 31)}
+    cover = {"policy_no": "P", "cust_id": 1, "chassis_no": "V", "sum_insured": 900, **term}
+    claim = {"claim_no": "C", "policy_no": "P", "claim_date": "2020-06-15", "total": 700}
+    source.deliver("customers", [{"customer_id": 1, "borough": "North"}, {}])
+    source.deliver("policies", [cover])
+    source.deliver("claims", [{**claim, "severity": "Total Loss"}])
+    for name in CLAIM_INPUTS:
+        rows = Inputs(spark, source.folder, [name])[name]
+        rows.selectExpr("*", "1 AS ID").write.jdbc(database.url, name)
+    JOBS["land_source_tables"](
+        spark, database, dict.fromkeys(CLAIM_INPUTS, "id"), output_dir, leave_out=["id"]
+    )
+
+    dark, light = (png(np.full((4, 4, 3), level)) for level in (20, 220))
+    folders = [tmp_path / name for name in ("claims", "training", "metadata")]
+    for folder in folders:
+        folder.mkdir()
+    (folders[0] / "wreck.jpg").write_bytes(dark)
+    (folders[2] / "a.csv").write_text("image_name,image_id,claim_no,chassis_no\nwreck.jpg,1,C,V\n")
+    for number in range(5):
+        (folders[1] / f"{number}-major.png").write_bytes(dark)
+        (folders[1] / f"{number}-ok.png").write_bytes(light)
+    JOBS["objects_to_bronze"](spark, *map(str, folders), output_dir)
+    JOBS["train_damage_classifier"](spark, warehouse.bronze_inputs(landing.folder), output_dir)
+
+    landing.deliver("gazetteer", [])
+    landed = (*LANDING_TABLES, *PHOTO_INPUTS)
+    for speed, decision in ((30, "release funds"), (90, "claim needs more investigation")):
+        landing.deliver("telemetry_messages", [message(speed, {"chassis_no": "V", "speed": speed})])
+        JOBS["land_telemetry"](spark, landing.folder, output_dir)
+        totals = end_to_end.process_claims(
+            spark, landing.folder, output_dir, "as_documented", landed, score_pixels=True
+        )
+        assert_rows(totals, [(decision, 1, 1, 700)])
+    counts = warehouse.read(tables.EXPECTATION_COUNTS).where("table_name = 'customer'")
+    assert_rows(counts.select("passed", "failed"), [(1, 1), (1, 1)])
+
+    options = ["--inputs", landing.folder, "--from-bronze", output_dir]
+    cli.main(["approx_vehicle_speeds", *options], spark)
+    cli.main(["resize_claim_images", *options], spark)
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|V|2|" in shown and "|/wreck.jpg|png|4|4|" in shown
 
 
 def test_bad_arguments_are_refused_before_anything_is_written(spark, odd_book, output_dir):

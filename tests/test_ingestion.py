@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import uuid
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -11,7 +10,6 @@ import pytest
 from claimflow.plans.layers import bronze, silver
 from claimflow.plans.layers.landing import land_source_tables
 from claimflow.schemas import LANDING_TABLES, MissingColumnError
-from claimflow.sources.database import Database
 from claimflow.sources.inputs import Inputs
 from claimflow.streaming.source_changes import land_source_changes, mirror_changes
 from claimflow.tables import BRONZE, EXPECTATION_COUNTS, LANDING_MIRRORS, LANDING_SNAPSHOTS, SILVER
@@ -32,13 +30,6 @@ def listed(path: str, content: bytes, year: int = 2024) -> tuple:
     return path, datetime(year, 1, 1), len(content), hashlib.sha256(content).hexdigest()
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    """An empty database inside the test's own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
-
-
 def test_a_snapshot_is_an_exact_copy_that_a_rerun_replaces(spark, odd_book, database, warehouse):
     source = Inputs(spark, odd_book, ["customers", "policies"])
     splits = {"customers": "customer_id", "policies": "cust_id"}
