@@ -54,13 +54,17 @@ def join_predictions(claims: DataFrame, photos: DataFrame) -> DataFrame:
     return claims.join(photos.drop("chassis_no"), "claim_no")
 
 
-def weigh_by_photos(claims: DataFrame, photos: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The claims of ``join_predictions``, each with its number of rows there as ``COPIES``.
+def count_photos(photos: DataFrame, metadata: DataFrame, into: str) -> DataFrame:
+    """Per claim number, the pairs of a metadata line and a file with that line's name.
 
-    Reports need only that number. Counting files and lines before joining them keeps the work
-    linear even when thousands of cameras call their photo the same.
+    Counting the files before the join keeps the work linear even when thousands of cameras call
+    their photo the same.
     """
-    files = photos.groupBy("image_name").agg(F.count("*").alias(COPIES))
+    files = photos.groupBy("image_name").agg(F.count("*").alias(into))
     lines = join_summary(metadata.selectExpr("image_name", "claim_no"), files, "image_name")
-    per_claim = lines.groupBy("claim_no").agg(F.sum(COPIES).alias(COPIES))
-    return join_summary(claims, per_claim, "claim_no")
+    return lines.groupBy("claim_no").agg(F.sum(into).alias(into))
+
+
+def weigh_by_photos(claims: DataFrame, photos: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The claims of ``join_predictions``, each with its number of rows there as ``COPIES``."""
+    return join_summary(claims, count_photos(photos, metadata, COPIES), "claim_no")

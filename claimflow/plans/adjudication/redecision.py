@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import tables
-from claimflow.operators import enrichment, rule_sets, scoring
+from claimflow.operators import enrichment, rule_sets
 from claimflow.operators.decisions import decide_claims
-from claimflow.operators.models import PROD, newest
 from claimflow.operators.rules import apply_rules
-from claimflow.operators.skew import join_summary
 from claimflow.plans.book import DECISION_INPUTS, Book
 from claimflow.runtime import materialize, together
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
 
-_PHOTO_SCHEMA = f"image_path string, image_name string, damage_prediction {scoring.PREDICTION_TYPE}"
 _DECISION_SCHEMA = (
     "claim_no string, photos bigint, fund_release string, amount decimal(18,2), "
     "previous_release string, run bigint"
@@ -29,36 +26,26 @@ def upsert_claim_decisions(
 ) -> DataFrame:
     """Decide again the claims that gained a photo, and merge them into the stored decisions.
 
+    Those are the claims whose decision rests on fewer photos than they now have, so it does not
+    matter whether the file, its metadata line or the claim itself came last.
+
     ``run`` numbers the runs in ascending order; a scheduler's date as yyyymmdd will do. Repeating
-    the latest number finishes a stopped run, and changes nothing after a complete one. Speeds come
-    from gold's ``aggregated_telematics``, which is built only if the warehouse has none yet.
+    the latest number changes nothing. Speeds come from gold's ``aggregated_telematics``, which is
+    built only if the warehouse has none yet.
 
     Returns every decision, with what it was before this run and what the run did to it.
     """
+    rules = rule_sets.rule_set(rule_set)
     book, warehouse = Book.open(spark, inputs, DECISION_INPUTS), Warehouse(spark, output_dir)
-    photos = warehouse.keyed(tables.DECIDED_PHOTOS, _PHOTO_SCHEMA)
     decisions = warehouse.keyed(tables.CLAIM_DECISIONS, _DECISION_SCHEMA)
 
-    _, means = together(
+    outdated, means = together(
         spark,
-        lambda: photos.merge(run, _score_new_photos(book, known=photos.before(run))),
+        lambda: materialize(_outdated(book, decisions.before(run)), "outdated-claims"),
         lambda: _stored_means(warehouse, book),
     )
-    metadata = book["claim_images_metadata"]
-    new_names = photos.merged_in(run).select("image_name").distinct()
-    touched = join_summary(metadata, new_names, "image_name").select("claim_no").distinct()
-    touched = materialize(touched, "touched-claims")
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "claim_no", "left_semi")
-
-    claims = book.with_tables(claims=of_touched(book["claims"])).located_claims()
-    their_photos = enrichment.join_image_metadata(photos.read(), of_touched(metadata))
-    rows = enrichment.join_predictions(enrichment.join_telematics(claims, means), their_photos)
-    decided = decide_claims(apply_rules(rows, rule_sets.rule_set(rule_set)))
-    stored = decisions.before(run, touched)
-    earlier = stored.selectExpr("claim_no", "fund_release AS previous_release")
-    decisions.merge(run, decided.join(earlier, "claim_no", "left").selectExpr("*", f"{run} AS run"))
+    decided = decide_claims(apply_rules(_rows_of(outdated, book, means), rules))
+    decisions.merge(run, decided.join(outdated, "claim_no").selectExpr("*", f"{run} AS run"))
 
     return decisions.publish().selectExpr(
         "claim_no",
@@ -71,12 +58,23 @@ def upsert_claim_decisions(
     )
 
 
-def _score_new_photos(book: Book, known: DataFrame) -> DataFrame:
-    """Photos are new by their path, since a late file may carry an old modification time."""
-    new = book["claim_images"].join(known, "image_path", "left_anti")
-    vectors = book["image_features"].selectExpr("path AS image_path", "features")
-    model = newest(book.models, PROD)
-    return scoring.with_prediction(new.join(vectors, "image_path", "left"), model)
+def _outdated(book: Book, stored: DataFrame) -> DataFrame:
+    """The claims with photos that no stored decision accounts for, and their decision so far."""
+    lines = book["claim_images_metadata"].select("image_name", "claim_no").distinct()
+    return (
+        enrichment.count_photos(book["claim_images"], lines, "photos_now")
+        .join(stored, "claim_no", "left")
+        .where("photos_now > nvl(photos, 0)")
+        .selectExpr("claim_no", "fund_release AS previous_release")
+    )
+
+
+def _rows_of(chosen: DataFrame, book: Book, means: DataFrame) -> DataFrame:
+    """The input of the rules for the chosen claims alone."""
+    names = ("claims", "claim_images_metadata")
+    part = book.with_tables(**{name: book[name].join(chosen, "claim_no", "semi") for name in names})
+    claims = enrichment.join_telematics(part.located_claims(), means)
+    return enrichment.join_predictions(claims, part.predicted_photos())
 
 
 def _stored_means(warehouse: Warehouse, book: Book) -> DataFrame:

@@ -22,6 +22,7 @@ class Table:
 
 
 # Photos are large values, so Parquet must check the size of its buffers far more often than usual.
+# Only batch writes pass such options on; a stream takes them from the session's settings.
 _PHOTOS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "50"}
 
 LANDING_SNAPSHOTS = {
@@ -54,9 +55,7 @@ BRONZE = {
     "claim_images": Table(
         "bronze", "claim_images", "Files sent in with claims", write_options=_PHOTOS
     ),
-    "training_images": Table(
-        "bronze", "training_images", "Labelled accident photo files", write_options=_PHOTOS
-    ),
+    "training_images": Table("bronze", "training_images", "Labelled accident photo files"),
     "claim_images_metadata": Table(
         "bronze", "claim_images_metadata", "CSV lines that tie photos to claims"
     ),
@@ -70,9 +69,7 @@ SILVER = {
     "claim_images": Table(
         "silver", "claim_images", "Claim photos with their image names", write_options=_PHOTOS
     ),
-    "training_images": Table(
-        "silver", "training_images", "Training photos with their labels", write_options=_PHOTOS
-    ),
+    "training_images": Table("silver", "training_images", "Training photos with their labels"),
 }
 EXPECTATION_COUNTS = Table(
     "silver",
@@ -80,12 +77,12 @@ EXPECTATION_COUNTS = Table(
     "Rows that passed and failed each expectation, per batch",
     ("table_name", "table_version", "batch_id"),
 )
-# Small row groups bound the memory of a reader, which inflates a whole batch of pictures at once.
+# A reader inflates up to 4096 rows of a file at once, which for these pictures would be 600 MB.
 RESIZED_TRAINING_IMAGES = Table(
     "silver",
     "training_images_resized",
     "Training photos cropped and resized for the classifier",
-    write_options={**_PHOTOS, "parquet.block.row.count.limit": "128", "compression": "zstd"},
+    write_options={"maxRecordsPerFile": "128", "compression": "zstd"},
 )
 DAMAGE_LABELS = Table("silver", "damage_labels", "Damage labels and their numbers")
 RULES = Table("silver", "claims_rules", "Adjudication rules, applied in the order of their ids")
@@ -138,9 +135,6 @@ CLAIM_PHOTO_LINKS = Table(
 CLAIM_READINESS = Table(
     "gold", "claim_readiness", "Whether a claim and its photos have arrived", key=("claim_no",)
 )
-DECIDED_PHOTOS = Table(
-    "gold", "decided_photos", "Photos that the stored decisions account for", key=("image_path",)
-)
 CLAIM_DECISIONS = Table(
     "gold", "claim_decisions", "One payable decision per claim", key=("claim_no",)
 )

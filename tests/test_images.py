@@ -54,6 +54,16 @@ def test_new_photos_are_resized_once_and_unreadable_ones_counted(
     )
 
 
+def test_no_file_holds_more_pictures_than_a_reader_can_inflate(
+    spark, landing, output_dir, warehouse
+):
+    content = png(noise(1, 1, 3))
+    landing.deliver("training_images", files({f"/{number}.png": content for number in range(600)}))
+    preparation.resize_training_images(spark, landing.folder, output_dir)
+    sizes = warehouse.read(tables.RESIZED_TRAINING_IMAGES).groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in sizes.collect()) == 128
+
+
 def test_the_sample_photos_match_an_independent_decoder(spark, sample):
     def digest(content: bytes) -> str | None:
         pixels = read_png(content)

@@ -8,8 +8,8 @@ from claimflow import tables
 from claimflow.jobs import JOBS
 from claimflow.plans.adjudication.redecision import upsert_claim_decisions
 from claimflow.runtime import local_frame
+from claimflow.sources.filesystem import Storage
 from claimflow.sources.inputs import input_path, relocate
-from claimflow.sources.keyed_table import KeyedTable
 from claimflow.specifications import Specifications
 from claimflow.streaming import broker_feed, intake, vehicles
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -98,27 +98,26 @@ def test_late_readings_extend_and_join_trips_across_midnight(spark, landing, out
     assert trips_after(900, -1200) == [(-1200, 1201, 6)]
 
 
+@pytest.mark.parametrize("late", ["claim_images", "claim_images_metadata"])
 def test_new_photos_redecide_only_their_claims_even_after_a_stop(
-    spark, odd_book, landing, output_dir, monkeypatch
+    spark, odd_book, landing, output_dir, monkeypatch, late
 ):
-    photos = read_input(odd_book, "claim_images")
-    inputs = relocate(odd_book, claim_images=input_path(landing.folder, "claim_images"))
-    landing.deliver("claim_images", photos[::2])
+    photos = read_input(odd_book, late)
+    inputs = relocate(odd_book, **{late: input_path(landing.folder, late)})
+    landing.deliver(late, photos[::2])
     first = {
         row.claim_no: row for row in upsert_claim_decisions(spark, inputs, output_dir, 1).collect()
     }
     assert {row.merge_action for row in first.values()} == {"inserted"}
 
-    landing.deliver("claim_images", photos[1::2])
-    merge = KeyedTable.merge
+    landing.deliver(late, photos[1::2])
 
-    def stop_before_the_decisions(table, *arguments):
-        if table.key == ["claim_no"]:
-            raise InterruptedError
-        return merge(table, *arguments)
+    def stop(*_):
+        raise InterruptedError
 
+    # The merge's rows get written, but not the mark that makes them count.
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "merge", stop_before_the_decisions)
+        patch.setattr(Storage, "create", stop)
         upsert_claim_decisions(spark, inputs, output_dir, 2)
     second = upsert_claim_decisions(spark, inputs, output_dir, 2)
 
