@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-VALID_COORDINATES = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+VALID_COORDINATES = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 
 def great_circle_km(here: Column, there: Column) -> Column:
