@@ -34,7 +34,10 @@ def parse_loose_date(text: Column) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss``, in UTC."""
-    return F.when(text.rlike(_EVENT_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Naming the zone costs a lookup per row, so it is left out where the session's is UTC anyway.
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    zoned = F.when(in_utc, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_EVENT_TIME), zoned.try_cast("timestamp"))
 
 
 def floor_time(time: Column | str, seconds: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import utc_date
-from claimflow.operators.frames import with_subtotals
+from claimflow.operators.frames import named, with_subtotals
 from claimflow.operators.telematics import timed_readings
 
 # A quantile's rank is off by at most one part in this many of its group.
@@ -19,13 +19,20 @@ def approx_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, size: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per group, the exact number of non-null values as ``size``, and the named quantiles."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
-    picked = (F.col("_estimates")[index].alias(name) for index, name in enumerate(quantiles))
+    kind, as_double = rows.select(value).dtypes[0][1], F.col(value).cast("double")
+    estimates = F.percentile_approx(as_double, list(quantiles.values()), QUANTILE_ACCURACY)
+    # The sketch holds doubles, which would push an amount of all nines out of its decimal type.
+    picked = (
+        f"CASE _estimates[{index}] WHEN double(_least) THEN _least WHEN double(_most) THEN _most "
+        f"ELSE CAST(_estimates[{index}] AS {kind}) END AS {name}"
+        for index, name in enumerate(quantiles)
+    )
+    sketched = named(_estimates=estimates, _least=F.min(value), _most=F.max(value))
     return (
         rows.where(F.isnotnull(value))
         .groupBy(*keys)
-        .agg(F.count("*").alias(size), estimates.alias("_estimates"))
-        .select(*keys, size, *picked)
+        .agg(F.count("*").alias(size), *sketched)
+        .selectExpr(*keys, size, *picked)
     )
 
 

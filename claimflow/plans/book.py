@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.operators import enrichment, scoring
 from claimflow.operators.cleaning import CLEANERS
-from claimflow.operators.models import PROD, DamageModel, load_models, newest
+from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel, load_models, newest
 from claimflow.operators.telematics import aggregate_telematics
 from claimflow.sources.inputs import Inputs, Location
 
 CLAIM_INPUTS = ("claims", "policies", "customers")
 PHOTO_INPUTS = ("claim_images", "claim_images_metadata")
 MODEL_INPUTS = ("image_features", "damage_models")
+VECTOR_INPUTS = ("training_images", "image_features")
 DECISION_INPUTS = (*CLAIM_INPUTS, *PHOTO_INPUTS, *MODEL_INPUTS, "telemetry")
 ADJUDICATION_INPUTS = (*DECISION_INPUTS, "gazetteer")
 
@@ -43,6 +44,11 @@ class Book:
         """The saved damage classifiers."""
         return load_models(self["damage_models"])
 
+    def labelled_vectors(self) -> DataFrame:
+        """The training photos for which the image network gave a usable vector."""
+        vectors = self["image_features"].where(scoring.is_usable(NETWORK_FEATURES))
+        return self["training_images"].join(vectors, "path").select("path", "label", "features")
+
     def telematics(self) -> DataFrame:
         """Mean telemetry per vehicle."""
         return aggregate_telematics(self["telemetry"])

@@ -11,7 +11,8 @@ from claimflow.operators import images, network, training
 from claimflow.operators.cleaning import clean_training_images
 from claimflow.operators.epochs import Epoch, Model, best_epoch, train_softmax
 from claimflow.operators.models import CANDIDATE, NETWORK_FEATURES, registry_table
-from claimflow.plans.photos.training import USABLE, labelled_vectors, pack_examples, register_model
+from claimflow.plans.book import VECTOR_INPUTS, Book
+from claimflow.plans.photos.training import USABLE, pack_examples, register_model
 from claimflow.runtime import for_each, local_frame
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def train_best_epoch(
     The model with the least validation loss, which need not be the last, becomes the candidate.
     """
     warehouse = Warehouse(spark, output_dir)
-    labelled = labelled_vectors(spark, inputs).where("label != ''")
+    labelled = Book.open(spark, inputs, VECTOR_INPUTS).labelled_vectors().where("label != ''")
     examples = pack_examples(training.with_subset(labelled))
     best, report = _run_epochs(
         warehouse,

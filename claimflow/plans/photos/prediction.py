@@ -78,11 +78,10 @@ def confusion_matrix(spark: SparkSession, inputs: Location, alias: str = PROD) -
 def compare_model_versions(spark: SparkSession, inputs: Location) -> DataFrame:
     """Measure every saved version on the labelled photos, and flag the prod and the best one."""
     book = Book.open(spark, inputs, _TRAINING_INPUTS)
-    examples = book["training_images"].join(book["image_features"], "path")
     in_use = [model.version for model in book.models if PROD in model.aliases]
     # The window ranks one row per version, and load_models bounds their number.
     ranking = Window.orderBy(F.asc_nulls_last("log_loss"), F.desc("model_version"))
-    return scoring.evaluate_models(examples.select("label", "features"), book.models).withColumns(
+    return scoring.evaluate_models(book.labelled_vectors(), book.models).withColumns(
         {
             "is_prod": F.col("model_version").isin(in_use),
             "is_best": (F.row_number().over(ranking) == 1) & F.isnotnull("log_loss"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimflow import tables
 from claimflow.operators import images, models, scoring, training
 from claimflow.operators.cleaning import clean_claim_images, clean_training_images
-from claimflow.operators.models import CANDIDATE, NETWORK_FEATURES, PROD, DamageModel
-from claimflow.plans.book import PHOTO_INPUTS, Book
+from claimflow.operators.models import CANDIDATE, PROD, DamageModel
+from claimflow.plans.book import PHOTO_INPUTS, VECTOR_INPUTS, Book
 from claimflow.plans.photos.prediction import claim_photo_features, predict_from_pixels
 from claimflow.plans.photos.preparation import store_resized
 from claimflow.runtime import materialize, together
@@ -21,13 +21,6 @@ DAMAGE_LABELS = ("ok", "minor", "major")
 USABLE = "label != '' AND features IS NOT NULL"
 
 
-def labelled_vectors(spark: SparkSession, inputs: Location) -> DataFrame:
-    """The training photos for which the image network gave a usable vector."""
-    book = Book.open(spark, inputs, ["training_images", "image_features"])
-    vectors = book["image_features"].where(scoring.is_usable(NETWORK_FEATURES))
-    return book["training_images"].join(vectors, "path").select("path", "label", "features")
-
-
 def pack_examples(examples: DataFrame) -> DataFrame:
     """Store examples well mixed and in even files, since training reads them many times."""
     mixed = examples.hint("rebalance", "path").sortWithinPartitions(F.xxhash64("path"))
@@ -119,7 +112,8 @@ def refit_damage_model(
 
     A label that no photo has is left out of the model and gets probability 0.
     """
-    examples = pack_examples(labelled_vectors(spark, inputs).where(F.col("label").isin(*labels)))
+    labelled = Book.open(spark, inputs, VECTOR_INPUTS).labelled_vectors()
+    examples = pack_examples(labelled.where(F.col("label").isin(*labels)))
     present = training.class_labels(examples)
     fitted = training.fit_softmax(
         examples, present, penalty, standardize=False, tolerance=1e-9, max_iterations=1_000

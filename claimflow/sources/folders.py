@@ -63,7 +63,9 @@ class Folder:
     def csv_lines(self, columns: Iterable[str], multi_line: bool = False) -> DataFrame:
         """Stream the data lines of UTF-8 CSV files as text, each with its ``_source_file``.
 
-        A line with too few or too many fields is kept, with its raw text in ``_rescued_data``.
+        A line with too few or too many fields is kept, with its raw text in ``_rescued_data``. A
+        file whose header names other columns stops the stream, lest its values be misread.
+
         A large file is split among tasks. That is impossible with ``multi_line``, which a sender
         needs only if it puts line breaks inside quoted values.
         """
@@ -73,6 +75,7 @@ class Folder:
             schema,
             stream=True,
             header=True,
+            enforceSchema=False,
             escape='"',
             multiLine=multi_line,
             columnNameOfCorruptRecord=RESCUED_DATA,

@@ -141,6 +141,8 @@ class KeyedTable:
     def _write(self, part: str, rows: DataFrame, deleted: str) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
         stored = rows.selectExpr(*typed, f"{_number(part)}L AS _merge", f"{deleted} AS _deleted")
+        if self._table.sort_by:
+            stored = stored.sortWithinPartitions(*self._table.sort_by)
         stored.write.parquet(f"{self._folder}/{part}")
         self._storage.create(f"{self._folder}/{part}/{_DONE}")
 

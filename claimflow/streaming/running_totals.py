@@ -39,7 +39,7 @@ def accumulate(
     ``combine`` gives the aggregate function by which each column's two values become one.
     """
     if table.is_empty_before(number):
-        table.merge(number, partials.sortWithinPartitions("day"))
+        table.merge(number, partials)
         return
     with cached(partials):
         earlier = table.before(number, partials.select(*table.key), on_days(days_in(partials)))
@@ -48,4 +48,4 @@ def accumulate(
             .groupBy(*table.key, "day")
             .agg(*(function(column).alias(column) for column, function in combine.items()))
         )
-        table.merge(number, totals.sortWithinPartitions("day"))
+        table.merge(number, totals)

@@ -58,21 +58,21 @@ def track_trips(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Keep each vehicle's trips. Any trip stays open: a late reading may extend or join trips."""
     trips = warehouse.keyed(
         tables.VEHICLE_TRIPS,
-        "chassis_no string, trip_start timestamp, trip_end timestamp, day date, "
-        "readings bigint, speed_readings bigint, speed_sum double",
+        "chassis_no string, trip_start timestamp, trip_end timestamp, readings bigint, "
+        "mean_speed double, speed_check string, speed_readings bigint, speed_sum double, day date",
     )
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         fragments = telematics.trip_fragments(batch)
         if trips.is_empty_before(number):
-            trips.merge(number, _by_day(telematics.join_fragments(fragments)))
+            trips.merge(number, _as_stored(telematics.join_fragments(fragments)))
             return
         with cached(fragments):
             gap = F.make_dt_interval(secs=F.lit(telematics.TRIP_GAP_SECONDS))
             reach = F.array(utc_date(F.col("trip_start") - gap), utc_date(F.col("trip_end") + gap))
             nearby = on_days(days_in(fragments, F.explode(reach)))
             earlier = trips.before(number, fragments.select("chassis_no").distinct(), nearby)
-            trips.merge(number, _by_day(_trip_changes(earlier, fragments)), deleted="absorbed")
+            trips.merge(number, _as_stored(_trip_changes(earlier, fragments)), deleted="absorbed")
 
     return trips.feed(readings.select(*_SPEED_COLUMNS), merge_batch)
 
@@ -106,14 +106,7 @@ def stream_vehicle_trips(
     warehouse = Warehouse(spark, output_dir)
     land_messages(warehouse, stream_input(spark, inputs, "telemetry_messages"))
     trips = track_trips(warehouse, clean_telemetry(warehouse.stream(tables.LANDING_TELEMETRY)))
-    return trips.withColumn("mean_speed", F.try_divide("speed_sum", "speed_readings")).selectExpr(
-        "chassis_no",
-        "trip_start",
-        "trip_end",
-        "readings",
-        "mean_speed",
-        f"{speed_verdict('mean_speed')} AS speed_check",
-    )
+    return trips.drop("speed_readings", "speed_sum", "day")
 
 
 def _readings(spark: SparkSession, inputs: Location) -> DataFrame:
@@ -136,6 +129,11 @@ def _trip_changes(earlier: DataFrame, fragments: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(trips: DataFrame) -> DataFrame:
+def _as_stored(trips: DataFrame) -> DataFrame:
+    """Add each trip's verdict, and the ``day`` of one that does not cross midnight."""
     first, last = utc_date("trip_start"), utc_date("trip_end")
-    return trips.withColumn("day", F.when(first == last, first)).sortWithinPartitions("day")
+    return (
+        trips.withColumn("day", F.when(first == last, first))
+        .withColumn("mean_speed", F.try_divide("speed_sum", "speed_readings"))
+        .withColumn("speed_check", F.expr(speed_verdict("mean_speed")))
+    )

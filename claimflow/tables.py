@@ -9,7 +9,8 @@ class Table:
     """A stored table. Its layer is both its namespace and its quality tier.
 
     One with a ``key`` takes upserts. Of two rows for a key, the one with the higher ``sequence``
-    column wins, or else the one that was merged later.
+    column wins, or else the one that was merged later. Its files are ordered by ``sort_by``, so
+    that a lookup on those columns can skip most of each file.
     """
 
     layer: str
@@ -18,6 +19,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     sequence: str | None = None
+    sort_by: tuple[str, ...] = ()
     write_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
@@ -118,13 +120,25 @@ LIVE_TELEMATICS = Table(
     "gold", "live_telematics", "Running mean speed and position per vehicle", key=("chassis_no",)
 )
 VEHICLE_HOURS = Table(
-    "gold", "vehicle_hours", "Speeds per vehicle and clock hour", key=("chassis_no", "hour_start")
+    "gold",
+    "vehicle_hours",
+    "Speeds per vehicle and clock hour",
+    key=("chassis_no", "hour_start"),
+    sort_by=("day",),
 )
 VEHICLE_TRIPS = Table(
-    "gold", "vehicle_trips", "Unbroken runs of readings", key=("chassis_no", "trip_start")
+    "gold",
+    "vehicle_trips",
+    "Unbroken runs of readings, with the speed rule's verdict",
+    key=("chassis_no", "trip_start"),
+    sort_by=("day",),
 )
 FEED_OFFSETS = Table(
-    "gold", "feed_offsets", "Bitmaps of the offsets seen", key=("shard", "hour_start", "block")
+    "gold",
+    "feed_offsets",
+    "Bitmaps of the broker offsets seen so far",
+    key=("shard", "hour_start", "block"),
+    sort_by=("day",),
 )
 FEED_HEALTH = Table(
     "gold", "feed_health", "Repeated, unreadable and late messages", key=("shard", "hour_start")

@@ -43,7 +43,9 @@ def test_other_dates_must_be_exact(spark):
     assert_maps(spark, dates.parse_day_first_date, {**wrong, "03-04-2001": date(2001, 4, 3)})
 
 
-def test_event_times_are_exact_and_utc(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_event_times_are_exact_and_utc(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
     ends = [
         "T10:00:00",
         " 10:00:00Z",
@@ -75,7 +77,7 @@ def test_names_are_put_in_order_and_split(spark):
         "doe, jo, jr": ["Doe,", "Jo,"],
         "jo  doe": ["Jo", ""],
         "o'hara, mary-ann": ["Mary-ann", "O'hara"],
-        "ŁUV ÉLAN иван": ["Łuv élan", "Иван"],
+        "ŁUV\xa0ÉLAN иван": ["Łuv\xa0élan", "Иван"],
         "doe,": ["", "Doe"],
         "robin": ["Robin", None],
         "": ["", None],

@@ -163,6 +163,15 @@ def test_metadata_stays_text_and_malformed_lines_are_kept(spark, tmp_path, outpu
     assert_rows(rescued, [("short,1",), ("long,1,2,3,4",)])
 
 
+def test_a_header_with_swapped_columns_is_refused(spark, tmp_path, output_dir):
+    put(tmp_path / "in" / "with-mark.csv", f"{HEADER}a,1,C,V\r\n".encode("utf-8-sig"))
+    stored = bronze.ingest_image_metadata(spark, str(tmp_path / "in"), output_dir)
+    assert_rows(stored, [("a", "1", "C", "V", "with-mark.csv", True)])
+    put(tmp_path / "in" / "swapped.csv", b"image_name,image_id,chassis_no,claim_no\na,1,V,C\n")
+    with pytest.raises(Exception, match="swapped.csv"):
+        bronze.ingest_image_metadata(spark, str(tmp_path / "in"), output_dir)
+
+
 def test_a_large_metadata_file_is_split_and_a_stray_quote_spoils_one_line_only(
     spark, tmp_path, output_dir, warehouse
 ):

@@ -100,6 +100,13 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, request,
     )
 
 
+def test_the_largest_possible_amount_can_be_a_quantile(spark, landing):
+    most = Decimal("9999999999999999.99")
+    landing.deliver("claims", [{"total": total} for total in (-most, Decimal("0.07"), most)])
+    quantiles = distributions.approx_claim_quantiles(spark, landing.folder)
+    assert_rows(quantiles, [(None, None, 3, Decimal("0.07"), most, most)])
+
+
 def test_few_active_vehicles_are_counted_exactly(spark, odd_book):
     exact = f"""
         SELECT coalesce(month, 'all'), count(*), count(DISTINCT chassis_no)
