@@ -6,6 +6,7 @@ Rule text is executed, so the rule table must be guarded like code.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from claimflow.schemas import INPUT_COLUMNS, ddl
 MAX_RULES = 10_000
 
 _OUTCOMES = "rule_id bigint, result string, check_name string, valid boolean, row_count bigint"
-# SQLSTATE classes of errors that values cause: data exceptions and raise_error().
-_VALUE_ERRORS = ("22", "P0")
+_SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def store_with_rules(
     decided = apply_rules(rows, rules)
     try:
         return store(decided)
-    except PySparkException as error:
+    except _SPARK_FAILURES as error:
         raise RuleError(_blame(rows, rules, error), error) from error
 
 
@@ -125,14 +125,14 @@ def dry_run(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             return outcomes
         try:
             return materialize(outcomes.unionByName(_count_results(tried, valid)), "rule-outcomes")
-        except PySparkException as error:
+        except _SPARK_FAILURES as error:
             candidates.remove(_blame(rows, valid, error))
 
 
 def _evaluate(rows: DataFrame, rule: Rule, into: str) -> DataFrame:
     try:
-        # Nested in a function, a generator such as explode() is refused and cannot repeat claims.
-        return rows.withColumn(into, F.coalesce(F.expr(rule.check_code)))
+        # As an argument, the code must be one value: no alias, and no explode() to repeat claims.
+        return rows.withColumn(into, F.expr(f"IF(true, {rule.check_code}\n, NULL)"))
     except AnalysisException as error:
         raise RuleError(rule, error) from error
 
@@ -165,20 +165,19 @@ def _count_results(tried: DataFrame, valid: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _blame(rows: DataFrame, rules: Sequence[Rule], error: PySparkException) -> Rule:
+def _blame(rows: DataFrame, rules: Sequence[Rule], error: Exception) -> Rule:
     """The first rule that fails on ``rows``. An error that is no rule's fault is raised again."""
-    if _is_value_error(error):
-        tried, valid = _try_all(rows, rules)
+    tried, valid = _try_all(rows, rules)
+    if _fails(tried) and not _fails(rows):
         for index, rule in enumerate(valid):
-            try:
-                tried.select(f"_result_{index}").write.format("noop").mode("append").save()
-            except PySparkException as again:
-                if _is_value_error(again):
-                    return rule
-                raise
+            if _fails(tried.select(f"_result_{index}")):
+                return rule
     raise error
 
 
-def _is_value_error(error: PySparkException) -> bool:
-    """Whether a value caused the error, or the error that a failed write wraps."""
-    return any(f"SQLSTATE: {state}" in str(error) for state in _VALUE_ERRORS)
+def _fails(rows: DataFrame) -> bool:
+    try:
+        rows.write.format("noop").mode("append").save()
+    except _SPARK_FAILURES:
+        return True
+    return False

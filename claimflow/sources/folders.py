@@ -22,9 +22,11 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
     """Within the block, plan for folders of small files, unless the session says otherwise.
 
     By default Spark looks up each file of a micro-batch in a task of its own, and reads at most 32
-    files per task, which would also scatter the table over as many tiny Parquet files.
+    files per task, which would also scatter the table over as many tiny Parquet files. And Parquet
+    buffers a hundred photos before it first checks how much memory they take.
     """
     wanted = {
+        "parquet.page.size.row.check.min": 1,
         "spark.sql.files.openCostInBytes": 64 * 1024,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
             spark.sparkContext.defaultParallelism

@@ -93,6 +93,12 @@ def test_a_rule_that_cannot_be_evaluated_is_named_and_nothing_is_replaced(spark,
     assert_rows(warehouse.read(CLAIM_INSIGHTS), [(0, 1)])
 
 
+def test_a_failure_of_the_input_is_not_blamed_on_a_rule(spark):
+    rows = spark.range(3).selectExpr("1 / (id - 1) AS ratio")
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        rules.dry_run(rows, numbered(("large", "ratio > 1", True)))
+
+
 def test_a_changed_rule_set_leaves_no_old_column(spark, warehouse):
     insights.store_insights(warehouse, spark.range(1), numbered(("old", "1", True)))
     insights.store_insights(warehouse, spark.range(1), numbered(("new", "NULL", True)))
@@ -123,6 +129,15 @@ def test_a_dry_run_reports_every_rule_and_never_stops(spark):
     assert_rows(rules.dry_run(spark.range(3), []), [])
 
 
+def test_a_dry_run_accepts_nothing_but_one_working_expression(spark):
+    malformed = ["", "*", "id big", "id, id", "1) + (2", "SELECT 1", "nope(id)", "DATE '2020-13-1'"]
+    failing = ["string(id) RLIKE '('", "raise_error('no')", "int(concat(id, 'x'))"]
+    failing += [f"date_format(timestamp_seconds(id), '{pattern}')" for pattern in ("YYYY", "bad")]
+    stored = numbered(*(("check", code, True) for code in malformed + failing))
+    expected = [(rule.rule_id, None, "check", False, 0) for rule in stored]
+    assert_rows(rules.dry_run(spark.range(3).selectExpr("id", "1 AS one"), stored), expected)
+
+
 def test_edits_are_stored_and_a_failed_one_changes_nothing(warehouse):
     store = RuleStore(warehouse)
     store.create()
