@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.frames import named
 from claimflow.operators.skew import join_summary
 from claimflow.runtime import materialize
 
@@ -36,17 +37,33 @@ def group_customers(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
     members = with_group(held.select("cust_id").distinct())
     covers = with_group(held.select("cust_id", "policy_no")).drop("cust_id").distinct()
-    filed = claims.select("policy_no", "claim_no").join(covers, "policy_no").drop("policy_no")
     groups = (
-        members.unionByName(filed.distinct(), allowMissingColumns=True)
+        members.unionByName(_claims_per_group(claims, covers), allowMissingColumns=True)
         .groupBy("group_id")
-        .agg(F.count("cust_id").alias("group_size"), F.count("claim_no").alias("group_claims"))
+        .agg(*named(group_size=F.count("cust_id"), group_claims=F.zeroifnull(F.sum("claims"))))
     )
     return join_summary(members, groups, "group_id").select(
         "cust_id", "group_id", "group_size", "group_claims"
     )
 
 
+def _claims_per_group(claims: DataFrame, covers: DataFrame) -> DataFrame:
+    """Numbers of ``claims`` that add up to each group's different claim numbers.
+
+    A claim under a single policy cannot count twice, so such claims are counted per policy before
+    they meet its groups. Only the few that name several policies are followed one by one.
+    """
+    filings = claims.select("claim_no", "policy_no").dropna()
+    spans = filings.groupBy("claim_no").agg(
+        *named(policy_no=F.min("policy_no"), several=F.min("policy_no") != F.max("policy_no"))
+    )
+    single = spans.where("NOT several").groupBy("policy_no").agg(F.count("*").alias("claims"))
+    counted = join_summary(covers, single, "policy_no").select("group_id", "claims")
+    shared = join_summary(filings, spans.where("several").select("claim_no"), "claim_no").distinct()
+    followed = shared.join(covers, "policy_no").select("group_id", "claim_no").distinct()
+    return counted.union(followed.selectExpr("group_id", "1 AS claims"))
+
+
 def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 

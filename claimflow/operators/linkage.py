@@ -88,11 +88,22 @@ def find_reused_photos(photos: DataFrame, metadata: DataFrame) -> DataFrame:
     """One row per file content and claim, for the contents that several claims rest on.
 
     Contents are compared by digest, so no bytes are shuffled, and claims are counted, not paired.
+    A name that different pictures share proves no reuse; ``audit_photo_links`` reports those.
     """
-    digests = photos.groupBy("image_name", F.sha2("image_content", 256).alias("content_sha256"))
-    files = digests.agg(F.min("image_path").alias("image_path"))
-    links = metadata.select("image_name", "claim_no").dropna().distinct()
-    uses = files.join(links, "image_name").groupBy("content_sha256", "claim_no")
+    files = (
+        photos.withColumn("digest", F.sha2("image_content", 256))
+        .groupBy("image_name")
+        .agg(
+            *named(
+                content_sha256=F.min("digest"),
+                image_path=F.min("image_path"),
+                one_picture=F.min("digest") == F.max("digest"),
+            )
+        )
+        .where("one_picture")
+    )
+    links = metadata.select("image_name", "claim_no").dropna()
+    uses = join_summary(links, files, "image_name").groupBy("content_sha256", "claim_no")
     # Written once, because counting and listing would otherwise each read all the photos.
     uses = materialize(uses.agg(F.min("image_path").alias("image_path")), "photo-uses")
     sharing = uses.groupBy("content_sha256").agg(F.count("*").alias("claims_sharing"))

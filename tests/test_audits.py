@@ -3,8 +3,9 @@ import random
 import pytest
 
 from claimflow import tables
-from claimflow.operators import components, geocoding
+from claimflow.operators import components, decisions, geocoding
 from claimflow.plans.audits.data_quality import expectation_violations
+from claimflow.plans.audits.evidence import reused_photos
 from claimflow.plans.layers.gold import resolve_addresses
 from claimflow.runtime import local_frame
 from claimflow.specifications import Specifications
@@ -45,6 +46,28 @@ def test_a_gazetteer_too_large_to_broadcast_gives_the_same_answers(spark, odd_bo
     assert_matches_sql(resolve_addresses(spark, odd_book), sql, odd_book)
 
 
+def test_a_photo_is_reused_by_its_content_and_never_by_an_ambiguous_name(spark, landing):
+    contents = {"/a.jpg": b"1", "/b.jpg": b"1", "/c.jpg": b"2", "/x/d.jpg": b"3", "/y/d.jpg": b"4"}
+    links = [("a", "C1"), ("a", "C1"), ("b", "C2"), ("c", "C3"), ("d", "C4"), ("d", "C5")]
+    landing.deliver("claim_images", [{"path": p, "content": c} for p, c in contents.items()])
+    lines = [{"image_name": f"{name}.jpg", "claim_no": claim} for name, claim in links]
+    landing.deliver("claim_images_metadata", lines)
+    reused = reused_photos(spark, landing.folder).drop("content_sha256")
+    assert_rows(reused, [("C1", "/a.jpg", 2), ("C2", "/b.jpg", 2)])
+
+
+def test_only_released_claims_draw_on_a_policy_and_each_only_once(spark):
+    def row(policy: str, claim: str, outcome: str = "release funds") -> dict:
+        amounts = {"total": 600, "sum_insured": 1000}
+        return {"policy_no": policy, "claim_no": claim, "fund_release": outcome, **amounts}
+
+    rows = [row("P", "A"), row("P", "B"), row("Q", "C"), row("Q", "C")]
+    rows += [row("Q", "D"), row("R", "D", "claim needs more investigation")]
+    schema = "policy_no string, claim_no string, fund_release string, total int, sum_insured int"
+    overdrawn = decisions.find_overdrawn_policies(local_frame(spark, rows, schema))
+    assert_rows(overdrawn, [("P", 1000, 2, 1200, 200)])
+
+
 def roots_by_search(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     groups: dict[int, set[int]] = {}
     for one, other in edges:
