@@ -18,23 +18,23 @@ from claimflow.functions.sql_text import quote_text
 from claimflow.runtime import scratch_folder
 from claimflow.sources.filesystem import Storage
 
-IMAGE_TYPE = "struct<format string, width int, height int, data binary>"
+IMAGE_TYPE = "struct<format string, width int, height int, pixels binary>"
 
 _FUNCTION = "claimflow_decode_photo"
 _CLASS = "PhotoDecoder"
 _registering = threading.Lock()
 
 
-def decode_photo(spark: SparkSession, content: Column | str) -> Column:
+def decode_photo(spark: SparkSession, content: Column | str, size: int) -> Column:
     """The picture in a file's bytes, or null unless they are a whole JPEG or PNG.
 
-    ``data`` has the pixels row by row, each as one byte per channel: grey or red, green and blue,
-    either perhaps followed by alpha.
+    ``width`` and ``height`` are the original's. ``pixels`` is its central square, resampled to
+    ``size`` a side, row by row as one byte each of red, green and blue. Alpha is dropped.
     """
     with _registering:
         if not spark.catalog.functionExists(_FUNCTION):
             _register(spark)
-    return F.call_function(_FUNCTION, content)
+    return F.call_function(_FUNCTION, content, F.lit(size))
 
 
 def _register(spark: SparkSession) -> None:

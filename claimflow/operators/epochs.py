@@ -8,7 +8,6 @@ work of the next, so validation costs no pass of its own.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,6 @@ from claimflow.operators.models import DamageModel
 from claimflow.operators.training import TRAIN, NoExamplesError, with_label_id
 from claimflow.runtime import ship_with_tasks
 
-Model = TypeVar("Model")
 # Some examples: a matrix of their features, their label ids, and which of them are for training.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -27,32 +25,32 @@ FIGURES = 5
 
 
 @dataclass(frozen=True)
-class Epoch(Generic[Model]):
+class Epoch:
     """The model after an epoch, and how it does. Validation figures need held-out examples."""
 
     epoch: int
-    model: Model
+    model: DamageModel
     examples: int
     train_loss: float
     validation_loss: float | None
     validation_accuracy: float | None
 
     @classmethod
-    def measured(cls, epoch: int, model: Model, figures: np.ndarray) -> "Epoch[Model]":
+    def measured(cls, epoch: int, model: DamageModel, figures: np.ndarray) -> "Epoch":
         """From the total of ``measure`` over all examples."""
         trained, train_loss, held_out, *validation = figures.tolist()
         means = (total / held_out if held_out else None for total in validation)
         return cls(epoch, model, int(trained + held_out), train_loss / trained, *means)
 
 
-def best_epoch(history: Sequence[Epoch[Model]]) -> Epoch[Model]:
+def best_epoch(history: Sequence[Epoch]) -> Epoch:
     """The earliest epoch with the least validation loss. Without validation, all epochs tie."""
     return min(history, key=lambda epoch: epoch.validation_loss or 0.0)
 
 
 def train_softmax(
     examples: DataFrame, labels: Sequence[str], width: int, epochs: int
-) -> Iterator[Epoch[DamageModel]]:
+) -> Iterator[Epoch]:
     """Train on rows with a ``label``, a ``subset`` and ``width`` features, yielding each epoch.
 
     The step uses the fixed curvature bound of Böhning, "Multinomial logistic regression algorithm"
@@ -114,11 +112,7 @@ def _with_intercept(matrix: np.ndarray) -> np.ndarray:
 
 
 def _block(batch: pa.RecordBatch) -> Block:
-    """Features come as arrays of numbers or, for pixels, as bytes."""
-    if pa.types.is_nested(batch["features"].type):
-        values = batch["features"].flatten().to_numpy()
-    else:
-        values = np.frombuffer(b"".join(batch["features"].to_pylist()), np.uint8)
+    values = batch["features"].flatten().to_numpy()
     trains = batch["trains"].to_numpy(zero_copy_only=False)
     return values.reshape(len(batch), -1), batch["label_id"].to_numpy(), trains
 

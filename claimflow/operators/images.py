@@ -1,14 +1,12 @@
 """Preparing photos for a classifier.
 
-These operators take a column that ``decode_images`` has just decoded, or one that ``resize_images``
-stored. Either way they work on the same resized pixels, so training and claim photos are treated
-alike. A null picture gives a null result. Pixels stay in the task that read them and are never
-shuffled.
+``resize_images`` turns files into pictures of one size, inside the JVM, and the other operators
+work on those, so training and claim photos are treated alike. A null picture gives a null result.
+Pixels stay in the task that read them and are never shuffled.
 """
 
 import json
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -32,46 +30,49 @@ MIME_TYPE = "image/x-portable-pixmap"
 _HEADER = f"P6\n{SIZE} {SIZE}\n255\n".encode()
 
 _BRIGHTNESS_BANDS = 8
-_ROWS_PER_BATCH = 64
+_PICTURES_AT_ONCE = 16
 
+# Takes bytes by picture, row, column and channel. Returns a row per picture, or arrays by name.
+PictureFunction = Callable[[np.ndarray], np.ndarray | Mapping[str, np.ndarray]]
 
-def map_values(
-    frame: DataFrame, column: str, function: Callable[[Any], Any], result: str
+
+def resize_images(files: DataFrame, column: str = "content") -> DataFrame:
+    """Replace file contents by ``content``, their central square resampled by nearest neighbour.
+
+    Also adds the original's ``image_format``, ``width`` and ``height``. All are null if unreadable.
+    """
+    decoded = files.withColumn("_image", decode_photo(files.sparkSession, column, SIZE)).drop(column)
+    fields = {
+        "image_format": F.col("_image.format"),
+        "width": F.col("_image.width"),
+        "height": F.col("_image.height"),
+        "content": F.concat(F.lit(_HEADER), "_image.pixels"),
+    }
+    return with_mime_type(decoded.withColumns(fields).drop("_image"), "content", MIME_TYPE)
+
+
+def map_pictures(
+    photos: DataFrame, make_function: Callable[[], PictureFunction], result: str
 ) -> DataFrame:
-    """Replace ``column`` by ``result``, a name and type, applying ``function`` to non-null values.
+    """Replace ``content`` by ``result``, a name and type, computed on stacks of pictures.
 
-    Unlike a scalar UDF, this hands back small Arrow batches whatever size it is given, so large
-    results such as pictures do not pile up in memory. It works on streams too.
+    ``make_function`` runs once per task, so it may load a model. This works on streams too.
     """
     (field,) = StructType.fromDDL(result)
     name, kind = field.name, to_arrow_type(field.dataType)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                rows = batch.slice(start, _ROWS_PER_BATCH)
-                values = rows[column].to_pylist()
-                results = [None if value is None else function(value) for value in values]
-                yield rows.append_column(name, pa.array(results, kind)).remove_column(0)
+        function = make_function()
+        for batch in filter(len, batches):
+            starts = range(0, len(batch), _PICTURES_AT_ONCE)
+            stacks = (batch["content"].slice(start, _PICTURES_AT_ONCE) for start in starts)
+            results = pa.concat_arrays([_results(function, stack, kind) for stack in stacks])
+            yield batch.append_column(name, results).remove_column(0)
 
     ship_with_tasks()
-    others = frame.drop(column)
+    others = photos.drop("content")
     schema = others.schema.toNullable().add(field)
-    return frame.select(column, *others.columns).mapInArrow(apply, schema)
-
-
-def decode_images(files: DataFrame, content: str) -> DataFrame:
-    """Replace a column of file contents by the ``image`` in them, which is null if unreadable."""
-    return files.withColumn("image", decode_photo(files.sparkSession, content)).drop(content)
-
-
-def resize_images(photos: DataFrame) -> DataFrame:
-    """Turn ``image`` into the original's ``width`` and ``height`` and the resized ``content``."""
-    sized = photos.withColumns({side: F.col(f"image.{side}") for side in ("width", "height")})
-    resized = map_values(
-        sized, "image", lambda image: _HEADER + _pixels(image).tobytes(), "content binary"
-    )
-    return with_mime_type(resized, "content", MIME_TYPE)
+    return photos.select("content", *others.columns).mapInArrow(apply, schema)
 
 
 def with_mime_type(frame: DataFrame, column: str, mime_type: str) -> DataFrame:
@@ -86,23 +87,20 @@ def pixel_bytes(content: Column | str) -> Column:
     return F.substring(content, len(_HEADER) + 1, SIZE * SIZE * len(CHANNELS))
 
 
-def channel_means(photos: DataFrame, column: str) -> DataFrame:
+def channel_means(photos: DataFrame) -> DataFrame:
     """Replace the picture by ``mean_red``, ``mean_green`` and ``mean_blue``, from 0 to 255."""
-    measured = map_values(
-        photos,
-        column,
-        lambda picture: _cell_means(_pixels(picture), grid=1).ravel(),
-        "_means array<double>",
-    )
+
+    def measure(pictures: np.ndarray) -> np.ndarray:
+        return _cell_means(pictures, grid=1)
+
+    measured = map_pictures(photos, lambda: measure, "_means array<double>")
     means = {f"mean_{channel}": F.col("_means")[index] for index, channel in enumerate(CHANNELS)}
     return measured.withColumns(means).drop("_means")
 
 
-def normalized_cells(photos: DataFrame, column: str) -> DataFrame:
+def normalized_cells(photos: DataFrame) -> DataFrame:
     """One row per picture, channel and grid cell, with the cell's mean standardized value."""
-    measured = map_values(
-        photos, column, lambda picture: _standard_cells(_pixels(picture)), "_cells array<double>"
-    )
+    measured = map_pictures(photos, lambda: _standard_cells, "_cells array<double>")
     channels = ", ".join(f"'{channel}'" for channel in CHANNELS)
     return measured.selectExpr("*", "posexplode(_cells) AS (_index, feature)").selectExpr(
         "* EXCEPT (_cells, _index, feature)",
@@ -113,31 +111,20 @@ def normalized_cells(photos: DataFrame, column: str) -> DataFrame:
     )
 
 
-def pixel_features(photos: DataFrame, column: str) -> DataFrame:
+def pixel_features(photos: DataFrame) -> DataFrame:
     """Replace the picture by ``features``: where it is dark, and how much of it is.
 
     These are the standardized brightness of each cell, and the shares of dark pixels in the whole
     picture and in its middle. Colour is left out, since the paint says nothing about the damage.
     """
 
-    def features(picture: Any) -> np.ndarray:
-        pixels = _pixels(picture)
-        cells = _standard_cells(pixels).reshape(-1, len(CHANNELS)).mean(axis=1)
-        middle = slice(SIZE // 4, -SIZE // 4)
-        return np.concatenate([cells, _dark_shares(pixels), _dark_shares(pixels[middle, middle])])
-
-    return map_values(photos, column, features, "features array<double>")
-
-
-def thumbnails(photos: DataFrame, column: str, side: int) -> DataFrame:
-    """Replace the picture by ``features``: its RGB bytes, averaged down to a smaller square."""
-    if SIZE % side:
-        raise ValueError(f"a picture of {SIZE} pixels a side cannot be averaged down to {side}")
-
-    def shrink(picture: Any) -> bytes:
-        return np.rint(_cell_means(_pixels(picture), side)).astype(np.uint8).tobytes()
+    def features(pictures: np.ndarray) -> np.ndarray:
+        cells = _standard_cells(pictures).mean(axis=-1).reshape(len(pictures), -1)
+        brightest = np.maximum(np.maximum(pictures[..., 0], pictures[..., 1]), pictures[..., 2])
+        middle = brightest[:, SIZE // 4 : -SIZE // 4, SIZE // 4 : -SIZE // 4]
+        return np.hstack([cells, _dark_shares(brightest), _dark_shares(middle)])
 
-    return map_values(photos, column, shrink, "features binary")
+    return map_pictures(photos, lambda: features, "features array<double>")
 
 
 def standardize(values: np.ndarray) -> np.ndarray:
@@ -147,32 +134,35 @@ def standardize(values: np.ndarray) -> np.ndarray:
     return (values / 255 - means) / deviations
 
 
-def _pixels(picture: bytes | dict[str, Any]) -> np.ndarray:
-    """The RGB pixels of a picture's central square, resampled by nearest neighbour."""
-    if isinstance(picture, bytes):
-        return np.frombuffer(picture, np.uint8, offset=len(_HEADER)).reshape(SIZE, SIZE, -1)
-    height, width = picture["height"], picture["width"]
-    original = np.frombuffer(picture["data"], np.uint8).reshape(height, width, -1)
-    side = min(height, width)
-    steps = (2 * np.arange(SIZE) + 1) * side // (2 * SIZE)
-    rgb = [0, 1, 2] if original.shape[2] >= len(CHANNELS) else [0, 0, 0]
-    columns = original.take((width - side) // 2 + steps, axis=1).take(rgb, axis=2)
-    return columns.take((height - side) // 2 + steps, axis=0)
+def _results(function: PictureFunction, contents: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The function's result for each stored picture, and null where there is none."""
+    present = contents.drop_null()
+    if not len(present):
+        return pa.nulls(len(contents), kind)
+    files = np.stack([np.frombuffer(content.as_buffer(), np.uint8) for content in present])
+    computed = function(files[:, len(_HEADER) :].reshape(-1, SIZE, SIZE, len(CHANNELS)))
+    if isinstance(computed, Mapping):
+        columns = [pa.array(computed[field.name]).cast(field.type) for field in kind]
+        values = pa.StructArray.from_arrays(columns, fields=list(kind))
+    else:
+        values = pa.FixedSizeListArray.from_arrays(computed.ravel(), computed[0].size).cast(kind)
+    is_missing = contents.is_null().to_numpy(zero_copy_only=False)
+    return values.take(pa.array(np.cumsum(~is_missing) - 1, mask=is_missing))
 
 
-def _cell_means(pixels: np.ndarray, grid: int) -> np.ndarray:
-    cell = SIZE // grid
-    bands = pixels.reshape(grid, cell, -1).sum(axis=1, dtype=np.uint32)
-    return bands.reshape(grid, grid, cell, -1).sum(axis=2) / cell**2
+def _cell_means(pictures: np.ndarray, grid: int) -> np.ndarray:
+    count, cell = len(pictures), SIZE // grid
+    bands = pictures.reshape(count, grid, cell, -1).sum(axis=2, dtype=np.uint16)
+    return bands.reshape(count, grid, grid, cell, -1).sum(axis=3) / cell**2
 
 
-def _standard_cells(pixels: np.ndarray) -> np.ndarray:
+def _standard_cells(pictures: np.ndarray) -> np.ndarray:
     """Standardizing is linear, so the cells' means are standardized in place of every pixel."""
-    return standardize(_cell_means(pixels, GRID)).ravel()
+    return standardize(_cell_means(pictures, GRID))
 
 
-def _dark_shares(pixels: np.ndarray) -> np.ndarray:
+def _dark_shares(brightness: np.ndarray) -> np.ndarray:
     """For each band of brightness, the root of the share of pixels that are at most as bright."""
-    brightest = np.maximum(np.maximum(pixels[..., 0], pixels[..., 1]), pixels[..., 2])
     limits = range(256 // _BRIGHTNESS_BANDS, 256, 256 // _BRIGHTNESS_BANDS)
-    return np.sqrt([np.count_nonzero(brightest < limit) / brightest.size for limit in limits])
+    columns = [(brightness < limit).view(np.uint8).sum(axis=1, dtype=np.uint8) for limit in limits]
+    return np.sqrt(np.sum(columns, axis=2).T / brightness[0].size)

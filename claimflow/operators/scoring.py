@@ -26,8 +26,6 @@ LEAST_PROBABILITY = 1e-15
 Predictor = Callable[[np.ndarray], Mapping[str, np.ndarray]]
 
 _EVALUATION = "model_version bigint, photos bigint, accuracy double, log_loss double"
-# Beyond this many products, generated code outgrows what the JVM compiles, and a loop is faster.
-_MOST_UNROLLED_TERMS = 128
 
 
 def is_usable(width: int) -> Column:
@@ -138,12 +136,9 @@ def _with_softmax(rows: DataFrame, model: DamageModel, into: str, result: str) -
 
 def _logits(model: DamageModel) -> Column:
     def logit(bias: float, weights: Sequence[float]) -> str:
-        numbers = [f"{float(weight)!r}D" for weight in weights]
-        if len(model.labels) * model.width <= _MOST_UNROLLED_TERMS:
-            dot = " + ".join(f"{weight} * get(features, {at})" for at, weight in enumerate(numbers))
-        else:
-            products = f"zip_with(features, array({', '.join(numbers)}), (x, w) -> x * w)"
-            dot = f"aggregate({products}, 0D, (total, term) -> total + term)"
+        numbers = ", ".join(f"{float(weight)!r}D" for weight in weights)
+        products = f"zip_with(features, array({numbers}), (x, w) -> x * w)"
+        dot = f"aggregate({products}, 0D, (total, term) -> total + term)"
         return f"{float(bias)!r}D + ({dot})"
 
     return F.expr(f"array({', '.join(map(logit, model.biases, model.weights))})")

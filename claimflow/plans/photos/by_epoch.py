@@ -1,20 +1,18 @@
-"""Training runs that validate and save after every epoch, and deliver the best epoch's model."""
+"""Training that validates and saves after every epoch, and delivers the best epoch's model."""
 
 import uuid
-from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import tables
-from claimflow.operators import images, network, training
-from claimflow.operators.cleaning import clean_training_images
-from claimflow.operators.epochs import Epoch, Model, best_epoch, train_softmax
+from claimflow.operators import training
+from claimflow.operators.epochs import Epoch, best_epoch, train_softmax
 from claimflow.operators.models import CANDIDATE, NETWORK_FEATURES, registry_table
 from claimflow.plans.book import VECTOR_INPUTS, Book
-from claimflow.plans.photos.training import USABLE, pack_examples, register_model
+from claimflow.plans.photos.training import pack_examples, register_model
 from claimflow.runtime import for_each, local_frame
-from claimflow.sources.inputs import Inputs, Location
+from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
 
 _REPORT = (
@@ -28,69 +26,23 @@ def train_best_epoch(
 ) -> DataFrame:
     """Train a classifier on the image network's features, and report each epoch's losses.
 
-    The model with the least validation loss, which need not be the last, becomes the candidate.
+    Each epoch's model is saved while the next epoch runs. The one with the least validation loss,
+    which need not be the last, becomes the candidate.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, training_id = Warehouse(spark, output_dir), f"t{uuid.uuid4().hex}"
     labelled = Book.open(spark, inputs, VECTOR_INPUTS).labelled_vectors().where("label != ''")
     examples = pack_examples(training.with_subset(labelled))
-    best, report = _run_epochs(
-        warehouse,
-        train_softmax(examples, training.class_labels(examples), NETWORK_FEATURES, epochs),
-        tables.MODEL_EPOCHS,
-        lambda model: registry_table(spark, [model]).select("classes"),
-    )
-    register_model(warehouse, tables.DAMAGE_MODELS, best, CANDIDATE)
-    return report
 
-
-def finetune_image_network(
-    spark: SparkSession,
-    inputs: Location,
-    output_dir: str | None = None,
-    epochs: int = 20,
-    learning_rate: float = 0.005,
-) -> DataFrame:
-    """Fine-tune the input ``image_network`` on the labelled photos, and report each epoch's losses.
-
-    The best epoch's network is stored, and so are its predictions for the training photos.
-    """
-    source = Inputs(spark, inputs, ["training_images", "image_network"])
-    warehouse = Warehouse(spark, output_dir)
-    pretrained = network.load_network(source["image_network"])
-    files = clean_training_images(source.spread("training_images").select("path", "content"))
-    thumbnails = images.thumbnails(images.decode_images(files, "content"), "image", pretrained.side)
-    photos = pack_examples(training.with_subset(thumbnails))
-
-    examples = photos.where(USABLE)
-    start = pretrained.for_labels(training.class_labels(examples))
-    best, report = _run_epochs(
-        warehouse,
-        network.finetune(examples, start, epochs, learning_rate),
-        tables.NETWORK_EPOCHS,
-        lambda tuned: network.network_table(spark, tuned),
-    )
-    stored = warehouse.replace(tables.IMAGE_NETWORK, network.network_table(spark, best))
-    scored = network.with_network_prediction(photos, network.load_network(stored))
-    warehouse.replace(tables.DAMAGE_PREDICTIONS, scored)
-    return report
-
-
-def _run_epochs(
-    warehouse: Warehouse,
-    epochs: Iterable[Epoch[Model]],
-    saved: tables.Table,
-    as_rows: Callable[[Model], DataFrame],
-) -> tuple[Model, DataFrame]:
-    """Save each epoch's model while the next epoch runs. Returns the best model and the report."""
-    training_id = f"t{uuid.uuid4().hex}"
-
-    def save(epoch: Epoch[Model]) -> Epoch[Model]:
+    def save(epoch: Epoch) -> Epoch:
         about = {"training_id": F.lit(training_id), "epoch": F.lit(epoch.epoch)}
-        warehouse.write_partitions(saved, as_rows(epoch.model).withColumns(about))
+        model = registry_table(spark, [epoch.model]).select("classes")
+        warehouse.write_partitions(tables.MODEL_EPOCHS, model.withColumns(about))
         return epoch
 
-    history = for_each(warehouse.spark, save, epochs)
-    warehouse.refresh(saved)
+    labels = training.class_labels(examples)
+    history = for_each(spark, save, train_softmax(examples, labels, NETWORK_FEATURES, epochs))
+    warehouse.refresh(tables.MODEL_EPOCHS)
     best = best_epoch(history)
+    register_model(warehouse, tables.DAMAGE_MODELS, best.model, CANDIDATE)
     report = [{**vars(epoch), "is_best": epoch is best} for epoch in history]
-    return best.model, local_frame(warehouse.spark, report, _REPORT)
+    return local_frame(spark, report, _REPORT)

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from claimflow import tables
 from claimflow.operators import images, models, scoring
+from claimflow.operators.cleaning import clean_claim_images
 from claimflow.operators.enrichment import join_image_metadata
-from claimflow.operators.models import NETWORK_FEATURES, PROD, newest
+from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel, newest
+from claimflow.operators.saved_network import network_predictor
+from claimflow.operators.skew import join_summary
 from claimflow.plans.book import MODEL_INPUTS, PHOTO_INPUTS, Book
 from claimflow.runtime import materialize
-from claimflow.sources.inputs import Location
+from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
 _TRAINING_INPUTS = ("training_images", *MODEL_INPUTS)
 
+# A saved model, a maker of the caller's own predictor, or nothing, which leaves photos unscored.
+Scorer = DamageModel | Callable[[], scoring.Predictor] | None
+
 
 def claim_photo_features(photos: DataFrame) -> DataFrame:
     """The pixel features of cleaned claim photos, written once so that none is decoded twice."""
-    files = photos.select("image_name", "image_path", "image_content")
-    decoded = images.decode_images(files, "image_content")
-    return materialize(images.pixel_features(decoded, "image"), "pixels")
+    return materialize(images.pixel_features(_resized(photos)), "pixels")
 
 
 def predict_from_pixels(
@@ -35,18 +39,60 @@ def predict_from_pixels(
     return join_image_metadata(scored, book["claim_images_metadata"])
 
 
+def score_training_photos(book: Book, scorer: Scorer) -> DataFrame:
+    """Each training photo's ``path`` and ``label``, with the prediction from its feature vector."""
+    return _with_scores(book["training_images"].select("path", "label"), "path", book, scorer)
+
+
 def claim_images_predicted(
-    spark: SparkSession, inputs: Location, output_dir: str | None = None, alias: str = PROD
+    spark: SparkSession,
+    inputs: Location,
+    output_dir: str | None = None,
+    alias: str = PROD,
+    make_predictor: Callable[[], scoring.Predictor] | None = None,
 ) -> DataFrame:
-    """Score all claim photos with the model that has ``alias``, and attach their claims."""
+    """Score all claim photos with the model that has ``alias``, and attach their claims.
+
+    ``make_predictor`` loads a model of the caller's own, to use in place of the saved one.
+    """
     book = Book.open(spark, inputs, (*PHOTO_INPUTS, *MODEL_INPUTS))
-    predicted = book.predicted_photos(damage_prediction=newest(book.models, alias))
+    photos = book["claim_images"].select("image_name", "image_path")
+    linked = join_image_metadata(photos, book["claim_images_metadata"])
+    scorer = make_predictor or newest(book.models, alias)
+    predicted = _with_scores(linked, "image_path", book, scorer)
     stored = Warehouse(spark, output_dir).replace(tables.PREDICTED_PHOTOS, predicted)
     return stored.select(
         "image_path", "image_name", "damage_prediction.*", "image_id", "claim_no", "chassis_no"
     )
 
 
+def score_photos_with_network(
+    spark: SparkSession,
+    inputs: Location,
+    output_dir: str | None = None,
+    make_predictor: Callable[[], images.PictureFunction] | None = None,
+) -> DataFrame:
+    """Score every claim photo from its own bytes, and store the predictions for the rules.
+
+    A predictor gets a stack of resized pictures and returns the arrays ``label`` and ``score``. By
+    default it is the network saved in the input ``image_network``. Lists each file with its
+    prediction, which is null if it does not decode, and the number of claims that name it.
+    """
+    needed = PHOTO_INPUTS if make_predictor else (*PHOTO_INPUTS, "image_network")
+    source = Inputs(spark, inputs, needed)
+    make_predictor = make_predictor or network_predictor(source["image_network"])
+    photos = _resized(clean_claim_images(source.spread("claim_images")))
+    result = f"{scoring.PREDICTION} {scoring.PREDICTION_TYPE}"
+    scored = materialize(images.map_pictures(photos, make_predictor, result), "scores")
+    metadata = source["claim_images_metadata"]
+    linked = join_image_metadata(scored, metadata)
+    Warehouse(spark, output_dir).replace(tables.PREDICTED_PHOTOS, linked)
+    claims = metadata.groupBy("image_name").agg(F.count_distinct("claim_no").alias("claims"))
+    return join_summary(scored, claims, "image_name", "left").select(
+        "image_path", "damage_prediction.*", F.zeroifnull("claims").alias("claim_count")
+    )
+
+
 def damage_predictions(
     spark: SparkSession,
     inputs: Location,
@@ -59,7 +105,7 @@ def damage_predictions(
     ``make_predictor`` loads a model of the caller's own, to use in place of the saved one.
     """
     book = Book.open(spark, inputs, _TRAINING_INPUTS)
-    scored = _score_training_photos(book, alias, make_predictor)
+    scored = score_training_photos(book, make_predictor or newest(book.models, alias))
     stored = Warehouse(spark, output_dir).replace(tables.DAMAGE_PREDICTIONS, scored)
     return stored.selectExpr(
         "path",
@@ -72,7 +118,7 @@ def damage_predictions(
 def confusion_matrix(spark: SparkSession, inputs: Location, alias: str = PROD) -> DataFrame:
     """Count the training photos by true and predicted label, for every pair of the two."""
     book = Book.open(spark, inputs, _TRAINING_INPUTS)
-    return scoring.confusion_counts(_score_training_photos(book, alias))
+    return scoring.confusion_counts(score_training_photos(book, newest(book.models, alias)))
 
 
 def compare_model_versions(spark: SparkSession, inputs: Location) -> DataFrame:
@@ -99,15 +145,17 @@ def promote_model(
     return warehouse.replace(tables.DAMAGE_MODELS, registry).select("model_version", "aliases")
 
 
-def _score_training_photos(
-    book: Book, alias: str, make_predictor: Callable[[], scoring.Predictor] | None = None
-) -> DataFrame:
-    photos = book["training_images"].select("path", "label")
+def _resized(photos: DataFrame) -> DataFrame:
+    resized = images.resize_images(photos, "image_content")
+    return resized.select("image_name", "image_path", "content")
+
+
+def _with_scores(photos: DataFrame, path: str, book: Book, scorer: Scorer) -> DataFrame:
     vectors = book["image_features"].select("path", "features")
-    if make_predictor is None:
-        scored = scoring.with_prediction(vectors, newest(book.models, alias))
+    if callable(scorer):
+        # A caller's model may be costly, so it is spared the vectors of all other photos.
+        own = vectors.join(photos.select(F.col(path).alias("path")), "path", "left_semi")
+        scored = scoring.predict_batches(own, scorer, NETWORK_FEATURES)
     else:
-        # A caller's model may be costly, so it is spared the vectors of the claim photos.
-        own = vectors.join(photos, "path", "left_semi")
-        scored = scoring.predict_batches(own, make_predictor, NETWORK_FEATURES)
-    return scoring.join_scores(photos, scored, "path")
+        scored = scoring.with_prediction(vectors, scorer)
+    return scoring.join_scores(photos, scored, path)

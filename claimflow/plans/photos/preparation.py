@@ -7,7 +7,7 @@ from claimflow import tables
 from claimflow.operators import images, training
 from claimflow.operators.cleaning import clean_training_images
 from claimflow.plans.book import Book
-from claimflow.runtime import local_frame
+from claimflow.runtime import local_frame, session_settings
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.expectations import publish_expectation_log, record_expectations
@@ -20,8 +20,8 @@ def store_resized(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     table = tables.RESIZED_TRAINING_IMAGES
     labelled = clean_training_images(files.select("path", "content"))
-    resized = images.resize_images(images.decode_images(labelled, "content"))
-    stored = warehouse.append_stream(table, resized)
+    with session_settings(warehouse.spark, table.write_options):
+        stored = warehouse.append_stream(table, images.resize_images(labelled).drop("image_format"))
     record_expectations(warehouse, table, warehouse.stream(table), {"decodes": "width IS NOT NULL"})
     publish_expectation_log(warehouse)
     return stored
@@ -43,17 +43,14 @@ def resize_claim_images(spark: SparkSession, inputs: Location) -> DataFrame:
     A file that is no readable JPEG or PNG has only its path.
     """
     files = Inputs(spark, inputs, ["claim_images"]).spread("claim_images")
-    photos = images.decode_images(files, "content").selectExpr(
-        "path AS image_path", "image.format AS image_format", "image.width", "image.height", "image"
-    )
-    return images.channel_means(photos, "image")
+    photos = images.resize_images(files.selectExpr("path AS image_path", "content"))
+    return images.channel_means(photos)
 
 
 def normalize_pixels(spark: SparkSession, inputs: Location) -> DataFrame:
     """The mean standardized value of each channel and grid cell of every readable photo."""
     files = Inputs(spark, inputs, ["training_images"]).spread("training_images")
-    photos = images.decode_images(files.select("path", "content"), "content")
-    return images.normalized_cells(photos, "image")
+    return images.normalized_cells(images.resize_images(files).select("path", "content"))
 
 
 def split_train_validation(

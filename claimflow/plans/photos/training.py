@@ -36,12 +36,12 @@ def register_model(
     return models.newest(models.load_models(warehouse.replace(registry, versions)), alias)
 
 
-def fit_pixel_model(warehouse: Warehouse, photos: DataFrame, picture: str) -> DataFrame:
-    """Train on the ``picture`` column of those photos that are readable and have a label.
+def fit_pixel_model(warehouse: Warehouse, photos: DataFrame) -> DataFrame:
+    """Train on those resized photos that are readable and have a label.
 
     Saves the model as prod, and returns every photo with its subset, features and prediction.
     """
-    features = images.pixel_features(photos.select("path", "label", picture), picture)
+    features = images.pixel_features(photos.select("path", "label", "content"))
     examples = pack_examples(training.with_subset(features))
     fitted = training.fit_best_candidate(examples.where(USABLE))
     model = register_model(warehouse, tables.PIXEL_MODELS, fitted, PROD)
@@ -53,8 +53,8 @@ def train_damage_classifier(
 ) -> DataFrame:
     """Learn damage from pixels, and show the prediction for each readable, labelled photo."""
     files = Inputs(spark, inputs, ["training_images"]).spread("training_images")
-    photos = images.decode_images(clean_training_images(files), "content")
-    scored = fit_pixel_model(Warehouse(spark, output_dir), photos, "image")
+    photos = images.resize_images(clean_training_images(files))
+    scored = fit_pixel_model(Warehouse(spark, output_dir), photos)
     return scored.where(USABLE).selectExpr(
         "path",
         "label",
@@ -78,7 +78,7 @@ def train_and_score_photos(
 
     def train() -> DataFrame:
         resized = store_resized(warehouse, source.spread("training_images", stream=True))
-        return fit_pixel_model(warehouse, resized, "content")
+        return fit_pixel_model(warehouse, resized)
 
     scored, features = together(spark, train, lambda: claim_photo_features(photos))
     held_out = scored.where(USABLE).where(F.col("subset") == training.VALIDATION)

@@ -65,6 +65,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings of the session during the block."""
+    earlier = spark.conf.getAll
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            if name in earlier:
+                spark.conf.set(name, earlier[name])
+            else:
+                spark.conf.unset(name)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors during the block. Lost parts are computed again."""

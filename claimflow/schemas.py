@@ -81,7 +81,15 @@ INPUT_COLUMNS = {
         "chassis_no": "string",
     },
     "image_features": {"path": "string", "features": "array<float>"},
-    "image_network": {"layer": "int", "weights": "array<array<float>>", "labels": "array<string>"},
+    "image_network": {
+        "layer_no": "bigint",
+        "kernel": "int",
+        "stride": "int",
+        "out_channels": "int",
+        "weights": "array<double>",
+        "biases": "array<double>",
+        "labels": "array<string>",
+    },
     "damage_models": {
         "model_version": "bigint",
         "aliases": "array<string>",

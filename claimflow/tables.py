@@ -25,7 +25,7 @@ class Table:
 
 # Photos are large values, so Parquet must check the size of its buffers far more often than usual.
 # Only batch writes pass such options on; a stream takes them from the session's settings.
-_PHOTOS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "50"}
+PHOTO_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "50"}
 
 LANDING_SNAPSHOTS = {
     name: Table("landing", name, f"Latest full copy of the source's {name}")
@@ -55,9 +55,11 @@ BRONZE = {
     "policies": Table("bronze", "policies", "Policies as landed"),
     "claims": Table("bronze", "claims", "Claims as landed"),
     "claim_images": Table(
-        "bronze", "claim_images", "Files sent in with claims", write_options=_PHOTOS
+        "bronze", "claim_images", "Files sent in with claims", write_options=PHOTO_OPTIONS
+    ),
+    "training_images": Table(
+        "bronze", "training_images", "Labelled accident photo files", write_options=PHOTO_OPTIONS
     ),
-    "training_images": Table("bronze", "training_images", "Labelled accident photo files"),
     "claim_images_metadata": Table(
         "bronze", "claim_images_metadata", "CSV lines that tie photos to claims"
     ),
@@ -69,7 +71,7 @@ SILVER = {
     "policies": Table("silver", "policy", "Policies with positive premiums"),
     "claims": Table("silver", "claims", "Claims with parsed dates"),
     "claim_images": Table(
-        "silver", "claim_images", "Claim photos with their image names", write_options=_PHOTOS
+        "silver", "claim_images", "Claim photos with their image names", write_options=PHOTO_OPTIONS
     ),
     "training_images": Table("silver", "training_images", "Training photos with their labels"),
 }
@@ -79,12 +81,12 @@ EXPECTATION_COUNTS = Table(
     "Rows that passed and failed each expectation, per batch",
     ("table_name", "table_version", "batch_id"),
 )
-# A reader inflates up to 4096 rows of a file at once, which for these pictures would be 600 MB.
+# A reader inflates up to 4096 rows of a row group at once, which for these pictures is 600 MB.
 RESIZED_TRAINING_IMAGES = Table(
     "silver",
     "training_images_resized",
     "Training photos cropped and resized for the classifier",
-    write_options={"maxRecordsPerFile": "128", "compression": "zstd"},
+    write_options={"parquet.block.row.count.limit": "128", "parquet.compression": "zstd"},
 )
 DAMAGE_LABELS = Table("silver", "damage_labels", "Damage labels and their numbers")
 RULES = Table("silver", "claims_rules", "Adjudication rules, applied in the order of their ids")
@@ -109,10 +111,6 @@ PIXEL_MODELS = Table("gold", "pixel_models", "Classifiers over the photos' own p
 MODEL_EPOCHS = Table(
     "gold", "model_epochs", "Classifiers as they stood after each epoch", ("training_id", "epoch")
 )
-IMAGE_NETWORK = Table("gold", "image_network", "The fine-tuned image network, layer by layer")
-NETWORK_EPOCHS = Table(
-    "gold", "network_epochs", "Networks as they stood after each epoch", ("training_id", "epoch")
-)
 
 SCORED_PHOTOS = Table("gold", "claim_images_scored", "Claim photos, scored as they arrived")
 CLAIM_PRECHECKS = Table("gold", "claim_prechecks", "Checks that need no photo, made at filing")

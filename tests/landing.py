@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<float>": pa.list_(pa.float32()),
+    "array<double>": pa.list_(pa.float64()),
     "array<string>": pa.list_(pa.string()),
     INPUT_COLUMNS["damage_models"]["classes"]: pa.list_(_CLASS),
 }

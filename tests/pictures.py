@@ -8,8 +8,10 @@ import numpy as np
 _COLOR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
-def png(pixels: np.ndarray, palette: np.ndarray | None = None) -> bytes:
-    """Encode an array of rows, columns and one to four channels."""
+def png(
+    pixels: np.ndarray, palette: np.ndarray | None = None, bits: int = 8, declared: tuple = ()
+) -> bytes:
+    """Encode an array of rows, columns and one to four channels, perhaps with a forged size."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
         checksum = struct.pack(">I", zlib.crc32(kind + data))
@@ -17,11 +19,12 @@ def png(pixels: np.ndarray, palette: np.ndarray | None = None) -> bytes:
 
     height, width, channels = pixels.shape
     color_type = _COLOR_TYPES[channels] if palette is None else 3
-    lines = b"".join(b"\0" + row.astype(np.uint8).tobytes() for row in pixels)
+    size = declared or (width, height)
+    lines = b"".join(b"\0" + row.astype(f">u{bits // 8}").tobytes() for row in pixels)
     return b"".join(
         [
             b"\x89PNG\r\n\x1a\n",
-            chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, color_type, 0, 0, 0)),
+            chunk(b"IHDR", struct.pack(">IIBBBBB", *size, bits, color_type, 0, 0, 0)),
             b"" if palette is None else chunk(b"PLTE", palette.astype(np.uint8).tobytes()),
             chunk(b"IDAT", zlib.compress(lines)),
             chunk(b"IEND", b""),

@@ -1,12 +1,14 @@
 import hashlib
 import json
+import struct
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from claimflow import tables
 from claimflow.operators import images
-from claimflow.plans.photos import preparation
+from claimflow.plans.photos import prediction, preparation
 from tests.comparison import assert_rows, rows_of
 from tests.landing import forget_last_commits, read_input
 from tests.pictures import convert, noise, png, read_png, resized_by_hand
@@ -54,14 +56,32 @@ def test_new_photos_are_resized_once_and_unreadable_ones_counted(
     )
 
 
-def test_no_file_holds_more_pictures_than_a_reader_can_inflate(
+def test_no_row_group_holds_more_pictures_than_a_reader_can_inflate(
     spark, landing, output_dir, warehouse
 ):
     content = png(noise(1, 1, 3))
     landing.deliver("training_images", files({f"/{number}.png": content for number in range(600)}))
     preparation.resize_training_images(spark, landing.folder, output_dir)
-    sizes = warehouse.read(tables.RESIZED_TRAINING_IMAGES).groupBy("_metadata.file_path").count()
-    assert max(row["count"] for row in sizes.collect()) == 128
+    stored = list(map(pq.read_metadata, warehouse.read(tables.RESIZED_TRAINING_IMAGES).inputFiles()))
+    groups = [file.row_group(at).num_rows for file in stored for at in range(file.num_row_groups)]
+    assert max(groups) == 128 < max(file.num_rows for file in stored)
+
+
+def test_huge_and_deep_pictures_are_resized_exactly(spark, landing):
+    huge = np.add.outer(noise(12288, 1, 1).ravel(), np.arange(16384).astype(np.uint8))[..., None]
+    grey, colour = noise(9, 7, 1), noise(7, 9, 4)
+    expected = {"/huge": huge, "/grey": grey, "/colour": colour, "/mid": np.full_like(grey, 128)}
+    contents = {
+        "/huge": png(huge),
+        "/grey": png(grey.astype(int) * 257, bits=16),
+        "/colour": png(colour.astype(int) * 257, bits=16),
+        "/mid": png(np.full((3, 3, 1), 0x8000), bits=16),
+    }
+    landing.deliver("training_images", files(contents))
+    assert_rows(
+        preparation.resize_training_images(spark, landing.folder).select("path", "pixels_sha256"),
+        [(path, hashlib.sha256(resized_by_hand(p)).hexdigest()) for path, p in expected.items()],
+    )
 
 
 def test_the_sample_photos_match_an_independent_decoder(spark, sample):
@@ -93,8 +113,12 @@ def test_content_decides_the_format_of_a_claim_photo(spark, landing):
     palette, indexes = noise(256, 1, 3)[:, 0], noise(9, 5, 1)
     jpeg = convert(spark, png(pixels), "jpeg")
     readable = {"/png.jpg": png(pixels), "/jpeg.png": jpeg, "/palette": png(indexes, palette)}
-    # Cut-off and foreign files, made up for the test.
+    size_at = jpeg.index(b"\xff\xc0") + 5
+    # Cut-off, forged and foreign files, made up for the test.
     unreadable = {
+        "/forged.png": png(pixels, declared=(500_000_000, 500_000_000)),
+        "/forged.jpg": jpeg[:size_at] + struct.pack(">HH", 65_000, 65_000) + jpeg[size_at + 4 :],
+        "/below-the-square.jpg": convert(spark, png(noise(400, 16, 3)), "jpeg")[:-200],
         "/in-header.jpg": jpeg[:100],
         "/in-pixels.jpg": jpeg[:-200],
         "/bitmap.jpg": convert(spark, png(pixels), "bmp"),
@@ -111,3 +135,55 @@ def test_content_decides_the_format_of_a_claim_photo(spark, landing):
     palette_means = resized_by_hand(palette[indexes[..., 0]]).mean(axis=(0, 1))
     assert found.pop("/palette") == pytest.approx(("png", 5, 9, *palette_means))
     assert found == dict.fromkeys(unreadable, (None,) * 6)
+
+
+def probabilities_by_hand(pixels: np.ndarray, layers: list[dict]) -> np.ndarray:
+    values = (resized_by_hand(pixels) / 255 - (0.485, 0.456, 0.406)) / (0.229, 0.224, 0.225)
+    for layer in layers[:-1]:
+        side = layer["kernel"]
+        weights = np.reshape(layer["weights"], (layer["out_channels"], side, side, -1))
+        starts = range(0, len(values) - side + 1, layer["stride"])
+        sums = [
+            [(weights * values[y : y + side, x : x + side]).sum(axis=(1, 2, 3)) for x in starts]
+            for y in starts
+        ]
+        values = np.maximum(np.array(sums) + layer["biases"], 0)
+    last = layers[-1]
+    weights = np.reshape(last["weights"], (last["out_channels"], -1))
+    odds = np.exp(weights @ values.mean(axis=(0, 1)) + last["biases"])
+    return odds / odds.sum()
+
+
+def test_the_saved_network_scores_each_photo_from_its_pixels(
+    spark, sample, landing, output_dir, warehouse
+):
+    layers = sorted(read_input(sample, "image_network"), key=lambda layer: layer["layer_no"])
+    pictures = {f"/{number}.jpg": pixels for number, pixels in enumerate(PICTURES.values())}
+    landing.deliver("image_network", layers[::-1])
+    landing.deliver("claim_images", files({path: png(p) for path, p in pictures.items()}))
+    landing.deliver("claim_images", files(UNREADABLE))
+    lines = [{"image_name": "0.jpg", "claim_no": claim} for claim in ("A", "A", "B", None)]
+    landing.deliver("claim_images_metadata", lines)
+
+    expected = [(path, None, None, 0) for path in UNREADABLE]
+    for path, pixels in pictures.items():
+        shares = probabilities_by_hand(pixels, layers)
+        label = layers[-1]["labels"][shares.argmax()]
+        expected.append((path, label, float(shares.max()), 2 if path == "/0.jpg" else 0))
+    assert_rows(prediction.score_photos_with_network(spark, landing.folder, output_dir), expected)
+    stored = warehouse.read(tables.PREDICTED_PHOTOS).where("claim_no = 'B'")
+    assert_rows(stored.select("image_path", "damage_prediction.*"), [expected[2][:3]])
+
+
+def test_any_predictor_can_stand_in_for_the_network(spark, landing):
+    def predict(pictures: np.ndarray) -> dict:
+        brightness = pictures.mean(axis=(1, 2, 3)) / 255
+        return {"label": np.where(brightness < 0.5, "dark", "light"), "score": brightness}
+
+    contents = {f"/{level}.jpg": png(np.full((2, 3, 1), level)) for level in (51, 204)}
+    landing.deliver("claim_images", files({"/none.jpg": b"x", **contents}))
+    landing.deliver("claim_images_metadata", [])
+    assert_rows(
+        prediction.score_photos_with_network(spark, landing.folder, make_predictor=lambda: predict),
+        [("/none.jpg", None, None, 0), ("/51.jpg", "dark", 0.2, 0), ("/204.jpg", "light", 0.8, 0)],
+    )
