@@ -4,13 +4,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from claimflow.functions.dates import utc_date
-from claimflow.operators.frames import named, with_subtotals
+from claimflow.operators.frames import with_subtotals
 from claimflow.operators.telematics import timed_readings
 
 # A quantile's rank is off by at most one part in this many of its group.
 QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size is about as close.
+KLL_SIZE = 4_096
 # Theta sketches of 2^14 entries: exact below that many vehicles, about 0.8% off above.
 SKETCH_BITS = 14
 
@@ -18,21 +21,24 @@ SKETCH_BITS = 14
 def approx_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, size: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the exact number of non-null values as ``size``, and the named quantiles."""
-    kind, as_double = rows.select(value).dtypes[0][1], F.col(value).cast("double")
-    estimates = F.percentile_approx(as_double, list(quantiles.values()), QUANTILE_ACCURACY)
-    # The sketch holds doubles, which would push an amount of all nines out of its decimal type.
-    picked = (
-        f"CASE _estimates[{index}] WHEN double(_least) THEN _least WHEN double(_most) THEN _most "
-        f"ELSE CAST(_estimates[{index}] AS {kind}) END AS {name}"
-        for index, name in enumerate(quantiles)
-    )
-    sketched = named(_estimates=estimates, _least=F.min(value), _most=F.max(value))
+    """Per group, the exact number of non-null values as ``size``, and the named quantiles.
+
+    Each quantile is one of the group's values. Doubles would round a long amount, so decimals of up
+    to 18 digits are sketched as whole numbers of their smallest unit.
+    """
+    kind, ranks = rows.select(value).schema[0].dataType, F.lit(list(quantiles.values()))
+    if isinstance(kind, DecimalType):
+        sketch = F.kll_sketch_agg_bigint((F.col(value) * 10**kind.scale).cast("long"), KLL_SIZE)
+        units = F.kll_sketch_get_quantile_bigint(sketch, ranks).cast("array<decimal(18)>")
+        estimates = F.transform(units, lambda count: (count / 10**kind.scale).cast(kind))
+    else:
+        estimates = F.percentile_approx(value, ranks, QUANTILE_ACCURACY)
+    picked = (F.col("_estimates")[index].alias(name) for index, name in enumerate(quantiles))
     return (
         rows.where(F.isnotnull(value))
         .groupBy(*keys)
-        .agg(F.count("*").alias(size), *sketched)
-        .selectExpr(*keys, size, *picked)
+        .agg(F.count("*").alias(size), estimates.alias("_estimates"))
+        .select(*keys, size, *picked)
     )
 
 

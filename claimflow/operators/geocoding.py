@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from claimflow.runtime import ship_with_tasks
+from claimflow.runtime import collect_bounded, ship_with_tasks
 
 Coordinates = tuple[float | None, float | None]
 # Gives an address's latitude and longitude. For one it does not know, it returns None or raises.
 Resolver = Callable[[str], Coordinates | None]
 
-MAX_BROADCAST_ADDRESSES = 100_000
+MAX_BROADCAST_ADDRESSES = 1_000_000
 
 _UNKNOWN: Coordinates = (None, None)
 _COORDINATE_COLUMNS = "latitude float, longitude float"
@@ -46,11 +46,10 @@ def resolve(
     return addresses.repartition(clients, "address").mapInArrow(look_up, schema)
 
 
-def gazetteer_resolver(gazetteer: DataFrame) -> Callable[[], Resolver] | None:
-    """An offline resolver over a gazetteer, or None if that is too large to broadcast."""
-    places = gazetteer.select("address", "latitude", "longitude").take(MAX_BROADCAST_ADDRESSES + 1)
-    if len(places) > MAX_BROADCAST_ADDRESSES:
-        return None
+def gazetteer_resolver(gazetteer: DataFrame) -> Callable[[], Resolver]:
+    """An offline resolver over a gazetteer. One that is too large to broadcast is refused."""
+    columns = gazetteer.select("address", "latitude", "longitude")
+    places = collect_bounded(columns, MAX_BROADCAST_ADDRESSES, "gazetteer addresses")
     known = {address: (latitude, longitude) for address, latitude, longitude in places}
     shared = gazetteer.sparkSession.sparkContext.broadcast(known)
     return lambda: shared.value.__getitem__

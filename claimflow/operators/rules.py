@@ -6,19 +6,27 @@ Rule text is executed, so the rule table must be guarded like code.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.sql_text import quote_name, quote_text
-from claimflow.runtime import collect_bounded, local_frame, materialize
+from claimflow.runtime import collect_bounded, local_frame, materialize, session_settings
 from claimflow.schemas import INPUT_COLUMNS, ddl
 
 MAX_RULES = 10_000
 
 _OUTCOMES = "rule_id bigint, result string, check_name string, valid boolean, row_count bigint"
 _SPARK_FAILURES = (PySparkException, Py4JJavaError)
+# Keeps Spark from working out parts of a rule in advance, where their failure would not be caught.
+_ROW_BY_ROW = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.subexpressionElimination.enabled": "false",
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConstantFolding",
+}
 
 
 @dataclass(frozen=True)
@@ -111,39 +119,54 @@ def results_by_check(decided: DataFrame, rules: Iterable[Rule], *keep: str) -> D
 def dry_run(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Count the results of every rule, active or not, in one pass over ``rows``.
 
-    Each rule sees the columns as the valid active rules before it leave them. A rule that does not
-    parse, reads a missing column or fails on some value gets one row with ``valid`` false.
+    Each rule sees the columns as the valid active rules before it leave them. A rule that is not one
+    expression over those columns gets one row with ``valid`` false. Where a valid rule fails on a
+    row, as by dividing by zero, its result is null.
     """
-    candidates = list(rules)
-    while True:
-        tried, valid = _try_all(rows, candidates)
+    spark, rows = rows.sparkSession, materialize(rows, "rule-inputs")
+    with session_settings(spark, _ROW_BY_ROW):
+        tried, valid = _try_all(rows, rules, null_on_failure=True)
         broken = [
             {**asdict(rule), "valid": False, "row_count": 0} for rule in rules if rule not in valid
         ]
-        outcomes = local_frame(rows.sparkSession, broken, _OUTCOMES)
+        outcomes = local_frame(spark, broken, _OUTCOMES)
         if not valid:
             return outcomes
-        try:
-            return materialize(outcomes.unionByName(_count_results(tried, valid)), "rule-outcomes")
-        except _SPARK_FAILURES as error:
-            candidates.remove(_blame(rows, valid, error))
+        return materialize(outcomes.unionByName(_count_results(tried, valid)), "rule-outcomes")
 
 
-def _evaluate(rows: DataFrame, rule: Rule, into: str) -> DataFrame:
+def _evaluate(rows: DataFrame, rule: Rule, into: str, null_on_failure: bool = False) -> DataFrame:
+    # As an argument, the code must be one value: no alias, and no explode() to repeat claims.
+    code, spark = f"IF(true, {rule.check_code}\n, NULL)", rows.sparkSession
     try:
-        # As an argument, the code must be one value: no alias, and no explode() to repeat claims.
-        return rows.withColumn(into, F.expr(f"IF(true, {rule.check_code}\n, NULL)"))
+        # It must also parse on its own, or stray brackets could reach out of that argument.
+        _parse(spark, rule.check_code)
+        evaluated = rows.withColumn(into, F.expr(code))
+        return rows.withColumn(into, _or_null(spark, code)) if null_on_failure else evaluated
     except AnalysisException as error:
         raise RuleError(rule, error) from error
 
 
-def _try_all(rows: DataFrame, rules: Iterable[Rule]) -> tuple[DataFrame, list[Rule]]:
+def _parse(spark: SparkSession, code: str) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser().parseExpression(code)
+
+
+def _or_null(spark: SparkSession, code: str) -> Column:
+    """Wrap code in the expression behind Spark's ``try_`` functions, for which SQL has no name."""
+    sql = spark._jvm.org.apache.spark.sql
+    guarded = sql.catalyst.expressions.TryEval(_parse(spark, code))
+    return Column(sql.classic.ExpressionUtils.column(guarded))
+
+
+def _try_all(
+    rows: DataFrame, rules: Iterable[Rule], null_on_failure: bool = False
+) -> tuple[DataFrame, list[Rule]]:
     """Keep the value of the n-th rule that Spark accepts in the column ``_result_<n>``."""
     valid: list[Rule] = []
     for rule in rules:
         result = f"_result_{len(valid)}"
         try:
-            rows = _evaluate(rows, rule, result)
+            rows = _evaluate(rows, rule, result, null_on_failure)
         except RuleError:
             continue
         valid.append(rule)

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+# The size of the bitmap in ``keep_likely_matches``: 67 million bits.
+BITMAP_WORDS = 1 << 20
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,6 +33,20 @@ def left_join_split(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(others, key).unionByName(unmatched, allowMissingColumns=True)
 
 
+def keep_likely_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Drop most ``rows`` whose key is not among the ``others``, and none whose key is.
+
+    A semi join would shuffle all rows by a possibly hot key. This tests them where they lie, against
+    a bitmap of hashed keys that is broadcast, and has at most ``BITMAP_WORDS`` rows at any scale.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == bitmap["_word"]) & (bit.bitwiseAND(bitmap["_bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def regroup(joined: DataFrame, *keys: str) -> GroupedData:
     """Group the result of a join by keys that include the join's own."""
     return forget_partitioning(joined, *keys).groupBy(*keys)

@@ -12,7 +12,8 @@ from claimflow.functions.dates import HOUR_SECONDS, floor_time, start_of_hour
 from claimflow.functions.geo import VALID_COORDINATES
 from claimflow.operators.frames import named
 from claimflow.operators.rule_sets import SPEED_LIMIT, speed_verdict
-from claimflow.operators.skew import join_summary
+from claimflow.operators.skew import join_summary, keep_likely_matches
+from claimflow.runtime import materialize
 
 TRIP_GAP_SECONDS = 600
 HAS_SPEED = "speed IS NOT NULL AND NOT isnan(speed)"
@@ -56,6 +57,7 @@ def with_incident_speeds(claims: DataFrame, readings: DataFrame) -> DataFrame:
 
     Incidents start on the hour, so what looks like a range join is an equality on that hour.
     """
+    claims, readings = _incidents_and_their_readings(claims, readings)
     hours = hourly_speeds(readings).selectExpr(
         "chassis_no",
         "hour_start AS incident_start",
@@ -64,7 +66,7 @@ def with_incident_speeds(claims: DataFrame, readings: DataFrame) -> DataFrame:
         "max_speed",
     )
     keys = ["chassis_no", "incident_start"]
-    return join_summary(_with_incident_start(claims), hours, keys, "left").withColumns(
+    return join_summary(claims, hours, keys, "left").withColumns(
         {"readings": F.zeroifnull("readings"), "speed_check": F.expr(speed_verdict("mean_speed"))}
     )
 
@@ -75,7 +77,8 @@ def with_last_position(claims: DataFrame, readings: DataFrame) -> DataFrame:
     This as-of join forms no pairs. Each vehicle's last fix per hour and its different incident
     hours are put on one timeline, where a running window carries the latest fix forward.
     """
-    claims, keys = _with_incident_start(claims), ["chassis_no", "incident_start"]
+    claims, readings = _incidents_and_their_readings(claims, readings)
+    keys = ["chassis_no", "incident_start"]
     fixes = (
         timed_readings(readings.where(VALID_COORDINATES))
         .groupBy("chassis_no", floor_time("event_timestamp", HOUR_SECONDS).alias("incident_start"))
@@ -131,5 +134,10 @@ def join_fragments(fragments: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _with_incident_start(claims: DataFrame) -> DataFrame:
-    return claims.withColumn("incident_start", start_of_hour(F.col("date"), F.col("hour")))
+def _incidents_and_their_readings(
+    claims: DataFrame, readings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Compute the claims once, and leave out the readings of vehicles that have none."""
+    start = start_of_hour(F.col("date"), F.col("hour"))
+    incidents = materialize(claims.withColumn("incident_start", start), "incidents")
+    return incidents, keep_likely_matches(readings, incidents, "chassis_no")

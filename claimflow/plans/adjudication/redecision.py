@@ -1,11 +1,13 @@
 """Keeping stored decisions current as photos arrive, without deciding every claim again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow import tables
 from claimflow.operators import enrichment, rule_sets
 from claimflow.operators.decisions import decide_claims
 from claimflow.operators.rules import apply_rules
+from claimflow.operators.skew import join_summary
 from claimflow.plans.book import DECISION_INPUTS, Book
 from claimflow.runtime import materialize, together
 from claimflow.sources.inputs import Location
@@ -59,20 +61,32 @@ def upsert_claim_decisions(
 
 
 def _outdated(book: Book, stored: DataFrame) -> DataFrame:
-    """The claims with photos that no stored decision accounts for, and their decision so far."""
+    """The claims with photos that no stored decision accounts for, and their decision so far.
+
+    A claim that lacks a policy or a holder cannot be decided, and is not taken up until it has them.
+    """
     lines = book["claim_images_metadata"].select("image_name", "claim_no").distinct()
     return (
         enrichment.count_photos(book["claim_images"], lines, "photos_now")
         .join(stored, "claim_no", "left")
         .where("photos_now > nvl(photos, 0)")
+        .join(book.located_claims().select("claim_no").distinct(), "claim_no", "semi")
         .selectExpr("claim_no", "fund_release AS previous_release")
     )
 
 
 def _rows_of(chosen: DataFrame, book: Book, means: DataFrame) -> DataFrame:
-    """The input of the rules for the chosen claims alone."""
-    names = ("claims", "claim_images_metadata")
-    part = book.with_tables(**{name: book[name].join(chosen, "claim_no", "semi") for name in names})
+    """The input of the rules for the chosen claims alone. No other claim's photo is scored."""
+    lines = book["claim_images_metadata"].join(chosen, "claim_no", "semi")
+    names = lines.select("image_name").distinct()
+    photos = book["claim_images"].select("image_name", "image_path")
+    photos = materialize(join_summary(photos, names, "image_name", "semi"), "touched-photos")
+    part = book.with_tables(
+        claims=book["claims"].join(chosen, "claim_no", "semi"),
+        claim_images_metadata=lines,
+        claim_images=photos,
+        image_features=book["image_features"].join(photos, F.expr("path = image_path"), "semi"),
+    )
     claims = enrichment.join_telematics(part.located_claims(), means)
     return enrichment.join_predictions(claims, part.predicted_photos())
 

@@ -12,11 +12,11 @@ from claimflow.operators.frames import stack
 from claimflow.plans.book import CLAIM_INPUTS, PHOTO_INPUTS, Book
 from claimflow.runtime import for_each
 from claimflow.schemas import RESCUED_DATA
+from claimflow.schemas import SOURCE_KEYS
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import violations_table
 
-BUSINESS_KEYS = {"customers": "customer_id", "policies": "policy_no", "claims": "claim_no"}
 
 # The column by which to find a row whose own key may be what is missing.
 _CLUES = {
@@ -69,10 +69,10 @@ def cleaning_losses(spark: SparkSession, inputs: Location) -> DataFrame:
 
 def repeated_keys(spark: SparkSession, inputs: Location) -> DataFrame:
     """The business keys that occur more than once, and so multiply claims in the joins."""
-    raw = Inputs(spark, inputs, BUSINESS_KEYS)
+    raw = Inputs(spark, inputs, SOURCE_KEYS)
     repeats = {
         name: quality.find_repeated_keys(raw[name], key, ignore=[RESCUED_DATA])
-        for name, key in BUSINESS_KEYS.items()
+        for name, key in SOURCE_KEYS.items()
     }
     return stack("table_name", repeats)
 

@@ -9,11 +9,13 @@ from claimflow.operators.enrichment import join_claim_policy
 from claimflow.plans.book import CLAIM_INPUTS, PHOTO_INPUTS, Book
 from claimflow.sources.inputs import Location
 
+_INCIDENT = ("claim_no", "chassis_no", "date", "hour")
+
 
 def incident_speed_check(spark: SparkSession, inputs: Location) -> DataFrame:
     """Check each claim against the speed in the hour of the incident, not the all-time mean."""
     book = Book.open(spark, inputs, ["claims", "policies", "telemetry"])
-    claims = join_claim_policy(book["claims"], book["policies"])
+    claims = join_claim_policy(book["claims"], book["policies"]).select(*_INCIDENT, "policy_no")
     return telematics.with_incident_speeds(claims, book["telemetry"]).selectExpr(
         "claim_no",
         "policy_no",
@@ -29,7 +31,8 @@ def incident_speed_check(spark: SparkSession, inputs: Location) -> DataFrame:
 def incident_location(spark: SparkSession, inputs: Location) -> DataFrame:
     """Where a claimed vehicle last was by the end of the incident hour, and how far from home."""
     book = Book.open(spark, inputs, (*CLAIM_INPUTS, "telemetry", "gazetteer"))
-    return telematics.with_last_position(book.located_claims(), book["telemetry"]).select(
+    claims = book.located_claims().select(*_INCIDENT, "customer_id", "lat_long")
+    return telematics.with_last_position(claims, book["telemetry"]).select(
         "claim_no",
         "customer_id",
         "chassis_no",

@@ -9,6 +9,7 @@ from claimflow.operators import enrichment, scoring
 from claimflow.operators.cleaning import CLEANERS
 from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel, load_models, newest
 from claimflow.operators.telematics import aggregate_telematics
+from claimflow.sources.freshness import Source
 from claimflow.sources.inputs import Inputs, Location
 
 CLAIM_INPUTS = ("claims", "policies", "customers")
@@ -20,10 +21,16 @@ ADJUDICATION_INPUTS = (*DECISION_INPUTS, "gazetteer")
 
 
 class Book:
-    """Cleaned tables by input name. The views are lazy, so a job pays only for what it selects."""
+    """Cleaned tables by input name. The views are lazy, so a job pays only for what it selects.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    ``versions`` identifies each table's present state, for jobs that skip what is up to date.
+    """
+
+    def __init__(
+        self, tables: Mapping[str, DataFrame], versions: Mapping[str, Source] | None = None
+    ):
         self._tables = tables
+        self._versions = versions
 
     @classmethod
     def open(cls, spark: SparkSession, inputs: Location, names: Iterable[str]) -> "Book":
@@ -35,6 +42,13 @@ class Book:
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def sources(self, *names: str) -> list[Source] | None:
+        """The versions of the named tables, or None if the book knows none."""
+        return self._versions and [self._versions[name] for name in names]
+
     def with_tables(self, **tables: DataFrame) -> "Book":
         """This book with some of its tables exchanged."""
         return Book({**self._tables, **tables})

@@ -1,6 +1,7 @@
 """The whole flow in one call: landing, bronze, silver, gold, photo scores, rules and reports."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,19 +10,23 @@ from claimflow.operators import rule_sets
 from claimflow.operators.decisions import summarize_releases
 from claimflow.operators.enrichment import join_predictions
 from claimflow.operators.frames import stack
+from claimflow.operators.models import PROD, newest
 from claimflow.plans.adjudication.insights import STORED, install_rule_set, store_insights
 from claimflow.plans.book import MODEL_INPUTS, PHOTO_INPUTS, Book
 from claimflow.plans.layers.bronze import ingest_delivered, ingest_landed, refuse_own_bronze
 from claimflow.plans.layers.gold import rebuild_gold
 from claimflow.plans.layers.silver import refresh_silver
-from claimflow.plans.photos.prediction import predict_from_pixels
+from claimflow.plans.photos.prediction import predict_from_pixels, score_training_photos
+from claimflow.plans.photos.registry import known_models
 from claimflow.plans.reporting.dashboard import store_reports
-from claimflow.runtime import for_each, scratch_folder, together
+from claimflow.runtime import for_each, scratch_folder, session_settings, together
 from claimflow.schemas import LANDING_TABLES
-from claimflow.sources.inputs import Inputs, Location
+from claimflow.sources.freshness import rebuild
+from claimflow.sources.inputs import Inputs, Location, has_input
 from claimflow.sources.warehouse import Warehouse
 
-_INGESTED = (*LANDING_TABLES, *PHOTO_INPUTS)
+_REQUIRED = (*LANDING_TABLES, *PHOTO_INPUTS)
+_OPTIONAL = "training_images"
 
 
 def process_claims(
@@ -36,15 +41,18 @@ def process_claims(
 
     ``rule_set`` is ``as_documented``, ``as_coded``, or ``stored`` for the warehouse's own rules.
     ``landed`` names the inputs that the landing and folder jobs put into the warehouse, and that
-    ``inputs`` therefore lacks. ``score_pixels`` scores photos with the warehouse's trained model,
-    so that no image features or saved models are needed.
+    ``inputs`` therefore lacks. Training photos are taken along if there are any. Photos are scored by
+    the prod model, be it a delivered one or the warehouse's own. ``score_pixels`` uses the
+    warehouse's pixel model instead, so that no image features or saved models are needed.
 
-    Bronze and silver take only new rows, and everything after them is rebuilt. So a run that
-    stopped at any point can simply be started again.
+    Bronze and silver take only new rows, and a gold table is rebuilt only if something that it reads
+    has changed. Rules and reports always run. A run that stopped can simply be started again.
     """
     _check_arguments(rule_set, landed)
+    has_optional = _OPTIONAL in landed or has_input(spark, inputs, _OPTIONAL)
+    names = [*_REQUIRED, _OPTIONAL] if has_optional else _REQUIRED
     lookups = ("gazetteer",) if score_pixels else ("gazetteer", *MODEL_INPUTS)
-    delivered = Inputs(spark, inputs, [*(n for n in _INGESTED if n not in landed), *lookups])
+    delivered = Inputs(spark, inputs, [*(name for name in names if name not in landed), *lookups])
     warehouse = Warehouse(spark, output_dir)
     refuse_own_bronze(warehouse, delivered)
 
@@ -53,19 +61,21 @@ def process_claims(
             return ingest_landed(warehouse, name)
         return ingest_delivered(warehouse, delivered, name)
 
-    bronze = dict(zip(_INGESTED, for_each(spark, ingest, _INGESTED)))
-    as_they_are = {name: delivered[name] for name in lookups}
-    as_they_are["claim_images_metadata"] = bronze.pop("claim_images_metadata")
-    book = Book(refresh_silver(warehouse, bronze) | as_they_are)
+    with session_settings(spark, tables.PHOTO_OPTIONS):
+        bronze = dict(zip(names, for_each(spark, ingest, names)))
+        stored = {"claim_images_metadata": bronze.pop("claim_images_metadata")}
+        stored |= refresh_silver(warehouse, bronze, skip_unchanged=True)
+    stamps = dict(zip(lookups, for_each(spark, delivered.stamp, lookups)))
+    book = Book(stored | {name: delivered[name] for name in lookups}, stored | stamps)
 
-    predicted = predict_from_pixels(warehouse, book) if score_pixels else book.predicted_photos()
     enriched, photos, rules = together(
         spark,
         lambda: rebuild_gold(warehouse, book),
-        lambda: warehouse.replace(tables.PREDICTED_PHOTOS, predicted),
+        lambda: (_score_pixels if score_pixels else _score_vectors)(warehouse, book),
         lambda: install_rule_set(warehouse, rule_set),
     )
-    paired = warehouse.replace(tables.CLAIMS_WITH_PREDICTIONS, join_predictions(enriched, photos))
+    pair = partial(join_predictions, enriched, photos)
+    paired = rebuild(warehouse, tables.CLAIMS_WITH_PREDICTIONS, [enriched, photos], pair)
     insights = store_insights(warehouse, paired, rules)
     store_reports(warehouse, book, insights, enriched)
     return summarize_releases(insights, rule_sets.RELEASE.name)
@@ -86,9 +96,30 @@ def claims_end_to_end(
     return stack("rule_set", totals)
 
 
+def _score_vectors(warehouse: Warehouse, book: Book) -> DataFrame:
+    model = newest(known_models(warehouse, book.models), PROD)
+
+    def score(table: tables.Table, names: Sequence[str], make_rows: partial) -> DataFrame:
+        sources = [*book.sources("image_features", *names), repr(model)]
+        return rebuild(warehouse, table, sources, make_rows)
+
+    claim_photos = partial(book.predicted_photos, damage_prediction=model)
+    steps = [(tables.PREDICTED_PHOTOS, PHOTO_INPUTS, claim_photos)]
+    if _OPTIONAL in book:
+        training_photos = partial(score_training_photos, book, model)
+        steps.append((tables.DAMAGE_PREDICTIONS, [_OPTIONAL], training_photos))
+    return for_each(warehouse.spark, lambda step: score(*step), steps)[0]
+
+
+def _score_pixels(warehouse: Warehouse, book: Book) -> DataFrame:
+    sources = [*book.sources(*PHOTO_INPUTS), warehouse.read(tables.PIXEL_MODELS)]
+    predict = partial(predict_from_pixels, warehouse, book)
+    return rebuild(warehouse, tables.PREDICTED_PHOTOS, sources, predict)
+
+
 def _check_arguments(rule_set: str, landed: Collection[str]) -> None:
     """A misspelt name must not come to light only after hours of ingestion."""
     if rule_set != STORED:
         rule_sets.rule_set(rule_set)
-    if not set(landed) <= set(_INGESTED):
-        raise ValueError(f"only these inputs can be landed: {', '.join(_INGESTED)}")
+    if not set(landed) <= {*_REQUIRED, _OPTIONAL}:
+        raise ValueError(f"only these inputs can be landed: {', '.join(_REQUIRED)}, {_OPTIONAL}")

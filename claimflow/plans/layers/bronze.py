@@ -12,6 +12,7 @@ from claimflow.runtime import for_each, together
 from claimflow.schemas import INPUT_COLUMNS, LANDING_TABLES
 from claimflow.sources.filesystem import Storage
 from claimflow.sources.folders import Folder, many_small_files
+from claimflow.sources.freshness import rebuild
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.tables import BRONZE, LANDING_MIRRORS, LANDING_SNAPSHOTS, LANDING_TELEMETRY
@@ -56,9 +57,21 @@ def store_claim_photos(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.replace(BRONZE["claim_images"], with_ingest_time(as_claim_photos(files)))
 
 
-def store_training_photos(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Append a stream of files to bronze ``training_images``."""
-    return warehouse.append_stream(BRONZE["training_images"], with_ingest_time(files))
+def store_training_photos(warehouse: Warehouse, folder: Folder) -> DataFrame:
+    """Append the folder's files that bronze ``training_images`` lacks; no other file is opened.
+
+    The table is its own record of progress, so a run that stopped halfway is completed by the next.
+    """
+    table = BRONZE["training_images"]
+    if not warehouse.exists(table):
+        return warehouse.replace(table, with_ingest_time(folder.files()))
+    location = warehouse.location(table)
+    if warehouse.storage.exists(f"{location}/_spark_metadata"):
+        raise ValueError(f"a stream feeds bronze {table.name}; drop it to load it from a folder")
+    new = with_ingest_time(folder.files(known=warehouse.refresh(table).select("path")))
+    if not new.isEmpty():
+        new.write.options(**table.write_options).parquet(location, mode="append")
+    return warehouse.refresh(table)
 
 
 def store_photo_metadata(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -68,11 +81,12 @@ def store_photo_metadata(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def ingest_delivered(warehouse: Warehouse, delivered: Inputs, name: str) -> DataFrame:
     """Take an input into bronze, and return what silver reads: new rows, or the whole table."""
-    if name == "claim_images":
-        return store_claim_photos(warehouse, delivered[name])
+    rows = delivered.stream(name)
     if name == "claim_images_metadata":
-        return store_photo_metadata(warehouse, delivered.stream(name))
-    warehouse.append_stream(BRONZE[name], delivered.stream(name))
+        return store_photo_metadata(warehouse, rows)
+    if name == "claim_images":
+        rows = as_claim_photos(rows)
+    warehouse.append_stream(BRONZE[name], rows if name in LANDING_TABLES else with_ingest_time(rows))
     return warehouse.stream(BRONZE[name])
 
 
@@ -88,7 +102,7 @@ def ingest_landed(warehouse: Warehouse, name: str) -> DataFrame:
         return warehouse.stream(BRONZE[name])
     if mirror := LANDING_MIRRORS.get(name):
         copy = warehouse.read(mirror if warehouse.exists(mirror) else LANDING_SNAPSHOTS[name])
-        return warehouse.replace(BRONZE[name], copy.drop(*mirror.key, mirror.sequence))
+        return rebuild(warehouse, BRONZE[name], [copy], lambda: copy)
     return warehouse.read(BRONZE[name])
 
 
@@ -96,9 +110,7 @@ def ingest_claim_images(
     spark: SparkSession, claim_folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load every file of the claim photo folder, readable or not, and list what is stored."""
-    with many_small_files(spark):
-        files = Folder(spark, claim_folder).files()
-        stored = store_claim_photos(Warehouse(spark, output_dir), files)
+    stored = store_claim_photos(Warehouse(spark, output_dir), Folder(spark, claim_folder).files())
     return stored.select(
         "image_path",
         floor_time("image_modification_time", 1).alias("image_modification_time"),
@@ -112,9 +124,7 @@ def ingest_training_images(
     spark: SparkSession, training_folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the training photo folder's new files, however old, and list what is stored."""
-    with many_small_files(spark):
-        files = Folder(spark, training_folder).files(stream=True)
-        stored = store_training_photos(Warehouse(spark, output_dir), files)
+    stored = store_training_photos(Warehouse(spark, output_dir), Folder(spark, training_folder))
     return stored.select(
         "path",
         floor_time("modification_time", 1).alias("modification_time"),
@@ -133,9 +143,7 @@ def ingest_image_metadata(
 
     Set ``multi_line`` if quoted values may hold line breaks.
     """
-    with many_small_files(spark):
-        lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
-        stored = store_photo_metadata(Warehouse(spark, output_dir), lines)
+    stored = _load_metadata(Warehouse(spark, output_dir), metadata_folder, multi_line)
     return stored.select(
         *_METADATA_COLUMNS, file_name("_source_file").alias("source_file"), _has_ingestion_time()
     )
@@ -151,15 +159,12 @@ def objects_to_bronze(
 ) -> DataFrame:
     """Ingest all three landing folders, and report each bronze table's rows, files and bytes."""
     warehouse = Warehouse(spark, output_dir)
-    with many_small_files(spark):
-        new_files = Folder(spark, training_folder).files(stream=True)
-        new_lines = Folder(spark, metadata_folder).csv_lines(_METADATA_COLUMNS, multi_line)
-        claim_photos, training_photos, metadata = together(
-            spark,
-            lambda: store_claim_photos(warehouse, Folder(spark, claim_folder).files()),
-            lambda: store_training_photos(warehouse, new_files),
-            lambda: store_photo_metadata(warehouse, new_lines),
-        )
+    claim_photos, training_photos, metadata = together(
+        spark,
+        lambda: store_claim_photos(warehouse, Folder(spark, claim_folder).files()),
+        lambda: store_training_photos(warehouse, Folder(spark, training_folder)),
+        lambda: _load_metadata(warehouse, metadata_folder, multi_line),
+    )
     sizes = {
         "claim_images": _size(claim_photos, "image_path", "image_content"),
         "training_images": _size(training_photos, "path", "content"),
@@ -168,6 +173,12 @@ def objects_to_bronze(
     return stack("table_name", sizes)
 
 
+def _load_metadata(warehouse: Warehouse, folder: str, multi_line: bool) -> DataFrame:
+    with many_small_files(warehouse.spark):
+        lines = Folder(warehouse.spark, folder).csv_lines(_METADATA_COLUMNS, multi_line)
+        return store_photo_metadata(warehouse, lines)
+
+
 def _reconcile(name: str, landed: DataFrame, bronze: DataFrame, landing_path: str) -> None:
     """Bronze must have all that had landed before the run, and no more than has landed by now."""
     spark = bronze.sparkSession

@@ -10,27 +10,46 @@ from claimflow.operators import geocoding
 from claimflow.operators.enrichment import join_telematics
 from claimflow.plans.book import CLAIM_INPUTS, Book
 from claimflow.runtime import together
+from claimflow.schemas import LANDING_TABLES
+from claimflow.sources.freshness import rebuild
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
 
 
 def rebuild_gold(warehouse: Warehouse, book: Book) -> DataFrame:
-    """Replace the three gold claim tables, and return the last, which has the enriched claims."""
+    """Replace the three gold claim tables, and return the last, which has the enriched claims.
+
+    If the book knows its tables' versions, a gold table that is up to date is left alone.
+    """
+    of_claims, of_readings = book.sources(*CLAIM_INPUTS), book.sources("telemetry")
     means, insured = together(
         warehouse.spark,
-        lambda: warehouse.replace(tables.TELEMATICS, book.telematics()),
-        lambda: warehouse.replace(tables.INSURED_CLAIMS, book.insured_claims()),
+        lambda: rebuild(warehouse, tables.TELEMATICS, of_readings, book.telematics),
+        lambda: rebuild(warehouse, tables.INSURED_CLAIMS, of_claims, book.insured_claims),
+    )
+    return rebuild(
+        warehouse,
+        tables.ENRICHED_CLAIMS,
+        book.sources(*LANDING_TABLES, "gazetteer"),
+        lambda: join_telematics(book.located_claims(insured), means),
     )
-    enriched = join_telematics(book.located_claims(insured), means)
-    return warehouse.replace(tables.ENRICHED_CLAIMS, enriched)
 
 
 def silver_to_gold(
-    spark: SparkSession, inputs: Location, output_dir: str | None = None
+    spark: SparkSession, inputs: Location, output_dir: str | None = None, from_silver: bool = False
 ) -> DataFrame:
-    """Rebuild gold, and list each claim with its policy, holder, home and mean telemetry."""
-    book = Book.open(spark, inputs, (*CLAIM_INPUTS, "telemetry", "gazetteer"))
-    return rebuild_gold(Warehouse(spark, output_dir), book).selectExpr(
+    """Rebuild gold, and list each claim with its policy, holder, home and mean telemetry.
+
+    With ``from_silver`` it reads the warehouse's stored silver tables, and only the gazetteer from
+    ``inputs``. Otherwise it cleans the raw inputs as it reads them.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if from_silver:
+        silver = {name: warehouse.read(tables.SILVER[name]) for name in LANDING_TABLES}
+        book = Book.open(spark, inputs, ["gazetteer"]).with_tables(**silver)
+    else:
+        book = Book.open(spark, inputs, (*LANDING_TABLES, "gazetteer"))
+    return rebuild_gold(warehouse, book).selectExpr(
         "claim_no",
         "policy_no",
         "customer_id",
@@ -78,8 +97,7 @@ def resolve_addresses(
 ) -> DataFrame:
     """Geocode each different customer address once, into a table that can serve as a gazetteer.
 
-    Without ``make_resolver``, the answers come from the gazetteer input: through an offline
-    resolver while it is small, and through a join once it is not.
+    Without ``make_resolver``, an offline resolver answers from the gazetteer input.
     """
     book = Book.open(spark, inputs, ["customers"] if make_resolver else ["customers", "gazetteer"])
     addresses = (
@@ -89,11 +107,7 @@ def resolve_addresses(
         .agg(F.count("*").alias("customer_rows"))
     )
     make_resolver = make_resolver or geocoding.gazetteer_resolver(book["gazetteer"])
-    if make_resolver:
-        answers = geocoding.resolve(addresses, make_resolver, clients)
-    else:
-        answers = addresses.join(book["gazetteer"], "address", "left")
-    lookup = answers.selectExpr(
+    lookup = geocoding.resolve(addresses, make_resolver, clients).selectExpr(
         "address",
         "customer_rows",
         "latitude",

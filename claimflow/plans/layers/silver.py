@@ -10,6 +10,7 @@ from claimflow.operators.cleaning import CLEANERS
 from claimflow.operators.frames import stack
 from claimflow.operators.quality import EXPECTATIONS, Expectations
 from claimflow.runtime import for_each, together
+from claimflow.sources.freshness import unless_current
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.expectations import (
@@ -24,11 +25,13 @@ def refresh_silver(
     warehouse: Warehouse,
     bronze: Mapping[str, DataFrame],
     expectations: Mapping[str, Expectations] = EXPECTATIONS,
+    skip_unchanged: bool = False,
 ) -> dict[str, DataFrame]:
     """Clean bronze frames, given by input name, into silver, and return the silver tables.
 
     A stream's new rows are appended, and a batch frame replaces its table. Either way, the rows
-    are counted against their expectations.
+    are counted against their expectations. ``skip_unchanged`` is for batch frames that are stored
+    tables, and passes over those that have not changed since they were last cleaned.
     """
 
     def refresh(name: str) -> DataFrame:
@@ -38,13 +41,15 @@ def refresh_silver(
             if expectations.get(name):
                 record_expectations(warehouse, table, rows, expectations[name])
 
-        if cleaned.isStreaming:
-            append = partial(warehouse.append_stream, table, cleaned)
-            stored, _ = together(warehouse.spark, append, partial(count, cleaned))
-        else:
+        def replace() -> DataFrame:
             stored = warehouse.replace(table, cleaned)
             count(stored)
-        return stored
+            return stored
+
+        if cleaned.isStreaming:
+            append = partial(warehouse.append_stream, table, cleaned)
+            return together(warehouse.spark, append, partial(count, cleaned))[0]
+        return unless_current(warehouse, table, [bronze[name]] if skip_unchanged else None, replace)
 
     silver = dict(zip(bronze, for_each(warehouse.spark, refresh, bronze)))
     if any(map(expectations.get, bronze)):

@@ -22,6 +22,18 @@ def drop_table(spark: SparkSession, warehouse_dir: str, layer: str, table: str)
     return local_frame(spark, remaining, "layer string, table_name string")
 
 
+def compact_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Fold the merges of each table that takes upserts, and list the folders that this frees.
+
+    Every merge adds a little to the cost of reading, so run this every few dozen of them.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for keyed in (warehouse.keyed(table) for table in warehouse.tables() if table.key):
+        keyed.compact()
+        keyed.publish()
+    return superseded_folders(spark, warehouse_dir)
+
+
 def superseded_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the folders that no job will read again, for a retention policy to remove."""
     folders = Warehouse(spark, warehouse_dir).superseded()
@@ -29,10 +41,10 @@ def superseded_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def run_query(
-    spark: SparkSession, warehouse_dir: str, sql: str, parameters: Mapping[
-        str,
-        object,
-    ] | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    sql: str,
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run SQL with ``:named`` parameters over tables written like ``{gold}.claim_insights``."""
     warehouse = Warehouse(spark, warehouse_dir)

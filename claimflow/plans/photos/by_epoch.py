@@ -10,7 +10,8 @@ from claimflow.operators import training
 from claimflow.operators.epochs import Epoch, best_epoch, train_softmax
 from claimflow.operators.models import CANDIDATE, NETWORK_FEATURES, registry_table
 from claimflow.plans.book import VECTOR_INPUTS, Book
-from claimflow.plans.photos.training import pack_examples, register_model
+from claimflow.plans.photos.registry import delivered_models, register_model
+from claimflow.plans.photos.training import pack_examples
 from claimflow.runtime import for_each, local_frame
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
@@ -43,6 +44,7 @@ def train_best_epoch(
     history = for_each(spark, save, train_softmax(examples, labels, NETWORK_FEATURES, epochs))
     warehouse.refresh(tables.MODEL_EPOCHS)
     best = best_epoch(history)
-    register_model(warehouse, tables.DAMAGE_MODELS, best.model, CANDIDATE)
+    delivered = delivered_models(spark, inputs)
+    register_model(warehouse, tables.DAMAGE_MODELS, best.model, CANDIDATE, delivered)
     report = [{**vars(epoch), "is_best": epoch is best} for epoch in history]
     return local_frame(spark, report, _REPORT)

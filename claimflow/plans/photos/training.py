@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import tables
-from claimflow.operators import images, models, scoring, training
+from claimflow.operators import images, scoring, training
 from claimflow.operators.cleaning import clean_claim_images, clean_training_images
 from claimflow.operators.models import CANDIDATE, PROD, DamageModel
 from claimflow.plans.book import PHOTO_INPUTS, VECTOR_INPUTS, Book
 from claimflow.plans.photos.prediction import claim_photo_features, predict_from_pixels
 from claimflow.plans.photos.preparation import store_resized
+from claimflow.plans.photos.registry import delivered_models, register_model
 from claimflow.runtime import materialize, together
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
 DAMAGE_LABELS = ("ok", "minor", "major")
+PENALTY = 0.005
 # A training photo that has a label and could be decoded.
 USABLE = "label != '' AND features IS NOT NULL"
 
@@ -27,13 +29,18 @@ def pack_examples(examples: DataFrame) -> DataFrame:
     return materialize(mixed, "examples")
 
 
-def register_model(
-    warehouse: Warehouse, registry: tables.Table, model: DamageModel, alias: str
-) -> DamageModel:
-    """Save a model as a registry's next version under ``alias``, and return the reloaded copy."""
-    earlier = models.load_models(warehouse.read(registry)) if warehouse.exists(registry) else []
-    versions = models.registry_table(warehouse.spark, models.add_version(earlier, model, alias))
-    return models.newest(models.load_models(warehouse.replace(registry, versions)), alias)
+def vector_examples(book: Book, labels: Sequence[str] = DAMAGE_LABELS) -> DataFrame:
+    """The training photos that have one of the labels and a usable feature vector."""
+    return pack_examples(book.labelled_vectors().where(F.col("label").isin(*labels)))
+
+
+def fit_to_convergence(examples: DataFrame, penalty: float = PENALTY) -> DamageModel | None:
+    """The model with the least penalized loss on unscaled features, or None without examples."""
+    if not (labels := training.class_labels(examples)):
+        return None
+    return training.fit_softmax(
+        examples, labels, penalty, standardize=False, tolerance=1e-9, max_iterations=1_000
+    )
 
 
 def fit_pixel_model(warehouse: Warehouse, photos: DataFrame) -> DataFrame:
@@ -106,19 +113,18 @@ def refit_damage_model(
     inputs: Location,
     output_dir: str | None = None,
     labels: Sequence[str] = DAMAGE_LABELS,
-    penalty: float = 0.005,
+    penalty: float = PENALTY,
 ) -> DataFrame:
     """Fit a candidate model to convergence on all labelled vectors, and show its probabilities.
 
-    A label that no photo has is left out of the model and gets probability 0.
+    A label that no photo has is left out of the model and gets probability 0. Without any example
+    there are no rows, and no model is saved.
     """
-    labelled = Book.open(spark, inputs, VECTOR_INPUTS).labelled_vectors()
-    examples = pack_examples(labelled.where(F.col("label").isin(*labels)))
-    present = training.class_labels(examples)
-    fitted = training.fit_softmax(
-        examples, present, penalty, standardize=False, tolerance=1e-9, max_iterations=1_000
-    )
-    model = register_model(Warehouse(spark, output_dir), tables.DAMAGE_MODELS, fitted, CANDIDATE)
+    examples = vector_examples(Book.open(spark, inputs, VECTOR_INPUTS), labels)
+    if not (fitted := fit_to_convergence(examples, penalty)):
+        return examples.select("path", "label", *(F.lit(0.0).alias(f"p_{one}") for one in labels))
+    warehouse, delivered = Warehouse(spark, output_dir), delivered_models(spark, inputs)
+    model = register_model(warehouse, tables.DAMAGE_MODELS, fitted, CANDIDATE, delivered)
     shares = {label: F.col("shares")[index] for index, label in enumerate(model.labels)}
     return scoring.with_probabilities(examples, model, "shares").select(
         "path", "label", *(shares.get(label, F.lit(0.0)).alias(f"p_{label}") for label in labels)

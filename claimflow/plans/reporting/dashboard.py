@@ -3,6 +3,7 @@
 Unless a report says otherwise it covers the adjudicated rows, so a claim counts once per photo.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import reports
-from claimflow.operators.enrichment import COPIES
+from claimflow.operators.enrichment import COPIES, count_photos
 from claimflow.operators.frames import named, stack
+from claimflow.operators.skew import join_summary
 from claimflow.plans.book import CLAIM_INPUTS, PHOTO_INPUTS, Book
 from claimflow.runtime import for_each, materialize
 from claimflow.schemas import MONEY_TOTAL
 from claimflow.sources.inputs import Location
 from claimflow.sources.warehouse import Warehouse
-from claimflow.tables import report_table
+from claimflow.tables import CLAIM_INSIGHTS, ENRICHED_CLAIMS, SILVER, report_table
 
 # The reports' default periods, which all start on the same day.
 START = date(2015, 1, 1)
@@ -39,24 +41,19 @@ CHARTS = {
     "loss_ratios": ([], "losses"),
 }
 
-_DIMENSIONS = ("claim_date", "type", "severity", "hour", "age", "make", "model_year")
+_DIMENSIONS = ("claim_date", "type", "severity", "hour", "age", "make", "model_year", "zip_code")
 _AMOUNTS = ("injury", "property", "vehicle")
 
 
-def store_reports(
-    warehouse: Warehouse,
-    book: Book,
-    adjudicated: DataFrame,
-    located: DataFrame,
-    start: date | None = None,
-    end: date | None = None,
-) -> dict[str, DataFrame]:
-    """Replace the table of each report. A date that is left out is that report's default."""
+def report_builders(
+    book: Book, adjudicated: DataFrame, located: DataFrame, start: date | None, end: date | None
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each report. A date that is left out is that report's default."""
 
     def period(default_end: date) -> tuple[date, date]:
         return start or START, end or default_end
 
-    builders = {
+    return {
         "claims_by_type": partial(reports.claims_by_type, adjudicated, *period(TYPE_END)),
         "claims_by_vehicle": partial(reports.claims_by_vehicle, adjudicated),
         "claims_by_driver_age": partial(reports.claims_by_driver_age, adjudicated),
@@ -73,29 +70,56 @@ def store_reports(
         ),
     }
 
+
+def store_reports(
+    warehouse: Warehouse,
+    book: Book,
+    adjudicated: DataFrame,
+    located: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+) -> dict[str, DataFrame]:
+    """Replace the table of each report."""
+    builders = report_builders(book, adjudicated, located, start, end)
+
     def store(name: str) -> DataFrame:
         return warehouse.replace(report_table(name), builders[name]())
 
     return dict(zip(builders, for_each(warehouse.spark, store, builders)))
 
 
+def stored_report(
+    spark: SparkSession,
+    warehouse_dir: str,
+    report: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Compute one dashboard report, for any period, from a warehouse's silver and gold alone."""
+    if report not in CHARTS:
+        raise ValueError(f"unknown report {report!r}; choose from {', '.join(CHARTS)}")
+    read = Warehouse(spark, warehouse_dir).read
+    book = Book({name: read(SILVER[name]) for name in ("claims", "policies")})
+    return report_builders(book, read(CLAIM_INSIGHTS), read(ENRICHED_CLAIMS), start, end)[report]()
+
+
 def dashboard_refresh(
     spark: SparkSession,
     inputs: Location,
     output_dir: str | None = None,
-    start: date | None = LOSS_END,
-    end: date | None = TYPE_END,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Store all reports for one period, and show the points and the total of each one's chart.
 
-    Pass None for a date to leave every report its own default.
+    Where a date is left out, each report takes its own default.
     """
     book = Book.open(spark, inputs, (*CLAIM_INPUTS, *PHOTO_INPUTS))
-    narrow = book.claims_per_photo().selectExpr(*_DIMENSIONS, *_AMOUNTS, COPIES)
-    shared = materialize(narrow, "report-rows")
-    stored = store_reports(
-        Warehouse(spark, output_dir), book, shared, book.located_claims(), start, end
-    )
+    photos = count_photos(book["claim_images"], book["claim_images_metadata"], COPIES)
+    claims = join_summary(book.located_claims(), photos, "claim_no", "left")
+    claims = materialize(claims.selectExpr(*_DIMENSIONS, *_AMOUNTS, COPIES), "report-rows")
+    adjudicated, located = claims.where(F.isnotnull(COPIES)), claims.drop(COPIES)
+    stored = store_reports(Warehouse(spark, output_dir), book, adjudicated, located, start, end)
 
     def summarize(name: str) -> DataFrame:
         keys, measure = CHARTS[name]
@@ -105,6 +129,13 @@ def dashboard_refresh(
     return stack("report", {name: summarize(name) for name in stored})
 
 
+def recent_dashboard(
+    spark: SparkSession, inputs: Location, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the dashboard for the years that the loss reports leave out by default."""
+    return dashboard_refresh(spark, inputs, output_dir, start=LOSS_END, end=TYPE_END)
+
+
 def claims_by_type(
     spark: SparkSession, inputs: Location, start: date = START, end: date = TYPE_END
 ) -> DataFrame:

@@ -106,6 +106,16 @@ INPUT_COLUMNS = {
     "gazetteer": {"address": "string", "latitude": "float", "longitude": "float"},
 }
 
+# The relational source's tables, with their keys and the inputs that log their changes.
+SOURCE_KEYS = {"customers": "customer_id", "policies": "policy_no", "claims": "claim_no"}
+CHANGE_LOGS = {
+    "customers": "customer_changes",
+    "policies": "policy_changes",
+    "claims": "claim_changes",
+}
+_CHANGE = {"change_no": "bigint", "operation": "string", "committed_at": "timestamp"}
+INPUT_COLUMNS |= {log: _CHANGE | INPUT_COLUMNS[name] for name, log in CHANGE_LOGS.items()}
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the jobs rely on."""

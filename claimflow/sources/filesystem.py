@@ -2,7 +2,9 @@
 
 import re
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def arrow_location(location: str) -> tuple[FileSystem, str]:
+    """How a Python task reaches a path as Hadoop writes it, which is not percent-encoded."""
+    if local := re.fullmatch(r"file:(?://)?(/.*)|((?!\w+://).*)", location, re.DOTALL):
+        return LocalFileSystem(), local[1] or local[2]
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+
+
 class Storage:
     """The Hadoop file system that holds a location, with the session's credentials."""
 
@@ -22,6 +31,9 @@ class Storage:
         """The absolute form of a location, with its scheme, as Spark reports file paths."""
         return self._system.makeQualified(self._path(location)).toString().rstrip("/")
 
+    def exists(self, location: str) -> bool:
+        return self._system.exists(self._path(location))
+
     def is_file(self, location: str) -> bool:
         return self._system.isFile(self._path(location))
 

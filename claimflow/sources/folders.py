@@ -1,45 +1,52 @@
 """Landing folders of photos and CSV files."""
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.paths import unescape_uri
+from claimflow.runtime import local_frame, materialize, session_settings, ship_with_tasks
 from claimflow.schemas import RESCUED_DATA
-from claimflow.sources.filesystem import Storage
+from claimflow.sources.filesystem import Storage, arrow_location
 from claimflow.sources.inputs import TAKE_LATE_FILES
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BATCH_OPTIONS = {"recursiveFileLookup": "true"}
-_STREAM_OPTIONS = {**_BATCH_OPTIONS, **TAKE_LATE_FILES, "maxFilesPerTrigger": "200000"}
-
-
-@contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
-    """Within the block, plan for folders of small files, unless the session says otherwise.
+_ENTRIES = "path string, micros bigint, length bigint, is_folder boolean"
+_FILES = "path string, modification_time timestamp, length bigint, content binary"
+# What one task reads, what opening a file is worth in bytes, and how much is held in memory.
+_TASK_BYTES, _OPENING_BYTES, _BATCH_BYTES = 128 << 20, 64 << 10, 16 << 20
+_CSV_STREAM = {
+    "recursiveFileLookup": "true",
+    "maxFilesPerTrigger": "200000",
+    "header": "true",
+    "enforceSchema": "false",
+    # Hadoop's checksummed local file system cannot open a name with a colon in it.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    **TAKE_LATE_FILES,
+}
+_CSV_FIELDS = {"escape": '"', "columnNameOfCorruptRecord": RESCUED_DATA}
+# With these, a CSV reader checks each file's header but leaves its lines in one piece.
+_CSV_WHOLE_LINES = {"quote": "", "sep": "\x1f\x1e\x1f"}
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, plan streams for folders of small files, unless the session says otherwise.
 
     By default Spark looks up each file of a micro-batch in a task of its own, and reads at most 32
-    files per task, which would also scatter the table over as many tiny Parquet files. And Parquet
-    buffers a hundred photos before it first checks how much memory they take.
+    files per task, which would also scatter the table over as many tiny Parquet files.
     """
+    cores, chosen = spark.sparkContext.defaultParallelism, spark.conf.getAll
     wanted = {
-        "parquet.page.size.row.check.min": 1,
-        "spark.sql.files.openCostInBytes": 64 * 1024,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.files.openCostInBytes": _OPENING_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    unset = wanted.keys() - spark.conf.getAll.keys()
-    for setting in unset:
-        spark.conf.set(setting, wanted[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
+    return session_settings(spark, {name: wanted[name] for name in wanted if name not in chosen})
 
 
 @dataclass(frozen=True)
@@ -53,45 +60,88 @@ class Folder:
     spark: SparkSession
     location: str
 
-    def files(self, stream: bool = False) -> DataFrame:
-        """One row per file: ``path``, ``modification_time``, ``length`` and ``content``."""
-        return self._load("binaryFile", _FILE_SCHEMA, stream).select(
-            self._within(F.col("path")).alias("path"),
-            F.col("modificationTime").alias("modification_time"),
-            "length",
-            "content",
-        )
+    def listing(self) -> DataFrame:
+        """One row per file: ``path``, ``modification_time`` and ``length``.
+
+        Spark's own file sources keep every path on one machine. Here tasks list the subfolders,
+        one level at a time, and the listing is a table like any other.
+        """
+        ship_with_tasks()
+        list_folders = partial(_list_folders, self._root())
+        folders, levels = local_frame(self.spark, [{"path": ""}], "path string"), []
+        while not folders.isEmpty():
+            spread = folders.repartition(self.spark.sparkContext.defaultParallelism)
+            levels.append(materialize(spread.mapInArrow(list_folders, _ENTRIES), "listing"))
+            folders = levels[-1].where("is_folder").select("path")
+        files = reduce(DataFrame.union, levels).where("NOT is_folder AND length > 0")
+        return files.selectExpr("path", "timestamp_micros(micros) AS modification_time", "length")
+
+    def files(self, known: DataFrame | None = None) -> DataFrame:
+        """The ``listing`` with each file's ``content``, less the files with a ``known`` path."""
+        wanted = self.listing()
+        if known is not None:
+            wanted = materialize(wanted.join(known, "path", "left_anti"), "new-files")
+        size = wanted.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
+        tasks = max(size // _TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        ranges = wanted.repartitionByRange(tasks, "path")
+        return ranges.mapInArrow(partial(_read_files, self._root()), _FILES)
 
     def csv_lines(self, columns: Iterable[str], multi_line: bool = False) -> DataFrame:
         """Stream the data lines of UTF-8 CSV files as text, each with its ``_source_file``.
 
-        A line with too few or too many fields is kept, with its raw text in ``_rescued_data``. A
+        A line with too few or too many fields is kept, with its raw text in ``_rescued_data``. So is
+        one with unbalanced quotes, but without values, since they may belong to other columns. A
         file whose header names other columns stops the stream, lest its values be misread.
 
         A large file is split among tasks. That is impossible with ``multi_line``, which a sender
-        needs only if it puts line breaks inside quoted values.
+        needs only if it puts line breaks inside quoted values, or quotes in the header.
         """
+        columns = list(columns)
         schema = ", ".join(f"{column} string" for column in (*columns, RESCUED_DATA))
-        lines = self._load(
-            "csv",
-            schema,
-            stream=True,
-            header=True,
-            enforceSchema=False,
-            escape='"',
-            multiLine=multi_line,
-            columnNameOfCorruptRecord=RESCUED_DATA,
+        reader = self.spark.readStream.options(**_CSV_STREAM)
+        # Spark spells a local URI with one slash or three, so schemes are left out of the count.
+        file = F.regexp_replace(unescape_uri("_metadata.file_path"), r"^[^:/]+:/+", "/")
+        root_length = len("/" + self._root().partition(":")[2].lstrip("/"))
+        source_file = F.substr(file, F.lit(root_length + 1)).alias("_source_file")
+        if multi_line:
+            records = reader.options(multiLine=True, **_CSV_FIELDS).csv(self.location, schema)
+            return records.select("*", source_file)
+        header = f"`{','.join(columns)}`"
+        lines = reader.options(**_CSV_WHOLE_LINES).csv(self.location, f"{header} string")
+        is_balanced = F.regexp_count(header, F.lit('"')) % 2 == 0
+        fields = F.when(is_balanced, F.from_csv(header, schema, _CSV_FIELDS))
+        rescued = F.when(F.isnull("fields"), F.col(header)).otherwise(F.col(f"fields.{RESCUED_DATA}"))
+        return lines.select(header, fields.alias("fields"), source_file).select(
+            *(f"fields.{column}" for column in columns), rescued.alias(RESCUED_DATA), "_source_file"
         )
-        return lines.withColumn("_source_file", self._within(unescape_uri("_metadata.file_path")))
 
-    def _load(self, kind: str, schema: str, stream: bool, **options: str | bool) -> DataFrame:
-        reader = self.spark.readStream if stream else self.spark.read
-        defaults = _STREAM_OPTIONS if stream else _BATCH_OPTIONS
-        return reader.format(kind).schema(schema).options(**defaults, **options).load(self.location)
-
-    def _within(self, path: Column) -> Column:
-        prefix = Storage(self.spark, self.location).qualified(self.location)
-        # Spark spells a local URI with one slash or three, so schemes are left out of the count.
-        without_scheme = F.regexp_replace(path, r"^[^:/]+:/+", "/")
-        length = len("/" + prefix.partition(":")[2].lstrip("/"))
-        return F.substr(without_scheme, F.lit(length + 1))
+    def _root(self) -> str:
+        return Storage(self.spark, self.location).qualified(self.location)
+
+
+def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = arrow_location(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        listed = system.get_file_info(FileSelector(base + folder))
+        if entries := [entry for entry in listed if not entry.base_name.startswith((".", "_"))]:
+            yield pa.record_batch(
+                {
+                    "path": [f"{folder}/{entry.base_name}" for entry in entries],
+                    "micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
+                    "length": [entry.size or 0 for entry in entries],
+                    "is_folder": [not entry.is_file for entry in entries],
+                }
+            )
+
+
+def _read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = arrow_location(root)
+    for batch in batches:
+        first, contents, size = 0, [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            with system.open_input_file(base + path) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                yield batch[first:end].append_column("content", pa.array(contents, pa.binary()))
+                first, contents, size = end, [], 0

@@ -25,6 +25,14 @@ def input_path(location: Location, name: str) -> str:
     return f"{str(location).rstrip('/')}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, location: Location, name: str) -> bool:
+    """Whether an input that a job can do without is there."""
+    if isinstance(location, Mapping) and name not in location:
+        return False
+    path = input_path(location, name)
+    return Storage(spark, path).exists(path)
+
+
 def relocate(location: Location, **paths: str) -> Location:
     """The inputs at ``location``, except for the named ones, which lie at the given paths."""
     names = location if isinstance(location, Mapping) else INPUT_COLUMNS
@@ -57,6 +65,11 @@ class Inputs:
         rows = stream_parquet(self.spark, self.paths[name], self._frames[name].schema)
         return _as_input(rows, name)
 
+    def stamp(self, name: str) -> str:
+        """Text that changes whenever a file with rows of the input is added, removed or rewritten."""
+        file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        return str(self._frames[name].selectExpr(f"sum(CAST({file} AS decimal(38)))").first()[0])
+
     def spread(self, name: str, stream: bool = False) -> DataFrame:
         """The input for work that is costly per row, such as decoding photos.
 

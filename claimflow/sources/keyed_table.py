@@ -3,16 +3,17 @@
 Parquet files cannot be edited, and rewriting a large table for a small batch would cost far more
 than the batch. So each numbered merge writes only its own rows, to its own folder, and the table
 is the newest row of each key. The catalog shows it as a view. A merge counts once its folder is
-marked, so one that failed is invisible and one that is replayed is skipped. Every so many merges
-the newest rows are written out whole, which bounds the work of a read.
+marked, so one that failed is invisible and one that is replayed is skipped. ``compact``
+writes the newest rows out whole, which bounds the work of a read.
 """
 
 import operator
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimflow.functions.sql_text import quote_name, quote_text
@@ -21,8 +22,6 @@ from claimflow.sources.backlog import run_available
 from claimflow.sources.filesystem import Storage, escape_glob
 from claimflow.tables import Table
 
-MAX_PARTS = 30
-
 _DONE = "_MERGED"
 
 
@@ -54,15 +53,15 @@ class KeyedTable:
         return self._live(self._newest(self._parts()))
 
     def before(
-        self, number: int, matching: DataFrame | None = None, where: Column | None = None
+        self, number: int, matching: DataFrame | None = None, days: list[date] | None = None
     ) -> DataFrame:
         """The rows as they stood before merge ``number``.
 
         ``matching`` has some of the key columns and keeps the rows that agree with one of its
-        rows. ``where`` lets the scan skip files; whenever it holds for a row, it must also hold
-        for the later rows of that key.
+        rows. ``days`` opens only those days' files, and those of rows whose ``day`` is null because
+        they span several. A key's day may become null, but must not change otherwise.
         """
-        return self._live(self._newest(self._parts(number), matching, where))
+        return self._live(self._newest(self._parts(number), matching, days))
 
     def merged_in(self, number: int) -> DataFrame:
         """The rows that merge ``number`` inserted or updated."""
@@ -84,10 +83,13 @@ class KeyedTable:
         if parts and number == _number(parts[-1]):
             return False
         self._write(_part(number, "merge"), rows, deleted)
-        if len(parts) >= MAX_PARTS:
-            self._write(_part(number, "whole"), self._newest(self._parts()), "_deleted")
         return True
 
+    def compact(self) -> None:
+        """Fold all merges so far into one folder."""
+        if len(parts := self._parts()) > 1:
+            self._write(_part(_number(parts[-1]), "whole"), self._newest(parts), "_deleted")
+
     def feed(
         self,
         stream: DataFrame,
@@ -101,8 +103,8 @@ class KeyedTable:
 
     def publish(self) -> DataFrame:
         """Point the catalog's view at the current rows, and return them."""
-        if parts := self._parts():
-            stored = "parquet." + quote_name(f"{escape_glob(self._folder)}/{{{','.join(parts)}}}")
+        if self._folders(parts := self._parts()):
+            stored = "parquet." + quote_name(f"{escape_glob(self._folder)}/{self._pattern(parts)}")
         else:
             stored = f"inline(CAST(NULL AS array<struct<{self._stored_schema}>>))"
         self._spark.sql(
@@ -117,19 +119,26 @@ class KeyedTable:
     def _parts(self, before: int | None = None) -> list[str]:
         return _needed(_marked_parts(self._storage, self._folder), before)
 
+    def _pattern(self, parts: Sequence[str]) -> str:
+        return f"{{{','.join(parts)}}}{'/month=*' if self._table.by_day else ''}"
+
+    def _folders(self, parts: Sequence[str], days: list[date] | None = None) -> list[str]:
+        folders = self._storage.find(self._folder, self._pattern(parts)) if parts else []
+        months = {"none", *(day.isoformat()[:7] for day in days or ())}
+        return [folder for folder in folders if days is None or folder.rpartition("=")[2] in months]
+
     def _stored_columns(self) -> str:
-        stored = self._spark.read.parquet(*(f"{self._folder}/{part}" for part in self._parts()))
+        stored = self._spark.read.parquet(*self._folders(self._parts()))
         return stored.drop("_merge", "_deleted").schema.toDDL()
 
     def _newest(
-        self, parts: Sequence[str], matching: DataFrame | None = None, where: Column | None = None
+        self, parts: Sequence[str], matching: DataFrame | None = None, days: list[date] | None = None
     ) -> DataFrame:
-        if not parts:
+        if not (folders := self._folders(parts, days)):
             return local_frame(self._spark, [], self._stored_schema)
-        folders = [f"{self._folder}/{part}" for part in parts]
         rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
-        if where is not None:
-            rows = rows.where(where)
+        if days is not None:
+            rows = rows.where(rows["day"].isin(days) | rows["day"].isNull())
         if matching is not None:
             agree = (rows[name].eqNullSafe(matching[name]) for name in matching.columns)
             rows = rows.join(matching, reduce(operator.and_, agree), "left_semi")
@@ -141,9 +150,12 @@ class KeyedTable:
     def _write(self, part: str, rows: DataFrame, deleted: str) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
         stored = rows.selectExpr(*typed, f"{_number(part)}L AS _merge", f"{deleted} AS _deleted")
-        if self._table.sort_by:
-            stored = stored.sortWithinPartitions(*self._table.sort_by)
-        stored.write.parquet(f"{self._folder}/{part}")
+        writer = stored.write
+        if self._table.by_day:
+            months = stored.selectExpr("*", "nvl(left(day, 7), 'none') AS month")
+            months = months.hint("rebalance", "month").sortWithinPartitions("month", "day")
+            writer = months.write.partitionBy("month")
+        writer.parquet(f"{self._folder}/{part}")
         self._storage.create(f"{self._folder}/{part}/{_DONE}")
 
 

@@ -18,7 +18,7 @@ from claimflow.schemas import INPUT_COLUMNS
 from claimflow.sources.backlog import run_available
 from claimflow.sources.inputs import Location, stream_input
 from claimflow.sources.warehouse import Warehouse
-from claimflow.streaming.running_totals import accumulate, days_in, on_days
+from claimflow.streaming.running_totals import accumulate, days_in
 
 RECORD_KEY = ["shard", "message_offset"]
 LATE_AFTER_SECONDS = 600
@@ -28,6 +28,7 @@ _LANDING = {
     tables.LANDING_TELEMETRY: ("NOT malformed", list(INPUT_COLUMNS["telemetry"])),
     tables.LANDING_MALFORMED: ("malformed", ["value"]),
 }
+_SHARD_RANGE = "shard = {} AND message_offset BETWEEN {} AND {}"
 _BITMAPS = ("records", "malformed", "late")
 _HOUR = "shard int, hour_start timestamp"
 
@@ -49,15 +50,16 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> tuple[DataFrame,
 
     def land_batch(batch: DataFrame, _: int) -> None:
         with cached(_decoded(batch)) as records:
-            days, first, last = records.agg(
-                F.collect_set("broker_date"), F.min("message_offset"), F.max("message_offset")
-            ).first()
+            spans = (F.min("message_offset"), F.max("message_offset"), F.collect_set("broker_date"))
+            shards = records.groupBy("shard").agg(*spans).collect()
+            days = {day for *_, shard_days in shards for day in shard_days}
+            in_range = _any_of([_SHARD_RANGE.format(*shard) for shard in shards] or ["false"])
 
             def add_missing(table: tables.Table) -> None:
-                landed = warehouse.read_partitions(table, days)
-                nearby = landed.where(F.col("message_offset").between(first, last))
+                landed = warehouse.read_partitions(table, days).where(in_range)
                 new = _rows_for(table, records).dropDuplicates(RECORD_KEY)
-                warehouse.write_partitions(table, new.join(nearby, RECORD_KEY, "left_anti"))
+                missing = new.join(landed, RECORD_KEY, "left_anti")
+                warehouse.write_partitions(table, missing.hint("rebalance", "broker_date"))
 
             for_each(warehouse.spark, add_missing, _LANDING)
 
@@ -100,7 +102,7 @@ def watch_feed(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
         unions = dict.fromkeys(_BITMAPS, F.bitmap_or_agg)
         accumulate(blocks, number, _offset_blocks(batch), {**totals, **unions})
         touched = blocks.merged_in(number)
-        hours = blocks.before(number + 1, touched.select(*health.key), on_days(days_in(touched)))
+        hours = blocks.before(number + 1, touched.select(*health.key), days_in(touched))
         figures = hours.groupBy(*health.key).agg(
             *(function(column).alias(column) for column, function in totals.items()),
             *(F.sum(F.bitmap_count(column)).alias(column) for column in _BITMAPS),
@@ -118,6 +120,13 @@ def stream_feed_health(
     return watch_feed(Warehouse(spark, output_dir), messages)
 
 
+def _any_of(conditions: list[str]) -> str:
+    """Nested by halves, since a chain over thousands of shards would overflow the planner's stack."""
+    middle = len(conditions) // 2
+    halves = (conditions[:middle], conditions[middle:])
+    return f"({' OR '.join(map(_any_of, halves))})" if middle else conditions[0]
+
+
 def _decoded(records: DataFrame) -> DataFrame:
     # A new load id for each attempt means that files are only ever added, never overwritten.
     partition = {"broker_date": utc_date("broker_time"), "load_id": F.lit(f"l{uuid.uuid4().hex}")}

@@ -8,24 +8,14 @@ from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimflow.runtime import cached
 from claimflow.sources.keyed_table import KeyedTable
 
-# A batch that spans more days than this is a backfill, for which skipping days saves little.
-_MOST_DAYS = 400
 
-
-def days_in(rows: DataFrame, day: Column | str = "day") -> list[date] | None:
-    """The different days of a batch, or None if they are too many to be worth listing."""
-    days = rows.select(day).distinct().take(_MOST_DAYS + 1)
-    return [row[0] for row in days] if len(days) <= _MOST_DAYS else None
-
-
-def on_days(days: list[date] | None) -> Column | None:
-    """A filter that lets a scan skip other days. A null ``day`` marks a row that spans several."""
-    return None if days is None else F.col("day").isin(days) | F.isnull("day")
+def days_in(rows: DataFrame, day: Column | str = "day") -> list[date]:
+    """The different days of a batch, whose number the calendar bounds."""
+    return [row[0] for row in rows.select(day).dropna().distinct().collect()]
 
 
 def accumulate(
@@ -42,7 +32,7 @@ def accumulate(
         table.merge(number, partials)
         return
     with cached(partials):
-        earlier = table.before(number, partials.select(*table.key), on_days(days_in(partials)))
+        earlier = table.before(number, partials.select(*table.key), days_in(partials))
         totals = (
             partials.unionByName(earlier)
             .groupBy(*table.key, "day")

@@ -1,40 +1,36 @@
-"""Mirroring the relational source from its change log, instead of copying it whole.
+"""Keeping the landing copies of the relational source current from its change logs."""
 
-A change is the row as it now stands, with an ``operation`` (``insert``, ``update`` or ``delete``)
-and a ``change_no`` that rises in the order of the source's commits. Business keys repeat and can be
-null, so rows are identified by ``source_row``, the source's own primary key.
-"""
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from claimflow.operators.changes import apply_changes, is_accepted, latest_changes
 from claimflow.operators.frames import stack
 from claimflow.operators.quality import profile_columns
-from claimflow.runtime import for_each
+from claimflow.runtime import for_each, together
+from claimflow.schemas import CHANGE_LOGS, SOURCE_KEYS
+from claimflow.sources.freshness import rebuild
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
-from claimflow.tables import LANDING_MIRRORS, Table
-
-_IS_DELETE = """
-    CASE WHEN operation IN ('insert', 'update', 'delete') THEN operation = 'delete'
-         ELSE raise_error(concat('unknown change operation: ', nvl(operation, 'null'))) END
-"""
+from claimflow.tables import LANDING_MIRRORS, LATEST_CHANGES, REJECTED_CHANGES
 
 
-def mirror_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
-    """Apply a stream of changes to ``table``, and return its current rows.
+def track_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
+    """Keep each key's latest change from a stream of them, and set the unacceptable ones aside.
 
-    The highest ``change_no`` of a key wins, so changes may come twice or out of order, and a late
-    update cannot bring back a deleted row.
+    The highest ``change_no`` wins, so changes may come twice or out of order, and a late update
+    cannot bring back a deleted row.
     """
-    mirror = warehouse.keyed(table, changes.drop("operation").schema.toNullable().toDDL())
-    newest_first = Window.partitionBy(*table.key).orderBy(F.desc(table.sequence))
+    key = SOURCE_KEYS[name]
+    latest = warehouse.keyed(LATEST_CHANGES[name], changes.schema.toNullable().toDDL())
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        ranked = batch.withColumn("_recency", F.row_number().over(newest_first))
-        mirror.merge(number, ranked.where("_recency = 1"), deleted=_IS_DELETE)
+        latest.merge(number, latest_changes(batch, key))
 
-    return mirror.feed(changes, merge_batch)
+    stored, _ = together(
+        warehouse.spark,
+        lambda: latest.feed(changes, merge_batch),
+        lambda: warehouse.append_stream(REJECTED_CHANGES[name], changes.where(~is_accepted(key))),
+    )
+    return stored
 
 
 def land_source_changes(
@@ -42,12 +38,16 @@ def land_source_changes(
 ) -> DataFrame:
     """Merge new changes of customers, policies and claims into landing, and profile the result.
 
-    ``inputs`` holds the three change logs under their tables' names.
+    ``inputs`` holds the three tables as they were before any change, and their change logs. A table
+    without new changes is not written again.
     """
-    logs, warehouse = Inputs(spark, inputs, LANDING_MIRRORS), Warehouse(spark, output_dir)
+    source = Inputs(spark, inputs, [*CHANGE_LOGS, *CHANGE_LOGS.values()])
+    warehouse = Warehouse(spark, output_dir)
 
     def mirror(name: str) -> DataFrame:
-        current = mirror_changes(warehouse, LANDING_MIRRORS[name], logs.stream(name))
-        return profile_columns(current.drop("change_no"))
+        latest = track_changes(warehouse, name, source.stream(CHANGE_LOGS[name]))
+        merged = apply_changes(source[name], latest, SOURCE_KEYS[name])
+        sources = [source.stamp(name), latest]
+        return profile_columns(rebuild(warehouse, LANDING_MIRRORS[name], sources, lambda: merged))
 
-    return stack("table_name", dict(zip(LANDING_MIRRORS, for_each(spark, mirror, LANDING_MIRRORS))))
+    return stack("table_name", dict(zip(CHANGE_LOGS, for_each(spark, mirror, CHANGE_LOGS))))

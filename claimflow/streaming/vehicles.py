@@ -13,7 +13,7 @@ from claimflow.runtime import cached
 from claimflow.sources.inputs import Location, stream_input
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.broker_feed import land_messages
-from claimflow.streaming.running_totals import accumulate, days_in, on_days
+from claimflow.streaming.running_totals import accumulate, days_in
 
 _SPEED_COLUMNS = ("chassis_no", "event_timestamp", "speed")
 
@@ -70,7 +70,7 @@ def track_trips(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
         with cached(fragments):
             gap = F.make_dt_interval(secs=F.lit(telematics.TRIP_GAP_SECONDS))
             reach = F.array(utc_date(F.col("trip_start") - gap), utc_date(F.col("trip_end") + gap))
-            nearby = on_days(days_in(fragments, F.explode(reach)))
+            nearby = days_in(fragments, F.explode(reach))
             earlier = trips.before(number, fragments.select("chassis_no").distinct(), nearby)
             trips.merge(number, _as_stored(_trip_changes(earlier, fragments)), deleted="absorbed")
 

@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from claimflow.schemas import SOURCE_KEYS
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Its layer is both its namespace and its quality tier.
 
     One with a ``key`` takes upserts. Of two rows for a key, the one with the higher ``sequence``
-    column wins, or else the one that was merged later. Its files are ordered by ``sort_by``, so
-    that a lookup on those columns can skip most of each file.
+    column wins, or else the one that was merged later. One that is ``by_day`` has a ``day``
+    column, by which its files are laid out so that a lookup of some days can skip the others.
     """
 
     layer: str
@@ -19,7 +21,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     sequence: str | None = None
-    sort_by: tuple[str, ...] = ()
+    by_day: bool = False
     write_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
@@ -29,17 +31,25 @@ PHOTO_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.
 
 LANDING_SNAPSHOTS = {
     name: Table("landing", name, f"Latest full copy of the source's {name}")
-    for name in ("customers", "policies", "claims")
+    for name in SOURCE_KEYS
 }
 LANDING_MIRRORS = {
+    name: Table("landing", f"{name}_current", f"The source's {name}, kept current from its changes")
+    for name in SOURCE_KEYS
+}
+LATEST_CHANGES = {
     name: Table(
         "landing",
-        f"{name}_current",
-        f"The source's {name}, kept current from its changes",
-        key=("source_row",),
+        f"{name}_latest_changes",
+        f"The latest change to each key of the source's {name}",
+        key=(key,),
         sequence="change_no",
     )
-    for name in ("customers", "policies", "claims")
+    for name, key in SOURCE_KEYS.items()
+}
+REJECTED_CHANGES = {
+    name: Table("landing", f"{name}_rejected_changes", "Changes without a key or a known operation")
+    for name in SOURCE_KEYS
 }
 LANDING_TELEMETRY = Table(
     "landing", "telemetry", "Readings decoded from broker records", ("broker_date", "load_id")
@@ -90,6 +100,7 @@ RESIZED_TRAINING_IMAGES = Table(
 )
 DAMAGE_LABELS = Table("silver", "damage_labels", "Damage labels and their numbers")
 RULES = Table("silver", "claims_rules", "Adjudication rules, applied in the order of their ids")
+POLICY_HISTORY = Table("silver", "policy_history", "Every version of each policy, deletes included")
 ADDRESS_LOOKUP = Table("silver", "address_lookup", "Coordinates of the customers' addresses")
 
 TELEMATICS = Table("gold", "aggregated_telematics", "Mean speed and position of each vehicle")
@@ -122,21 +133,21 @@ VEHICLE_HOURS = Table(
     "vehicle_hours",
     "Speeds per vehicle and clock hour",
     key=("chassis_no", "hour_start"),
-    sort_by=("day",),
+    by_day=True,
 )
 VEHICLE_TRIPS = Table(
     "gold",
     "vehicle_trips",
     "Unbroken runs of readings, with the speed rule's verdict",
     key=("chassis_no", "trip_start"),
-    sort_by=("day",),
+    by_day=True,
 )
 FEED_OFFSETS = Table(
     "gold",
     "feed_offsets",
     "Bitmaps of the broker offsets seen so far",
     key=("shard", "hour_start", "block"),
-    sort_by=("day",),
+    by_day=True,
 )
 FEED_HEALTH = Table(
     "gold", "feed_health", "Repeated, unreadable and late messages", key=("shard", "hour_start")
@@ -164,7 +175,8 @@ def report_table(report: str) -> Table:
 
 def find_table(layer: str, name: str) -> Table:
     """The table that this module declares under a name, or else a plain one without a comment."""
-    groups = (LANDING_SNAPSHOTS, LANDING_MIRRORS, BRONZE, SILVER, globals())
+    landing = (LANDING_SNAPSHOTS, LANDING_MIRRORS, LATEST_CHANGES, REJECTED_CHANGES)
+    groups = (*landing, BRONZE, SILVER, globals())
     declared = [table for group in groups for table in group.values() if isinstance(table, Table)]
     declared.append(violations_table(name.removesuffix("_violations")))
     declared.append(report_table(name.removeprefix("report_")))

@@ -176,4 +176,23 @@ def write_odd_book(landing: Landing, seed: int = 7) -> str:
     places = [("North, 00120", 40.7, -74.0), ("North, 120", None, 3.0), (", ", -40.5, 106.5)]
     deliver("gazetteer", [dict(zip(("address", "latitude", "longitude"), row)) for row in places])
     landing.deliver("claims_rules", [])
+
+    def changes(rows: list[dict], key_column: str, *new_keys) -> list[dict]:
+        operations = ["insert", "delete", *["update"] * 4] * 3 + ["UPDATE", "lock", None]
+        days = ["2014-01-01", "2020-06-15 23:59:59", "2020-06-16", "2021-01-01", "2026-01-01"]
+        keys = [row[key_column] for row in rows[::2]] + [*new_keys, None] * 2
+        return [
+            {
+                **pick(rows),
+                key_column: pick(keys),
+                "change_no": 3 * number,
+                "operation": pick(operations),
+                "committed_at": datetime.fromisoformat(pick(days)),
+            }
+            for number in range(len(rows))
+        ]
+
+    deliver("customer_changes", changes(customers, "customer_id", 41, 42), repeats=5)
+    deliver("policy_changes", changes(policies, "policy_no", "P0", "P0", "P61"), repeats=9)
+    deliver("claim_changes", changes(claims, "claim_no", "C410", "C411"), repeats=30)
     return landing.folder

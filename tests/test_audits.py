@@ -8,8 +8,7 @@ from claimflow.plans.audits.data_quality import expectation_violations
 from claimflow.plans.audits.evidence import reused_photos
 from claimflow.plans.layers.gold import resolve_addresses
 from claimflow.runtime import local_frame
-from claimflow.specifications import Specifications
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_rows
 
 
 def test_a_caller_s_expectations_set_whole_rows_aside(spark, landing, output_dir, warehouse):
@@ -40,10 +39,10 @@ def test_each_address_is_asked_about_once_and_failures_give_nulls(spark, landing
     assert questions.value == 4
 
 
-def test_a_gazetteer_too_large_to_broadcast_gives_the_same_answers(spark, odd_book, monkeypatch):
+def test_a_gazetteer_too_large_to_broadcast_is_refused(spark, odd_book, monkeypatch):
     monkeypatch.setattr(geocoding, "MAX_BROADCAST_ADDRESSES", 2)
-    sql = Specifications().sql("resolve_addresses")
-    assert_matches_sql(resolve_addresses(spark, odd_book), sql, odd_book)
+    with pytest.raises(ValueError, match="at most 2 gazetteer addresses"):
+        resolve_addresses(spark, odd_book)
 
 
 def test_a_photo_is_reused_by_its_content_and_never_by_an_ambiguous_name(spark, landing):

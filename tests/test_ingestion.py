@@ -9,10 +9,17 @@ import pytest
 
 from claimflow.plans.layers import bronze, silver
 from claimflow.plans.layers.landing import land_source_tables
-from claimflow.schemas import LANDING_TABLES, MissingColumnError
+from claimflow.schemas import CHANGE_LOGS, LANDING_TABLES, MissingColumnError
 from claimflow.sources.inputs import Inputs
-from claimflow.streaming.source_changes import land_source_changes, mirror_changes
-from claimflow.tables import BRONZE, EXPECTATION_COUNTS, LANDING_MIRRORS, LANDING_SNAPSHOTS, SILVER
+from claimflow.streaming.source_changes import land_source_changes
+from claimflow.tables import (
+    BRONZE,
+    EXPECTATION_COUNTS,
+    LANDING_MIRRORS,
+    LANDING_SNAPSHOTS,
+    REJECTED_CHANGES,
+    SILVER,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.landing import forget_last_commits, read_input
 
@@ -47,31 +54,28 @@ def test_a_split_column_without_values_loses_no_row(spark, database):
     assert_rows(database.read(spark, "unkeyed", "k"), [(0, None), (1, None), (2, None)])
 
 
-def test_changes_apply_in_commit_order_however_they_arrive(spark, landing, output_dir, warehouse):
+def test_changes_apply_in_their_log_s_order_however_they_arrive(
+    spark, landing, output_dir, warehouse
+):
     def log(*changes: tuple) -> None:
-        fields = ("source_row", "change_no", "operation", "claim_no")
-        rows = [dict(zip(fields, change)) for change in changes]
-        for name in LANDING_MIRRORS:
-            landing.deliver(name, rows, source_row="bigint", change_no="bigint", operation="string")
+        fields = ("claim_no", "change_no", "operation", "age")
+        for name in CHANGE_LOGS.values():
+            landing.deliver(name, [dict(zip(fields, change)) for change in changes])
 
-    log((1, 3, "update", "b"), (1, 1, "insert", "a"), (2, 9, "delete", None), (3, 4, "insert", "c"))
+    for name in CHANGE_LOGS:
+        landing.deliver(name, [{"claim_no": key, "age": 0} for key in [*"AABEE", None]])
+    log(("A", 3, "update", 3), ("A", 1, "insert", 1), ("B", 9, "delete"), ("C", 4, "insert", 4))
     land_source_changes(spark, landing.folder, output_dir)
     forget_last_commits(output_dir)
-    log(
-        (2, 2, "insert", "late"),
-        (1, 1, "insert", "a"),
-        (3, 10, "delete", None),
-        (4, 11, "insert", "d"),
-    )
+    log(("B", 2, "insert", 2), ("A", 1, "insert", 1), ("C", 10, "delete"), ("D", 11, "update", 11))
+    log(("A", 12, "truncate"), ("A", 13, None), ("A", 14, "DELETE"), (None, 15, "delete"))
     profile = land_source_changes(spark, landing.folder, output_dir)
-    mirror = warehouse.read(LANDING_MIRRORS["claims"])
-    assert_rows(mirror.select("source_row", "claim_no"), [(1, "b"), (4, "d")])
-    assert_rows(profile.select("row_count").distinct(), [(2,)])
 
-    log((5, 12, "truncate", None))
-    changes = Inputs(spark, landing.folder, ["claims"]).stream("claims")
-    with pytest.raises(Exception, match="unknown change operation: truncate"):
-        mirror_changes(warehouse, LANDING_MIRRORS["claims"], changes)
+    mirror = warehouse.read(LANDING_MIRRORS["claims"]).select("claim_no", "age")
+    assert_rows(mirror, [("A", 3), ("D", 11), ("E", 0), ("E", 0), (None, 0)])
+    assert_rows(profile.where("table_name = 'claims'").select("row_count").distinct(), [(5,)])
+    rejected = warehouse.read(REJECTED_CHANGES["claims"]).select("change_no")
+    assert_rows(rejected, [(12,), (13,), (14,), (15,)])
 
 
 def test_bronze_holds_every_landed_row_once_across_restarts(
@@ -121,7 +125,8 @@ def test_an_input_without_a_required_column_is_refused_by_name(spark, odd_book,
 
 
 def test_claim_photos_keep_their_paths_and_a_rerun_replaces_them(spark, tmp_path, output_dir):
-    folder, names = tmp_path / "claim photos", ["/a/5% x+y.jpg", "/k=v/[1].txt", "/%20.jpg"]
+    folder = tmp_path / "claim photos"
+    names = ["/a/5% x+y.jpg", "/k=v/[1].txt", "/%20.jpg", "/a/b/IMG 12:30:01.jpg", "/packed.gz"]
     for name in [*names, "/a/_hidden", "/a/.hidden"]:
         put(Path(f"{folder}{name}"), b"same")
     put(folder / "empty.jpg", b"")
@@ -136,11 +141,30 @@ def test_a_late_training_photo_with_an_old_time_is_taken_once(spark, tmp_path, o
     folder = tmp_path / "training"
     put(folder / "1-ok (2).png", b"new")
     bronze.ingest_training_images(spark, str(folder), output_dir)
-    put(folder / "deep" / "2+x.png", b"old", year=1999)
-    forget_last_commits(output_dir)
+    put(folder / "deep" / "2+x 12:30.png", b"old", year=1999)
+    bronze.ingest_training_images(spark, str(folder), output_dir)
+    written = set(Path(output_dir).rglob("*.parquet"))
     assert_rows(
         bronze.ingest_training_images(spark, str(folder), output_dir),
-        [listed("/1-ok (2).png", b"new"), listed("/deep/2+x.png", b"old", 1999)],
+        [listed("/1-ok (2).png", b"new"), listed("/deep/2+x 12:30.png", b"old", 1999)],
+    )
+    assert set(Path(output_dir).rglob("*.parquet")) == written
+
+
+def test_a_quoted_line_break_ties_no_claim_to_half_a_name(spark, tmp_path, output_dir, warehouse):
+    # A file name with a line break in it, made up for the test.
+    lines = '"a\nb.jpg",1,C1,V\n"c ""x"", y", 007 ,"",#\n,,,\n'
+    put(tmp_path / "in" / "sent 12:30.csv", f"{HEADER}{lines}".encode())
+    bronze.ingest_image_metadata(spark, str(tmp_path / "in"), output_dir)
+    stored = warehouse.read(BRONZE["claim_images_metadata"]).drop("_ingestion_timestamp")
+    assert_rows(
+        stored.where("_source_file = '/sent 12:30.csv'").drop("_source_file"),
+        [
+            (None, None, None, None, '"a'),
+            (None, None, None, None, 'b.jpg",1,C1,V'),
+            ('c "x", y', " 007 ", None, "#", None),
+            (None, None, None, None, None),
+        ],
     )
 
 

@@ -10,7 +10,7 @@ from claimflow import tables
 from claimflow.operators import epochs, models, scoring
 from claimflow.operators.models import DamageModel
 from claimflow.operators.training import NoExamplesError, fit_best_candidate, with_subset
-from claimflow.plans.photos import by_epoch, prediction, preparation, training
+from claimflow.plans.photos import by_epoch, prediction, preparation, registry, training
 from claimflow.runtime import local_frame
 from claimflow.sources.inputs import input_path, relocate
 from claimflow.specifications import Specifications
@@ -94,12 +94,25 @@ def test_a_caller_s_predictor_sees_only_usable_vectors(spark, odd_book):
     for row in rows:
         vector = vectors.get(row.path)
         assert row.predicted_label == (vector and ("up" if vector[0] > 0 else "down"))
+    rows = prediction.claim_images_predicted(spark, odd_book, make_predictor=make_predictor).collect()
+    assert len(rows) == prediction.claim_images_predicted(spark, odd_book).count()
+    for row in rows:
+        vector = vectors.get(row.image_path)
+        assert row.label == (vector and ("up" if vector[0] > 0 else "down"))
+
+
+def test_own_models_are_numbered_after_the_delivered_ones(spark, odd_book, warehouse):
+    delivered, own = registry.delivered_models(spark, odd_book), DamageModel(["a"], [0.0], [[0.1]])
+    assert registry.register_model(warehouse, tables.DAMAGE_MODELS, own, "new", delivered).version == 10
+    assert [model.version for model in registry.known_models(warehouse)] == [1, 2, 4, 9, 10]
+    with pytest.raises(ValueError, match="both numbered 10"):
+        registry.known_models(warehouse, [DamageModel(["a"], [0.0], [[0.2]], version=10)])
 
 
 def test_a_new_version_takes_over_the_alias_until_it_is_given_back(spark, output_dir, warehouse):
     for bias in (1.0, 2.0):
         model = DamageModel(["a", "b"], [bias, 0.0], [[0.1], [0.2]])
-        training.register_model(warehouse, tables.DAMAGE_MODELS, model, "prod")
+        registry.register_model(warehouse, tables.DAMAGE_MODELS, model, "prod")
     saved = models.load_models(warehouse.read(tables.DAMAGE_MODELS))
     assert [
         (m.version, m.aliases, m.biases[0]) for m in saved
@@ -155,10 +168,10 @@ def test_each_epoch_s_figures_belong_to_its_saved_model(spark, sample, output_di
     assert best.validation_loss == min(row.validation_loss for row in history)
     assert best.validation_accuracy >= 0.7
 
-    registry = warehouse.read(tables.DAMAGE_MODELS)
+    versions = warehouse.read(tables.DAMAGE_MODELS)
     saved = {row.epoch: row for row in warehouse.read(tables.MODEL_EPOCHS).collect()}
-    assert len(saved) == 20 and saved[best.epoch].classes == registry.first().classes
-    (model,), vectors = models.load_models(registry), usable_vectors(sample)
+    assert len(saved) == 20 and saved[best.epoch].classes == versions.first().classes
+    (model,), vectors = models.load_models(versions), usable_vectors(sample)
     split = preparation.split_train_validation(spark, sample).collect()
     usable = [row for row in split if row.label and row.path in vectors]
     assert best.examples == len(usable)

@@ -64,7 +64,7 @@ def test_without_dates_each_stored_report_has_its_own_period(
     spark, odd_book, output_dir, warehouse
 ):
     dashboard.dashboard_refresh(spark, odd_book, output_dir, START, END)
-    dashboard.dashboard_refresh(spark, odd_book, output_dir, start=None, end=None)
+    dashboard.dashboard_refresh(spark, odd_book, output_dir)
     for name in dashboard.CHARTS:
         assert_matches_sql(warehouse.read(report_table(name)), Specifications().sql(name), odd_book)
 
@@ -107,6 +107,13 @@ def test_the_largest_possible_amount_can_be_a_quantile(spark, landing):
     assert_rows(quantiles, [(None, None, 3, Decimal("0.07"), most, most)])
 
 
+def test_a_long_amount_is_not_rounded_as_a_quantile(spark, landing):
+    totals = [Decimal(f"1234567890123456.{cents}") for cents in (77, 78, 79)]
+    landing.deliver("claims", [{"total": total} for total in totals])
+    quantiles = distributions.approx_claim_quantiles(spark, landing.folder)
+    assert_rows(quantiles, [(None, None, 3, totals[1], totals[2], totals[2])])
+
+
 def test_few_active_vehicles_are_counted_exactly(spark, odd_book):
     exact = f"""
         SELECT coalesce(month, 'all'), count(*), count(DISTINCT chassis_no)

@@ -15,6 +15,7 @@ from claimflow.tables import CLAIM_INSIGHTS, RULES
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.landing import read_input
 
+REACHES_OUT = "id, 0) + IF(true, 1"
 GOOD_CLAIM = {
     "claim_date": date(2020, 6, 15),
     "pol_eff_date": date(2020, 1, 1),
@@ -82,7 +83,8 @@ def test_later_rules_see_and_replace_earlier_results_in_any_letter_case(spark):
 
 
 @pytest.mark.parametrize(
-    "code", ["CASE WHEN (", "missing > 1", "explode(array(1, 2))", "sum(id)", "1 / (id - 1)"]
+    "code",
+    ["CASE WHEN (", "missing > 1", "explode(array(1, 2))", "sum(id)", "1 / (id - 1)", REACHES_OUT],
 )
 def test_a_rule_that_cannot_be_evaluated_is_named_and_nothing_is_replaced(spark, warehouse, code):
     insights.store_insights(warehouse, spark.range(1), numbered(("old", "1", True)))
@@ -116,25 +118,31 @@ def test_a_dry_run_reports_every_rule_and_never_stops(spark):
         ("ODD", "'replaced'", True),
         ("echo", "odd", False),
     )
-    broken = [(rule.rule_id, None, rule.check_name, False, 0) for rule in stored[2:6]]
+    broken = [(rule.rule_id, None, rule.check_name, False, 0) for rule in stored[2:4]]
     assert_rows(
         rules.dry_run(spark.range(3), stored),
         [
             *[(1, "true", "odd", True, 1), (1, "false", "odd", True, 2)],
             *[(2, "yes", "draft", True, 1), (2, None, "draft", True, 2)],
             *broken,
+            *[(5, result, "divides", True, 1) for result in ("-1.0", None, "1.0")],
+            *[(6, result, "needs_divides", True, 1) for result in ("false", None, "true")],
             *[(7, "replaced", "ODD", True, 3), (8, "replaced", "echo", True, 3)],
         ],
     )
     assert_rows(rules.dry_run(spark.range(3), []), [])
 
 
-def test_a_dry_run_accepts_nothing_but_one_working_expression(spark):
+def test_a_rule_is_valid_by_its_form_and_null_where_it_fails(spark):
     malformed = ["", "*", "id big", "id, id", "1) + (2", "SELECT 1", "nope(id)", "DATE '2020-13-1'"]
     failing = ["string(id) RLIKE '('", "raise_error('no')", "int(concat(id, 'x'))"]
     failing += [f"date_format(timestamp_seconds(id), '{pattern}')" for pattern in ("YYYY", "bad")]
-    stored = numbered(*(("check", code, True) for code in malformed + failing))
-    expected = [(rule.rule_id, None, "check", False, 0) for rule in stored]
+    failing += ["id + 1 / 0", "id / 0 + id / 0", "id / 0"]
+    stored = numbered(*(("check", code, True) for code in [*malformed, REACHES_OUT, *failing]))
+    expected = [
+        (rule.rule_id, None, "check", *((True, 3) if rule.check_code in failing else (False, 0)))
+        for rule in stored
+    ]
     assert_rows(rules.dry_run(spark.range(3).selectExpr("id", "1 AS one"), stored), expected)
 
 

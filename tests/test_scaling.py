@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.jobs import JOBS
-from claimflow.operators.skew import join_summary, regroup
+from claimflow.operators.skew import join_summary, keep_likely_matches, regroup
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,8 +30,6 @@ def plan_of(frame: DataFrame, capsys) -> str:
         "confusion_matrix",
         "dropped_claims",
         "photo_link_audit",
-        "incident_speed_check",
-        "incident_location",
     ],
 )
 def test_no_python_no_products_no_forced_broadcast_and_no_photo_bytes(
@@ -42,6 +40,23 @@ def test_no_python_no_products_no_forced_broadcast_and_no_photo_bytes(
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|content|_rescued_data", plan)
 
 
+@pytest.mark.parametrize("name", ["incident_speed_check", "incident_location"])
+def test_readings_are_pruned_by_a_bounded_bitmap_before_any_sort_or_shuffle(
+    spark, odd_book, configure, capsys, name
+):
+    configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(JOBS[name](spark, odd_book), capsys)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|content|_rescued_data|policies", plan)
+    assert plan.count("BroadcastExchange") == 1
+    down_to_scan = re.search(r"BroadcastHashJoin .*_word.*(?s:.*?)FileScan.*", plan)[0]
+    assert "telemetry" in down_to_scan and not re.search("Sort|Exchange", down_to_scan)
+
+
+def test_the_bitmap_keeps_every_match_and_hardly_anything_else(spark):
+    kept = keep_likely_matches(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert kept.where("id % 100 = 0").count() == 1000 and kept.count() < 1020
+
+
 def test_telemetry_is_scanned_once_and_its_times_are_parsed_once(spark, odd_book, capsys):
     plan = plan_of(JOBS["incident_speed_check"](spark, odd_book), capsys)
     assert len(

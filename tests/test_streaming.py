@@ -1,15 +1,18 @@
 """Incremental jobs end with the batch result, whatever the deliveries, stops and replays."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from claimflow import tables
 from claimflow.jobs import JOBS
+from claimflow.operators import scoring
 from claimflow.plans.adjudication.redecision import upsert_claim_decisions
 from claimflow.runtime import local_frame
 from claimflow.sources.filesystem import Storage
 from claimflow.sources.inputs import input_path, relocate
+from claimflow.sources.keyed_table import KeyedTable
 from claimflow.specifications import Specifications
 from claimflow.streaming import broker_feed, intake, vehicles
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -133,3 +136,57 @@ def test_new_photos_redecide_only_their_claims_even_after_a_stop(
         else:
             assert (row.previous_release, row.merge_action) == (None, "inserted")
     assert_rows(upsert_claim_decisions(spark, inputs, output_dir, 2), map(tuple, rows))
+
+
+def test_only_the_photos_of_touched_claims_are_scored(
+    spark, odd_book, landing, output_dir, monkeypatch
+):
+    inputs = relocate(odd_book, claim_images=input_path(landing.folder, "claim_images"))
+    landing.deliver("claim_images", read_input(odd_book, "claim_images"))
+    decided = {row.claim_no for row in upsert_claim_decisions(spark, inputs, output_dir, 1).collect()}
+    scored, with_prediction = [], scoring.with_prediction
+
+    def counting(vectors, *others):
+        scored.append(vectors.count())
+        return with_prediction(vectors, *others)
+
+    monkeypatch.setattr(scoring, "with_prediction", counting)
+    upsert_claim_decisions(spark, inputs, output_dir, 2)
+    lines = read_input(odd_book, "claim_images_metadata")
+    name = max(line["image_name"] or "" for line in lines if line["claim_no"] == min(decided - {""}))
+    landing.deliver("claim_images", [{"path": f"/again/{name}"}])
+    merged = upsert_claim_decisions(spark, inputs, output_dir, 3)
+    assert not merged.where("merge_action = 'updated'").isEmpty()
+    assert scored[0] == 0 and 0 < scored[1] < 40
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_speeding", "stream_vehicle_trips", "stream_feed_health"]
+)
+def test_a_batch_opens_and_writes_only_the_files_of_its_own_month(
+    spark, landing, output_dir, monkeypatch, name
+):
+    def run_after(*days: int) -> list[tuple]:
+        times = {day: datetime(2020, 1, 1, 12) + timedelta(day) for day in days}
+        readings = {
+            day: {"chassis_no": "V", "event_timestamp": str(time), "speed": 50.0}
+            for day, time in times.items()
+        }
+        landing.deliver("telemetry", readings.values())
+        records = [message(day, readings[day], broker_time=times[day]) for day in days]
+        landing.deliver("telemetry_messages", records)
+        return rows_of(JOBS[name](spark, landing.folder, output_dir))
+
+    run_after(10, 40, 70)
+    earlier, opened, before = set(Path(output_dir).rglob("month=*")), set(), KeyedTable.before
+
+    def noting(table, number, matching, days):
+        opened.update(Path(file).parent.name for file in before(table, number, None, days).inputFiles())
+        return before(table, number, matching, days)
+
+    monkeypatch.setattr(KeyedTable, "before", noting)
+    rows = run_after(41)
+    written = {folder.name for folder in set(Path(output_dir).rglob("month=*")) - earlier}
+    assert len(rows) == 4 and opened == written == {"month=2020-02"}
+    JOBS["compact_tables"](spark, output_dir)
+    assert_rows(run_after(), rows)

@@ -78,8 +78,7 @@ def test_a_named_warehouse_can_be_queried_described_and_tidied(spark, output_dir
 
 
 @pytest.fixture
-def counters(warehouse, monkeypatch) -> keyed_table.KeyedTable:
-    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
+def counters(warehouse) -> keyed_table.KeyedTable:
     return warehouse.keyed(COUNTERS, "k string, v int")
 
 
@@ -117,9 +116,11 @@ def test_a_failed_merge_is_invisible_and_a_replayed_one_is_skipped(spark, counte
     assert_rows(counters.read(), [("a", 2)])
 
 
-def test_a_read_needs_few_folders_however_many_merges_there_were(spark, warehouse, counters):
+def test_compaction_keeps_a_read_to_few_folders(spark, warehouse, counters):
     for number in range(8):
         counters.merge(number, pairs(spark, {"latest": number, str(number): number}), "v = 2")
+        if number % 3 == 0:
+            counters.compact()
         assert len({Path(file).parent for file in counters.read().inputFiles()}) <= 3
     assert_rows(counters.publish(), [("latest", 7), *((str(n), n) for n in range(8) if n != 2)])
     needed = {Path(file).parent.name for file in counters.before(7).inputFiles()}
