@@ -52,7 +52,7 @@ def read_arc(stream: BinaryIO) -> Iterator[Record]:
     try:
         for offset, line in _lines(stream):
             is_version_block = line.startswith("filedesc:")
-            # A version block has the layout that it is about to declare, so the longer is tried first.
+            # A version block has the layout that it is about to declare, so both are tried.
             layouts = (2, 1) if is_version_block else (version,)
             headers = next(filter(None, (_arc_header(line, layout) for layout in layouts)), None)
             if headers:

@@ -47,6 +47,7 @@ _RECORDS = (
     "http_headers string, payload binary"
 )
 _CONVERTED = "path string, warc_path string, records long, revisits long, problems long"
+_HTTP_RESPONSE = "application/http;msgtype=response"
 _NOT_IN_URIS = re.compile(r"[^\x21-\x7E]")
 _MEDIA_TYPE = re.compile(r"[\w.+-]+/[\x21-\x7E]+", re.ASCII)
 
@@ -140,14 +141,14 @@ def _describe(record: Record, file_name: str) -> dict:
     url = _NOT_IN_URIS.sub(lambda sign: quote(sign[0]), record.headers["url"])
     scheme = url.partition(":")[0].lower()
     head, payload = split_http(record.block)
-    is_response = bool(head) or scheme in ("http", "https", "dns")
+    kind = "response" if head or scheme in ("http", "https", "dns") else "resource"
     date = arc_time(record.headers["date"]).isoformat().replace("+00:00", "Z")
     digest = sha1(payload)
     identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{file_name} {record.offset} {url} {date} {digest}")
     return {
         "arc_version": int(record.headers["version"]),
         "record_id": f"<{identity.urn}>",
-        "record_type": "warcinfo" if scheme == "filedesc" else "response" if is_response else "resource",
+        "record_type": "warcinfo" if scheme == "filedesc" else kind,
         "url": url,
         "date": date,
         "http_headers": head.decode("latin-1"),
@@ -163,7 +164,9 @@ def _captures(path: str, name: str) -> Iterator[dict]:
             yield {"path": path, "offset": record.offset, "problem": record.problem, **described}
 
 
-def _convert(folder: str, level: int, path: str, name: str, revisits: list | None) -> Iterator[dict]:
+def _convert(
+    folder: str, level: int, path: str, name: str, revisits: list[dict] | None
+) -> Iterator[dict]:
     originals = {revisit["record_id"]: revisit["original"] for revisit in revisits or ()}
     stem = posixpath.basename(name).removesuffix(".gz").removesuffix(".arc")
     warc_name = f"{stem}-{sha1(name.encode())[:10].lower()}.warc.gz"
@@ -196,7 +199,7 @@ def _as_warc(record: Record, capture: dict, original: dict | None, name: str) ->
         "WARC-Target-URI": capture["url"],
         "WARC-IP-Address": _real_address(record.headers["ip_address"]),
         "WARC-Payload-Digest": f"sha1:{capture['payload_digest']}",
-        "Content-Type": "application/http;msgtype=response" if capture["http_headers"] else media_type,
+        "Content-Type": _HTTP_RESPONSE if capture["http_headers"] else media_type,
     }
     if not original:
         return headers, record.block

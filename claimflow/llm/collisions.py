@@ -28,7 +28,7 @@ _QUERIES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Hashing:
-    """``projections`` sorted arrays, which miss a true neighbour with at most ``miss_probability``."""
+    """The number of sorted arrays, and the most that a true neighbour may risk being missed."""
 
     projections: int = 256
     miss_probability: float = 0.05
@@ -90,7 +90,7 @@ class Segment:
             yield from self._widen_until_found(queries[some], seen, k)
 
     def _widen_until_found(self, queries: np.ndarray, seen: np.ndarray, k: int) -> list[tuple]:
-        """Start a little inside the nearest of a few probes, and end once ``k`` lie in the radius."""
+        """Start inside the nearest of a few probes, and end once ``k`` lie within the radius."""
         units = queries / np.abs(queries).max(axis=1, keepdims=True)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
         centres = self._directions @ units.T

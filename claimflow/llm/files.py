@@ -1,18 +1,15 @@
 """Binary files that tasks stream from and to shared storage."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from claimflow.runtime import scratch_folder
-from claimflow.sources.filesystem import Storage
+from claimflow.sources.filesystem import Storage, arrow_location
 
 
 def output_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
@@ -21,29 +18,22 @@ def output_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
     storage = Storage(spark, folder)
     if storage.find(folder, "*"):
         raise FileExistsError(f"{folder} is not empty")
-    system, path = _locate(storage.qualified(folder))
+    system, path = arrow_location(storage.qualified(folder))
     system.create_dir(path)
     return storage.qualified(folder)
 
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading its bytes as they are stored."""
-    system, path = _locate(location)
+    system, path = arrow_location(location)
     return system.open_input_file(path)
 
 
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task may die or run twice."""
-    system, path = _locate(location)
+    system, path = arrow_location(location)
     hidden = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.partial")
     with system.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as file:
         yield file
     system.move(hidden, path)
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """Resolve a path as Hadoop writes it, which is not percent-encoded."""
-    if local := re.fullmatch(r"file:(?://)?(/.*)|((?!\w+://).*)", location, re.DOTALL):
-        return LocalFileSystem(), local[1] or local[2]
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))

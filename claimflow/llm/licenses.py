@@ -56,11 +56,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row, ``doc_id``, ``n_words`` and the ``matches`` of any of the notices, in text order.
 
-    Case (A to Z) and ASCII punctuation are ignored. A match is a run of whole words that differs from
-    a notice by at most ``error_rate`` edits per character of the notice. It gives the ``notice``, its
-    ``label``, the least number of ``edits``, a ``similarity`` up to 1, and its span in words and in
-    characters of the original text (from 0, ends excluded). Every exact place is reported; a fuzzy
-    one only if no better match of that notice overlaps it, the earlier one winning a tie.
+    Case (A to Z) and ASCII punctuation are ignored. A match is a run of whole words that differs
+    from a notice by at most ``error_rate`` edits per character of the notice. It gives the
+    ``notice``, its ``label``, the least number of ``edits``, a ``similarity`` up to 1, and its span
+    in words and in characters of the original text (from 0, ends excluded). Every exact place is
+    reported; a fuzzy one only if no better match of that notice overlaps it, the earlier one
+    winning a tie.
 
     Null and empty texts have no words and no matches, and long ones are scanned whole. Each row is
     judged alone, so repeated rows and null ids stay as they are. An empty table gives no rows.

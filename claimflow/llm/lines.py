@@ -19,9 +19,9 @@ def drop_repeated_lines(
     ``doc_id``, ``n_lines``, ``n_dropped``, the ``dropped`` line numbers (from 0) and the remaining
     ``text``. Only hashes are counted, so a text is shuffled once, to meet its line numbers.
 
-    A null or empty text is one empty line, and lines and texts may have any length. Equal rows count
-    as one document and get equal results. A null id loses to any other. An empty table gives an
-    empty result.
+    A null or empty text is one empty line, and lines and texts may have any length. Equal rows
+    count as one document and get equal results. A null id loses to any other. An empty table gives
+    an empty result.
     """
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
@@ -29,7 +29,8 @@ def drop_repeated_lines(
         holders = lines.groupBy("line_hash").agg(
             F.count_distinct("key").alias("documents"), F.min("key.doc_id").alias("keeper")
         )
-        shared = join_summary(lines, holders.where(F.col("documents") >= min_documents), "line_hash")
+        frequent = holders.where(F.col("documents") >= min_documents)
+        shared = join_summary(lines, frequent, "line_hash")
         if keep_first:
             shared = shared.where("NOT key.doc_id <=> keeper")
         numbers = F.sort_array(F.collect_set("number"))

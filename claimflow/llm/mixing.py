@@ -43,7 +43,7 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row, the words ``taken`` from it, repeats counted, beside its source's figures."""
+        """Per row, the words ``taken`` from it, repeats counted, and its source's figures."""
         taken = self.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
         return (
             self.documents.join(taken, "row", "left")
@@ -88,10 +88,10 @@ def mix_sources(
 ) -> Mixture:
     """Draw a mix of ``share`` times all words of ``docs``, divided by weight among each ``source``.
 
-    ``weights`` maps names to weights (others weigh 0), or is a pattern that repeats over the sources
-    by code point. No target exceeds ``max_epochs`` times its source's size; the excess goes to the
-    other sources by weight. Each source gives its target to the nearest word, and uses all its
-    blocks before it repeats one. The mix depends on the rows and the seed, not on partitioning.
+    ``weights`` maps names to weights (others weigh 0), or is a pattern that repeats over the
+    sources by code point. No target exceeds ``max_epochs`` times its source's size; the excess goes
+    to the other sources by weight. Each source gives its target to the nearest word, and uses all
+    its blocks before it repeats one. The mix depends on the rows and the seed, not on partitioning.
 
     A null source is a source of its own, the last. Null and blank texts have size 0 and are never
     taken, a long text spans as many blocks as it needs, each of several equal rows counts as a

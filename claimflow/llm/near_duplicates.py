@@ -47,7 +47,8 @@ def near_duplicate_groups(
     links lead to), the row's ``key`` and the key of its group's first document, ``leader``.
 
     Null and blank texts have empty sets and link to nothing. Long texts count whole. Equal rows get
-    equal results, a null id leads a group only if it has no other, and an empty table gives no rows.
+    equal results, a null id leads a group only if it has no other, and an empty table gives no
+    rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("expected shingles of a word or more, and a threshold above 0 and up to 1")
@@ -85,6 +86,11 @@ def _first_key() -> Column:
     return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
 
 
+def _is_open() -> Column:
+    """Whether a group's nodes lie in several components."""
+    return (F.min("root") < F.max("root")).alias("open")
+
+
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -120,7 +126,7 @@ def _settle_open_buckets(
     An outsider that belongs to a large group would match most of its members. So each group's most
     promising members are tried first, and all members only for the groups that are still apart.
     """
-    spread = _with_root(members, roots).groupBy("bucket").agg(F.expr("min(root) < max(root) open"))
+    spread = _with_root(members, roots).groupBy("bucket").agg(_is_open())
     unsettled = join_summary(members, spread.where("open"), "bucket").select("node").distinct()
     prefixes = scratch.table(_prefixes(sets.join(_with_root(unsettled, roots), "node"), jaccard))
     for only_best in (True, False):
@@ -141,7 +147,7 @@ def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     this one on, towards the more frequent, and so bounds the overlap.
     """
     held = sets.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("n"), F.expr("min(root) < max(root) open"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"), _is_open())
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
     return (
         join_summary(held.drop("root"), counts.where("open"), "shingle")

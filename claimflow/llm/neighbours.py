@@ -59,12 +59,12 @@ class VectorIndex:
     def search(
         self, queries: DataFrame, k: int = 20, skip_own: bool = True, block_queries: int = 8192
     ) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. A
-        query meets only vectors of its own length, and with ``skip_own`` not those of its own id. If
-        there are fewer than ``k``, it gets them all. Different queries with one id share a ranking.
-        Without queries or vectors the result is empty.
+        query meets only vectors of its own length, and with ``skip_own`` not those of its own id.
+        If there are fewer than ``k``, it gets them all. Different queries with one id share a
+        ranking. Without queries or vectors the result is empty.
         """
         ship_with_tasks()
         hashing = Hashing(**self.segments.schema["values"].metadata)
@@ -80,9 +80,9 @@ class VectorIndex:
                 lambda block, parts: _search(block, parts, hashing, k, skip_own, fields), _FOUND
             )
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _each_below(count: int) -> Column:

@@ -63,8 +63,8 @@ class PhraseIndex:
         """Every place where the ``terms`` of a phrase stand in order within one document.
 
         Up to ``slop`` other words in all may come between them; of nested spans only the innermost
-        is reported. Returns ``key``, ``phrase_id`` as text, and the span from word ``start`` (from 0)
-        to before ``end``. A phrase without terms matches nothing.
+        is reported. Returns ``key``, ``phrase_id`` as text, and the span from word ``start`` (from
+        0) to before ``end``. A phrase without terms matches nothing.
 
         Phrases are broadcast in blocks of about ``block_bytes``, each with one pass over the index.
         """
@@ -142,7 +142,7 @@ def _match(rows: pa.RecordBatch, phrases: pa.Table, slop: int) -> Iterator[Colum
     lists = _Lists(rows["gaps"])
     keys, counts = rows["documents"].flatten().flatten()
     document_bounds = bounds_of(counts.to_numpy())
-    terms = phrases["terms"].combine_chunks()
+    phrase_ids, terms = (column.combine_chunks() for column in phrases.columns)
     empty_list = rows["term"].index("").as_py()
     numbers = pc.index_in(terms.flatten(), rows["term"]).fill_null(empty_list).to_numpy()
     lengths = terms.value_lengths().to_numpy()
@@ -156,7 +156,7 @@ def _match(rows: pa.RecordBatch, phrases: pa.Table, slop: int) -> Iterator[Colum
             inside = end <= document_bounds[document + 1]
             yield {
                 "key": keys.take(document[inside]),
-                "phrase_id": phrases["phrase_id"].take(alike[some][phrase[inside]]).combine_chunks(),
+                "phrase_id": phrase_ids.take(alike[some][phrase[inside]]),
                 "start": (start - document_bounds[document])[inside],
                 "end": (end - document_bounds[document])[inside],
             }
@@ -171,7 +171,8 @@ def _intersect(lists: _Lists, table: np.ndarray, slop: int) -> tuple[np.ndarray,
     by_rarity = np.argsort(lists.sizes[table], axis=1)
     rarest = table[np.arange(len(table)), by_rarity[:, 0]]
     phrase = np.repeat(np.arange(len(table)), lists.sizes[rarest])
-    start = lists.positions[ranges(lists.bounds[rarest], lists.sizes[rarest])] - by_rarity[phrase, 0]
+    anchors = lists.positions[ranges(lists.bounds[rarest], lists.sizes[rarest])]
+    start = anchors - by_rarity[phrase, 0]
     for offsets in by_rarity.T[1:]:
         expected = start + offsets[phrase]
         present = lists.next(table[phrase, offsets[phrase]], expected - slop) <= expected + slop

@@ -104,9 +104,13 @@ def fit_rule_ensemble(
     """
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "double(quality) AS label")
     labelled = statistics.join(known, statistics["key.doc_id"] == known["doc_id"]).distinct()
-    order = (F.xxhash64(F.lit(seed), "key"), "label")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / float(2**53)
+    order = (draw, "label")
     with Scratch(statistics.sparkSession) as scratch:
-        sample = scratch.table(labelled.orderBy(*order).limit(max_examples))
+        labelled = scratch.table(labelled)
+        # Thinned first, so that the task that picks the lowest draws sees a bounded number of rows.
+        likely = labelled.where(draw * labelled.count() < 2 * max_examples + 100)
+        sample = scratch.table(likely.orderBy(*order).limit(max_examples))
         size, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         prior = RuleEnsemble(math.log((good + 0.75) / (size - good + 0.25)))
         if good in (0, size):

@@ -1,4 +1,4 @@
-"""Each corpus operator with its production parameters, as an auditable report on a folder of tables.
+"""Each corpus operator with its production parameters, as a report on a folder of tables.
 
 The reports give counts and digests. For the texts, spans and files, call the operators.
 """
@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, inputs: Location, name: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, inputs: Location) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, in three epochs at most."""
+    """How many words a mix as large as the corpus takes from each document, in up to 3 epochs."""
     return mix_sources(read_table(spark, inputs, "documents"), SOURCE_WEIGHTS).usage()
 
 
@@ -38,7 +38,7 @@ def training_shards(spark: SparkSession, inputs: Location) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, inputs: Location) -> DataFrame:
-    """What each document loses to repeated runs of 35 words, with a digest of the words it keeps."""
+    """What each document loses to repeated runs of 35 words, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, inputs, "documents"), window=35)
     single_spaced = F.trim(F.regexp_replace("text", rf"[{SPACE}]{{2,}}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(single_spaced, "kept"))
@@ -96,13 +96,13 @@ def repeated_lines(spark: SparkSession, inputs: Location) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, inputs: Location) -> DataFrame:
-    """Each document's group at a similarity of 0.8 between word pairs, and whether it is the first."""
+    """Each document's group at a similarity of 0.8 between word pairs, and whether it leads."""
     groups = near_duplicate_groups(read_table(spark, inputs, "documents"), shingle_words=2)
     return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id kept")
 
 
 def quality_scores(spark: SparkSession, inputs: Location) -> DataFrame:
-    """Each document's quality, by a classifier that has not seen the labels of a quarter of them."""
+    """Each document's quality, by a classifier that has not seen a quarter of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, inputs, "labels").where(~held_out)
     scores = score_quality(read_table(spark, inputs, "documents"), labels)

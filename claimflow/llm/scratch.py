@@ -4,7 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.runtime import scratch_folder
+from claimflow.runtime import scratch_folder, session_settings
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -16,12 +16,8 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark, "corpus")
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         frame.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

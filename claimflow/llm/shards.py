@@ -65,10 +65,10 @@ def write_training_shards(
     """Write all of ``docs`` as shuffled token sequences into a new ``folder``.
 
     Returns the index, which is also stored there. It has a row per sequence: its ``slot``, its
-    ``sequence_id`` in packing order, its ``shard``, ``path`` and ``byte_offset``, ``n_tokens`` before
-    padding, the ``doc_ids`` in it and the ``crc32`` of its bytes. Only the last sequence is padded,
-    with end-of-text ids. The manifest is written last and marks the folder as complete. The bytes
-    depend on the rows and the seed, not on partitioning.
+    ``sequence_id`` in packing order, its ``shard``, ``path`` and ``byte_offset``, ``n_tokens``
+    before padding, the ``doc_ids`` in it and the ``crc32`` of its bytes. Only the last sequence is
+    padded, with end-of-text ids. The manifest is written last and marks the folder as complete. The
+    bytes depend on the rows and the seed, not on partitioning.
 
     A null or empty text gives just its end-of-text id, a long one runs on through many sequences,
     and repeated rows are all written, apart from each other. An empty table gives no shard.
@@ -116,7 +116,7 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per row: its ``key``, its ``tokens`` as packed little-endian ids, and their number ``size``."""
+    """Per row: ``key``, ``tokens`` as packed little-endian ids, and their number ``size``."""
     shared = broadcast(docs.sparkSession, tokenizer)
 
     def encode(chunk: pa.RecordBatch) -> Columns:
@@ -148,7 +148,8 @@ def _pieces(packed: DataFrame, buckets: DataFrame, layout: Layout) -> DataFrame:
     than ``MAX_BUCKETS``, so their starts can be broadcast.
     """
     width = np.dtype(layout.dtype).itemsize
-    placed = packed.join(F.broadcast(buckets), "bucket").withColumn("start", F.expr("first + start"))
+    start = F.col("first") + F.col("start")
+    placed = packed.join(F.broadcast(buckets), "bucket").withColumn("start", start)
     tokens = F.substring("tokens", F.col("skip") * width + 1, F.col("length") * width)
     slot = permute(F.col("block"), max(layout.sequences, 1), F.lit(layout.seed))
     return (

@@ -37,9 +37,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out every word that lies in a run of ``window`` words which also starts anywhere else.
 
-    Words are separated by ASCII white space and compared as they are. All occurrences go, also those
-    within one document. Returns per row ``doc_id``, ``n_words``, ``n_removed``, the maximal removed
-    ``spans`` (word numbers from 0, end excluded) and the remaining ``text`` with its white space.
+    Words are separated by ASCII white space and compared as they are. All occurrences go, also
+    those within one document. Returns per row ``doc_id``, ``n_words``, ``n_removed``, the maximal
+    removed ``spans`` (word numbers from 0, end excluded) and the remaining ``text`` with its white
+    space.
 
     Null texts are empty, and texts shorter than a window stay whole. Long ones are read to their
     end. Equal rows repeat each other, and an empty table gives an empty result.
@@ -71,7 +72,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, task_bytes: int = 8 << 20)
 
 
 def _count(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One index for each distinct fingerprint, and whether each fingerprint occurs twice or more."""
+    """One index for each distinct fingerprint, and whether each one occurs twice or more."""
     order = np.argsort(fingerprints)
     firsts = np.flatnonzero(run_starts(fingerprints[order]))
     counts = np.diff(firsts, append=len(order))
@@ -145,7 +146,8 @@ def _cut_out(chunk: pa.RecordBatch) -> Columns:
     words = Words(chunk["text"])
     span_counts = chunk["spans"].value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(chunk)), span_counts)
-    start, end = (side.to_numpy() + words.bounds[rows] for side in chunk["spans"].flatten().flatten())
+    spans = chunk["spans"].flatten()
+    start, end = (spans.field(side).to_numpy() + words.bounds[rows] for side in ("start", "end"))
     first_byte = words.starts[start]
     next_word = np.append(words.starts, len(words.data))[end]
     end_byte = np.minimum(next_word, words.byte_bounds[rows + 1])

@@ -47,8 +47,8 @@ def _measure(chunk: pa.RecordBatch) -> Columns:
     raw, hashes = words.data.tobytes(), words.hashes()
 
     def count_bytes(wanted: bytes) -> np.ndarray:
-        marks = raw.translate(bytes(byte in wanted for byte in range(256)))
-        return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(marks, bool)), words.byte_bounds))
+        marks = np.frombuffer(raw.translate(bytes(byte in wanted for byte in range(256))), bool)
+        return np.diff(np.searchsorted(np.flatnonzero(marks), words.byte_bounds))
 
     def sum_over_words(values: np.ndarray) -> np.ndarray:
         return np.diff(bounds_of(values)[words.bounds])

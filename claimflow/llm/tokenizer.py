@@ -36,8 +36,8 @@ class Tokenizer:
     ``vocabulary`` is a file of base64 tokens and ranks, by default one in ``TOKENIZER_DIR``.
 
     The split pattern always breaks where ASCII steps down from a letter or digit to a sign, or from
-    either to white space. Texts are cut there, and each distinct stretch is encoded once. That gives
-    the ids of encoding the whole text, except that an unbroken stretch is also cut every
+    either to white space. Texts are cut there, and each distinct stretch is encoded once. That
+    gives the ids of encoding the whole text, except that an unbroken stretch is also cut every
     ``LONGEST_STRETCH`` characters, as merging takes quadratic time. Decoding is exact even then.
     """
 

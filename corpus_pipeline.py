@@ -37,7 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that each source has its weight's share of the words."""
+    """Repeat, cut or leave out documents until each source has its share of the words."""
     mixed = mix_sources(docs, SOURCE_WEIGHTS).texts(docs)
     if "n_chars" not in docs.columns:
         return mixed

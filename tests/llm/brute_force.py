@@ -85,7 +85,8 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     capped: dict = {}
     while True:
         left, free = sum(sizes.values()) - sum(capped.values()), weights.keys() - capped.keys()
-        shares = {name: Fraction(left * weights[name], sum(map(weights.get, free))) for name in free}
+        level = Fraction(left, sum(map(weights.get, free)))
+        shares = {name: level * weights[name] for name in free}
         over = {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}
         if not over:
             return {name: float(target) for name, target in (shares | capped).items()}

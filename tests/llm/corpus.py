@@ -17,7 +17,8 @@ CLASHING = (
     "quality features n_words term segment bucket slot tokens parts whole"
 ).split() + ["with.dot"]
 # Not words: the ASCII white space. Words: no-break space, next-line and the separators below 0x20.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï cödé İ K\u0085x 😀\x00 \x1c y", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one"]
+ODD_TEXTS += ["Ünï\xa0cödé İ K\x85x 😀\x00 \x1c y", "x" * 70_000]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

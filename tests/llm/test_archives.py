@@ -55,7 +55,8 @@ def test_both_versions_convert_and_read_back(spark, crawl, output_dir):
     assert len({row.record_id for row in records}) == 10 and not any(row.problem for row in records)
     urls = {row.record_id: row.url for row in records}
     captures = [row for row in records if row.record_type != "warcinfo"]
-    assert [(row.url, row.record_type, row.payload, urls.get(row.refers_to)) for row in captures] == [
+    found = [(row.url, row.record_type, row.payload, urls.get(row.refers_to)) for row in captures]
+    assert found == [
         ("http://a.example/x%20y%C3%A9", "response", TRICKY, None),
         ("http://old.example/", "response", b"<p>no head</p>", None),
         ("ftp://files.example/big", "resource", LONG, None),
@@ -93,7 +94,7 @@ def test_the_caller_chooses_the_original_and_the_least_size(spark, crawl, output
 def test_damage_is_reported_and_the_rest_is_kept(spark, tmp_path, output_dir):
     folder = tmp_path / "damaged"
     folder.mkdir()
-    (folder / "a.arc").write_bytes(FIRST[0] + b"not a header\nnor this\n" + FIRST[2] + FIRST[1][:-9])
+    (folder / "a.arc").write_bytes(FIRST[0] + b"no header\nnor this\n" + FIRST[2] + FIRST[1][:-9])
     (folder / "b.arc.gz").write_bytes(b"".join(map(gzip.compress, SECOND[:2]))[:-30])
     problems = list_captures(spark, str(folder)).select("problem").dropna()
     expected = [("unreadable header",), ("shorter than declared",), ("broken compression",)]

@@ -11,7 +11,7 @@ QUESTION = prose(-1, 30)
 ITEMS = [
     *[(9, " ".join(QUESTION))] * 2,
     (10, " ".join(QUESTION[15:]) + " and so on"),
-    (11, "Ünï cödé, İ"),
+    (11, "Ünï\xa0cödé, İ"),
     (12, "?!"),
     (13, None),
     (None, "nameless item"),
@@ -25,7 +25,7 @@ ROWS = [
     (203, f"{text(203, 30_000)}_{'-'.join(QUESTION[:10])}"),
     *[(204, "a nameless ITEM")] * 2,
     (None, " ".join(QUESTION[3:14])),
-    (205, "ünï cödé İ"),
+    (205, "ünï\xa0cödé İ"),
 ]
 
 

@@ -10,7 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, frame, terms, text, with_clashes
 
 def test_notices_are_found_with_their_spans(spark):
     # The notices are misspelt on purpose.
-    content = "Ünï 😀: the GNU  Generl Publik License;\nApache-Licence, CC BY-NC. Submit license acc by"
+    content = "Ünï 😀: the GNU  Generl Publik License;\nApache-Licence, CC BY-NC."
+    content += " Submit license acc by"
     (row,) = scan_licenses(frame(spark, [(1, content)])).collect()
     found = [
         (one.label, one.edits, one.start_word, one.end_word, content[one.start_char : one.end_char])
@@ -35,7 +36,7 @@ def test_seeds_lose_no_match_within_the_allowed_edits(spark):
             signs[at : at + chance.randint(0, 1)] = chance.choice(["", "e", "n", " ", "é"])
         return "".join(signs)
 
-    rows = [(one, f"{text(one, one % 3)} {garbled(one % 7)} {'e' * (one % 2)}") for one in range(300)]
+    rows = [(at, f"{text(at, at % 3)} {garbled(at % 7)} {'e' * (at % 2)}") for at in range(300)]
     found = dict(rows_of(scan_licenses(frame(spark, rows), {notice: "gpl"}, 0.12).drop("n_words")))
     for doc_id, content in rows:
         sequence = terms(content)

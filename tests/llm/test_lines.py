@@ -7,9 +7,9 @@ from tests.llm.corpus import ODD_TEXTS, frame, text, with_clashes
 
 ROWS = [
     *((number, f"{text(number, 9)}\nAccept all cookies\nshort\n") for number in range(5, 30)),
-    (1, "\t ACCEPT all cookies\r\nonly in this document\nonly in this document\naccept all cookies"),
+    (1, "\t ACCEPT all cookies\r\nonly in this one\nonly in this one\naccept all cookies"),
     (2, "Élan und Ärger\n123456789😀\n12345678😀"),
-    (3, "élan und ärger\n123456789😀\n12345678😀\nÉLAN UND ÄRGER\n Accept all cookies"),
+    (3, "élan und ärger\n123456789😀\n12345678😀\nÉLAN UND ÄRGER\n\xa0Accept all cookies"),
     *enumerate(ODD_TEXTS * 2, 100),
     *[(200, "a row that is there twice\nAccept all cookies")] * 2,
     (None, "Accept all cookies"),

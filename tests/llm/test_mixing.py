@@ -51,7 +51,7 @@ def test_slots_hold_one_full_block_of_one_source(mixture):
     assert sorted(slots) == list(range(len(slots)))
     for slot, pieces in slots.items():
         assert len({(piece.source_no, piece.block) for piece in pieces}) == 1
-        assert [piece.offset for piece in pieces] == [0] + [p.offset + p.length for p in pieces[:-1]]
+        assert [p.offset for p in pieces] == [0] + [p.offset + p.length for p in pieces[:-1]]
         assert pieces[0].shard == slot // 100
     short = [pieces[0] for pieces in slots.values() if sum(p.length for p in pieces) < 16]
     assert len(short) == len({(piece.source_no, piece.epoch) for piece in short})

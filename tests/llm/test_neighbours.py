@@ -64,7 +64,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf], [-math.inf, 1]]
     rows = [*usable, *enumerate(unusable, 10), (None, [1, 1])]
     vectors = with_clashes(frame(spark, rows, VECTORS))
-    found = VectorIndex.build(vectors).search(vectors.where("NOT vec_id <=> 2 AND NOT vec_id <=> 4"))
+    queries = vectors.where("NOT vec_id <=> 2 AND NOT vec_id <=> 4")
+    found = VectorIndex.build(vectors).search(queries)
     expected = [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -5.0)]
     assert_rows(found, [*expected, (3, 1, 4, 5.0), (3, 2, 1, 2.0), (3, 3, 2, -10.0)])
 

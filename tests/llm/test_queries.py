@@ -1,4 +1,4 @@
-"""The reports on the sample tables, against brute force."""
+"""The reports on the sample tables, against brute force and their SQL."""
 
 from collections import Counter
 from hashlib import sha256
@@ -11,9 +11,10 @@ import pytest
 from claimflow.llm import queries
 from claimflow.llm.licenses import COMMON_NOTICES
 from claimflow.llm.tokenizer import Tokenizer
-from tests.comparison import assert_rows, rows_of
+from claimflow.specifications import Specifications
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import terms, windows, words
+from tests.llm.corpus import ODD_TEXTS, frame, terms, text, windows, with_clashes, words
 
 
 def table(sample: str, name: str, *columns: str) -> list[tuple]:
@@ -112,3 +113,14 @@ def test_quality_scores(spark, sample, documents):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= 0.95
+
+
+@pytest.mark.parametrize("name", ["repeated_passages", "benchmark_overlap", "repeated_lines"])
+def test_report_matches_its_sql_on_odd_rows(spark, tmp_path, name):
+    spaced = "\t " + text(1, 80).replace("1 ", "1\r\n").replace("2 ", "2 \x0b ")
+    texts = [*ODD_TEXTS, *ODD_TEXTS, spaced, f"{spaced[:400]} {text(2, 9)}\n", spaced.upper()]
+    items = enumerate([*ODD_TEXTS, text(1, 30), text(1, 5)], 5)
+    with_clashes(frame(spark, enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = getattr(queries, name)(spark, str(tmp_path))
+    assert_matches_sql(report, Specifications().sql(name), tmp_path)

@@ -18,6 +18,7 @@ ROWS = [
     *[(200, "Said twice. <|endoftext|> It's  only text.\n\n")] * 2,
     (None, "no id"),
 ]
+SIGNS = "astT19é世😀'.,!  \n\t\x0b\x1c\x00\x85\xa0\u2003"
 SHAPE = {"sequence_length": 64, "shard_sequences": 50}
 
 
@@ -34,7 +35,7 @@ def written(spark, tmp_path_factory):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("astT19é世😀'.,!  \n\t\x0b\x1c\x00\x85\xa0 ", max_size=20), max_size=4))
+@given(st.lists(st.text(SIGNS, max_size=20), max_size=4))
 def test_encoding_by_stretches_equals_encoding_whole_texts(tokenizer, texts):
     ids, bounds = tokenizer.encode(pa.array(texts, pa.string()))
     found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
