@@ -1,7 +1,7 @@
 """Reading the relational source's change logs.
 
-A change is the row as it stands afterwards, with an ``operation`` and a ``change_no`` that gives its
-place in the log. Commit times may disagree with that order, and changes may come twice or late.
+A change is the row as it stands afterwards, with an ``operation`` and a ``change_no`` that gives
+its place in the log. Commit times may disagree with that order, and changes may come twice or late.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +28,7 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 
 
 def apply_changes(snapshot: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    """The table after its ``latest_changes``, each of which replaces or removes all rows of its key.
+    """The table after its ``latest_changes``, which replace or remove all rows of their keys.
 
     Inserts and updates act alike. Rows without a key or a change stay, repeats included.
     """
@@ -45,11 +45,11 @@ def history(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def with_version_on(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
-    """Join each row to what the ``history`` had on record for its key at the end of its UTC ``day``.
+    """Join each row to what the ``history`` had on record for its key when its UTC ``day`` ended.
 
     That is the change with the highest number committed by then, or else each snapshot row. Adds
-    its columns, its ``change_no`` and whether the key ``changed_later``. ``operation`` is null where
-    nothing was on record or the key had been deleted.
+    its columns, its ``change_no`` and whether the key ``changed_later``. ``operation`` is null
+    where nothing was on record or the key had been deleted.
 
     No row is paired with all changes of its key. The days with changes and the days asked about go
     on one timeline per key, which the calendar bounds, and a running maximum carries the change on.

@@ -41,14 +41,15 @@ def resize_images(files: DataFrame, column: str = "content") -> DataFrame:
 
     Also adds the original's ``image_format``, ``width`` and ``height``. All are null if unreadable.
     """
-    decoded = files.withColumn("_image", decode_photo(files.sparkSession, column, SIZE)).drop(column)
+    decoded = files.withColumn("_image", decode_photo(files.sparkSession, column, SIZE))
     fields = {
         "image_format": F.col("_image.format"),
         "width": F.col("_image.width"),
         "height": F.col("_image.height"),
         "content": F.concat(F.lit(_HEADER), "_image.pixels"),
     }
-    return with_mime_type(decoded.withColumns(fields).drop("_image"), "content", MIME_TYPE)
+    resized = decoded.drop(column).withColumns(fields).drop("_image")
+    return with_mime_type(resized, "content", MIME_TYPE)
 
 
 def map_pictures(

@@ -119,9 +119,9 @@ def results_by_check(decided: DataFrame, rules: Iterable[Rule], *keep: str) -> D
 def dry_run(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Count the results of every rule, active or not, in one pass over ``rows``.
 
-    Each rule sees the columns as the valid active rules before it leave them. A rule that is not one
-    expression over those columns gets one row with ``valid`` false. Where a valid rule fails on a
-    row, as by dividing by zero, its result is null.
+    Each rule sees the columns as the valid active rules before it leave them. A rule that is not
+    one expression over those columns gets one row with ``valid`` false. Where a valid rule fails on
+    a row, as by dividing by zero, its result is null.
     """
     spark, rows = rows.sparkSession, materialize(rows, "rule-inputs")
     with session_settings(spark, _ROW_BY_ROW):

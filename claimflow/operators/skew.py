@@ -36,8 +36,9 @@ def left_join_split(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def keep_likely_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Drop most ``rows`` whose key is not among the ``others``, and none whose key is.
 
-    A semi join would shuffle all rows by a possibly hot key. This tests them where they lie, against
-    a bitmap of hashed keys that is broadcast, and has at most ``BITMAP_WORDS`` rows at any scale.
+    A semi join would shuffle all rows by a possibly hot key. This tests them where they lie,
+    against a bitmap of hashed keys that is broadcast, and has at most ``BITMAP_WORDS`` rows at any
+    scale.
     """
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))

@@ -63,7 +63,8 @@ def upsert_claim_decisions(
 def _outdated(book: Book, stored: DataFrame) -> DataFrame:
     """The claims with photos that no stored decision accounts for, and their decision so far.
 
-    A claim that lacks a policy or a holder cannot be decided, and is not taken up until it has them.
+    A claim that lacks a policy or a holder cannot be decided, and is not taken up until it has
+    them.
     """
     lines = book["claim_images_metadata"].select("image_name", "claim_no").distinct()
     return (

@@ -16,11 +16,12 @@ def terms_at_filing(
 ) -> DataFrame:
     """Store every version of each policy, and check claims against the terms of their filing day.
 
-    This shows cover that was extended or raised only after a claim. A claim whose policy was unknown
-    or deleted that day keeps one row, with ``policy_found`` false.
+    This shows cover that was extended or raised only after a claim. A claim whose policy was
+    unknown or deleted that day keeps one row, with ``policy_found`` false.
     """
     book = Book.open(spark, inputs, ["claims", "policies", "policy_changes"])
-    versions = changes.history(book["policies"], clean_policies(book["policy_changes"]), "policy_no")
+    logged = clean_policies(book["policy_changes"])
+    versions = changes.history(book["policies"], logged, "policy_no")
     stored = Warehouse(spark, output_dir).replace(tables.POLICY_HISTORY, versions)
     claims = book["claims"].select("claim_no", "policy_no", "claim_date", "total")
     with_terms = changes.with_version_on(claims, stored, "policy_no", "claim_date")

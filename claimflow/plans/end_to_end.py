@@ -41,12 +41,12 @@ def process_claims(
 
     ``rule_set`` is ``as_documented``, ``as_coded``, or ``stored`` for the warehouse's own rules.
     ``landed`` names the inputs that the landing and folder jobs put into the warehouse, and that
-    ``inputs`` therefore lacks. Training photos are taken along if there are any. Photos are scored by
-    the prod model, be it a delivered one or the warehouse's own. ``score_pixels`` uses the
+    ``inputs`` therefore lacks. Training photos are taken along if there are any. Photos are scored
+    by the prod model, be it a delivered one or the warehouse's own. ``score_pixels`` uses the
     warehouse's pixel model instead, so that no image features or saved models are needed.
 
-    Bronze and silver take only new rows, and a gold table is rebuilt only if something that it reads
-    has changed. Rules and reports always run. A run that stopped can simply be started again.
+    Bronze and silver take only new rows, and a gold table is rebuilt only if something that it
+    reads has changed. Rules and reports always run. A run that stopped can simply be started again.
     """
     _check_arguments(rule_set, landed)
     has_optional = _OPTIONAL in landed or has_input(spark, inputs, _OPTIONAL)

@@ -86,7 +86,9 @@ def ingest_delivered(warehouse: Warehouse, delivered: Inputs, name: str) -> Data
         return store_photo_metadata(warehouse, rows)
     if name == "claim_images":
         rows = as_claim_photos(rows)
-    warehouse.append_stream(BRONZE[name], rows if name in LANDING_TABLES else with_ingest_time(rows))
+    if name not in LANDING_TABLES:
+        rows = with_ingest_time(rows)
+    warehouse.append_stream(BRONZE[name], rows)
     return warehouse.stream(BRONZE[name])
 
 

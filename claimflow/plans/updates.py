@@ -83,7 +83,8 @@ def changes_to_dashboard(
         count = F.count_if(F.expr(RELEASE.passes)).alias("released_rows")
         released = warehouse.read(tables.CLAIM_INSIGHTS).groupBy("hour").agg(count)
         hours = stored_report(spark, warehouse.root, "claims_by_hour")
-        return materialize(hours.join(released, F.expr("incident_hour <=> hour")).drop("hour"), "hours")
+        hours = hours.join(released, F.expr("incident_hour <=> hour")).drop("hour")
+        return materialize(hours, "hours")
 
     for_each(spark, land_snapshot, CLAIM_INPUTS)
     before = refresh()

@@ -89,8 +89,8 @@ class Folder:
     def csv_lines(self, columns: Iterable[str], multi_line: bool = False) -> DataFrame:
         """Stream the data lines of UTF-8 CSV files as text, each with its ``_source_file``.
 
-        A line with too few or too many fields is kept, with its raw text in ``_rescued_data``. So is
-        one with unbalanced quotes, but without values, since they may belong to other columns. A
+        A line with too few or too many fields is kept, with its raw text in ``_rescued_data``. So
+        is one with unbalanced quotes, but without values, since they may belong to other columns. A
         file whose header names other columns stops the stream, lest its values be misread.
 
         A large file is split among tasks. That is impossible with ``multi_line``, which a sender
@@ -110,7 +110,7 @@ class Folder:
         lines = reader.options(**_CSV_WHOLE_LINES).csv(self.location, f"{header} string")
         is_balanced = F.regexp_count(header, F.lit('"')) % 2 == 0
         fields = F.when(is_balanced, F.from_csv(header, schema, _CSV_FIELDS))
-        rescued = F.when(F.isnull("fields"), F.col(header)).otherwise(F.col(f"fields.{RESCUED_DATA}"))
+        rescued = F.nvl2("fields", f"fields.{RESCUED_DATA}", header)
         return lines.select(header, fields.alias("fields"), source_file).select(
             *(f"fields.{column}" for column in columns), rescued.alias(RESCUED_DATA), "_source_file"
         )

@@ -47,5 +47,5 @@ def unless_current(
 
 
 def _digest(sources: Iterable[Source]) -> str:
-    names = [source if isinstance(source, str) else sorted(source.inputFiles()) for source in sources]
+    names = [one if isinstance(one, str) else sorted(one.inputFiles()) for one in sources]
     return hashlib.sha256(repr(names).encode()).hexdigest()[:32]

@@ -66,9 +66,10 @@ class Inputs:
         return _as_input(rows, name)
 
     def stamp(self, name: str) -> str:
-        """Text that changes whenever a file with rows of the input is added, removed or rewritten."""
-        file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-        return str(self._frames[name].selectExpr(f"sum(CAST({file} AS decimal(38)))").first()[0])
+        """Text that changes whenever a file with rows is added, removed or rewritten."""
+        about = (f"_metadata.file_{field}" for field in ("path", "size", "modification_time"))
+        files = self._frames[name].select(F.xxhash64(*about).cast("decimal(38)").alias("file"))
+        return str(files.agg(F.sum("file")).first()[0])
 
     def spread(self, name: str, stream: bool = False) -> DataFrame:
         """The input for work that is costly per row, such as decoding photos.

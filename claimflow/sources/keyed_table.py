@@ -132,7 +132,7 @@ class KeyedTable:
         return stored.drop("_merge", "_deleted").schema.toDDL()
 
     def _newest(
-        self, parts: Sequence[str], matching: DataFrame | None = None, days: list[date] | None = None
+        self, parts: list[str], matching: DataFrame | None = None, days: list[date] | None = None
     ) -> DataFrame:
         if not (folders := self._folders(parts, days)):
             return local_frame(self._spark, [], self._stored_schema)

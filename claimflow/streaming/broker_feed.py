@@ -121,7 +121,7 @@ def stream_feed_health(
 
 
 def _any_of(conditions: list[str]) -> str:
-    """Nested by halves, since a chain over thousands of shards would overflow the planner's stack."""
+    """Nested by halves, since a chain over thousands of shards would overflow the stack."""
     middle = len(conditions) // 2
     halves = (conditions[:middle], conditions[middle:])
     return f"({' OR '.join(map(_any_of, halves))})" if middle else conditions[0]

@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimflow.schemas import INPUT_COLUMNS
-
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """Run DuckDB SQL over the inputs of a folder, each of which is a file or a folder of files."""
     with duckdb.connect() as connection:
-        for name in INPUT_COLUMNS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -62,7 +62,8 @@ def test_no_row_group_holds_more_pictures_than_a_reader_can_inflate(
     content = png(noise(1, 1, 3))
     landing.deliver("training_images", files({f"/{number}.png": content for number in range(600)}))
     preparation.resize_training_images(spark, landing.folder, output_dir)
-    stored = list(map(pq.read_metadata, warehouse.read(tables.RESIZED_TRAINING_IMAGES).inputFiles()))
+    paths = warehouse.read(tables.RESIZED_TRAINING_IMAGES).inputFiles()
+    stored = list(map(pq.read_metadata, paths))
     groups = [file.row_group(at).num_rows for file in stored for at in range(file.num_row_groups)]
     assert max(groups) == 128 < max(file.num_rows for file in stored)
 

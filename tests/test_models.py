@@ -94,16 +94,16 @@ def test_a_caller_s_predictor_sees_only_usable_vectors(spark, odd_book):
     for row in rows:
         vector = vectors.get(row.path)
         assert row.predicted_label == (vector and ("up" if vector[0] > 0 else "down"))
-    rows = prediction.claim_images_predicted(spark, odd_book, make_predictor=make_predictor).collect()
-    assert len(rows) == prediction.claim_images_predicted(spark, odd_book).count()
-    for row in rows:
+    scored = prediction.claim_images_predicted(spark, odd_book, make_predictor=make_predictor)
+    assert scored.count() == prediction.claim_images_predicted(spark, odd_book).count()
+    for row in scored.collect():
         vector = vectors.get(row.image_path)
         assert row.label == (vector and ("up" if vector[0] > 0 else "down"))
 
 
 def test_own_models_are_numbered_after_the_delivered_ones(spark, odd_book, warehouse):
     delivered, own = registry.delivered_models(spark, odd_book), DamageModel(["a"], [0.0], [[0.1]])
-    assert registry.register_model(warehouse, tables.DAMAGE_MODELS, own, "new", delivered).version == 10
+    registry.register_model(warehouse, tables.DAMAGE_MODELS, own, "new", delivered)
     assert [model.version for model in registry.known_models(warehouse)] == [1, 2, 4, 9, 10]
     with pytest.raises(ValueError, match="both numbered 10"):
         registry.known_models(warehouse, [DamageModel(["a"], [0.0], [[0.2]], version=10)])

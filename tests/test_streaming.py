@@ -143,7 +143,8 @@ def test_only_the_photos_of_touched_claims_are_scored(
 ):
     inputs = relocate(odd_book, claim_images=input_path(landing.folder, "claim_images"))
     landing.deliver("claim_images", read_input(odd_book, "claim_images"))
-    decided = {row.claim_no for row in upsert_claim_decisions(spark, inputs, output_dir, 1).collect()}
+    decided = upsert_claim_decisions(spark, inputs, output_dir, 1).where("claim_no != ''")
+    claim_no = min(row.claim_no for row in decided.collect())
     scored, with_prediction = [], scoring.with_prediction
 
     def counting(vectors, *others):
@@ -153,7 +154,7 @@ def test_only_the_photos_of_touched_claims_are_scored(
     monkeypatch.setattr(scoring, "with_prediction", counting)
     upsert_claim_decisions(spark, inputs, output_dir, 2)
     lines = read_input(odd_book, "claim_images_metadata")
-    name = max(line["image_name"] or "" for line in lines if line["claim_no"] == min(decided - {""}))
+    name = max(line["image_name"] or "" for line in lines if line["claim_no"] == claim_no)
     landing.deliver("claim_images", [{"path": f"/again/{name}"}])
     merged = upsert_claim_decisions(spark, inputs, output_dir, 3)
     assert not merged.where("merge_action = 'updated'").isEmpty()
@@ -181,7 +182,8 @@ def test_a_batch_opens_and_writes_only_the_files_of_its_own_month(
     earlier, opened, before = set(Path(output_dir).rglob("month=*")), set(), KeyedTable.before
 
     def noting(table, number, matching, days):
-        opened.update(Path(file).parent.name for file in before(table, number, None, days).inputFiles())
+        files = before(table, number, None, days).inputFiles()
+        opened.update(Path(file).parent.name for file in files)
         return before(table, number, matching, days)
 
     monkeypatch.setattr(KeyedTable, "before", noting)

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from claimflow import tables
 from claimflow.jobs import JOBS
 from claimflow.operators.models import load_models
