@@ -15,7 +15,7 @@ from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.expectations import (
     expectation_totals,
-    publish_expectation_log,
+    open_expectation_log,
     record_expectations,
 )
 from claimflow.tables import SILVER
@@ -51,10 +51,9 @@ def refresh_silver(
             return together(warehouse.spark, append, partial(count, cleaned))[0]
         return unless_current(warehouse, table, [bronze[name]] if skip_unchanged else None, replace)
 
-    silver = dict(zip(bronze, for_each(warehouse.spark, refresh, bronze)))
     if any(map(expectations.get, bronze)):
-        publish_expectation_log(warehouse)
-    return silver
+        open_expectation_log(warehouse)
+    return dict(zip(bronze, for_each(warehouse.spark, refresh, bronze)))
 
 
 def bronze_to_silver(

@@ -10,7 +10,7 @@ from claimflow.plans.book import Book
 from claimflow.runtime import local_frame, session_settings
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
-from claimflow.streaming.expectations import publish_expectation_log, record_expectations
+from claimflow.streaming.expectations import open_expectation_log, record_expectations
 
 
 def store_resized(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def store_resized(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     labelled = clean_training_images(files.select("path", "content"))
     with session_settings(warehouse.spark, table.write_options):
         stored = warehouse.append_stream(table, images.resize_images(labelled).drop("image_format"))
+    open_expectation_log(warehouse)
     record_expectations(warehouse, table, warehouse.stream(table), {"decodes": "width IS NOT NULL"})
-    publish_expectation_log(warehouse)
     return stored
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimflow.functions.sql_text import quote_text
 from claimflow.operators.frames import named
 from claimflow.operators.quality import Expectations, check_expectations, count_verdicts
 from claimflow.sources.backlog import run_available
@@ -30,13 +31,13 @@ def record_expectations(
     folder = warehouse.reserve(table)
 
     def record(verdicts: DataFrame, batch_id: int) -> None:
-        about = named(
-            recorded_at=F.current_timestamp(),
-            table_name=F.lit(table.name),
-            table_version=F.lit(_version(folder)),
-            batch_id=F.lit(batch_id),
-        )
-        warehouse.write_partitions(EXPECTATION_COUNTS, count_verdicts(verdicts).select("*", *about))
+        batch = {"table_name": table.name, "table_version": _version(folder), "batch_id": batch_id}
+        about = {name: F.lit(value) for name, value in batch.items()}
+        counts = count_verdicts(verdicts).withColumns({"recorded_at": F.now(), **about})
+        warehouse.write_partitions(EXPECTATION_COUNTS, counts)
+        partition = ", ".join(f"{name} = {quote_text(str(value))}" for name, value in batch.items())
+        log = warehouse.identifier(EXPECTATION_COUNTS)
+        warehouse.spark.sql(f"ALTER TABLE {log} ADD IF NOT EXISTS PARTITION ({partition})")
 
     checked = check_expectations(rows, expectations)
     if rows.isStreaming:
@@ -46,10 +47,9 @@ def record_expectations(
         record(checked, batch_id=0)
 
 
-def publish_expectation_log(warehouse: Warehouse) -> DataFrame:
-    """Bring the log's catalog entry up to date, and return the log."""
+def open_expectation_log(warehouse: Warehouse) -> None:
+    """Make the log ready for ``record_expectations``, which registers each new batch itself."""
     warehouse.ensure(EXPECTATION_COUNTS, StructType.fromDDL(_LOG_SCHEMA))
-    return warehouse.refresh(EXPECTATION_COUNTS)
 
 
 def expectation_totals(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:

@@ -93,7 +93,7 @@ def test_a_claim_goes_from_database_broker_and_folders_to_its_payment(
         )
         assert_rows(totals, [(decision, 1, 1, 700)])
     counts = warehouse.read(tables.EXPECTATION_COUNTS).where("table_name = 'customer'")
-    assert_rows(counts.select("passed", "failed"), [(1, 1), (1, 1)])
+    assert_rows(counts.select("passed", "failed"), [(1, 1)])
 
     options = ["--inputs", landing.folder, "--from-bronze", output_dir]
     cli.main(["approx_vehicle_speeds", *options], spark)
