@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +129,7 @@ def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                     "path": [f"{folder}/{entry.base_name}" for entry in entries],
                     "micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
                     "length": [entry.size or 0 for entry in entries],
-                    "is_folder": [not entry.is_file for entry in entries],
+                    "is_folder": [entry.type == FileType.Directory for entry in entries],
                 }
             )
 
