@@ -9,7 +9,7 @@ import json
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,6 +27,7 @@ from claimflow.llm.tasks import Columns, broadcast, map_partitions, map_texts
 from claimflow.llm.tokenizer import Tokenizer
 
 MANIFEST = "manifest.json"
+WAVES = 3
 _INDEX = (
     "slot long, sequence_id long, shard long, byte_offset long, n_tokens int, "
     "doc_ids array<long>, crc32 long, path string"
@@ -91,13 +92,11 @@ def write_training_shards(
             vocabulary_sha256=tokenizer.digest,
             seed=seed,
         )
-        ordered = (
-            _pieces(packed, buckets, layout)
-            .repartitionByRange(max(layout.shards, 1), "shard")
-            .sortWithinPartitions("slot", "offset")
-        )
-        written = map_partitions(ordered, partial(_write_shards, folder, layout), _INDEX)
-        index = store(written, f"{folder}/index")
+        pieces, write = _pieces(packed, buckets, layout), partial(_write_shards, folder, layout)
+        written = [
+            scratch.table(map_partitions(wave, write, _INDEX)) for wave in _waves(pieces, layout)
+        ]
+        index = store(reduce(DataFrame.union, written), f"{folder}/index")
     with create_file(f"{folder}/{MANIFEST}") as file:
         file.write(json.dumps(asdict(layout), indent=2).encode())
     return index
@@ -154,11 +153,26 @@ def _pieces(packed: DataFrame, buckets: DataFrame, layout: Layout) -> DataFrame:
     slot = permute(F.col("block"), max(layout.sequences, 1), F.lit(layout.seed))
     return (
         cut_into_blocks(placed, layout.sequence_length)
-        .select(slot.alias("slot"), "block", "offset", "doc_id", tokens.alias("tokens"))
+        # A filter cannot be pushed through explode(), so each slot is worked out only once.
+        .withColumn("slot", F.explode(F.array(slot)))
+        .select("slot", "block", "offset", "doc_id", tokens.alias("tokens"))
         .withColumn("shard", div("slot", layout.shard_sequences))
     )
 
 
+def _waves(pieces: DataFrame, layout: Layout) -> Iterator[DataFrame]:
+    """The pieces with one sorted partition per shard's range of slots, in a few ``WAVES``.
+
+    Only one wave's shuffle files lie on disk beside the finished shards. The ranges are known, so
+    none has to be found by sampling.
+    """
+    width = layout.shards // WAVES + 1
+    for first in range(0, max(layout.shards, 1), width):
+        place = (F.col("shard") - first).cast("int")
+        ranges = pieces.where(place.between(0, width - 1)).repartitionById(width, place)
+        yield ranges.sortWithinPartitions("slot", "offset")
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:07d}.bin"
 
