@@ -27,7 +27,7 @@ _FINGERPRINT_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _SPANS = "spans array<struct<start: int, end: int>>"
 # A chunk's one row with ``documents`` lists them, and the places that repeat within the chunk.
 _PARCEL = (
-    "bucket long, chunk long, fingerprints binary, places binary, "
+    "bucket int, chunk long, fingerprints binary, places binary, "
     f"documents array<struct<key: {KEY_TYPE}, n_words: long>>"
 )
 
@@ -61,11 +61,12 @@ def repeated_spans(docs: DataFrame, window: int = 35, task_bytes: int = 8 << 20)
         raise ValueError("a window needs at least one word")
     rows = keyed(docs)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    send = partial(_send_windows, window, size // task_bytes + partitions, task_bytes)
+    buckets = max(size // task_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    send = partial(_send_windows, window, buckets, task_bytes)
     # Sorted, so that a task that has to run again forms the very same chunks.
     sent = map_partitions(rows.sortWithinPartitions("key"), send, _PARCEL)
-    returned = map_groups(sent.groupBy("bucket"), _return_repeated, _PARCEL)
+    one_per_task = sent.repartitionById(buckets, "bucket").groupBy("bucket")
+    returned = map_groups(one_per_task, _return_repeated, _PARCEL)
     merge = partial(_merge_into_spans, window)
     spans = map_groups(returned.groupBy("chunk"), merge, f"key {KEY_TYPE}, {_SPANS}")
     return spans.dropDuplicates(["key"])
@@ -91,7 +92,7 @@ def _send_windows(
         fingerprints = rabin_karp(hashes, places, places + window, _FINGERPRINT_BASE)
         distinct, is_repeated = _count(fingerprints)
         yield {
-            "bucket": [-1 - number],
+            "bucket": [sum(divmod(number, 1 << 32)) % buckets],
             "chunk": [number],
             "fingerprints": [b""],
             "places": [places[is_repeated].tobytes()],
@@ -114,15 +115,16 @@ def _send_windows(
 
 def _return_repeated(parcels: pa.RecordBatch) -> Iterator[Columns]:
     """Reduce a bucket's parcels to the places whose fingerprint came from several chunks."""
+    lists_documents = parcels["documents"].is_valid().to_numpy(zero_copy_only=False)
+    yield dict(zip(parcels.column_names, parcels.filter(lists_documents).columns))
+    parcels = parcels.filter(~lists_documents)
+    _, is_repeated = _count(unpack(parcels["fingerprints"], np.uint64)[0])
+    places, bounds = unpack(parcels["places"], np.int32)
+    bounds = bounds_of(is_repeated)[bounds]
     columns = dict(zip(parcels.column_names, parcels.columns))
-    if parcels["documents"].null_count:
-        _, is_repeated = _count(unpack(parcels["fingerprints"], np.uint64)[0])
-        places, bounds = unpack(parcels["places"], np.int32)
-        bounds = bounds_of(is_repeated)[bounds]
-        columns["fingerprints"] = pa.repeat(b"", len(parcels))
-        columns["places"] = pack(places[is_repeated], bounds)
-        columns = {name: column.filter(np.diff(bounds) > 0) for name, column in columns.items()}
-    yield columns
+    columns["fingerprints"] = pa.repeat(b"", len(parcels))
+    columns["places"] = pack(places[is_repeated], bounds)
+    yield {name: column.filter(np.diff(bounds) > 0) for name, column in columns.items()}
 
 
 def _merge_into_spans(window: int, parcels: pa.RecordBatch) -> Iterator[Columns]:
