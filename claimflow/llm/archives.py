@@ -92,7 +92,7 @@ def convert_arc_to_warc(
             .agg(F.collect_list(F.struct("record_id", "original")).alias("revisits"))
         )
         # The rows are tiny but stand for whole files, so they keep as many tasks as the scan had.
-        tasks = files.select(F.spark_partition_id().alias("task")).distinct().count() or 1
+        tasks = max(files.rdd.getNumPartitions(), 1)
         work = files.join(revisits, "path", "left").repartition(tasks)
         return store(_map_files(work, convert, _CONVERTED))
 

@@ -7,6 +7,7 @@ read again, so a lost executor costs part of one stage, and each stage's effect
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +66,11 @@ def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> Da
     """Apply all stages to the ``documents`` in ``sf_dir``, and return the index of the shards."""
     folder = scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    *refining, (last_name, last_stage) = STAGES
-    for name, stage in refining:
+    for name, stage in STAGES:
+        if stage is write_tokens:
+            stage = partial(stage, folder=shard_folder)
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return store(last_stage(spark, docs, sf_dir, shard_folder), f"{folder}/{last_name}")
+    return docs
 
 
 if __name__ == "__main__":
