@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.arrays import pack
+from claimflow.llm.arrays import pack, ranges
 from claimflow.llm.documents import KEY_TYPE, keyed
 from claimflow.llm.files import create_file, open_file, output_folder
 from claimflow.llm.positions import bucket_of, cut_into_blocks, div, permute, sum_before
@@ -28,6 +28,9 @@ from claimflow.llm.tokenizer import Tokenizer
 
 MANIFEST = "manifest.json"
 WAVES = 3
+_PART_TOKENS = 8192
+# The larger a chunk of text, the more of its words repeat and are encoded only once.
+_CHUNK_BYTES = 8 << 20
 _INDEX = (
     "slot long, sequence_id long, shard long, byte_offset long, n_tokens int, "
     "doc_ids array<long>, crc32 long, path string"
@@ -115,14 +118,22 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per row: ``key``, ``tokens`` as packed little-endian ids, and their number ``size``."""
+    """Each row's ``key`` with its ``tokens``, as packed little-endian ids, and their ``size``.
+
+    A long text comes as several rows, numbered by ``part``, so that no later step copies it whole.
+    """
     shared = broadcast(docs.sparkSession, tokenizer)
 
     def encode(chunk: pa.RecordBatch) -> Columns:
         ids, bounds = shared.value.encode(chunk["text"])
-        return {"key": chunk["key"], "size": np.diff(bounds), "tokens": pack(ids, bounds)}
+        counts = -(-np.diff(bounds) // _PART_TOKENS)
+        rows, parts = np.repeat(np.arange(len(chunk)), counts), ranges(0, counts)
+        bounds = np.append(bounds[rows] + parts * _PART_TOKENS, len(ids))
+        keys, tokens = chunk["key"].take(rows), pack(ids, bounds)
+        return {"key": keys, "part": parts, "size": np.diff(bounds), "tokens": tokens}
 
-    return map_texts(keyed(docs), encode, f"key {KEY_TYPE}, size long, tokens binary")
+    schema = f"key {KEY_TYPE}, part int, size long, tokens binary"
+    return map_texts(keyed(docs), encode, schema, _CHUNK_BYTES)
 
 
 def _pack_buckets(tokenized: DataFrame, rows: int, seed: int) -> DataFrame:
@@ -130,12 +141,12 @@ def _pack_buckets(tokenized: DataFrame, rows: int, seed: int) -> DataFrame:
 
     Second copies come after all first ones, so that an upsampled document does not follow itself.
     """
-    copy = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("size"))
+    copy = F.row_number().over(Window.partitionBy("bucket", "key", "part").orderBy("size"))
     return (
         tokenized.withColumn("bucket", bucket_of("key", rows, seed))
         .repartition("bucket")
         .withColumn("copy", copy)
-        .withColumn("start", sum_before("size", ["bucket"], "copy", "key"))
+        .withColumn("start", sum_before("size", ["bucket"], "copy", "key", "part"))
         .select("bucket", "start", "key.doc_id", "size", "tokens")
     )
 
@@ -199,7 +210,7 @@ def _write_shards(
                         "shard": shard,
                         "byte_offset": len(index) * layout.stride,
                         "n_tokens": n_tokens,
-                        "doc_ids": [piece["doc_id"] for piece in pieces],
+                        "doc_ids": list(dict.fromkeys(piece["doc_id"] for piece in pieces)),
                         "crc32": zlib.crc32(record),
                         "path": path,
                     }

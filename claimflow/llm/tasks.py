@@ -70,10 +70,13 @@ def map_partitions(
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply a function to each of the ``text_chunks``."""
-    return map_partitions(rows, lambda batches: map(function, text_chunks(batches)), schema)
+    return map_partitions(rows, lambda batches: map(function, text_chunks(batches, size)), schema)
 
 
 def map_groups(

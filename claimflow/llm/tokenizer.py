@@ -18,7 +18,6 @@ MAX_VOCABULARY_BYTES = 64 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONGEST_STRETCH = 20_000
-_REMEMBERED_STRETCHES, _LONGEST_REMEMBERED = 400_000, 32
 
 
 def _kind(byte: int) -> int:
@@ -54,7 +53,6 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding(
             file.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -65,19 +63,16 @@ class Tokenizer:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = pack(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._known.get(stretch) or self._encode(stretch) for stretch in distinct]
-        ids, bounds = unpack(pa.array(encoded, pa.binary()).take(stretches.indices), self.dtype)
+        ids, bounds = unpack(self._encode(stretches.dictionary).take(stretches.indices), self.dtype)
         bounds = bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self.end_of_text), bounds + np.arange(len(bounds))
 
-    def _encode(self, stretch: bytes) -> bytes:
-        text, ids = stretch.decode(errors="replace"), []
-        for start in range(0, len(text), LONGEST_STRETCH):
-            ids += self.encoding.encode_ordinary(text[start : start + LONGEST_STRETCH])
-        encoded = np.array(ids, self.dtype).tobytes()
-        if len(self._known) >= _REMEMBERED_STRETCHES:
-            self._known.clear()
-        if len(stretch) <= _LONGEST_REMEMBERED:
-            self._known[stretch] = encoded
-        return encoded
+    def _encode(self, stretches: pa.Array) -> pa.Array:
+        encode, ids, bounds = self.encoding.encode_ordinary, [], [0]
+        for stretch in stretches.to_numpy(zero_copy_only=False):
+            text, start = stretch.decode(errors="replace"), 0
+            while start < len(text):
+                ids += encode(text[start : start + LONGEST_STRETCH])
+                start += LONGEST_STRETCH
+            bounds.append(len(ids))
+        return pack(np.array(ids, self.dtype), np.array(bounds))
