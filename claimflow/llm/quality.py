@@ -131,13 +131,9 @@ def _balanced_sum(terms: list[Column]) -> Column:
     return _balanced_sum(terms[:middle]) + _balanced_sum(terms[middle:]) if middle else terms[0]
 
 
-def _with_features(examples: DataFrame, features: list[Column | str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-
-
 def _candidate_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, seed=seed)
-    fitted = forest.fit(_with_features(examples, list(STATISTICS)))
+    fitted = forest.fit(examples.withColumn("features", array_to_vector(F.array(*STATISTICS))))
     roots = (tree._java_obj.rootNode() for tree in fitted.trees)
     return sorted({tuple(sorted(path)) for root in roots for path in _paths(root, ())})
 
@@ -153,10 +149,16 @@ def _paths(node, so_far: Rule) -> Iterator[Rule]:
 
 
 def _lasso(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
-    """Rules are not standardized, so one that covers few examples has to earn its weight."""
+    """Rules are not standardized, so one that covers few examples has to earn its weight.
+
+    Examples that meet the same rules count as one weighted row, which makes each iteration cheap.
+    """
+    pattern = F.array(*map(_holds, rules)).alias("pattern")
+    counted = examples.groupBy("label", pattern).count().coalesce(1)
+    rows = counted.sortWithinPartitions("label", "pattern")
     lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=100, tol=1e-5
+        weightCol="count", regParam=penalty, elasticNetParam=1.0, standardization=False, tol=1e-5
     )
-    fitted = lasso.fit(_with_features(examples, [_holds(rule) for rule in rules]))
+    fitted = lasso.fit(rows.withColumn("features", array_to_vector("pattern")))
     kept = [pair for pair in zip(rules, fitted.coefficients.toArray().tolist()) if pair[1]]
     return RuleEnsemble(fitted.intercept, tuple(sorted(kept, key=lambda pair: -abs(pair[1]))))
