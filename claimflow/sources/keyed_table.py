@@ -48,10 +48,6 @@ class KeyedTable:
             f"ORDER BY {quote_name(table.sequence or '_merge')} DESC) AS _rank"
         )
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._live(self._newest(self._parts()))
-
     def before(
         self, number: int, matching: DataFrame | None = None, days: list[date] | None = None
     ) -> DataFrame:
@@ -103,7 +99,7 @@ class KeyedTable:
 
     def publish(self) -> DataFrame:
         """Point the catalog's view at the current rows, and return them."""
-        if self._folders(parts := self._parts()):
+        if parts := self._parts():
             stored = "parquet." + quote_name(f"{escape_glob(self._folder)}/{self._pattern(parts)}")
         else:
             stored = f"inline(CAST(NULL AS array<struct<{self._stored_schema}>>))"
@@ -123,7 +119,7 @@ class KeyedTable:
         return f"{{{','.join(parts)}}}{'/month=*' if self._table.by_day else ''}"
 
     def _folders(self, parts: Sequence[str], days: list[date] | None = None) -> list[str]:
-        folders = self._storage.find(self._folder, self._pattern(parts)) if parts else []
+        folders = self._storage.find(self._folder, self._pattern(parts))
         months = {"none", *(day.isoformat()[:7] for day in days or ())}
         return [folder for folder in folders if days is None or folder.rpartition("=")[2] in months]
 
@@ -134,9 +130,9 @@ class KeyedTable:
     def _newest(
         self, parts: list[str], matching: DataFrame | None = None, days: list[date] | None = None
     ) -> DataFrame:
-        if not (folders := self._folders(parts, days)):
+        if not parts:
             return local_frame(self._spark, [], self._stored_schema)
-        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        rows = self._spark.read.schema(self._stored_schema).parquet(*self._folders(parts, days))
         if days is not None:
             rows = rows.where(rows["day"].isin(days) | rows["day"].isNull())
         if matching is not None:
@@ -150,12 +146,14 @@ class KeyedTable:
     def _write(self, part: str, rows: DataFrame, deleted: str) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
         stored = rows.selectExpr(*typed, f"{_number(part)}L AS _merge", f"{deleted} AS _deleted")
-        writer = stored.write
+        folder = f"{self._folder}/{part}"
         if self._table.by_day:
             months = stored.selectExpr("*", "nvl(left(day, 7), 'none') AS month")
             months = months.hint("rebalance", "month").sortWithinPartitions("month", "day")
-            writer = months.write.partitionBy("month")
-        writer.parquet(f"{self._folder}/{part}")
+            months.write.parquet(folder, partitionBy="month")
+            # A merge without rows still needs a file that holds the schema.
+            stored, folder = stored.limit(0), f"{folder}/month=none"
+        stored.write.parquet(folder, mode="append")
         self._storage.create(f"{self._folder}/{part}/{_DONE}")
 
 

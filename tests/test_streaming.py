@@ -189,6 +189,6 @@ def test_a_batch_opens_and_writes_only_the_files_of_its_own_month(
     monkeypatch.setattr(KeyedTable, "before", noting)
     rows = run_after(41)
     written = {folder.name for folder in set(Path(output_dir).rglob("month=*")) - earlier}
-    assert len(rows) == 4 and opened == written == {"month=2020-02"}
+    assert len(rows) == 4 and opened == written == {"month=2020-02", "month=none"}
     JOBS["compact_tables"](spark, output_dir)
     assert_rows(run_after(), rows)

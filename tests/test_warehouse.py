@@ -108,12 +108,12 @@ def test_a_failed_merge_is_invisible_and_a_replayed_one_is_skipped(spark, counte
     counters.merge(0, pairs(spark, {"a": 1}))
     with pytest.raises(PySparkException):
         counters.merge(1, failing_rows(spark))
-    assert_rows(counters.read(), [("a", 1)])
+    assert_rows(counters.publish(), [("a", 1)])
     assert counters.merge(1, pairs(spark, {"a": 2}))
     assert not counters.merge(1, pairs(spark, {"a": 3}))
     with pytest.raises(ValueError, match="already past merge 0"):
         counters.merge(0, pairs(spark, {"a": 4}))
-    assert_rows(counters.read(), [("a", 2)])
+    assert_rows(counters.publish(), [("a", 2)])
 
 
 def test_compaction_keeps_a_read_to_few_folders(spark, warehouse, counters):
@@ -121,7 +121,7 @@ def test_compaction_keeps_a_read_to_few_folders(spark, warehouse, counters):
         counters.merge(number, pairs(spark, {"latest": number, str(number): number}), "v = 2")
         if number % 3 == 0:
             counters.compact()
-        assert len({Path(file).parent for file in counters.read().inputFiles()}) <= 3
+        assert len({Path(file).parent for file in counters.publish().inputFiles()}) <= 3
     assert_rows(counters.publish(), [("latest", 7), *((str(n), n) for n in range(8) if n != 2)])
     needed = {Path(file).parent.name for file in counters.before(7).inputFiles()}
     expired = {Path(folder).name for folder in warehouse.superseded()}
