@@ -168,10 +168,10 @@ def test_each_epoch_s_figures_belong_to_its_saved_model(spark, sample, output_di
     assert best.validation_loss == min(row.validation_loss for row in history)
     assert best.validation_accuracy >= 0.7
 
-    versions = warehouse.read(tables.DAMAGE_MODELS)
+    candidate = warehouse.read(tables.DAMAGE_MODELS).where("array_contains(aliases, 'candidate')")
     saved = {row.epoch: row for row in warehouse.read(tables.MODEL_EPOCHS).collect()}
-    assert len(saved) == 20 and saved[best.epoch].classes == versions.first().classes
-    (model,), vectors = models.load_models(versions), usable_vectors(sample)
+    assert len(saved) == 20 and saved[best.epoch].classes == candidate.first().classes
+    (model,), vectors = models.load_models(candidate), usable_vectors(sample)
     split = preparation.split_train_validation(spark, sample).collect()
     usable = [row for row in split if row.label and row.path in vectors]
     assert best.examples == len(usable)
