@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -20,6 +20,7 @@ from claimflow.llm.tasks import Columns, map_texts
 from claimflow.llm.words import Words, rabin_karp
 from claimflow.operators.skew import join_summary
 
+PARITY_WORDS = 16
 _SHINGLE_BASE = 0xD1342543DE82EF95
 
 
@@ -62,14 +63,32 @@ def signatures(rows: DataFrame, shingle_words: int, banding: Banding) -> DataFra
 
 
 def full_sets(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``node`` and ``text``: the set's ``size`` and all its ``shingles``, as 64-bit hashes."""
+    """Per ``node`` and ``text``: the set's ``size``, all its ``shingles``, and its ``parities``.
+
+    Shingles are 64-bit hashes. Each flips one bit of the parities, so two sets differ in at least
+    as many shingles as their parities do in bits (Sandes et al., "Bitmap Filter", 2020).
+    """
 
     def hash_all(chunk: pa.RecordBatch) -> Columns:
         shingles, bounds = shingle_sets(chunk["text"], shingle_words)
-        sets = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
-        return {"node": chunk["node"], "size": np.diff(bounds), "shingles": sets}
-
-    return map_texts(rows, hash_all, "node long, size long, shingles array<long>")
+        parities = np.zeros((len(chunk), PARITY_WORDS), np.uint64)
+        places = np.repeat(np.arange(len(chunk)), np.diff(bounds)), (shingles >> 6) % PARITY_WORDS
+        np.bitwise_xor.at(parities, places, np.uint64(1) << shingles % 64)
+        return {
+            "node": chunk["node"],
+            "size": np.diff(bounds),
+            "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
+            "parities": list(parities.view(np.int64)),
+        }
+
+    schema = "node long, size long, shingles array<long>, parities array<long>"
+    return map_texts(rows, hash_all, schema)
+
+
+def least_difference(parities: str, others: str) -> Column:
+    """A lower bound on the number of shingles that only one of two sets has."""
+    words = (f"bit_count({parities}[{at}] ^ {others}[{at}])" for at in range(PARITY_WORDS))
+    return F.expr(" + ".join(words))
 
 
 def table_entries(signed: DataFrame, banding: Banding) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.documents import key_of, keyed
-from claimflow.llm.minhash import Banding, full_sets, signatures, table_entries
+from claimflow.llm.minhash import Banding, full_sets, least_difference, signatures, table_entries
 from claimflow.llm.scratch import Scratch, store
 from claimflow.operators.components import connected_components
 from claimflow.operators.skew import join_summary
@@ -110,7 +110,7 @@ def _likeliest_pivots(members: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
-    others = sets.toDF("other", "other_size", "other_shingles")
+    others = sets.selectExpr("node AS other", "size AS other_size", "shingles AS other_shingles")
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_similar = F.exists(
         F.array(overlap), lambda once: jaccard.reached(once, F.col("size"), F.col("other_size"))
@@ -128,12 +128,12 @@ def _settle_open_buckets(
     """
     spread = _with_root(members, roots).groupBy("bucket").agg(_is_open())
     unsettled = join_summary(members, spread.where("open"), "bucket").select("node").distinct()
-    prefixes = scratch.table(_prefixes(sets.join(_with_root(unsettled, roots), "node"), jaccard))
+    prefixes = _prefixes(sets.join(_with_root(unsettled, roots), "node"), jaccard)
+    prefixes = scratch.table(prefixes.join(sets.select("node", "parities"), "node"))
+    if prefixes.isEmpty():
+        return roots
     for only_best in (True, False):
-        entries = _with_root(prefixes, roots)
-        pairs = scratch.table(_prefix_pairs(entries, jaccard, only_best))
-        if pairs.isEmpty():
-            break
+        pairs = _prefix_pairs(_with_root(prefixes, roots), jaccard, only_best)
         links = scratch.table(_confirm(pairs, sets, jaccard))
         if not links.isEmpty():
             roots = connected_components(roots.union(links))
@@ -157,31 +157,38 @@ def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 
 def _prefix_pairs(entries: DataFrame, jaccard: _Jaccard, only_best: bool) -> DataFrame:
-    """Pairs from different components that share a prefix shingle with enough ``rest`` after it.
+    """Pairs from different components that share a prefix shingle, and that no bound rules out.
 
-    A component's nodes of one size are tested together, through the one with the greatest rest.
+    A component's nodes of one size form a class, which is tested through its greatest ``rest``.
     """
-    classes = entries.groupBy("shingle", "root", "size").agg(
-        F.max("rest").alias("rest"), F.max_by("node", "rest").alias("node")
+    best = F.max_by(F.struct("node", "rest", "parities"), "rest").alias("best")
+    classes = (
+        entries.groupBy("shingle", "root", "size")
+        .agg(best, (F.count("*") > 1).alias("several"))
+        .select("shingle", "root", "size", "several", "best.*")
     )
-    size, rest, other_size = F.col("size"), F.col("rest"), F.col("other_size")
+    size, other_size = F.col("size"), F.col("other_size")
 
     def as_smaller(rows: DataFrame) -> DataFrame:
         """The smaller set of a pair needs a longer rest, which few outsiders have."""
-        names = {"node": "other", "root": "other_root", "size": "other_size", "rest": "other_rest"}
-        return rows.where(jaccard.reached(rest, size, size)).withColumnsRenamed(names)
+        names = {name: f"other_{name}" for name in rows.columns if name != "shingle"}
+        return rows.where(jaccard.reached(F.col("rest"), size, size)).withColumnsRenamed(names)
 
-    could_link = jaccard.reached(F.least("rest", "other_rest"), size, other_size)
+    rests_suffice = jaccard.reached(F.least("rest", "other_rest"), size, other_size)
+    most_overlap = (size + other_size - least_difference("parities", "other_parities")) / 2
+    parities_agree = jaccard.reached(most_overlap, size, other_size)
     pairs = (
         join_summary(classes if only_best else entries, as_smaller(classes), "shingle")
         .where("root != other_root AND size >= other_size")
-        .where(could_link)
+        .where(rests_suffice)
     )
     if not only_best:
         same_class = ["shingle", "other_root", "other_size"]
-        pairs = pairs.drop("other", "other_rest").join(as_smaller(entries), same_class)
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return pairs.where(could_link).select(*ends).distinct()
+        pairs = pairs.where(F.col("other_several") | parities_agree)
+        pairs = pairs.select("node", "size", "rest", "parities", *same_class)
+        pairs = pairs.join(as_smaller(entries), same_class).where(rests_suffice)
+    ends = F.greatest("node", "other_node"), F.least("node", "other_node")
+    return pairs.where(parities_agree).select(*ends).toDF("node", "other").distinct()
 
 
 def _label_rows(signed: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -81,7 +81,17 @@ def test_large_buckets_cost_few_comparisons_per_document(comparisons):
 def test_a_crowd_around_the_threshold_loses_no_link(comparisons):
     chance = random.Random(2)
     copies = [" ".join(edited(prose(0, 100), 1 + at % 8, chance)) for at in range(600)]
-    assert comparisons(copies) < 0.1 * 600 * 599 / 2
+    assert comparisons(copies) < 3 * 600
+
+
+def test_the_last_pass_alone_finds_what_the_pivots_missed(comparisons, monkeypatch):
+    prefix_pairs = near_duplicates._prefix_pairs
+
+    def without_best(entries, jaccard, only_best):
+        return prefix_pairs(entries.limit(0) if only_best else entries, jaccard, only_best)
+
+    monkeypatch.setattr(near_duplicates, "_prefix_pairs", without_best)
+    assert comparisons([content for _, content in families()])
 
 
 def test_half_keys_collide_as_independent_minhashes_would():
