@@ -53,16 +53,16 @@ def remove_repeated_passages(
 def repeated_spans(docs: DataFrame, window: int = 35, task_bytes: int = 8 << 20) -> DataFrame:
     """The ``key`` and ``spans`` of each document that has a repeated window.
 
-    Chunks and buckets each stand for about ``task_bytes`` of text. Windows count as equal if they
-    agree in bucket and 64-bit fingerprint. As the buckets multiply with the corpus, the chance that
-    a given window is mistaken stays near 1e-13 at any size.
+    A bucket stands for about ``task_bytes`` of text, and a chunk for half that. Windows count as
+    equal if they agree in bucket and 64-bit fingerprint. As the buckets multiply with the corpus,
+    the chance that a given window is mistaken stays near 1e-13 at any size.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     rows = keyed(docs)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // task_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    send = partial(_send_windows, window, buckets, task_bytes)
+    send = partial(_send_windows, window, buckets, task_bytes // 2)
     # Sorted, so that a task that has to run again forms the very same chunks.
     sent = map_partitions(rows.sortWithinPartitions("key"), send, _PARCEL)
     one_per_task = sent.repartitionById(buckets, "bucket").groupBy("bucket")
