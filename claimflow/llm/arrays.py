@@ -29,7 +29,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per sequence, holding its numbers as raw bytes."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
+    offsets = (bounds * values.itemsize).astype(np.int32, copy=False)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 

@@ -96,20 +96,24 @@ def postings_of(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
 def _invert(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     first_segment = TaskContext.get().partitionId() << 32
     for segment, chunk in enumerate(text_chunks(batches, segment_bytes), first_segment):
-        words = Words(chunk["text"], NOT_ALPHANUMERIC, lower=True)
-        documents = nest([0, len(chunk)], key=chunk["key"], n_words=words.counts)
-        yield {"segment": [segment], "term": [""], "gaps": [b""], "documents": documents}
-        codes, terms = words.encoded()
-        positions = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))).astype(np.int32)
-        bounds = bounds_of(np.bincount(codes))
-        gaps = np.diff(positions, prepend=np.int32(0))
-        gaps[bounds[:-1]] = positions[bounds[:-1]]
-        yield {
-            "segment": np.full(len(terms), segment),
-            "term": terms.view(pa.string()),
-            "gaps": pack(gaps, bounds),
-            "documents": pa.nulls(len(terms), documents.type),
-        }
+        yield from _invert_segment(segment, chunk)
+
+
+def _invert_segment(segment: int, chunk: pa.RecordBatch) -> Iterator[Columns]:
+    words = Words(chunk["text"], NOT_ALPHANUMERIC, lower=True)
+    documents = nest([0, len(chunk)], key=chunk["key"], n_words=words.counts)
+    yield {"segment": [segment], "term": [""], "gaps": [b""], "documents": documents}
+    codes, terms = words.encoded()
+    positions = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))).astype(np.int32)
+    bounds = bounds_of(np.bincount(codes))
+    gaps = np.diff(positions, prepend=np.int32(0))
+    gaps[bounds[:-1]] = positions[bounds[:-1]]
+    yield {
+        "segment": np.full(len(terms), segment),
+        "term": terms.view(pa.string()),
+        "gaps": pack(gaps, bounds),
+        "documents": pa.nulls(len(terms), documents.type),
+    }
 
 
 class _Lists:

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.runtime import scratch_folder, session_settings
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Otherwise shuffle files stay on disk until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python tasks work on a few megabytes of text at a time, so larger batches only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``frame`` to a new folder, by default a shared one, and continue from the files.
-
-    The shuffle files behind it are released at once instead of at some later garbage collection.
-    """
+    """Write ``frame`` to a new folder, by default a shared one, and continue from the files."""
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark, "corpus")
-    with session_settings(spark, {_RELEASE_SHUFFLES: "true"}):
+    with session_settings(spark, _FRUGAL_SETTINGS):
         frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -54,6 +54,8 @@ def text_chunks(
     for batch in batches:
         for rows in cut(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
+        # Arrow's allocator would keep what the chunks used, out of NumPy's reach.
+        pa.default_memory_pool().release_unused()
 
 
 def map_partitions(

@@ -26,16 +26,17 @@ class Words:
         continues = np.zeros(len(in_word) + 1, bool)
         continues[1:-1] = in_word[:-1] & in_word[1:]
         continues[self.byte_bounds] = False
-        self.starts = np.flatnonzero(in_word & ~continues[:-1])
-        self.ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-        self.bounds = np.searchsorted(self.starts, self.byte_bounds)
+        self.starts = np.flatnonzero(in_word > continues[:-1]).astype(np.int32)
+        self.ends = np.flatnonzero(in_word > continues[1:]).astype(np.int32) + 1
+        self.bounds = np.searchsorted(self.starts, self.byte_bounds.astype(np.int32))
         self.counts = np.diff(self.bounds)
 
     def encoded(self) -> tuple[np.ndarray, pa.Array]:
         """A code for each word, and the distinct words, as bytes, that the codes stand for."""
-        edges = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
+        edges = np.zeros(2 * len(self.starts) + 1, np.int32)
+        edges[1::2], edges[2::2] = self.starts, self.ends
         gaps_and_words = pack(self.data, edges)
-        words = gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).dictionary_encode()
+        words = gaps_and_words.take(np.arange(1, len(edges), 2, np.int32)).dictionary_encode()
         return words.indices.to_numpy(), words.dictionary
 
     def hashes(self) -> np.ndarray:
