@@ -7,7 +7,8 @@ No bucket is ever expanded into all its pairs, and none is capped:
    that it meets most often, and the confirmed links form components.
 3. That settles every bucket whose nodes now lie in one component. Among the nodes of the other
    buckets, a prefix filter finds all remaining pairs that could join two components (Xiao et al.,
-   "Efficient Similarity Joins for Near Duplicate Detection", 2008), and those are compared too.
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008). Those that an exact bound from
+   parity bits cannot rule out are compared too.
 """
 
 from dataclasses import dataclass
