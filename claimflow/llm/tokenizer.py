@@ -44,15 +44,21 @@ class Tokenizer:
         file = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         if file.stat().st_size > MAX_VOCABULARY_BYTES:
             raise ValueError(f"expected a vocabulary of at most {MAX_VOCABULARY_BYTES} bytes")
-        content = file.read_bytes()
-        entries = map(bytes.split, content.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self.digest = hashlib.sha256(content).hexdigest()
-        self.end_of_text = max(ranks.values()) + 1
+        self._vocabulary, self._encoding = file.read_bytes(), None
+        self.digest = hashlib.sha256(self._vocabulary).hexdigest()
+        self.end_of_text = max(int(line.split()[1]) for line in self._vocabulary.splitlines()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
-        self.encoding = tiktoken.Encoding(
-            file.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+
+    @property
+    def encoding(self) -> tiktoken.Encoding:
+        """The merge tables, which are large and so are built only where texts get encoded."""
+        if self._encoding is None:
+            entries = map(bytes.split, self._vocabulary.splitlines())
+            ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+            self._encoding = tiktoken.Encoding(
+                self.digest, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+        return self._encoding
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
