@@ -13,14 +13,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import bounds_of, nest, owners, pack, ranges, run_starts, unpack
 from claimflow.llm.documents import KEY_TYPE, TERM, ascii_lower, keyed
 from claimflow.llm.scratch import store
-from claimflow.llm.tasks import Columns, broadcast, cut, map_groups, map_partitions, text_chunks
+from claimflow.llm.tasks import Columns, broadcast, cut, map_groups, map_partitions, numbered_chunks
 from claimflow.llm.words import NOT_ALPHANUMERIC, Words
 
 # ``gaps`` are the 32-bit distances between a term's positions in its segment. Each segment has one
@@ -94,8 +93,7 @@ def postings_of(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
 
 
 def _invert(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    first_segment = TaskContext.get().partitionId() << 32
-    for segment, chunk in enumerate(text_chunks(batches, segment_bytes), first_segment):
+    for segment, chunk in numbered_chunks(batches, segment_bytes):
         yield from _invert_segment(segment, chunk)
 
 

@@ -23,7 +23,7 @@ from claimflow.llm.documents import KEY_TYPE, keyed
 from claimflow.llm.files import create_file, open_file, output_folder
 from claimflow.llm.positions import bucket_of, cut_into_blocks, div, permute, sum_before
 from claimflow.llm.scratch import Scratch, store
-from claimflow.llm.tasks import Columns, broadcast, map_partitions, map_texts
+from claimflow.llm.tasks import MAX_TASKS, Columns, broadcast, map_partitions, map_texts
 from claimflow.llm.tokenizer import Tokenizer
 
 MANIFEST = "manifest.json"
@@ -172,16 +172,18 @@ def _pieces(packed: DataFrame, buckets: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _waves(pieces: DataFrame, layout: Layout) -> Iterator[DataFrame]:
-    """The pieces with one sorted partition per shard's range of slots, in a few ``WAVES``.
+    """The pieces in sorted partitions that are ranges of whole shards, in a few ``WAVES``.
 
     Only one wave's shuffle files lie on disk beside the finished shards. The ranges are known, so
     none has to be found by sampling.
     """
     width = layout.shards // WAVES + 1
+    tasks = min(width, MAX_TASKS)
     for first in range(0, max(layout.shards, 1), width):
-        place = (F.col("shard") - first).cast("int")
-        ranges = pieces.where(place.between(0, width - 1)).repartitionById(width, place)
-        yield ranges.sortWithinPartitions("slot", "offset")
+        place = F.col("shard") - first
+        wave = pieces.where(place.between(0, width - 1))
+        task = div(place * tasks, width).cast("int")
+        yield wave.repartitionById(tasks, task).sortWithinPartitions("slot", "offset")
 
 
 def _shard_path(folder: str, shard: int) -> str:

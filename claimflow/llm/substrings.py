@@ -11,14 +11,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from claimflow.llm.arrays import bounds_of, nest, owners, pack, run_starts, unpack
 from claimflow.llm.documents import KEY_TYPE, keyed
 from claimflow.llm.scratch import store
-from claimflow.llm.tasks import Columns, map_groups, map_partitions, map_texts, text_chunks
+from claimflow.llm.tasks import (
+    MAX_TASKS,
+    Columns,
+    map_groups,
+    map_partitions,
+    map_texts,
+    numbered_chunks,
+)
 from claimflow.llm.words import Words, rabin_karp
 
 # Bases of two independent hashes: one is the fingerprint, the other picks the bucket.
@@ -65,8 +72,8 @@ def repeated_spans(docs: DataFrame, window: int = 35, task_bytes: int = 8 << 20)
     send = partial(_send_windows, window, buckets, task_bytes // 2)
     # Sorted, so that a task that has to run again forms the very same chunks.
     sent = map_partitions(rows.sortWithinPartitions("key"), send, _PARCEL)
-    one_per_task = sent.repartitionById(buckets, "bucket").groupBy("bucket")
-    returned = map_groups(one_per_task, _return_repeated, _PARCEL)
+    dealt_evenly = sent.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
+    returned = map_groups(dealt_evenly, _return_repeated, _PARCEL)
     merge = partial(_merge_into_spans, window)
     spans = map_groups(returned.groupBy("chunk"), merge, f"key {KEY_TYPE}, {_SPANS}")
     return spans.dropDuplicates(["key"])
@@ -85,14 +92,13 @@ def _count(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _send_windows(
     window: int, buckets: int, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    first_chunk = TaskContext.get().partitionId() << 32
-    for number, chunk in enumerate(text_chunks(batches, chunk_bytes), first_chunk):
+    for number, chunk in numbered_chunks(batches, chunk_bytes):
         words = Words(chunk["text"])
         hashes, places = words.hashes(), words.windows(window).astype(np.int32)
         fingerprints = rabin_karp(hashes, places, places + window, _FINGERPRINT_BASE)
         distinct, is_repeated = _count(fingerprints)
         yield {
-            "bucket": [sum(divmod(number, 1 << 32)) % buckets],
+            "bucket": [xxh3_64_intdigest(number.to_bytes(8)) % buckets],
             "chunk": [number],
             "fingerprints": [b""],
             "places": [places[is_repeated].tobytes()],

@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from claimflow.runtime import ship_with_tasks
 Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 2 << 20
+# Beyond this many buckets or shards, a task takes several of them, one after another.
+MAX_TASKS = 50_000
 
 
 class _ByValue:
@@ -58,6 +60,13 @@ def text_chunks(
         pa.default_memory_pool().release_unused()
 
 
+def numbered_chunks(
+    batches: Iterable[pa.RecordBatch], size: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's ``text_chunks``, with numbers that no other task of its stage uses."""
+    return enumerate(text_chunks(batches, size), TaskContext.get().partitionId() << 32)
+
+
 def map_partitions(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -72,7 +72,9 @@ def test_reading_resumes_at_any_slot(written, first_slot):
     assert resumed == [row.crc32 for row in index[first_slot:]]
 
 
-def test_the_seed_alone_decides_the_bytes(spark, written):
+def test_the_seed_alone_decides_the_bytes(spark, written, monkeypatch):
+    monkeypatch.setattr("claimflow.llm.shards.MAX_TASKS", 1)
+
     def checksums(seed: int) -> list[int]:
         index = write_training_shards(frame(spark, ROWS[::-1]).repartition(3), seed=seed, **SHAPE)
         return [row.crc32 for row in index.orderBy("slot").collect()]

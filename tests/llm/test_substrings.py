@@ -19,7 +19,8 @@ ROWS = [
 
 
 @pytest.mark.parametrize(("window", "task_bytes"), [(35, 8 << 20), (6, 700), (1, 20_000)])
-def test_removal_agrees_with_counting_every_window(spark, window, task_bytes):
+def test_removal_agrees_with_counting_every_window(spark, monkeypatch, window, task_bytes):
+    monkeypatch.setattr("claimflow.llm.substrings.MAX_TASKS", 16)
     cleaned = remove_repeated_passages(with_clashes(frame(spark, ROWS)), window, task_bytes)
     found = []
     for doc_id, n_words, n_removed, spans, kept in rows_of(cleaned):
