@@ -63,26 +63,28 @@ def signatures(rows: DataFrame, shingle_words: int, banding: Banding) -> DataFra
 
 
 def full_sets(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``node`` and ``text``: the set's ``size``, all its ``shingles``, and its ``parities``.
+    """Per ``node`` and ``text``: the set's ``size``, all its ``shingles``, and two rows of bits.
 
-    Shingles are 64-bit hashes. Each flips one bit of the parities, so two sets differ in at least
-    as many shingles as their parities do in bits (Sandes et al., "Bitmap Filter", 2020).
+    Shingles are 64-bit hashes. Each flips one bit of a row, so two sets differ in at least as many
+    shingles as their rows do in bits (Sandes et al., "Bitmap Filter", 2020). ``parities`` has a
+    fixed length, which a long document saturates. ``fine_parities`` has the least power of two
+    that gives each shingle two bits, and so tells as much at any length.
     """
 
     def hash_all(chunk: pa.RecordBatch) -> Columns:
         shingles, bounds = shingle_sets(chunk["text"], shingle_words)
-        parities = np.zeros((len(chunk), PARITY_WORDS), np.uint64)
-        places = np.repeat(np.arange(len(chunk)), np.diff(bounds)), (shingles >> 6) % PARITY_WORDS
-        np.bitwise_xor.at(parities, places, np.uint64(1) << shingles % 64)
+        sizes = np.diff(bounds)
+        fine_words = 1 << np.ceil(np.log2(np.maximum(sizes / 32, PARITY_WORDS))).astype(np.int64)
         return {
             "node": chunk["node"],
-            "size": np.diff(bounds),
+            "size": sizes,
             "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
-            "parities": list(parities.view(np.int64)),
+            "parities": _parities(shingles, sizes, np.full(len(sizes), PARITY_WORDS)),
+            "fine_parities": _parities(shingles, sizes, fine_words),
         }
 
-    schema = "node long, size long, shingles array<long>, parities array<long>"
-    return map_texts(rows, hash_all, schema)
+    arrays = (f"{name} array<long>" for name in ("shingles", "parities", "fine_parities"))
+    return map_texts(rows, hash_all, f"node long, size long, {', '.join(arrays)}")
 
 
 def least_difference(parities: str, others: str) -> Column:
@@ -91,6 +93,22 @@ def least_difference(parities: str, others: str) -> Column:
     return F.expr(" + ".join(words))
 
 
+def least_fine_difference(parities: Column, others: Column) -> Column:
+    """``least_difference`` for fine parities.
+
+    A row of twice the other's length is folded onto itself. For a still longer one the bound is 0.
+    """
+    words = F.least(F.size(parities), F.size(others))
+
+    def add(total: Column, at: Column) -> Column:
+        folded = F.coalesce(F.get(parities, at + words), F.get(others, at + words), F.lit(0))
+        return total + F.bit_count(parities[at].bitwiseXOR(others[at]).bitwiseXOR(folded))
+
+    comparable = F.greatest(F.size(parities), F.size(others)) <= 2 * words
+    bits = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add)
+    return F.when(comparable, bits).otherwise(0)
+
+
 def table_entries(signed: DataFrame, banding: Banding) -> DataFrame:
     """Each ``node``'s ``bucket`` in every table in which it could meet another node.
 
@@ -143,6 +161,15 @@ def _sign(shingle_words: int, banding: Banding, chunk: pa.RecordBatch) -> Column
     }
 
 
+def _parities(shingles: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> pa.Array:
+    """For sets of these ``sizes``, rows of so many 64-bit ``words``."""
+    bounds = bounds_of(words)
+    within = (shingles >> 6).view(np.int64) % np.repeat(words, sizes)
+    bits = np.zeros(bounds[-1], np.uint64)
+    np.bitwise_xor.at(bits, np.repeat(bounds[:-1], sizes) + within, np.uint64(1) << shingles % 64)
+    return pa.ListArray.from_arrays(bounds, bits.view(np.int64))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection that spreads every bit over all others."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)

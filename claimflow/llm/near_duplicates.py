@@ -7,8 +7,8 @@ No bucket is ever expanded into all its pairs, and none is capped:
    that it meets most often, and the confirmed links form components.
 3. That settles every bucket whose nodes now lie in one component. Among the nodes of the other
    buckets, a prefix filter finds all remaining pairs that could join two components (Xiao et al.,
-   "Efficient Similarity Joins for Near Duplicate Detection", 2008). Those that an exact bound from
-   parity bits cannot rule out are compared too.
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008). Two exact bounds from parity
+   bits, a coarse and a fine one, rule out most of them, and the rest are compared too.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.documents import key_of, keyed
-from claimflow.llm.minhash import Banding, full_sets, least_difference, signatures, table_entries
+from claimflow.llm.minhash import (
+    Banding,
+    full_sets,
+    least_difference,
+    least_fine_difference,
+    signatures,
+    table_entries,
+)
 from claimflow.llm.scratch import Scratch, store
 from claimflow.operators.components import connected_components
 from claimflow.operators.skew import join_summary
@@ -37,6 +44,10 @@ class _Jaccard:
         union = size + other_size - overlap
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
+    def allows(self, difference: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets can be similar if at least ``difference`` shingles are in only one."""
+        return self.reached((size + other_size - difference) / 2, size, other_size)
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
@@ -109,6 +120,15 @@ def _likeliest_pivots(members: DataFrame) -> DataFrame:
     return meetings.groupBy("node").agg(F.max(F.struct("count", "pivot")).pivot.alias("other"))
 
 
+def _screen(pairs: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The pairs that the fine parities, a small fraction of the full sets, do not rule out."""
+    ones = sets.select("node", "size", "fine_parities")
+    others = ones.toDF("other", "other_size", "other_parities")
+    difference = least_fine_difference(F.col("fine_parities"), F.col("other_parities"))
+    is_possible = jaccard.allows(difference, F.col("size"), F.col("other_size"))
+    return pairs.join(ones, "node").join(others, "other").where(is_possible).select("node", "other")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
     others = sets.selectExpr("node AS other", "size AS other_size", "shingles AS other_shingles")
@@ -135,6 +155,7 @@ def _settle_open_buckets(
         return roots
     for only_best in (True, False):
         pairs = _prefix_pairs(_with_root(prefixes, roots), jaccard, only_best)
+        pairs = scratch.table(_screen(pairs, sets, jaccard))
         links = scratch.table(_confirm(pairs, sets, jaccard))
         if not links.isEmpty():
             roots = connected_components(roots.union(links))
@@ -176,8 +197,8 @@ def _prefix_pairs(entries: DataFrame, jaccard: _Jaccard, only_best: bool) -> Dat
         return rows.where(jaccard.reached(F.col("rest"), size, size)).withColumnsRenamed(names)
 
     rests_suffice = jaccard.reached(F.least("rest", "other_rest"), size, other_size)
-    most_overlap = (size + other_size - least_difference("parities", "other_parities")) / 2
-    parities_agree = jaccard.reached(most_overlap, size, other_size)
+    difference = least_difference("parities", "other_parities")
+    parities_agree = jaccard.allows(difference, size, other_size)
     pairs = (
         join_summary(classes if only_best else entries, as_smaller(classes), "shingle")
         .where("root != other_root AND size >= other_size")

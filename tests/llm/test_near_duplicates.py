@@ -3,9 +3,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.llm import near_duplicates
-from claimflow.llm.minhash import Banding, shingle_sets
+from claimflow.llm.minhash import Banding, full_sets, least_fine_difference, shingle_sets
 from claimflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_rows, rows_of
 from tests.llm.brute_force import components, shingles
@@ -84,6 +85,31 @@ def test_a_crowd_around_the_threshold_loses_no_link(comparisons):
     assert comparisons(copies) < 3 * 600
 
 
+def test_a_crowd_of_long_documents_costs_few_comparisons_too(comparisons):
+    chance, original = random.Random(3), prose(0, 4096, vocabulary=10**6)
+    # Deletions give shingles that other copies share, and sizes on both sides of 4,096 need a fold.
+    copies = [original, *(edited(original, 200 + 2 * at, chance) for at in range(60))]
+    copies = [[word for word in copy if chance.random() > 0.015] for copy in copies]
+    assert comparisons([f"{' '.join(copy)} {text(1, 64)}" for copy in copies]) < 3 * 60
+
+
+def test_fine_parities_bound_the_difference_closely_at_any_length(spark):
+    lengths = [(0, 0), (1, 9), (512, 513), (1000, 1100), (9000, 8000), (30_000, 30_000), (9, 9000)]
+    rows = [
+        (2 * pair + side, " ".join(f"w{side * size // 10 + at}" for at in range(size)))
+        for pair, sizes in enumerate(lengths)
+        for side, size in enumerate(sizes)
+    ]
+    sets = full_sets(frame(spark, rows, "node long, text string"), 1)
+    pairs = sets.alias("a").join(sets.alias("b"), F.expr("a.node % 2 = 0 AND a.node + 1 = b.node"))
+    bound = least_fine_difference(F.col("a.fine_parities"), F.col("b.fine_parities"))
+    *close, far = sorted(rows_of(pairs.select("a.node", bound)))
+    assert far == (12, 0)
+    for node, least in close:
+        difference = len(shingles(rows[node][1], 1) ^ shingles(rows[node + 1][1], 1))
+        assert 0.75 * difference <= least <= difference
+
+
 def test_the_last_pass_alone_finds_what_the_pivots_missed(comparisons, monkeypatch):
     prefix_pairs = near_duplicates._prefix_pairs
 
