@@ -29,9 +29,12 @@ from claimflow.llm.minhash import (
 from claimflow.llm.scratch import Scratch, store
 from claimflow.operators.components import connected_components
 from claimflow.operators.skew import join_summary
+from claimflow.runtime import session_settings
 
 # A banding that would miss more of the pairs right at the threshold is refused.
 MAX_MISS_PROBABILITY = 0.01
+# Fused into one method, the join with the parity test is too long for the JVM to compile.
+_COMPILED_JOIN = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 
 @dataclass(frozen=True)
@@ -155,7 +158,8 @@ def _settle_open_buckets(
         return roots
     for only_best in (True, False):
         pairs = _prefix_pairs(_with_root(prefixes, roots), jaccard, only_best)
-        pairs = scratch.table(_screen(pairs, sets, jaccard))
+        with session_settings(sets.sparkSession, _COMPILED_JOIN):
+            pairs = scratch.table(_screen(pairs, sets, jaccard))
         links = scratch.table(_confirm(pairs, sets, jaccard))
         if not links.isEmpty():
             roots = connected_components(roots.union(links))
