@@ -27,14 +27,24 @@ def network_predictor(table: DataFrame) -> Callable[[], PictureFunction]:
         (row.kernel, row.stride, np.reshape(row.weights, (row.out_channels, -1)).T, row.biases)
         for row in rows
     ]
+    layers[0] = _standardizing(*layers[0])
     shared = table.sparkSession.sparkContext.broadcast((layers, np.array(rows[-1].labels)))
     return lambda: lambda pictures: _predict(pictures, *shared.value)
 
 
+def _standardizing(kernel: int, stride: int, weights: np.ndarray, biases: Sequence[float]) -> tuple:
+    """The layer that gives for raw pixels what this one gives for standardized ones.
+
+    Standardizing is linear and no window is padded, so it needs no pass of its own over a picture.
+    """
+    black, white = standardize(np.outer([0.0, 255.0], np.ones(len(weights))))
+    scaled = weights * ((white - black) / 255)[:, None]
+    return kernel, stride, np.ascontiguousarray(scaled), black @ weights + biases
+
+
 def _predict(pictures: np.ndarray, layers: Sequence[tuple], labels: np.ndarray) -> dict:
     """Each picture is a matrix product of its own, so its result does not depend on the others."""
-    rows = pictures.reshape(*pictures.shape[:2], -1)
-    values = standardize(rows.astype(float)).reshape(pictures.shape)
+    values = pictures
     for layer in layers[:-1]:
         values = np.maximum(_convolve(values, *layer), 0)
     logits = _convolve(values.mean(axis=(1, 2), keepdims=True), *layers[-1])[:, 0, 0]
@@ -47,5 +57,7 @@ def _convolve(
 ) -> np.ndarray:
     shape = (kernel, kernel, values.shape[-1])
     windows = sliding_window_view(values, shape, axis=(1, 2, 3))[:, ::stride, ::stride]
-    outputs = windows.reshape(len(values), -1, len(weights)) @ weights + biases
+    # As floats, one picture stays in the processor's cache, and a whole stack does not.
+    patches = (one.reshape(-1, len(weights)).astype(float, copy=False) for one in windows)
+    outputs = np.stack([one @ weights for one in patches]) + biases
     return outputs.reshape(*windows.shape[:3], -1)

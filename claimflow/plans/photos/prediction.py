@@ -13,11 +13,13 @@ from claimflow.operators.models import NETWORK_FEATURES, PROD, DamageModel, newe
 from claimflow.operators.saved_network import network_predictor
 from claimflow.operators.skew import join_summary
 from claimflow.plans.book import MODEL_INPUTS, PHOTO_INPUTS, Book
-from claimflow.runtime import materialize
+from claimflow.runtime import materialize, session_settings
 from claimflow.sources.inputs import Inputs, Location
 from claimflow.sources.warehouse import Warehouse
 
 _TRAINING_INPUTS = ("training_images", *MODEL_INPUTS)
+# A batch is copied several times on its way to Python, which is cheap while it stays in the cache.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 # A saved model, a maker of the caller's own predictor, or nothing, which leaves photos unscored.
 Scorer = DamageModel | Callable[[], scoring.Predictor] | None
@@ -25,7 +27,7 @@ Scorer = DamageModel | Callable[[], scoring.Predictor] | None
 
 def claim_photo_features(photos: DataFrame) -> DataFrame:
     """The pixel features of cleaned claim photos, written once so that none is decoded twice."""
-    return materialize(images.pixel_features(_resized(photos)), "pixels")
+    return _decode_once(images.pixel_features(_resized(photos)), "pixels")
 
 
 def predict_from_pixels(
@@ -83,7 +85,7 @@ def score_photos_with_network(
     make_predictor = make_predictor or network_predictor(source["image_network"])
     photos = _resized(clean_claim_images(source.spread("claim_images")))
     result = f"{scoring.PREDICTION} {scoring.PREDICTION_TYPE}"
-    scored = materialize(images.map_pictures(photos, make_predictor, result), "scores")
+    scored = _decode_once(images.map_pictures(photos, make_predictor, result), "scores")
     metadata = source["claim_images_metadata"]
     linked = join_image_metadata(scored, metadata)
     Warehouse(spark, output_dir).replace(tables.PREDICTED_PHOTOS, linked)
@@ -150,6 +152,11 @@ def _resized(photos: DataFrame) -> DataFrame:
     return resized.select("image_name", "image_path", "content")
 
 
+def _decode_once(measured: DataFrame, purpose: str) -> DataFrame:
+    with session_settings(measured.sparkSession, _SMALL_BATCHES):
+        return materialize(measured, purpose)
+
+
 def _with_scores(photos: DataFrame, path: str, book: Book, scorer: Scorer) -> DataFrame:
     vectors = book["image_features"].select("path", "features")
     if callable(scorer):

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import struct
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +9,9 @@ import pytest
 
 from claimflow import tables
 from claimflow.operators import images
+from claimflow.operators.saved_network import network_predictor
 from claimflow.plans.photos import prediction, preparation
+from claimflow.sources.inputs import Inputs
 from tests.comparison import assert_rows, rows_of
 from tests.landing import forget_last_commits, read_input
 from tests.pictures import convert, noise, png, read_png, resized_by_hand
@@ -176,6 +179,40 @@ def test_the_saved_network_scores_each_photo_from_its_pixels(
     assert_rows(stored.select("image_path", "damage_prediction.*"), [expected[2][:3]])
 
 
+@pytest.mark.parametrize(("kernel", "stride"), [(7, 7), (6, 5), (3, 8)])
+def test_a_stack_is_scored_without_being_widened_to_floats_whole(spark, landing, kernel, stride):
+    chance = np.random.default_rng(0)
+
+    def layer(number: int, side: int, step: int, inputs: int, outputs: int, labels: str) -> dict:
+        return {
+            "layer_no": number,
+            "kernel": side,
+            "stride": step,
+            "in_channels": inputs,
+            "out_channels": outputs,
+            "weights": chance.normal(0, 0.2, outputs * side * side * inputs).tolist(),
+            "biases": chance.normal(0, 0.2, outputs).tolist(),
+            "labels": list(labels),
+        }
+
+    layers = [layer(1, kernel, stride, 3, 4, ""), layer(2, 1, 1, 4, 3, "abc")]
+    landing.deliver("image_network", layers)
+    table = Inputs(spark, landing.folder, ["image_network"])["image_network"]
+    predict = network_predictor(table)()
+    pictures = np.stack([resized_by_hand(noise(20 * side, 250, 3)) for side in range(1, 17)])
+
+    tracemalloc.start()
+    found = predict(pictures)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < 4 * pictures.nbytes
+    shares = np.array([probabilities_by_hand(picture, layers) for picture in pictures])
+    assert list(found["label"]) == ["abc"[best] for best in shares.argmax(axis=1)]
+    assert found["score"] == pytest.approx(shares.max(axis=1), rel=1e-12)
+    assert predict(pictures[5:6])["score"][0] == found["score"][5]
+
+
 def test_any_predictor_can_stand_in_for_the_network(spark, landing):
     def predict(pictures: np.ndarray) -> dict:
         brightness = pictures.mean(axis=(1, 2, 3)) / 255
