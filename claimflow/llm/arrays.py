@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+# In ``pack_ascending``, a step that only moves on and stands for no value.
+_SKIP = 0xFFFF
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each sequence begins, followed by where the last one ends."""
@@ -43,6 +46,28 @@ def unpack(column: pa.Array, dtype: type | str) -> tuple[np.ndarray, np.ndarray]
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``pack`` for ascending sequences of numbers from 0, as steps of two bytes each.
+
+    A gap too wide for one step takes several.
+    """
+    gaps = np.diff(values, prepend=0)
+    firsts = bounds[:-1][np.diff(bounds) > 0]
+    gaps[firsts] = values[firsts]
+    steps_before = bounds_of(gaps // _SKIP + 1)
+    steps = np.full(steps_before[-1], _SKIP, np.uint16)
+    steps[steps_before[1:] - 1] = gaps % _SKIP
+    return pack(steps, steps_before[bounds])
+
+
+def unpack_ascending(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``pack_ascending``."""
+    steps, step_bounds = unpack(column, np.uint16)
+    reached, is_value = bounds_of(steps), steps != _SKIP
+    bounds = bounds_of(is_value)[step_bounds]
+    return reached[1:][is_value] - np.repeat(reached[step_bounds[:-1]], np.diff(bounds)), bounds
+
+
 def nest(bounds: np.ndarray, **fields) -> pa.Array:
     """One list of structs per sequence."""
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))

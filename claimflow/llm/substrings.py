@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from claimflow.llm.arrays import bounds_of, nest, owners, pack, run_starts, unpack
+from claimflow.llm.arrays import (
+    bounds_of,
+    nest,
+    owners,
+    pack,
+    pack_ascending,
+    run_starts,
+    unpack,
+    unpack_ascending,
+)
 from claimflow.llm.documents import KEY_TYPE, keyed
 from claimflow.llm.scratch import store
 from claimflow.llm.tasks import (
@@ -52,7 +61,10 @@ def remove_repeated_passages(
     Null texts are empty, and texts shorter than a window stay whole. Long ones are read to their
     end. Equal rows repeat each other, and an empty table gives an empty result.
     """
-    rows = keyed(docs).join(store(repeated_spans(docs, window, task_bytes)), "key", "left")
+    spans = store(repeated_spans(docs, window, task_bytes))
+    # Spans grow with the corpus, so they are not broadcast. A merge join would sort the texts, and
+    # spill a second copy of them from large partitions.
+    rows = keyed(docs).join(spans.hint("shuffle_hash"), "key", "left")
     schema = f"doc_id long, n_words long, n_removed long, {_SPANS}, text string"
     return map_texts(rows.withColumn("spans", F.coalesce("spans", F.array())), _cut_out, schema)
 
@@ -97,24 +109,25 @@ def _send_windows(
         hashes, places = words.hashes(), words.windows(window).astype(np.int32)
         fingerprints = rabin_karp(hashes, places, places + window, _FINGERPRINT_BASE)
         distinct, is_repeated = _count(fingerprints)
+        repeated = places[is_repeated]
         yield {
             "bucket": [xxh3_64_intdigest(number.to_bytes(8)) % buckets],
             "chunk": [number],
             "fingerprints": [b""],
-            "places": [places[is_repeated].tobytes()],
+            "places": pack_ascending(repeated, bounds_of([len(repeated)])),
             "documents": nest([0, len(chunk)], key=chunk["key"], n_words=words.counts),
         }
         routes = rabin_karp(hashes, places, places + window, _BUCKET_BASE)[distinct]
         routes = ((routes >> 24) % buckets).astype(np.int64)
-        order = np.argsort(routes)
-        routes, distinct = routes[order], distinct[order]
+        by_bucket_and_place = np.sort(routes << 32 | distinct)
+        routes, distinct = by_bucket_and_place >> 32, by_bucket_and_place & 0xFFFFFFFF
         firsts = np.flatnonzero(run_starts(routes))
         bounds = np.append(firsts, len(routes))
         yield {
             "bucket": routes[firsts],
             "chunk": np.full(len(firsts), number),
             "fingerprints": pack(fingerprints[distinct], bounds),
-            "places": pack(places[distinct], bounds),
+            "places": pack_ascending(places[distinct], bounds),
             "documents": [None] * len(firsts),
         }
 
@@ -125,17 +138,17 @@ def _return_repeated(parcels: pa.RecordBatch) -> Iterator[Columns]:
     yield dict(zip(parcels.column_names, parcels.filter(lists_documents).columns))
     parcels = parcels.filter(~lists_documents)
     _, is_repeated = _count(unpack(parcels["fingerprints"], np.uint64)[0])
-    places, bounds = unpack(parcels["places"], np.int32)
+    places, bounds = unpack_ascending(parcels["places"])
     bounds = bounds_of(is_repeated)[bounds]
     columns = dict(zip(parcels.column_names, parcels.columns))
     columns["fingerprints"] = pa.repeat(b"", len(parcels))
-    columns["places"] = pack(places[is_repeated], bounds)
+    columns["places"] = pack_ascending(places[is_repeated], bounds)
     yield {name: column.filter(np.diff(bounds) > 0) for name, column in columns.items()}
 
 
 def _merge_into_spans(window: int, parcels: pa.RecordBatch) -> Iterator[Columns]:
     """Join a chunk's repeated windows wherever they overlap or touch within a document."""
-    places = np.sort(unpack(parcels["places"], np.int32)[0])
+    places = np.sort(unpack_ascending(parcels["places"])[0])
     if not len(places):
         return
     keys, counts = parcels["documents"].flatten().flatten()

@@ -1,6 +1,11 @@
+import re
+
+import numpy as np
 import pytest
 
-from claimflow.llm.substrings import remove_repeated_passages
+from claimflow.llm.arrays import bounds_of, pack_ascending, unpack_ascending
+from claimflow.llm.substrings import remove_repeated_passages, repeated_spans
+from claimflow.llm.tasks import map_partitions
 from tests.comparison import assert_rows, rows_of
 from tests.llm.brute_force import removed_words
 from tests.llm.corpus import ODD_TEXTS, frame, text, with_clashes, words
@@ -42,3 +47,40 @@ def test_the_rest_keeps_its_white_space(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(frame(spark, [])).isEmpty()
+
+
+def test_a_window_travels_in_ten_bytes(spark, monkeypatch):
+    sent = []
+
+    def recording(*arguments):
+        sent.append(map_partitions(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr("claimflow.llm.substrings.map_partitions", recording)
+    repeated_spans(frame(spark, [(number, text(number, 134)) for number in range(20)]), window=35)
+    size = sent[0].selectExpr("sum(length(fingerprints) + length(places))")
+    assert_rows(size, [(20 * 100 * 10,)])
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_texts_meet_their_spans_without_sort_or_broadcast(
+    spark, configure, capsys, broadcast_up_to
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    remove_repeated_passages(frame(spark, [(1, PASSAGE), (2, PASSAGE)])).explain()
+    assert not re.search("Sort|Broadcast", capsys.readouterr().out)
+
+
+def test_passages_far_apart_keep_their_places(spark):
+    between = " ".join(map(str, range(140_000)))
+    docs = frame(spark, [(1, f"{PASSAGE} {between} {PASSAGE} end {text(1, 35)}"), (2, text(1, 35))])
+    spans = repeated_spans(docs, task_bytes=100_000).selectExpr("key.doc_id", "inline(spans)")
+    assert_rows(spans, [(1, 0, 60), (1, 140_060, 140_120), (1, 140_121, 140_156), (2, 0, 35)])
+
+
+def test_ascending_numbers_survive_packing_across_any_gap():
+    sequences = [[7], [], [0, 65_534, 131_069, 196_605], [65_535], [3, 3, 2**31 - 1], []]
+    sizes = list(map(len, sequences))
+    packed = pack_ascending(np.array(sum(sequences, [])), bounds_of(sizes))
+    values, bounds = unpack_ascending(packed[1:])
+    assert [part.tolist() for part in np.split(values, bounds[1:-1])] == sequences[1:]
